@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stridelake.analytics.selection import runs, started
 from stridelake.functions.dates import start_date, week_start
-from stridelake.functions.numbers import ratio, total_km
+from stridelake.functions.numbers import total_km
 from stridelake.operators.blocks import so_far
 from stridelake.operators.calendar import fill_idle_dates
 from stridelake.schemas import ATHLETE
@@ -37,7 +37,7 @@ def weekly_distance_ramp(activities: DataFrame) -> DataFrame:
     by_week = Window.partitionBy(*ATHLETE).orderBy("week_start")
     return fill_idle_dates(weekly, "week_start", "distance_km", step_days=7).withColumns(
         {
-            "ramp_ratio": ratio(F.col("distance_km"), F.lag("distance_km").over(by_week)),
+            "ramp_ratio": F.try_divide("distance_km", F.lag("distance_km").over(by_week)),
             "cumulative_km": F.sum("distance_km").over(so_far(by_week)),
         }
     )
