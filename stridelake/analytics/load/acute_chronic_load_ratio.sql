@@ -20,7 +20,8 @@ days AS (
 ),
 dates AS (
     SELECT athlete_id,
-        unnest(generate_series(min(load_date), DATE '2024-03-13', INTERVAL 1 DAY))::DATE AS load_date
+        unnest(generate_series(min(load_date), DATE '2024-03-13', INTERVAL 1 DAY))::DATE
+            AS load_date
     FROM days
     GROUP BY athlete_id
 ),

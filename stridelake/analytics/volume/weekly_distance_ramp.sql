@@ -7,7 +7,8 @@ WITH weekly AS (
 ),
 weeks AS (
     SELECT athlete_id,
-        unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
+        unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE
+            AS week_start
     FROM weekly
     GROUP BY athlete_id
 )

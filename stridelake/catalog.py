@@ -9,6 +9,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,14 +20,20 @@ Query = Callable[..., DataFrame]
 _PREFIX = "query_"
 
 
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The queries that a module defines, by name."""
+    return {
+        name.removeprefix(_PREFIX): function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if name.startswith(_PREFIX) and function.__module__ == module.__name__
+    }
+
+
 def all_queries() -> dict[str, Query]:
     """Every query under its name, in alphabetical order."""
     found = {}
     for entry in pkgutil.walk_packages(stridelake.__path__, f"{stridelake.__name__}."):
-        module = importlib.import_module(entry.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if name.startswith(_PREFIX) and function.__module__ == entry.name:
-                found[name.removeprefix(_PREFIX)] = function
+        found |= queries_in(importlib.import_module(entry.name))
     return dict(sorted(found.items()))
 
 

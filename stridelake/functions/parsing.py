@@ -4,25 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's own casts are too forgiving: they read "1d" as a number and "2024" as a date.
-_DECIMAL = r"\A\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*\z"
-_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
-_TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_FORMS = {
+    "double": r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z",
+    "date": r"\A(?!0000)\d{4}-\d\d-\d\d\z",
+    "timestamp_ntz": r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z",
+}
 
 
-def parse_number(text: Column) -> Column:
-    return F.regexp_extract(text, _DECIMAL, 0).try_cast("double")
+def parse(text: str, kind: str) -> Column:
+    """A text column as a "double", "date" or "timestamp_ntz", if it is written as one."""
+    return F.expr(f"if({text} RLIKE r'{_FORMS[kind]}', try_cast({text} AS {kind}), NULL)")
 
 
-def parse_date(text: Column) -> Column:
-    return F.regexp_extract(text, _DATE, 0).try_cast("date")
-
-
-def parse_timestamp(text: Column) -> Column:
-    return F.regexp_extract(text, _TIMESTAMP, 0).try_cast("timestamp_ntz")
-
-
-def storable(number: Column, kind: str) -> Column:
-    """A double as a stored "double" or "int": finite, in range, and an int without its fraction."""
-    if kind == "int":
-        return number.try_cast("int")
-    return F.when(F.abs(number) < float("inf"), number)
+def storable(number: str, kind: str) -> Column:
+    """A double column as a stored "double" or "int": finite, in range, ints without a fraction."""
+    return F.expr(f"if(abs({number}) < double('inf'), try_cast({number} AS {kind}), NULL)")

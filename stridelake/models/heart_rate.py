@@ -6,12 +6,7 @@ from pyspark.sql import functions as F
 from stridelake.analytics.selection import runs
 from stridelake.functions.numbers import clamp, speed_kmh
 from stridelake.functions.zones import MAX_HR, MAX_RUNNING_KMH, has_plausible_hr
-from stridelake.models.holdout import (
-    Predictions,
-    error_report,
-    is_test_day,
-    subset_by_day,
-)
+from stridelake.models.holdout import Predictions, error_report, is_test_day, subset_by_day
 from stridelake.models.regression import fit_personal_model
 from stridelake.schemas import ACTIVITY
 from stridelake.sources.folders import checkpointed
@@ -35,7 +30,8 @@ def impute_heart_rate(activities: DataFrame, records: DataFrame) -> Predictions:
     per_run = samples.groupBy(*ACTIVITY).agg(
         F.zeroifnull(F.avg(plausible_kmh)).alias("run_kmh"), F.min("timestamp").alias("run_start")
     )
-    chosen = checkpointed(runs(activities).select(*ACTIVITY, "start_time_gmt").join(per_run, ACTIVITY))
+    starts = runs(activities).select(*ACTIVITY, "start_time_gmt")
+    chosen = checkpointed(starts.join(per_run, ACTIVITY))
 
     elapsed = (F.col("timestamp") - F.col("run_start")).cast("bigint")
     elapsed = F.coalesce(elapsed, F.lit(_USUAL_ELAPSED_SECONDS))

@@ -27,6 +27,15 @@ MIN_RPE, MAX_RPE = 1, 10
 # Faster than any of the sports; such a reading is a sensor fault.
 _TOP_SPEED = 30
 
+_SPORT_CLUES = (
+    "mean_speed",
+    "speed_swing",
+    "mean_cadence",
+    "mean_power",
+    "mean_bpm",
+    "altitude_share",
+)
+
 
 def sensor_summaries(records: DataFrame) -> DataFrame:
     """What each recording's sensors say about it."""
@@ -106,10 +115,9 @@ def classify_sport(activities: DataFrame, records: DataFrame) -> Predictions:
 
     A missing sensor is itself a clue, so it is coded as -1 rather than filled in.
     """
-    sensors = ("mean_speed", "speed_swing", "mean_cadence", "mean_power", "altitude_share", "mean_bpm")
     classes = F.lit(SPORT_CLASSES)
     # Rounded, so that the order in which a mean was summed cannot move a split.
-    values = [F.coalesce(F.round(name, 4), F.lit(-1.0)) for name in sensors]
+    values = [F.coalesce(F.round(name, 4), F.lit(-1.0)) for name in _SPORT_CLUES]
     described = (
         _described(activities, records, F.col("sport").isin(SPORT_CLASSES))
         .where(F.col("samples").isNotNull())

@@ -49,27 +49,24 @@ def fastest_rises(
 def _searches(summaries: DataFrame, keys: list[str], amounts: list[int]) -> DataFrame:
     """The searches (``from_block``, ``to_block``) that each block takes part in.
 
-    If block B is the first to rise far enough above the low of block A, the fastest rise from A
-    ends in B or in the block right after it: any that ends later takes longer than the one to B.
+    If B is the first block after A to get far enough above A's low, the fastest rise from A ends
+    in A, in B or in the block right after B: any that ends later takes longer than the one to B.
     """
 
     def ends(amount: int) -> Column:
         def is_reached(other: Column) -> Column:
-            return (other[BLOCK] >= F.col(BLOCK)) & (other["high"] - F.col("low") >= amount)
+            return (other[BLOCK] > F.col(BLOCK)) & (other["high"] - F.col("low") >= amount)
 
         reached = F.slice(F.filter("blocks", is_reached), 1, 2)[BLOCK]
         adjacent = F.get(reached, 1) == F.get(reached, 0) + 1
         return F.when(adjacent, reached).otherwise(F.slice(reached, 1, 1))
 
+    to_blocks = F.array_distinct(F.concat(F.array(BLOCK), *map(ends, amounts)))
     return (
         summaries.groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct(BLOCK, "low", "high"))).alias("blocks"))
         .select(*keys, "blocks", F.inline("blocks"))
-        .select(
-            *keys,
-            F.col(BLOCK).alias("from_block"),
-            F.explode(F.array_distinct(F.concat(*map(ends, amounts)))).alias("to_block"),
-        )
+        .select(*keys, F.col(BLOCK).alias("from_block"), F.explode(to_blocks).alias("to_block"))
         .withColumn(BLOCK, F.explode(F.array_distinct(F.array("from_block", "to_block"))))
     )
 

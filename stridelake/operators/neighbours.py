@@ -56,7 +56,7 @@ def _build_tree(
     """The points with the ``node`` of their leaf, and each level's nodes with size and box."""
     node = [*keys, "node"]
     coordinates = [F.col("vector")[axis] for axis in range(dimensions)]
-    pending = checkpointed(points.select(*keys, F.lit(0).cast("long").alias("node"), "id", "vector"))
+    pending = checkpointed(points.selectExpr(*keys, "0L AS node", "id", "vector"))
     placed, levels = [], []
     while True:
         nodes = pending.groupBy(*node).agg(

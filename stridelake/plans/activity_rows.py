@@ -27,10 +27,10 @@ def file_activities(messages: Messages) -> DataFrame:
     parts = messages.files.unionByName(messages.sessions, allowMissingColumns=True)
     parts = parts.unionByName(lap_starts, allowMissingColumns=True)
 
-    def merged(column: str):
-        position = F.when(F.col(column).isNotNull(), F.col("message_index"))
-        return F.max_by(F.col(column)["value"], position).alias(column)
-
+    merged = [
+        F.expr(f"max_by({f.column}, if(has_{f.column}, message_index, NULL)) AS {f.column}")
+        for f in SESSION.stored_fields
+    ]
     is_decoded = F.col("error").isNull()
     reason = F.when(~is_decoded, F.concat(F.lit("not decoded: "), "error")).when(
         F.col("started").isNull(), "neither a session nor the first lap has a start time"
@@ -41,7 +41,7 @@ def file_activities(messages: Messages) -> DataFrame:
             F.max("landed_at").alias("landed_at"),
             F.min("error").alias("error"),
             F.min_by("lap_start", "lap_index").alias("lap_start"),
-            *[merged(field.column) for field in SESSION.stored_fields],
+            *merged,
         )
         .withColumn("started", F.when(is_decoded, F.coalesce("start_time_gmt", "lap_start")))
         .withColumns({"activity_id": activity_id_of("started"), "reason": reason})

@@ -18,6 +18,7 @@ from stridelake.analytics.summaries.overview import (
 from stridelake.analytics.volume.weekly import weekly_totals, weekly_volume_by_speed_zone
 from stridelake.periods import DEFAULT_AS_OF, per_period, presets, span_of
 from stridelake.schemas import ATHLETE
+from stridelake.session import side_by_side
 from stridelake.sources.folders import scratch_folder, write_and_reopen
 from stridelake.sources.store import Store
 from stridelake.sources.versions import Versions
@@ -46,13 +47,21 @@ def refresh_dashboard(store: Store, as_of: date, output_dir: str) -> DataFrame:
         def write(name: str, rows: DataFrame) -> DataFrame:
             return write_and_reopen(rows.sortWithinPartitions(*TABLES[name]), f"{folder}/{name}")
 
-        days = daily_stress(activities, records, span_of(periods))
-        figures = write("key_figures", period_kpis(activities, as_of))
-        stress = write("daily_stress", per_period(days, F.col("activity_date"), periods))
-        volume = write("weekly_volume", weekly_volume_by_speed_zone(activities, records, as_of))
-        totals = write("weekly_totals", weekly_totals(volume))
-        write("activity_list", listed_newest_first(activities_per_period(activities, as_of), PAGE))
-        return write("headlines", _headlines(figures, stress, totals))
+        def write_volume() -> DataFrame:
+            volume = write("weekly_volume", weekly_volume_by_speed_zone(activities, records, as_of))
+            return write("weekly_totals", weekly_totals(volume))
+
+        def write_stress() -> DataFrame:
+            days = daily_stress(activities, records, span_of(periods))
+            return write("daily_stress", per_period(days, F.col("activity_date"), periods))
+
+        def write_overview() -> DataFrame:
+            listed = listed_newest_first(activities_per_period(activities, as_of), PAGE)
+            write("activity_list", listed)
+            return write("key_figures", period_kpis(activities, as_of))
+
+        written = side_by_side(store.spark, write_overview, write_stress, write_volume)
+        return write("headlines", _headlines(*written))
 
 
 def read_dashboard(spark: SparkSession, output_dir: str, as_of: date, table: str) -> DataFrame:

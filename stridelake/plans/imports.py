@@ -1,10 +1,11 @@
 """Importing landed files into a store: each activity and night once, and never changed after.
 
-An import writes the log, then records, then laps, and activities last, so whoever sees an activity
+An import writes the log, then laps and records, and activities last, so whoever sees an activity
 sees all of it. It may stop anywhere: running it again adds exactly the rows that are missing.
 """
 
 import logging
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +34,13 @@ from stridelake.schemas import (
     SLEEP_FILES,
     Table,
 )
+from stridelake.session import side_by_side
 from stridelake.sources.fit_files import binary_messages, raw_messages
 from stridelake.sources.folders import checkpointed, staging_area
 from stridelake.sources.landing import ACTIVITY_KIND, SLEEP_KIND, LandingFolder
 from stridelake.sources.messages import Messages, text_messages
 from stridelake.sources.sleep_documents import landed_nights
-from stridelake.sources.store import Store
+from stridelake.sources.store import Store, empty_table
 
 log = logging.getLogger(__name__)
 
@@ -54,19 +56,13 @@ def import_folders(
     """
     store = store if isinstance(store, Store) else Store(spark, store)
     store.create()
-    outcomes = []
-    for landing, import_files in (
-        (LandingFolder(spark, activity_root, ACTIVITY_KIND), import_activity_files),
-        (LandingFolder(spark, sleep_root, SLEEP_KIND), import_sleep_files),
-    ):
-        unread = checkpointed(landing.listing())
-        if store.has(IMPORT_LOG):
-            settled = settled_files(store, landing.kind)
-            outcomes.append(settled.join(unread, FILE_VERSION, "left_semi"))
-            unread = checkpointed(unread.join(settled, FILE_VERSION, "left_anti"))
-        with staging_area(spark) as stage:
-            outcomes.append(import_files(store, stage(landing.read(unread))))
-    return _reported(*outcomes)
+    activities = LandingFolder(spark, activity_root, ACTIVITY_KIND)
+    nights = LandingFolder(spark, sleep_root, SLEEP_KIND)
+    return _run_and_report(
+        spark,
+        lambda: _import_folder(store, activities, import_activity_files),
+        lambda: _import_folder(store, nights, import_sleep_files),
+    )
 
 
 def import_activity_files(
@@ -102,17 +98,30 @@ def import_sleep_files(
     return outcomes.select(*IMPORT_LOG.columns)
 
 
+def _import_folder(
+    store: Store, landing: LandingFolder, import_files: Callable[[Store, DataFrame], DataFrame]
+) -> DataFrame:
+    unread, skipped = checkpointed(landing.listing()), empty_table(store.spark, IMPORT_LOG)
+    if store.has(IMPORT_LOG):
+        settled = settled_files(store, landing.kind)
+        skipped = checkpointed(settled.join(unread, FILE_VERSION, "left_semi"))
+        unread = unread.join(skipped, FILE_VERSION, "left_anti")
+    with staging_area(store.spark) as stage:
+        return import_files(store, stage(landing.read(unread))).unionByName(skipped)
+
+
 def _store_activities(store: Store, messages: Messages, chosen: DataFrame) -> None:
     if chosen.isEmpty():
         return
-    _append_missing(store, RECORDS, record_rows(messages, chosen), chosen, "record_number")
-    _append_missing(store, LAPS, lap_rows(messages, chosen), chosen, "lap_number")
+    side_by_side(
+        store.spark,
+        lambda: _append_missing(store, RECORDS, record_rows(messages, chosen), chosen),
+        lambda: _append_missing(store, LAPS, lap_rows(messages, chosen), chosen),
+    )
     store.append(ACTIVITIES, chosen)
 
 
-def _append_missing(
-    store: Store, table: Table, rows: DataFrame, activities: DataFrame, number: str
-) -> None:
+def _append_missing(store: Store, table: Table, rows: DataFrame, activities: DataFrame) -> None:
     """Append the laps or records of new activities, except those that the table already has.
 
     It has some only after a stopped import or a lost activity, so the new rows are shuffled for
@@ -120,12 +129,12 @@ def _append_missing(
     """
     left_over = near_activities(store.read(table), activities).join(activities, ACTIVITY, "semi")
     if not left_over.isEmpty():
-        rows = rows.join(left_over, [*ACTIVITY, number], "left_anti")
+        rows = rows.join(left_over, [*ACTIVITY, table.numbered_by], "left_anti")
     store.append(table, rows)
 
 
-def _reported(*parts: DataFrame) -> DataFrame:
-    outcomes = reduce(DataFrame.unionByName, parts)
+def _run_and_report(spark: SparkSession, *imports: Callable[[], DataFrame]) -> DataFrame:
+    outcomes = reduce(DataFrame.unionByName, side_by_side(spark, *imports))
     for counts in import_report(outcomes).collect():
         log.info(
             "%(kind)s files: %(processed)d processed, %(imported)d imported, %(skipped)d skipped"
@@ -145,9 +154,10 @@ def _trial_of_messages(spark: SparkSession, store_dir: str, table: Table) -> Dat
 def _trial_of_files(spark: SparkSession, store_dir: str) -> DataFrame:
     source = Store(spark, store_dir)
     trial = source.branch(ACTIVITIES, SLEEP)
-    _reported(
-        import_activity_files(trial, source.read(ACTIVITY_FILES)),
-        import_sleep_files(trial, source.read(SLEEP_FILES)),
+    _run_and_report(
+        spark,
+        lambda: import_activity_files(trial, source.read(ACTIVITY_FILES)),
+        lambda: import_sleep_files(trial, source.read(SLEEP_FILES)),
     )
     return trial.read(IMPORT_LOG)
 

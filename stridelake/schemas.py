@@ -14,11 +14,16 @@ FILE = ["athlete_id", "file_name"]
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns. ``by_month`` tables are partitioned by their activity's month."""
+    """A table's name and columns.
+
+    ``by_month`` tables are partitioned by their activity's month, and ``numbered_by`` is the column
+    that counts their rows within an activity. An ``optional`` table reads as empty if it is absent.
+    """
 
     name: str
     types: dict[str, str]
     by_month: bool = False
+    numbered_by: str | None = None
     optional: bool = False
 
     @property
@@ -70,6 +75,7 @@ LAPS = Table(
         "lap_trigger": "string",
     },
     by_month=True,
+    numbered_by="lap_number",
 )
 
 # One row per sensor sample. Distance is cumulative metres and speed is metres per second.
@@ -88,6 +94,7 @@ RECORDS = Table(
         "altitude": "double",
     },
     by_month=True,
+    numbered_by="record_number",
 )
 
 # One row per night; sleep_id is the morning on which the night ends.

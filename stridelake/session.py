@@ -1,10 +1,15 @@
-"""The Spark session that the command line uses, and shipping code to executors."""
+"""Starting a Spark session, running jobs side by side and shipping code to executors."""
 
 import sys
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # No result depends on these; they only make the jobs faster.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +26,16 @@ def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("stridelake").config(map=settings).getOrCreate()
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run independent jobs at once, so that the cluster doesn't idle through each one's tail.
+
+    All jobs have ended by the time this returns or raises the first one's error.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them.
 

@@ -1,6 +1,7 @@
 """The messages and fields that are kept from a watch's FIT file, and the columns they become."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from stridelake.schemas import ACTIVITIES, LAPS, RECORDS, Table
 
@@ -17,8 +18,8 @@ SPORTS = {
 LAP_TRIGGERS = {0: "manual", 1: "time", 2: "distance", 7: "session_end"}
 RUNNING_CODE = 1
 
-# FIT times count seconds from 1989-12-31 00:00:00; this is that moment in seconds from 1970.
-FIT_EPOCH_SECOND = 631_065_600
+# FIT times count seconds from this moment, in GMT.
+FIT_EPOCH = datetime(1989, 12, 31)
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,10 @@ class Field:
     codes: dict[int, str] | None = None
     sport_field: int | None = None
 
+    @property
+    def is_number(self) -> bool:
+        return not (self.is_time or self.codes)
+
 
 @dataclass(frozen=True)
 class MessageType:

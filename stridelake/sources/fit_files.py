@@ -1,14 +1,14 @@
 """Decoding binary watch files: tasks split them into messages and Spark converts the values."""
 
 import logging
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.functions.dates import from_epoch_second
 from stridelake.schemas import ACTIVITY_FILES, FILE
-from stridelake.sources.fields import FIT_EPOCH_SECOND, MESSAGE_TYPES, RUNNING_CODE, Field
+from stridelake.sources.fields import FIT_EPOCH, MESSAGE_TYPES, RUNNING_CODE, Field
 from stridelake.sources.fit_framing import MESSAGE_COLUMNS, split_files
 from stridelake.sources.folders import scratch_folder, write_and_reopen
 from stridelake.sources.landing import ACTIVITY_KIND
@@ -17,8 +17,8 @@ from stridelake.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-# The FIT time of 9999-12-31 23:59:59, the last moment that a timestamp can hold.
-_LAST_FIT_TIME = 253_402_300_799 - FIT_EPOCH_SECOND
+# The last FIT time that a timestamp can hold.
+_LAST_FIT_TIME = (datetime.max - FIT_EPOCH) // timedelta(seconds=1)
 
 
 def raw_messages(files: DataFrame) -> DataFrame:
@@ -34,10 +34,10 @@ def raw_messages(files: DataFrame) -> DataFrame:
     }
     named = files.where(ACTIVITY_KIND.has_name()).select(*FILE, "landed_at", "content")
     schema = f"{named.drop('content').schema.toNullable().toDDL()}, {MESSAGE_COLUMNS}"
-    names = {message.number: message.name for message in MESSAGE_TYPES}
+    type_names = _map_sql({message.number: message.name for message in MESSAGE_TYPES})
     return (
         named.mapInArrow(partial(split_files, wanted=wanted), schema)
-        .withColumn("message_type", _look_up(names, F.col("message_number")))
+        .withColumn("message_type", F.expr(f"{type_names}[message_number]"))
         .drop("message_number")
     )
 
@@ -49,57 +49,70 @@ def unsound_files(raw: DataFrame) -> DataFrame:
 
 def binary_messages(raw: DataFrame) -> Messages:
     """The result of ``raw_messages`` in the form that the importer takes."""
-
-    def value(field: Field) -> Column:
-        converted = _converted(field, F.col("fields")[field.number])
-        return F.when(_has(field), converted) if field.sport_field else converted
-
     files = raw.where(F.col("message_type").isNull()).select(*FILE, "landed_at", "error")
-    return Messages(files, *split_by_type(raw, _has, value))
+    return Messages(files, *split_by_type(raw, _read_raw_fields))
 
 
 def decoded_fields(raw: DataFrame) -> DataFrame:
     """One row per kept field of each message, its value in the column that suits its type."""
-    outputs = ("field_name", "number_value", "time_value", "text_value")
-    columns = {name: F.when(F.lit(False), None) for name in outputs}
-    for message in reversed(MESSAGE_TYPES):
-        is_message = F.col("message_type") == message.name
-        for field in message.fields:
-            is_field = (F.col("key") == field.number) & is_message
-            if field.sport_field:
-                is_field &= _has(field)
-            target = "time_value" if field.is_time else "number_value"
-            target = "text_value" if field.codes else target
-            columns["field_name"] = columns["field_name"].when(is_field, field.name)
-            columns[target] = columns[target].when(is_field, _converted(field, F.col("value")))
+    rules = ", ".join(
+        f"('{message.name}', {f.number}, '{f.name}', {f.is_number}, {f.is_time}, {f.scale},"
+        f" {f.offset}, {_map_sql(f.codes) if f.codes else 'NULL'}, {f.sport_field or 'NULL'})"
+        for message in MESSAGE_TYPES
+        for f in message.fields
+    )
+    kept_fields = raw.sparkSession.sql(
+        f"VALUES {rules} AS kept"
+        "(message_type, key, field_name, is_number, is_time, scale, offset, codes, sport_field)"
+    )
     return (
         raw.select(*MESSAGE, "message_type", "fields", F.explode("fields"))
-        .withColumns(columns)
-        .where(F.col("field_name").isNotNull())
-        .select(*MESSAGE, "field_name", "message_type", *outputs[1:])
+        # One row per kept field: thirty, whatever the data.
+        .join(F.broadcast(kept_fields), ["message_type", "key"])
+        .where(f"sport_field IS NULL OR fields[sport_field] = {RUNNING_CODE}")
+        .selectExpr(
+            *MESSAGE,
+            "field_name",
+            "message_type",
+            f"if(is_number, {_number_sql('value', 'scale', 'offset')}, NULL) AS number_value",
+            f"if(is_time, {_time_sql('value')}, NULL) AS time_value",
+            f"if(codes IS NOT NULL, {_name_sql('value', 'codes')}, NULL) AS text_value",
+        )
     )
 
 
-def _has(field: Field) -> Column:
-    present = F.map_contains_key("fields", field.number)
-    if field.sport_field:
-        present &= F.col("fields")[field.sport_field] == RUNNING_CODE
-    return present
+def _read_raw_fields(rows: DataFrame, fields: list[Field]) -> DataFrame:
+    flags, values = [], []
+    for field in fields:
+        raw, is_present = f"fields[{field.number}]", f"map_contains_key(fields, {field.number})"
+        if field.sport_field:
+            is_present += f" AND fields[{field.sport_field}] = {RUNNING_CODE}"
+            raw = f"if({is_present}, {raw}, NULL)"
+        if field.is_number:
+            value = _number_sql(raw, field.scale, field.offset)
+        else:
+            value = _time_sql(raw) if field.is_time else _name_sql(raw, _map_sql(field.codes))
+        flags.append(f"{is_present} AS has_{field.column}")
+        values.append(f"{value} AS {field.column}")
+    return rows.selectExpr(*MESSAGE, *flags, *values)
+
+
+def _number_sql(raw: str, scale: int | str, offset: int | str) -> str:
+    return f"nanvl({raw}, NULL) / {scale} - {offset}"
+
+
+def _time_sql(raw: str) -> str:
+    seconds = f"bigint(if({raw} <= {_LAST_FIT_TIME}, {raw}, NULL))"
+    return f"timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '{FIT_EPOCH}')"
 
 
-def _converted(field: Field, raw: Column) -> Column:
-    if field.is_time:
-        second = F.when(raw <= _LAST_FIT_TIME, raw).cast("bigint") + FIT_EPOCH_SECOND
-        return from_epoch_second(second)
-    raw = F.nanvl(raw, F.lit(None).cast("double"))
-    if field.codes:
-        digits = raw.try_cast("decimal(38, 0)").cast("string")
-        return F.coalesce(_look_up(field.codes, raw.try_cast("int")), digits)
-    return raw / field.scale - field.offset
+def _name_sql(raw: str, codes: str) -> str:
+    code = f"try_cast(nanvl({raw}, NULL) AS bigint)"
+    return f"coalesce({codes}[try_cast({code} AS int)], string({code}))"
 
 
-def _look_up(names: dict[int, str], code: Column) -> Column:
-    return F.create_map(*[F.lit(part) for entry in names.items() for part in entry])[code]
+def _map_sql(names: dict[int, str]) -> str:
+    return "map({})".format(", ".join(f"{code}, '{name}'" for code, name in names.items()))
 
 
 def query_decode_activity_files(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.dates import in_gmt
 from stridelake.schemas import ACTIVITIES, SLEEP, Table
 from stridelake.session import ship_with_tasks
+from stridelake.sources.folders import FILE_STREAM_OPTIONS
 
 ship_with_tasks(__name__)
 

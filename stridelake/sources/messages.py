@@ -2,27 +2,29 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.parsing import parse_number, parse_timestamp, storable
+from stridelake.functions.parsing import parse, storable
 from stridelake.schemas import FILE
-from stridelake.sources.fields import LAP, RECORD, SESSION, Field, MessageType
+from stridelake.sources.fields import MESSAGE_TYPES, Field, MessageType
 
 MESSAGE = [*FILE, "message_index"]
 
+# Gives the MESSAGE columns of message rows and, for each of some fields, two more: its value under
+# the stored column's name, with every number still a double, and ``has_<column>``.
+FieldReader = Callable[[DataFrame, list[Field]], DataFrame]
+
 
 @dataclass(frozen=True)
 class Messages:
     """A batch of decoded files, whatever form they came in.
 
     ``files`` names every file at least once, with ``landed_at`` and any ``error``. The others hold
-    messages by file and ``message_index``, laps and records exactly once. A session's values are
-    wrapped in a struct that is null if the field is absent, since a field that is present but
-    null overrides an earlier session's and an absent one doesn't.
+    messages by file and ``message_index``, laps and records exactly once. Sessions keep their
+    ``has_<column>`` flags, since a field that is present but null overrides an earlier session's
+    and an absent one doesn't.
     """
 
     files: DataFrame
@@ -31,32 +33,24 @@ class Messages:
     records: DataFrame
 
 
-def split_by_type(
-    rows: DataFrame, has: Callable[[Field], Column], value: Callable[[Field], Column]
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Sessions, laps and records, given how to find and read a field in a message row.
+def split_by_type(rows: DataFrame, read: FieldReader) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sessions, laps and records. A record that has none of the kept fields is left out.
 
-    A record that has none of the kept fields is no sample and is left out.
+    Values are found, converted and checked in separate projections. As one expression each, they
+    would generate a method too long for the JVM to compile, which is several times slower.
     """
 
-    def stored(message: MessageType, field: Field) -> Column:
-        is_number = not (field.is_time or field.codes)
-        kind = message.table.types[field.column]
-        return storable(value(field), kind) if is_number else value(field)
-
-    def if_present(message: MessageType, field: Field) -> Column:
-        return F.when(has(field), F.struct(stored(message, field).alias("value")))
+    def typed(message: MessageType) -> DataFrame:
+        fields, types = message.stored_fields, message.table.types
+        numbers = {f.column: storable(f.column, types[f.column]) for f in fields if f.is_number}
+        return read(rows.where(F.col("message_type") == message.name), fields).withColumns(numbers)
 
-    def project(source: DataFrame, message: MessageType, read: Callable) -> DataFrame:
-        columns = [read(message, field).alias(field.column) for field in message.stored_fields]
-        return source.where(F.col("message_type") == message.name).select(*MESSAGE, *columns)
+    def flags(messages: DataFrame) -> list[str]:
+        return [name for name in messages.columns if name.startswith("has_")]
 
-    is_sample = reduce(or_, map(has, RECORD.fields))
-    return (
-        project(rows, SESSION, if_present),
-        project(rows, LAP, stored),
-        project(rows.where(is_sample), RECORD, stored),
-    )
+    sessions, laps, records = map(typed, MESSAGE_TYPES)
+    records = records.where(" OR ".join(flags(records)))
+    return sessions, laps.drop(*flags(laps)), records.drop(*flags(records))
 
 
 def text_messages(rows: DataFrame) -> Messages:
@@ -64,19 +58,22 @@ def text_messages(rows: DataFrame) -> Messages:
 
     Rows may be repeated, and if a name repeats within a message the last one counts.
     """
-    names, texts = F.col("fields.name"), F.col("fields.value")
-
-    def has(field: Field) -> Column:
-        return F.array_contains(names, field.name)
-
-    def value(field: Field) -> Column:
-        from_end = F.array_position(F.reverse(names), field.name).cast("int")
-        text = F.get(texts, F.array_size("fields") - from_end)
-        if field.codes:
-            return text
-        return parse_timestamp(text) if field.is_time else parse_number(text)
-
-    sessions, laps, records = split_by_type(rows, has, value)
+    sessions, laps, records = split_by_type(rows, _read_text_fields)
     files = rows.select(*FILE, "error").distinct()
     files = files.withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
-    return Messages(files, sessions, laps.distinct(), records.distinct())
+    return Messages(files, sessions, laps.dropDuplicates(MESSAGE), records.dropDuplicates(MESSAGE))
+
+
+def _read_text_fields(rows: DataFrame, fields: list[Field]) -> DataFrame:
+    last_first = rows.selectExpr(
+        *MESSAGE, "reverse(fields.name) AS names", "reverse(fields.value) AS texts"
+    )
+    texts = last_first.selectExpr(
+        *MESSAGE,
+        *[f"array_contains(names, '{f.name}') AS has_{f.column}" for f in fields],
+        *[f"get(texts, int(array_position(names, '{f.name}')) - 1) AS {f.column}" for f in fields],
+    )
+    return texts.withColumns(
+        {f.column: parse(f.column, "timestamp_ntz") for f in fields if f.is_time}
+        | {f.column: parse(f.column, "double") for f in fields if f.is_number}
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.parsing import parse_date, storable
+from stridelake.functions.parsing import parse, storable
 from stridelake.schemas import FILE, SLEEP
 from stridelake.sources.landing import SLEEP_KIND
 
@@ -48,7 +48,7 @@ def landed_nights(files: DataFrame) -> DataFrame:
     )
     is_whole = F.get("parsed", 1)["end_mark"] == F.col("end_mark")
     measures = {
-        column: storable(F.col(f"document.{path}"), SLEEP.types[column])
+        column: storable(f"document.{path}", SLEEP.types[column])
         for column, path in MEASURE_PATHS.items()
     }
     reason = F.when(F.col("document").isNull(), "the content is not one JSON object").when(
@@ -56,7 +56,7 @@ def landed_nights(files: DataFrame) -> DataFrame:
     )
     return (
         parsed.withColumn("document", F.when(is_whole, F.get("parsed", 0)))
-        .withColumns({"sleep_id": parse_date(F.col(f"document.{DATE_PATH}"))} | measures)
+        .withColumns({"sleep_id": parse(f"document.{DATE_PATH}", "date")} | measures)
         .select(*FILE, "landed_at", "sleep_id", *measures, reason.alias("reason"))
     )
 

@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from stridelake import schemas
 from stridelake.functions.dates import id_month
 from stridelake.operators.pruning import MONTH
 from stridelake.schemas import Table
+from stridelake.session import side_by_side
 from stridelake.sources.folders import FILE_STREAM_OPTIONS, exists, scratch_folder
 
 
@@ -21,8 +23,7 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 class Store:
     """The tables at ``<path>/<table name>.parquet``, each a Parquet file or folder.
 
-    A DataFrame from a store keeps showing the files that were there when it was made. A store
-    takes one writer at a time and any number of readers.
+    A store takes one import at a time and any number of readers.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -70,10 +71,13 @@ class Store:
 
     def create(self) -> None:
         """Create the training tables that are absent, as empty files that carry their schemas."""
-        for table in schemas.TRAINING_TABLES:
-            if not self.has(table):
-                folder = self._new_batch(table) + (f"/{MONTH}=0" if table.by_month else "")
-                empty_table(self.spark, table).write.parquet(folder)
+
+        def create_table(table: Table) -> None:
+            folder = self._new_batch(table) + (f"/{MONTH}=0" if table.by_month else "")
+            empty_table(self.spark, table).write.parquet(folder)
+
+        absent = [table for table in schemas.TRAINING_TABLES if not self.has(table)]
+        side_by_side(self.spark, *[partial(create_table, table) for table in absent])
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows as evenly sized files; activity tables are sorted by id for scans to skip on.
@@ -84,8 +88,8 @@ class Store:
         rows = rows.select(*table.columns)
         if table.by_month:
             rows = _with_month(rows).hint("rebalance", F.col(MONTH))
-            numbers = [name for name in ("lap_number", "record_number") if name in table.types]
-            rows = rows.sortWithinPartitions(MONTH, "activity_id", "athlete_id", *numbers)
+            order = filter(None, (MONTH, "activity_id", "athlete_id", table.numbered_by))
+            rows = rows.sortWithinPartitions(*order)
             rows.write.partitionBy(MONTH).parquet(self._new_batch(table))
         else:
             rows.hint("rebalance").write.parquet(self._new_batch(table))

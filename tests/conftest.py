@@ -6,6 +6,7 @@ import pytest
 from stridelake.schemas import ALL_TABLES
 from stridelake.session import build_session
 from tests.support.awkward import AwkwardStore
+from tests.support.landing import Landing
 from tests.support.tables import write_table
 
 
@@ -51,3 +52,23 @@ def empty_store(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["sample_store", "awkward_store"])
 def store_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def landing(tmp_path) -> Landing:
+    return Landing(tmp_path)
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -88,9 +88,10 @@ class AwkwardStore:
             self._add_records(key, start)
         first_lap = self._pick(1, LAPS_PER_BLOCK - 2)
         for _ in range(self._pick(0, 1, 3, 8)):
+            into_run = timedelta(seconds=self._pick(0, 5, 5, 31, 200, 600, 9000))
             lap = {
                 "activity_id": key["activity_id"],
-                "start_time_gmt": start + timedelta(seconds=self._pick(0, 5, 5, 31, 200, 600, 9000)),
+                "start_time_gmt": start + into_run,
                 "distance_m": self._pick(0.0, 400.0, 1000.5),
                 "total_timer_time_s": self._pick(0.0, 88.5, 301.0),
                 "lap_trigger": self._pick("manual", "distance"),
@@ -226,7 +227,8 @@ class AwkwardStore:
                 developer_bytes=self._pick(0, 0, 3),
             )
         sound = fit.seal(body, self._pick(12, 14))
-        damaged = (b"", sound[:-1], sound + b"\0", sound[:20] + b"?" + sound[21:], fit.seal(body[:-1]))
+        overwritten = sound[:20] + b"?" + sound[21:]
+        damaged = (b"", sound[:-1], sound + b"\0", overwritten, fit.seal(body[:-1]))
         return self._pick(*damaged) if self._chance(0.2) else sound
 
     def _add_sleep_file(self, athlete: int, number: int) -> None:
@@ -245,6 +247,7 @@ class AwkwardStore:
         if self._chance(0.25):
             broken = ("", "null", "{}", text[:-1], f"[{text}]", text + text, text + "]")
             text = self._pick(*broken, text.replace('"', "'"))
-        name = self._pick(*["sleep_{}.json"] * 8, "Sleep_{}.json", "sleep_{}.json.tmp").format(number)
+        pattern = self._pick(*["sleep_{}.json"] * 8, "Sleep_{}.json", "sleep_{}.json.tmp")
+        name = pattern.format(number)
         file = {"athlete_id": athlete, "file_name": name, "landed_at": self._landing_time()}
         self.rows["sleep_files"].append(file | {"content": text})

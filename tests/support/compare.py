@@ -35,8 +35,8 @@ def rows_of(result: DataFrame) -> list[dict]:
 
 def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows in a fixed order, as tuples of all or of the given columns."""
-    rows = rows_of(result.select(*columns) if columns else result)
-    return sorted((tuple(row.values()) for row in rows), key=_sort_key)
+    table = (result.select(*columns) if columns else result).toArrow()
+    return sorted(zip(*[column.to_pylist() for column in table.columns]), key=_sort_key)
 
 
 def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple]) -> None:
@@ -45,7 +45,8 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list
         for rows in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_is_same, got, wanted)), f"{got} != {wanted}"
+        if got != wanted:
+            assert all(_is_same(*pair) for pair in zip(got, wanted, strict=True)), (got, wanted)
     assert len(actual) == len(expected)
 
 
@@ -55,7 +56,9 @@ def assert_matches_sql(result: DataFrame, sql: str, store_dir: str | Path) -> No
         expected = connection.sql(sql)
         types = [_SPARK_TYPES[str(kind)] for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result, expected.fetchall())
+        expected_rows = expected.fetchall()
+    assert expected_rows, "the input gives the comparison nothing to compare"
+    assert_same_rows(result, expected_rows)
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -38,18 +38,21 @@ def entry(
 ) -> bytes:
     """A definition and one message, from fields given as (number, size, raw value or None)."""
     head = 0x40 | local_type | (0x20 if developer_bytes else 0)
-    definition = bytes([head, 0, order == "big"]) + message.to_bytes(2, order) + bytes([len(fields)])
-    definition += b"".join(bytes([number, size, 0]) for number, size, _ in fields)
+    definition = bytes([head, 0, order == "big", *message.to_bytes(2, order), len(fields)])
+    values = bytes([local_type])
+    for number, size, raw in fields:
+        definition += bytes([number, size, 0])
+        values += b"\xff" * size if raw is None else raw.to_bytes(size, order)
     if developer_bytes:
         definition += bytes([1, 0, developer_bytes, 0])
-    values = [b"\xff" * size if raw is None else raw.to_bytes(size, order) for _, size, raw in fields]
-    return definition + bytes([local_type]) + b"".join(values) + b"\x07" * developer_bytes
+    return definition + values + b"\x07" * developer_bytes
 
 
 def workout_file(start: datetime, heart_rates: list[int], metres: int = 1000) -> bytes:
     """A sound file of a run with one lap and a record per second."""
     began = fit_time(start)
-    records = [entry(RECORD, [(253, 4, began + n), (3, 1, bpm)]) for n, bpm in enumerate(heart_rates)]
+    readings = enumerate(heart_rates, began)
+    records = [entry(RECORD, [(253, 4, moment), (3, 1, bpm)]) for moment, bpm in readings]
     lap = entry(LAP, [(2, 4, began), (9, 4, 100 * metres)])
     session = entry(SESSION, [(2, 4, began), (5, 1, 1), (9, 4, 100 * metres)])
     return seal(b"".join([*records, lap, session]))

@@ -36,6 +36,7 @@ def activity(start: datetime, athlete_id: int = 1, **values) -> dict:
 def samples(of: dict, seconds=None, **sensors: list) -> list[dict]:
     """An activity's records from one list per sensor, a second apart unless told otherwise."""
     readings = [dict(zip(sensors, values)) for values in zip(*sensors.values(), strict=True)]
+    seconds = seconds or range(len(readings))
     return [
         {
             "athlete_id": of["athlete_id"],
@@ -44,5 +45,5 @@ def samples(of: dict, seconds=None, **sensors: list) -> list[dict]:
             "timestamp": of["start_time_gmt"] + timedelta(seconds=second),
             **reading,
         }
-        for number, (second, reading) in enumerate(zip(seconds or range(len(readings)), readings), 1)
+        for number, (second, reading) in enumerate(zip(seconds, readings), 1)
     ]
