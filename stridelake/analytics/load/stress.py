@@ -32,6 +32,13 @@ def scored_activities(
     activities: DataFrame, records: DataFrame, rules: RatingRules = DEFAULT_RATING_RULES
 ) -> DataFrame:
     """The activities that have a heart rate, with their date, factors and ``stress_units``."""
+    return with_stress(activities, stress_points(records), rules)
+
+
+def with_stress(
+    activities: DataFrame, points: DataFrame, rules: RatingRules = DEFAULT_RATING_RULES
+) -> DataFrame:
+    """``scored_activities`` from ``stress_points`` that are already at hand."""
     rated = activities.select(
         *ACTIVITY,
         start_date().alias("activity_date"),
@@ -39,7 +46,7 @@ def scored_activities(
         feel_hundredths(F.col("workout_feel")).alias("feel_factor"),
     )
     units = F.col("points") * (F.col("rpe_factor") + F.col("feel_factor"))
-    return rated.join(stress_points(records), ACTIVITY).withColumn("stress_units", units)
+    return rated.join(points, ACTIVITY).withColumn("stress_units", units)
 
 
 def summed_stress() -> Column:

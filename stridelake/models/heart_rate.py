@@ -41,11 +41,15 @@ def impute_heart_rate(activities: DataFrame, records: DataFrame) -> Predictions:
         F.exp(-elapsed / _ONSET_SECONDS),
         F.log1p(F.least(elapsed, F.lit(_DRIFT_UNTIL_SECONDS)) / _USUAL_ELAPSED_SECONDS),
     ]
-    train = samples.where(has_plausible_hr()).join(chosen.where(~is_test_day()), ACTIVITY)
+
+    def samples_of(some_runs: DataFrame) -> DataFrame:
+        return samples.join(some_runs.hint("shuffle_hash"), ACTIVITY)
+
+    train = samples_of(chosen.where(~is_test_day())).where(has_plausible_hr())
     model = fit_personal_model(train, F.col("heart_rate"), features, borrowed_rows=100)
 
     def predict(some_runs: DataFrame) -> DataFrame:
-        return samples.join(model.attach(some_runs), ACTIVITY).select(
+        return samples_of(model.attach(some_runs)).select(
             *ACTIVITY,
             "record_number",
             subset_by_day(has_plausible_hr()).alias("subset"),

@@ -49,14 +49,19 @@ def overlapping_blocks(
     return copies.withColumn("is_own", F.col(BLOCK) == F.floor(at / width))
 
 
-def join_by_block(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner-join blocked rows to a table with one row per group, salted by block.
+def join_block_summaries(rows: DataFrame, summaries: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner-join blocked rows to a few rows per block, leaving them partitioned by block.
 
-    A group's row is copied once for each block it has, and the result stays partitioned by block,
-    so a window over the blocks that follows needs no further shuffle.
+    A window over the blocks that follows then needs no further shuffle. The hint spares the rows
+    a sort, and keeps Spark, which cannot tell how small summaries are, from broadcasting the rows.
     """
+    return rows.join(summaries.hint("shuffle_hash"), [*keys, BLOCK])
+
+
+def join_by_block(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner-join blocked rows to one row per group, salted with a copy for each block it has."""
     salted = rows.select(*keys, BLOCK).distinct().join(groups, keys)
-    return rows.join(salted, [*keys, BLOCK])
+    return join_block_summaries(rows, salted, keys)
 
 
 @dataclass(frozen=True)
@@ -126,7 +131,7 @@ def fold_groups(
     )
 
     earlier_rows = preceding(within_block(keys, order))
-    return rows.join(carried, [*keys, BLOCK]).withColumns(
+    return join_block_summaries(rows, carried, keys).withColumns(
         {
             name: fold.combine(F.col(name), fold.of_frame(fold.value).over(earlier_rows))
             for name, fold in before.items()

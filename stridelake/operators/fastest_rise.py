@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.operators.blocks import BLOCK
+from stridelake.operators.blocks import BLOCK, join_block_summaries
 from stridelake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -36,7 +36,7 @@ def fastest_rises(
         return pa.array(found, pa.list_(_RISE))
 
     return (
-        points.join(searches, [*keys, BLOCK])
+        join_block_summaries(points, searches, keys)
         .groupBy(*keys, "from_block", "to_block")
         .agg(F.collect_list(F.struct("second", "level")).alias("points"))
         .select(*keys, F.explode(search("points.second", "points.level")).alias("rise"))

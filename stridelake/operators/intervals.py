@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.operators.blocks import BLOCK, over_blocks, preceding, within_block
+from stridelake.operators.blocks import (
+    BLOCK,
+    join_block_summaries,
+    over_blocks,
+    preceding,
+    within_block,
+)
 from stridelake.operators.timeline import time_block
 
 
@@ -37,7 +43,7 @@ def chain_intervals(
         .drop("chain")
     )
     return (
-        local.join(left_open, [*keys, BLOCK])
+        join_block_summaries(local, left_open, keys)
         .withColumn("chain", F.when(is_continued, F.col("open_chain")).otherwise(F.col("chain")))
         .drop("open_until", "open_chain")
     )

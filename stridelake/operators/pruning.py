@@ -23,12 +23,12 @@ def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
 
 
 def near_activities(rows: DataFrame, activities: DataFrame) -> DataFrame:
-    """Drop the rows whose ``activity_id`` lies outside the range that ``activities`` covers.
+    """Drop the rows whose ``activity_id`` lies outside the months and range of ``activities``.
 
     Ids follow start times, and the store is partitioned and sorted by them, so a report on one
     week reads about one week of samples. The join that follows still decides what matches.
     """
-    first, last = value_range(activities, "activity_id")
     if MONTH in rows.columns:
-        rows = rows.where(F.col(MONTH).between(id_month(first), id_month(last)))
-    return rows.where(F.col("activity_id").between(first, last))
+        months = activities.select(F.collect_set(id_month(F.col("activity_id")))).scalar()
+        rows = rows.where(F.array_contains(months, F.col(MONTH)))
+    return rows.where(F.col("activity_id").between(*value_range(activities, "activity_id")))

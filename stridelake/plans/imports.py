@@ -101,12 +101,13 @@ def import_sleep_files(
 def _import_folder(
     store: Store, landing: LandingFolder, import_files: Callable[[Store, DataFrame], DataFrame]
 ) -> DataFrame:
-    unread, skipped = checkpointed(landing.listing()), empty_table(store.spark, IMPORT_LOG)
-    if store.has(IMPORT_LOG):
-        settled = settled_files(store, landing.kind)
-        skipped = checkpointed(settled.join(unread, FILE_VERSION, "left_semi"))
-        unread = unread.join(skipped, FILE_VERSION, "left_anti")
     with staging_area(store.spark) as stage:
+        # Staged rather than checkpointed, so that Spark plans the joins by the listing's real size.
+        unread, skipped = stage(landing.listing()), empty_table(store.spark, IMPORT_LOG)
+        if store.has(IMPORT_LOG):
+            settled = settled_files(store, landing.kind)
+            skipped = checkpointed(settled.join(unread, FILE_VERSION, "left_semi"))
+            unread = unread.join(skipped, FILE_VERSION, "left_anti")
         return import_files(store, stage(landing.read(unread))).unionByName(skipped)
 
 
@@ -124,11 +125,15 @@ def _store_activities(store: Store, messages: Messages, chosen: DataFrame) -> No
 def _append_missing(store: Store, table: Table, rows: DataFrame, activities: DataFrame) -> None:
     """Append the laps or records of new activities, except those that the table already has.
 
-    It has some only after a stopped import or a lost activity, so the new rows are shuffled for
-    the comparison only then.
+    It has some only after a stopped import or a lost activity. That is checked on distinct
+    activity keys, and only then are stored and new rows shuffled to be compared.
     """
-    left_over = near_activities(store.read(table), activities).join(activities, ACTIVITY, "semi")
-    if not left_over.isEmpty():
+    stored = store.read(table)
+    nearby = near_activities(stored, activities).select(*ACTIVITY).distinct()
+    begun = nearby.join(activities, ACTIVITY, "left_semi")
+    if not begun.isEmpty():
+        begun = checkpointed(begun)
+        left_over = near_activities(stored, begun).join(begun, ACTIVITY, "left_semi")
         rows = rows.join(left_over, [*ACTIVITY, table.numbered_by], "left_anti")
     store.append(table, rows)
 

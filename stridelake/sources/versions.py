@@ -63,8 +63,8 @@ class Versions:
 class KeyedTable:
     """A table in which a write replaces all rows of the keys it holds, at the cost of those rows.
 
-    Key columns are never null. After ``compact_after`` sets of changes the table is written in
-    full again, which bounds the work of reading it.
+    Key columns are never null, and files are sorted by the last one. After ``compact_after`` sets
+    of changes the table is written in full again, which bounds the work of reading it.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], compact_after: int = 32):
@@ -101,8 +101,7 @@ class KeyedTable:
         return nearby.join(touched.select(*columns).distinct(), columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
-        with self.versions.publish(is_full=True) as folder:
-            rows.write.parquet(folder)
+        self._write(rows, is_full=True)
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Replace the keys that ``rows`` holds.
@@ -115,8 +114,11 @@ class KeyedTable:
         compact = len(live) > self.compact_after
         if compact:
             rows = self._overlay(self.read(), rows)
-        with self.versions.publish(is_full=compact or not live, number=number) as folder:
-            rows.write.parquet(folder)
+        self._write(rows, is_full=compact or not live, number=number)
+
+    def _write(self, rows: DataFrame, is_full: bool, number: int | None = None) -> None:
+        with self.versions.publish(is_full, number) as folder:
+            rows.sortWithinPartitions(self.key[-1]).write.parquet(folder)
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         untouched = older.join(newer.select(*self.key).distinct(), self.key, "left_anti")

@@ -10,13 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 Trigger = Mapping[str, object]
 CATCH_UP: Trigger = {"availableNow": True}
 
-# State that never expires belongs on disk, not on the heap. A session's own choice is respected.
+# State that never expires belongs on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_MIN_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -35,10 +36,14 @@ class LiveTable:
 def start(
     spark: SparkSession, writer: DataStreamWriter, output_dir: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Start a stream, or resume it from the checkpoint in its output folder."""
-    defaults = {
-        name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None
-    }
+    """Start a stream, or resume it from the checkpoint in its output folder.
+
+    The state store and the number of partitions get defaults unless the session has chosen them.
+    """
+    # Every batch commits every state partition, so Spark's 200 are too many for a few cores.
+    cores = str(max(spark.sparkContext.defaultParallelism, _MIN_PARTITIONS))
+    wanted = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": cores}
+    defaults = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
     # A stream copies the session's settings as it starts, so they can be put back right after.
     for name, value in defaults.items():
         spark.conf.set(name, value)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.analytics.load.stress import DAY, scored_activities, summed_stress
+from stridelake.analytics.load.stress import DAY, stress_points, summed_stress, with_stress
 from stridelake.analytics.selection import started
 from stridelake.analytics.volume.weekly import WEEK
 from stridelake.functions.dates import week_start
@@ -51,8 +51,9 @@ def stream_daily_stress(
     sums = ("hr_samples", "stress_units")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        activities = started(near_activities(store.activities, batch))
-        parts = scored_activities(activities, batch).select(*DAY, *sums)
+        points = checkpointed(stress_points(batch))
+        activities = started(near_activities(store.activities, points))
+        parts = with_stress(activities, points).select(*DAY, *sums)
         if table.exists():
             parts = checkpointed(parts)
             parts = parts.unionByName(table.rows_of(parts).select(*parts.columns))

@@ -28,14 +28,14 @@ def stream_weekly_volume(
     table = KeyedTable(spark, f"{output_dir}/table", WEEK)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        running = belonging_to(batch, runs(near_activities(store.activities, batch)))
-        samples = seen.append(running, batch_id)
+        samples = seen.append(batch, batch_id)
+        touched = checkpointed(samples.select(*ACTIVITY).distinct())
         has_history = table.exists()
         if has_history:
-            touched = checkpointed(samples.select(*ACTIVITY).distinct())
             samples = belonging_to(near_activities(seen.read(), touched), touched)
         steps = distance_by_speed_zone(samples).dropna(subset=["week_start", "zone"])
-        measured = checkpointed(_add_up(steps, *ACTIVITY))
+        running = belonging_to(steps, runs(near_activities(store.activities, touched)))
+        measured = checkpointed(_add_up(running, *ACTIVITY))
         per_run.upsert(measured, batch_id)
         in_touched_weeks = per_run.rows_of(measured, WEEK) if has_history else measured
         table.upsert(_add_up(in_touched_weeks, "athlete_id"), batch_id)
