@@ -11,6 +11,7 @@ from stridelake.analytics.profiles import accepted_edits, usable
 from stridelake.functions.dates import epoch_second, id_day
 from stridelake.functions.zones import HR_EDGES, WEIGHTS, hr_zone, or_default
 from stridelake.operators.asof import asof_join
+from stridelake.operators.salted import with_athlete_columns
 from stridelake.operators.timeline import DAY_SECONDS
 from stridelake.schemas import ACTIVITY, ATHLETE, PROFILE_EDITS, ZONE_PROFILES
 from stridelake.sources.store import Store
@@ -26,7 +27,7 @@ def activity_load_by_profile(
 ) -> DataFrame:
     """Every activity's load under its athlete's profile; each invalid list falls back alone."""
     settings = profiles.select(*ATHLETE, usable("hr_edges"), usable("weights"))
-    with_settings = activities.join(settings, ATHLETE, "left").withColumns(
+    with_settings = with_athlete_columns(activities, settings).withColumns(
         {"own_edges": F.col("hr_edges").isNotNull(), "own_weights": F.col("weights").isNotNull()}
     )
     return _load_under_settings(with_settings, records, "own_edges", "own_weights")
@@ -65,7 +66,7 @@ def _load_under_settings(activities: DataFrame, records: DataFrame, *shown: str)
     zone = hr_zone(F.col("heart_rate"), or_default("hr_edges", HR_EDGES))
     weight = F.zeroifnull(F.element_at(or_default("weights", WEIGHTS), zone))
     return (
-        activities.join(histogram, ACTIVITY, "left")
+        histogram.join(activities.hint("shuffle_hash"), ACTIVITY, "right")
         .groupBy(*ACTIVITY, *shown)
         .agg((F.sum(weight * F.col("samples")) / 60).alias("ztrimp"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.numbers import speed_kmh
 from stridelake.functions.zones import MAX_HR, MAX_RUNNING_KMH
 from stridelake.operators.blocks import BLOCK, over_blocks, preceding, so_far, within_block
-from stridelake.operators.timeline import RECORDS_PER_BLOCK
+from stridelake.operators.timeline import file_order_blocks
 from stridelake.schemas import ACTIVITY
 from stridelake.sources.store import Store
 
@@ -49,7 +49,7 @@ def _block_profiles(records: DataFrame) -> DataFrame:
     went_back = {count: F.col(c) < F.lag(c).over(in_block) for count, c in _GROWING.items()}
     last_beat = F.max(F.when(~is_missing, F.col("position"))).over(so_far(in_block))
     return (
-        records.withColumn(BLOCK, F.floor(F.col("record_number") / RECORDS_PER_BLOCK))
+        file_order_blocks(records)
         .withColumns(went_back | {"position": F.row_number().over(in_block)})
         .withColumn("last_beat", last_beat)
         .groupBy(*ACTIVITY, BLOCK)

@@ -5,7 +5,8 @@ Four components run from 0 to 100:
 * HRV and resting heart rate, each against the athlete's own four-week baseline. A usual night
   scores 70, and each standard deviation for better or worse moves that by 15.
 * Sleep: the mean of the watch's score and a length score that runs from four hours to eight.
-* Load: how far fatigue stood above fitness the evening before, as a share of fatigue.
+* Load: how far fatigue stood above fitness the evening before, as a share of fatigue. It is known
+  only if there was any load in the last four weeks; an unused watch is no sign of rest.
 
 The score is the weighted mean of the components that are known, and ``coverage`` is their share of
 the full weight, so that a score resting on load alone can be told from a complete one. Only what
@@ -17,10 +18,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stridelake.analytics.load.trends import fitness_fatigue_form
+from stridelake.analytics.load.trends import (
+    CHRONIC_DAYS,
+    FATIGUE_DAYS,
+    FITNESS_DAYS,
+    fitness_fatigue_form,
+)
 from stridelake.analytics.recovery.nights import baseline_columns
 from stridelake.functions.numbers import clamp, ratio
-from stridelake.periods import DEFAULT_AS_OF
+from stridelake.periods import DEFAULT_AS_OF, ONE_DAY
 from stridelake.schemas import ATHLETE
 from stridelake.sources.store import Store
 
@@ -36,7 +42,7 @@ def daily_readiness_score(
     activities: DataFrame, records: DataFrame, sleep: DataFrame, as_of: date
 ) -> DataFrame:
     """Readiness with its components, for each morning through ``as_of`` on which any is known."""
-    load = _load_scores(fitness_fatigue_form(activities, records, as_of))
+    load = _load_scores(fitness_fatigue_form(activities, records, as_of - ONE_DAY))
     nights = _night_scores(sleep.where(F.col("sleep_id") <= F.lit(as_of)))
     weights = COMPONENT_WEIGHTS.items()
     known = sum(F.col(name).isNotNull().cast("int") * weight for name, weight in weights)
@@ -69,12 +75,18 @@ def _night_scores(sleep: DataFrame) -> DataFrame:
 
 
 def _load_scores(days: DataFrame) -> DataFrame:
-    fatigue = F.lag("fatigue").over(Window.partitionBy(*ATHLETE).orderBy("load_date"))
-    overreach = F.zeroifnull(ratio(-F.col("form"), F.col("fatigue")))
-    return days.withColumn("fatigue", fatigue).select(
+    by_day = Window.partitionBy(*ATHLETE).orderBy("load_date")
+
+    def built_up(mean: str, time_constant: int) -> Column:
+        # Both means start from 0 and fitness fills more slowly, which would strain every newcomer.
+        return F.col(mean) / (1 - F.pow(1 - 1 / time_constant, F.row_number().over(by_day)))
+
+    balance = ratio(built_up("fitness", FITNESS_DAYS), built_up("fatigue", FATIGUE_DAYS))
+    has_trained = F.max("daily_load").over(by_day.rowsBetween(1 - CHRONIC_DAYS, 0)) > 0
+    return days.select(
         *ATHLETE,
-        F.col("load_date").alias("readiness_date"),
-        F.when(F.col("fatigue").isNotNull(), 100 * clamp(1 - overreach, 0, 1)).alias("load_score"),
+        F.date_add("load_date", 1).alias("readiness_date"),
+        F.when(has_trained, 100 * clamp(balance, 0, 1)).alias("load_score"),
     )
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from stridelake.analytics.selection import started
 from stridelake.functions.dates import start_date
+from stridelake.operators.salted import join_by_block
+from stridelake.operators.timeline import file_order_blocks
 from stridelake.schemas import ACTIVITY, ATHLETE
 from stridelake.sources.store import Store
 
@@ -61,7 +63,7 @@ def approx_sample_quantiles(activities: DataFrame, records: DataFrame) -> DataFr
     group = [*ATHLETE, "sport"]
     pct = F.lit(PERCENTILES)[F.col("pos")]
     return (
-        records.join(sports, ACTIVITY)
+        join_by_block(file_order_blocks(records), sports, ACTIVITY)
         .groupBy(*group)
         .agg(F.array(*map(summary, MEASURES)).alias("summaries"))
         .select(*group, F.inline("summaries"))

@@ -21,8 +21,8 @@ from stridelake.functions.dates import week_start
 from stridelake.functions.labels import km_label
 from stridelake.functions.numbers import speed_kmh, sum_or_zero
 from stridelake.functions.zones import SPEED_EDGES_KMH, ZONES, or_default, speed_zone, zone_name
-from stridelake.operators.blocks import join_by_block
 from stridelake.operators.pruning import near_activities
+from stridelake.operators.salted import join_by_block, with_athlete_columns
 from stridelake.periods import DEFAULT_AS_OF
 from stridelake.schemas import ACTIVITY, ATHLETE, ZONE_PROFILES
 from stridelake.sources.store import Store
@@ -83,7 +83,7 @@ def weekly_volume_by_profile(
     """Distance per week in each athlete's own five speed zones, over all history."""
     edges = or_default("speed_edges_kmh", SPEED_EDGES_KMH)
     settings = profiles.select(*ATHLETE, usable("speed_edges_kmh"))
-    chosen = runs(activities).select(*ACTIVITY).join(settings, ATHLETE, "left")
+    chosen = with_athlete_columns(runs(activities).select(*ACTIVITY), settings)
     samples = join_by_block(step_blocks(records), chosen, ACTIVITY)
     weekly = (
         distance_by(samples.withColumn("zone", speed_zone(speed_kmh(), edges)), "zone")

@@ -7,9 +7,9 @@ from stridelake.functions.dates import from_epoch_second
 from stridelake.functions.zones import HR_EDGES, MAX_HR
 from stridelake.operators.blocks import BLOCK, so_far
 from stridelake.operators.timeline import (
+    BLOCK_SECONDS,
     MAX_GAP_SECONDS,
     in_time_order,
-    time_block,
     time_blocks_with_margins,
 )
 from stridelake.schemas import ACTIVITY
@@ -61,7 +61,7 @@ def _stretches_per_block(records: DataFrame) -> DataFrame:
     is_hard = F.col("heart_rate").between(HARD_FROM_BPM, MAX_HR)
     continues = second - F.lag(F.when(is_hard, second)).over(window) <= MAX_GAP_SECONDS
     opening = F.when(continues, None).when(is_hard & F.col("is_own"), second)
-    may_go_on = time_block(F.col("end") + MAX_GAP_SECONDS) > F.col(BLOCK)
+    may_go_on = F.col("end") + MAX_GAP_SECONDS >= (F.col(BLOCK) + 1) * BLOCK_SECONDS
     is_long = F.col("end") - F.col("start") >= MIN_EFFORT_SECONDS
     return (
         time_blocks_with_margins(records, look_back=MAX_GAP_SECONDS)

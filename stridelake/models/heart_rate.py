@@ -1,6 +1,6 @@
 """Filling heart-rate dropouts and spikes from a run's other sensors."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridelake.analytics.selection import runs
@@ -8,8 +8,11 @@ from stridelake.functions.numbers import clamp, speed_kmh
 from stridelake.functions.zones import MAX_HR, MAX_RUNNING_KMH, has_plausible_hr
 from stridelake.models.holdout import Predictions, error_report, is_test_day, subset_by_day
 from stridelake.models.regression import fit_personal_model
+from stridelake.operators.blocks import BLOCK, join_block_summaries
+from stridelake.operators.salted import with_athlete_columns
+from stridelake.operators.timeline import file_order_blocks
 from stridelake.schemas import ACTIVITY
-from stridelake.sources.folders import checkpointed
+from stridelake.sources.folders import checkpointed, scratch_folder, write_and_reopen
 from stridelake.sources.store import Store
 
 # Heart rate climbs to its working level with about this time constant, then drifts up slowly.
@@ -25,13 +28,9 @@ def impute_heart_rate(activities: DataFrame, records: DataFrame) -> Predictions:
     Each runner's heart rate is fitted on the current speed, the whole run's mean speed, which
     stands for the effort that the heart is still catching up with, and the time into the run.
     """
-    samples = records.where(F.col("speed").isNotNull())
+    samples = file_order_blocks(records.where(F.col("speed").isNotNull()))
     plausible_kmh = F.when(speed_kmh().between(0, MAX_RUNNING_KMH), speed_kmh())
-    per_run = samples.groupBy(*ACTIVITY).agg(
-        F.zeroifnull(F.avg(plausible_kmh)).alias("run_kmh"), F.min("timestamp").alias("run_start")
-    )
-    starts = runs(activities).select(*ACTIVITY, "start_time_gmt")
-    chosen = checkpointed(starts.join(per_run, ACTIVITY))
+    blocks = checkpointed(_run_blocks(samples.withColumn("kmh", plausible_kmh), activities))
 
     elapsed = (F.col("timestamp") - F.col("run_start")).cast("bigint")
     elapsed = F.coalesce(elapsed, F.lit(_USUAL_ELAPSED_SECONDS))
@@ -41,25 +40,44 @@ def impute_heart_rate(activities: DataFrame, records: DataFrame) -> Predictions:
         F.exp(-elapsed / _ONSET_SECONDS),
         F.log1p(F.least(elapsed, F.lit(_DRIFT_UNTIL_SECONDS)) / _USUAL_ELAPSED_SECONDS),
     ]
-
-    def samples_of(some_runs: DataFrame) -> DataFrame:
-        return samples.join(some_runs.hint("shuffle_hash"), ACTIVITY)
-
-    train = samples_of(chosen.where(~is_test_day())).where(has_plausible_hr())
+    train = join_block_summaries(
+        samples.where(has_plausible_hr()), blocks.where(~is_test_day()), ACTIVITY
+    )
     model = fit_personal_model(train, F.col("heart_rate"), features, borrowed_rows=100)
+    fitted_blocks = with_athlete_columns(blocks, model.personal)
+    rows = join_block_summaries(samples, fitted_blocks, ACTIVITY).select(
+        *ACTIVITY,
+        "record_number",
+        subset_by_day(has_plausible_hr()).alias("subset"),
+        "heart_rate",
+        clamp(model.prediction(), 1, MAX_HR).alias("predicted_hr"),
+    )
+    # Written once, so that the report does not shuffle the samples again.
+    rows = write_and_reopen(rows, scratch_folder(rows.sparkSession, "heart-rate"))
+    baseline = F.lit(model.mean_label)
+    return Predictions(rows, error_report(rows, "heart_rate", "predicted_hr", baseline))
 
-    def predict(some_runs: DataFrame) -> DataFrame:
-        return samples_of(model.attach(some_runs)).select(
+
+def _run_blocks(samples: DataFrame, activities: DataFrame) -> DataFrame:
+    """One row per block of a run, with the whole run's mean speed and first timestamp."""
+    run = Window.partitionBy(*ACTIVITY)
+    run_kmh = F.try_divide(F.sum("kmh").over(run), F.sum("readings").over(run))
+    return (
+        samples.groupBy(*ACTIVITY, BLOCK)
+        .agg(
+            F.sum("kmh").alias("kmh"),
+            F.count("kmh").alias("readings"),
+            F.min("timestamp").alias("opens"),
+        )
+        .join(runs(activities), ACTIVITY)
+        .select(
             *ACTIVITY,
-            "record_number",
-            subset_by_day(has_plausible_hr()).alias("subset"),
-            "heart_rate",
-            clamp(model.prediction(), 1, MAX_HR).alias("predicted_hr"),
+            BLOCK,
+            "start_time_gmt",
+            F.zeroifnull(run_kmh).alias("run_kmh"),
+            F.min("opens").over(run).alias("run_start"),
         )
-
-    held_out, baseline = predict(chosen.where(is_test_day())), F.lit(model.mean_label)
-    report = error_report(held_out, "heart_rate", "predicted_hr", baseline)
-    return Predictions(predict(chosen), report)
+    )
 
 
 def query_impute_heart_rate(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def predict_overnight_hrv(
     train = nights.where(in_subset(TRAIN))
     model = fit_personal_model(train, F.col(HRV) - baseline, features, borrowed_rows=100)
     predicted = F.greatest(F.zeroifnull(baseline) + model.prediction(), F.lit(0.0))
-    rows = model.attach(nights).select(
+    rows = nights.join(model.personal, ATHLETE, "left").select(
         *NIGHT, "subset", HRV, baseline, predicted.alias("predicted_hrv")
     )
     return Predictions(rows, error_report(rows, HRV, "predicted_hrv", baseline))

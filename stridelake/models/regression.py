@@ -33,13 +33,9 @@ class PersonalModel:
     common: list[float]
     mean_label: float
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``coefficients``. Attach to activities rather than to their samples."""
-        joined = rows.join(self.personal, ATHLETE, "left")
-        return joined.withColumn("coefficients", F.coalesce("coefficients", F.lit(self.common)))
-
     def prediction(self) -> Column:
-        weights = F.col("coefficients")
+        """The prediction for rows that have been left-joined to ``personal``."""
+        weights = F.coalesce("coefficients", F.lit(self.common))
         return sum((weights[n] * term for n, term in enumerate(self.features, 1)), weights[0])
 
 

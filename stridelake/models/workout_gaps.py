@@ -17,6 +17,7 @@ from stridelake.models.holdout import (
     train_mean,
 )
 from stridelake.models.regression import fit_personal_model, optional
+from stridelake.operators.salted import with_athlete_columns
 from stridelake.schemas import ACTIVITY, ATHLETE
 from stridelake.sources.folders import checkpointed
 from stridelake.sources.store import Store
@@ -66,7 +67,7 @@ def predict_missing_rpe(activities: DataFrame, records: DataFrame) -> Prediction
     ]
     train = described.where(in_subset(TRAIN))
     model = fit_personal_model(train, F.col("workout_rpe"), features, borrowed_rows=30)
-    rows = model.attach(described).select(
+    rows = with_athlete_columns(described, model.personal).select(
         *ACTIVITY,
         "subset",
         "workout_rpe",
@@ -103,7 +104,7 @@ def estimate_missing_load(activities: DataFrame, records: DataFrame) -> Predicti
     )
     samples = F.coalesce("samples", seconds * F.least("sample_rate", F.lit(1.0)), F.lit(0))
     predicted = clamp(model.prediction(), min(WEIGHTS), max(WEIGHTS)) * samples / 60
-    rows = model.attach(described.join(rates, ATHLETE, "left")).select(
+    rows = with_athlete_columns(described, model.personal.join(rates, ATHLETE, "full")).select(
         *ACTIVITY, "subset", "ztrimp", predicted.alias("predicted_ztrimp")
     )
     baseline = train_mean(described, "ztrimp")

@@ -58,12 +58,6 @@ def join_block_summaries(rows: DataFrame, summaries: DataFrame, keys: list[str])
     return rows.join(summaries.hint("shuffle_hash"), [*keys, BLOCK])
 
 
-def join_by_block(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner-join blocked rows to one row per group, salted with a copy for each block it has."""
-    salted = rows.select(*keys, BLOCK).distinct().join(groups, keys)
-    return join_block_summaries(rows, salted, keys)
-
-
 @dataclass(frozen=True)
 class Fold:
     """A summary of a column that can be taken block by block and then put together."""

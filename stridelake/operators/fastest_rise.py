@@ -1,5 +1,7 @@
 """The least time in which a series rises by a given amount, when it may also fall in between."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,8 +12,6 @@ from stridelake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_RISE = pa.struct([("seconds", pa.int64()), ("start", pa.int64()), ("amount", pa.int64())])
-
 
 def fastest_rises(
     points: DataFrame, keys: list[str], amounts: list[int], groups: DataFrame
@@ -19,81 +19,91 @@ def fastest_rises(
     """Per key in ``groups`` and ``amount``: the least ``seconds`` and the earliest ``start``.
 
     ``points`` holds ``second`` and ``level`` in time blocks. A rise is two points of which the
-    later is higher by at least the amount. Block summaries first tell which pairs of blocks can
-    hold the two ends of a fastest rise; each search then sees at most two blocks, yet is exact.
+    later is higher by at least the amount. One summary per block first tells which pairs of blocks
+    can hold the ends of a fastest rise; each search then sees at most two blocks, yet is exact.
     """
-    summaries = points.groupBy(*keys, BLOCK).agg(
-        F.min("level").alias("low"), F.max("level").alias("high")
+    plan = _per_list(lambda *summary: _block_pairs(*summary, amounts), "from_block", "to_block")
+    search = _per_list(lambda *series: _fastest(*series, amounts), "seconds", "start", "amount")
+    searches = (
+        points.groupBy(*keys, BLOCK)
+        .agg(F.struct(BLOCK, F.min("level"), F.max("level")).alias("summary"))
+        .join(groups, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.collect_list("summary").alias("summaries"))
+        .select(*keys, F.inline(plan("summaries")))
+        .withColumn(BLOCK, F.explode(F.array_distinct(F.array("from_block", "to_block"))))
     )
-    searches = _searches(summaries.join(groups, keys, "left_semi"), keys, amounts)
-
-    @F.arrow_udf("array<struct<seconds bigint, start bigint, amount bigint>>")
-    def search(seconds: pa.Array, levels: pa.Array) -> pa.Array:
-        found = [
-            _search(times.values.to_numpy(), values.values.to_numpy(), amounts)
-            for times, values in zip(seconds, levels)
-        ]
-        return pa.array(found, pa.list_(_RISE))
-
     return (
         join_block_summaries(points, searches, keys)
         .groupBy(*keys, "from_block", "to_block")
         .agg(F.collect_list(F.struct("second", "level")).alias("points"))
-        .select(*keys, F.explode(search("points.second", "points.level")).alias("rise"))
+        .select(*keys, F.explode(search("points")).alias("rise"))
         .groupBy(*keys, "rise.amount")
         .agg(F.min("rise").alias("rise"))
         .select(*keys, "amount", "rise.seconds", "rise.start")
     )
 
 
-def _searches(summaries: DataFrame, keys: list[str], amounts: list[int]) -> DataFrame:
-    """The searches (``from_block``, ``to_block``) that each block takes part in.
+def _per_list(compute: Callable[..., list[tuple]], *names: str) -> Callable[[str], Column]:
+    """A UDF from a list of structs to a list of structs of integers with the given names.
+
+    ``compute`` gets one array per field of the input, all in the order of the first.
+    """
+    integers = ", ".join(f"{name} bigint" for name in names)
+
+    @F.arrow_udf(f"array<struct<{integers}>>")
+    def apply(lists: pa.Array) -> pa.Array:
+        found = []
+        for structs in lists:
+            fields = [field.to_numpy() for field in structs.values.flatten()]
+            order = np.argsort(fields[0], kind="stable")
+            found.append(compute(*[field[order] for field in fields]))
+        return pa.array(found, pa.list_(pa.struct([(name, pa.int64()) for name in names])))
+
+    return apply
+
+
+def _block_pairs(
+    blocks: np.ndarray, lows: np.ndarray, highs: np.ndarray, amounts: list[int]
+) -> list[tuple]:
+    """The pairs of blocks to search: at most two per block and amount, and each block alone.
 
     If B is the first block after A to get far enough above A's low, the fastest rise from A ends
     in A, in B or in the block right after B: any that ends later takes longer than the one to B.
     """
+    pairs, known = set(zip(blocks, blocks)), set(blocks)
+    for _, starts, ends in _first_rises(lows, highs, amounts):
+        for first, last in zip(blocks[starts], blocks[ends]):
+            pairs.update((first, block) for block in (last, last + 1) if block in known)
+    return sorted(pairs)
 
-    def ends(amount: int) -> Column:
-        def is_reached(other: Column) -> Column:
-            return (other[BLOCK] > F.col(BLOCK)) & (other["high"] - F.col("low") >= amount)
-
-        reached = F.slice(F.filter("blocks", is_reached), 1, 2)[BLOCK]
-        adjacent = F.get(reached, 1) == F.get(reached, 0) + 1
-        return F.when(adjacent, reached).otherwise(F.slice(reached, 1, 1))
 
-    to_blocks = F.array_distinct(F.concat(F.array(BLOCK), *map(ends, amounts)))
-    return (
-        summaries.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(BLOCK, "low", "high"))).alias("blocks"))
-        .select(*keys, "blocks", F.inline("blocks"))
-        .select(*keys, F.col(BLOCK).alias("from_block"), F.explode(to_blocks).alias("to_block"))
-        .withColumn(BLOCK, F.explode(F.array_distinct(F.array("from_block", "to_block"))))
-    )
+def _fastest(seconds: np.ndarray, levels: np.ndarray, amounts: list[int]) -> list[tuple]:
+    """The (seconds, start, amount) of the fastest rise by each amount that has one."""
+    rises = []
+    for amount, starts, ends in _first_rises(levels, levels, amounts):
+        durations = seconds[ends] - seconds[starts]
+        rises.append((durations.min(), seconds[starts[durations.argmin()]], amount))
+    return rises
 
 
-def _search(seconds: np.ndarray, levels: np.ndarray, amounts: list[int]) -> list[tuple]:
-    """The (seconds, start, amount) of the fastest rise by each amount that has one.
+def _first_rises(lows: np.ndarray, highs: np.ndarray, amounts: list[int]):
+    """Per amount with a rise: the places whose low a later high tops by it, and the first such.
 
-    From every point at once, stretches of halving length are skipped for as long as their highest
-    level is too low, which finds the first point that is high enough in logarithmic time.
+    From every place at once, stretches of halving length are skipped for as long as their peak is
+    too low, which takes logarithmic time however the series goes up and down.
     """
-    order = np.argsort(seconds, kind="stable")
-    seconds, levels = seconds[order], levels[order]
-    count = len(levels)
-    peaks = [np.append(levels, np.inf)]
+    count = len(lows)
+    reach = (highs[1:] - np.minimum.accumulate(lows)[:-1]).max(initial=0)
+    if reach < min(amounts):
+        return
+    peaks = [np.append(highs, np.inf)]
     for stretch in 2 ** np.arange(count.bit_length() - 1):
         ahead = np.append(peaks[-1][stretch:], np.full(stretch, np.inf))
         peaks.append(np.maximum(peaks[-1], ahead))
-
-    rises = []
-    for amount in amounts:
-        if np.ptp(levels) < amount:
-            continue
+    for amount in (amount for amount in amounts if amount <= reach):
         ends = np.arange(1, count + 1)
         for power in reversed(range(len(peaks))):
-            ends += (peaks[power][ends] - levels < amount) << power
+            ends += (peaks[power][ends] - lows < amount) << power
         starts = np.flatnonzero(ends < count)
-        if len(starts):
-            durations = seconds[ends[starts]] - seconds[starts]
-            rises.append((durations.min(), seconds[starts[durations.argmin()]], amount))
-    return rises
+        yield amount, starts, ends[starts]

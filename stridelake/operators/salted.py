@@ -1,0 +1,25 @@
+"""Joins whose many side may have a third of its rows on one key.
+
+The one side grows with the number of athletes, so it is not broadcast. The many side is salted
+instead, and each row of the one side is copied only to the salts that its key really has.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stridelake.functions.dates import id_day
+from stridelake.operators.blocks import BLOCK, join_block_summaries
+from stridelake.schemas import ATHLETE
+
+
+def join_by_block(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner-join blocked rows to a table with one row per key, leaving them in their blocks."""
+    copies = rows.select(*keys, BLOCK).distinct().join(groups, keys)
+    return join_block_summaries(rows, copies, keys)
+
+
+def with_athlete_columns(activities: DataFrame, per_athlete: DataFrame) -> DataFrame:
+    """Left-join activities to a table with one row per athlete, salted by the activity's day."""
+    salted, keys = activities.withColumn("salt", id_day(F.col("activity_id"))), [*ATHLETE, "salt"]
+    copies = salted.select(*keys).distinct().join(per_athlete, ATHLETE)
+    return salted.join(copies, keys, "left").drop("salt")

@@ -1,4 +1,4 @@
-"""Cutting recordings into time blocks.
+"""Cutting recordings into blocks, by time or by file order.
 
 A recording has at most one sample per second, so a block holds at most ``BLOCK_SECONDS`` rows
 however long the recording is. Most workouts fit in one or two blocks.
@@ -28,8 +28,8 @@ def timed(records: DataFrame) -> DataFrame:
     return dated.withColumn("second", epoch_second("timestamp"))
 
 
-def time_block(second: Column | str = "second", width: int = BLOCK_SECONDS) -> Column:
-    return F.floor(F.try_divide(second, F.lit(width)))
+def time_block(second: str = "second", width: int = BLOCK_SECONDS) -> Column:
+    return F.floor(F.col(second) / width)
 
 
 def time_blocks(records: DataFrame, width: int = BLOCK_SECONDS) -> DataFrame:
@@ -37,6 +37,11 @@ def time_blocks(records: DataFrame, width: int = BLOCK_SECONDS) -> DataFrame:
     return timed(records).withColumn(BLOCK, time_block(width=width))
 
 
+def file_order_blocks(rows: DataFrame, position: str = "record_number") -> DataFrame:
+    """All the rows, timed or not, in blocks of consecutive positions in their file."""
+    return rows.withColumn(BLOCK, F.floor(F.col(position) / RECORDS_PER_BLOCK))
+
+
 def time_blocks_with_margins(
     records: DataFrame, *, look_back: int = 0, look_ahead: int = 0
 ) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.dates import activity_id_of, epoch_second
-from stridelake.operators.blocks import BLOCK, number_rows
-from stridelake.operators.timeline import RECORDS_PER_BLOCK
+from stridelake.operators.blocks import number_rows
+from stridelake.operators.timeline import file_order_blocks
 from stridelake.schemas import ACTIVITY, FILE, LAPS, RECORDS
 from stridelake.sources.fields import SESSION
 from stridelake.sources.messages import Messages
@@ -75,6 +75,5 @@ def record_rows(messages: Messages, chosen: DataFrame) -> DataFrame:
 
 
 def _in_file_order(rows: DataFrame, files: DataFrame, number: str) -> DataFrame:
-    index = F.col("message_index")
-    blocked = rows.withColumn(BLOCK, F.floor(index / RECORDS_PER_BLOCK))
-    return number_rows(blocked, FILE, index, number, groups=files)
+    blocked = file_order_blocks(rows, "message_index")
+    return number_rows(blocked, FILE, F.col("message_index"), number, groups=files)

@@ -98,13 +98,18 @@ class LandingFolder:
         return files.where(self.kind.has_name())
 
 
+def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for an absolute path or a URI as Spark writes it, and the path on it."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _entries(file_system: fs.FileSystem, folder: str, of_type: fs.FileType) -> list[fs.FileInfo]:
     entries = file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
     return [entry for entry in entries if entry.type == of_type]
 
 
 def _list_athletes(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    file_system, base = fs.FileSystem.from_uri(root)
+    file_system, base = open_file_system(root)
     for _ in batches:
         folders = [
             {"athlete_id": int(name[1]), "folder": entry.path}
@@ -115,7 +120,7 @@ def _list_athletes(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.
 
 
 def _list_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    file_system, _ = fs.FileSystem.from_uri(root)
+    file_system, _ = open_file_system(root)
     for athlete in (row for batch in batches for row in batch.to_pylist()):
         if entries := _entries(file_system, athlete["folder"], fs.FileType.File):
             landed = pa.array([entry.mtime_ns // 10**6 for entry in entries], pa.timestamp("ms"))
@@ -131,7 +136,7 @@ def _list_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.Rec
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    file_system, _ = fs.FileSystem.from_uri(root)
+    file_system, _ = open_file_system(root)
     files, held = [], 0
     for file in (row for batch in batches for row in batch.to_pylist()):
         held += file.pop("size")

@@ -172,7 +172,8 @@ def test_a_long_history_gets_its_own_line_and_a_newcomer_the_common_one(spark):
     train = spark.range(4000).selectExpr("id % 2 AS athlete_id", "id div 2 % 10 AS x")
     label = F.expr("if(athlete_id = 0, 1 + 2 * x, 5 + 4 * x)")
     model = fit_personal_model(train, label, [F.col("x"), F.col("x"), F.lit(3)], borrowed_rows=5)
-    asked = model.attach(spark.range(3).selectExpr("id AS athlete_id", "10 AS x"))
+    asked = spark.range(3).selectExpr("id AS athlete_id", "10 AS x")
+    asked = asked.join(model.personal, "athlete_id", "left")
     predicted = dict(tuples_of(asked.select("athlete_id", model.prediction())))
     assert predicted == pytest.approx({0: 21, 1: 45, 2: 33}, abs=0.1)
 
