@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.dates import from_epoch_second
 from stridelake.functions.zones import load_points
-from stridelake.operators.timeline import with_next_sample
+from stridelake.operators.timeline import sample_seconds, with_next_sample
 from stridelake.schemas import ACTIVITY
 from stridelake.sources.store import Store
 
@@ -18,7 +18,7 @@ def gap_aware_load(records: DataFrame) -> DataFrame:
 
     The last sample before a pause or the end lasts one second.
     """
-    lasts = F.coalesce("gap", F.lit(1))
+    lasts = sample_seconds()
     return (
         with_next_sample(records)
         .withColumn("points", load_points())
@@ -45,7 +45,7 @@ def resample_records(records: DataFrame) -> DataFrame:
         here, change = F.col(sensor), F.col(f"next_{sensor}") - F.col(sensor)
         return F.when(offset == 0, here).otherwise(here + change * offset / F.col("gap"))
 
-    seconds = F.sequence(F.lit(0).cast("bigint"), F.coalesce("gap", F.lit(1)) - 1)
+    seconds = F.sequence(F.lit(0).cast("bigint"), sample_seconds() - 1)
     return (
         with_next_sample(records, *INTERPOLATED_SENSORS)
         .withColumn("offset", F.explode(seconds))

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Multipliers by perceived exertion (RPE, 1 to 10), as (highest rating, multiplier), and the
+MIN_RPE, MAX_RPE = 1, 10
+
+# Multipliers by perceived exertion (RPE), as (highest rating, multiplier), and the
 # multiplier of any higher rating.
 RPE_MULTIPLIERS = ((4, 0.9), (6, 1.0), (8, 1.15))
 TOP_RPE_MULTIPLIER = 1.3
@@ -34,6 +36,12 @@ class RatingRules:
 DEFAULT_RATING_RULES = RatingRules()
 
 
+def ten_point_rpe() -> Column:
+    """An activity's rating, with one above 10 taken to be on the scale from 10 to 100."""
+    rpe = F.col("workout_rpe")
+    return F.when(rpe > MAX_RPE, rpe / 10).otherwise(rpe)
+
+
 def _hundredths(factor: float) -> int:
     return round(factor * 100)
 

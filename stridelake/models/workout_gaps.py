@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.functions.numbers import clamp, ratio
+from stridelake.functions.perception import MAX_RPE, MIN_RPE, ten_point_rpe
 from stridelake.functions.zones import WEIGHTS, has_plausible_hr, load_points
 from stridelake.models.holdout import (
     TEST,
@@ -23,7 +24,6 @@ from stridelake.sources.folders import checkpointed
 from stridelake.sources.store import Store
 
 SPORT_CLASSES = ["running", "cycling", "training", "walking", "hiking", "swimming"]
-MIN_RPE, MAX_RPE = 1, 10
 
 # Faster than any of the sports; such a reading is a sensor fault.
 _TOP_SPEED = 30
@@ -85,9 +85,9 @@ def estimate_missing_load(activities: DataFrame, records: DataFrame) -> Predicti
     """
     described = _described(activities, records, F.col("points").isNotNull())
     described = described.withColumn("ztrimp", F.col("points") / 60)
-    rpe, sport = F.col("workout_rpe"), F.col("sport")
+    sport = F.col("sport")
     features = [
-        *optional(clamp(F.when(rpe > MAX_RPE, rpe / 10).otherwise(rpe), MIN_RPE, MAX_RPE), usual=5),
+        *optional(clamp(ten_point_rpe(), MIN_RPE, MAX_RPE), usual=5),
         *optional(F.when(sport == "running", F.col("mean_speed")), usual=3.5),
         sport.eqNullSafe("walking").cast("double"),
         *_effort_features(),

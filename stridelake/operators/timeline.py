@@ -71,3 +71,8 @@ def with_next_sample(records: DataFrame, *columns: str) -> DataFrame:
         .where("is_own")
         .withColumns({name: F.when(unbroken, F.col(name)) for name in following})
     )
+
+
+def sample_seconds() -> Column:
+    """How long a row of ``with_next_sample`` lasts: until the next, or else for one second."""
+    return F.coalesce("gap", F.lit(1))

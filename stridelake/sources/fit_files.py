@@ -12,7 +12,7 @@ from stridelake.sources.fields import FIT_EPOCH, MESSAGE_TYPES, RUNNING_CODE, Fi
 from stridelake.sources.fit_framing import MESSAGE_COLUMNS, split_files
 from stridelake.sources.folders import scratch_folder, write_and_reopen
 from stridelake.sources.landing import ACTIVITY_KIND
-from stridelake.sources.messages import MESSAGE, Messages, split_by_type
+from stridelake.sources.messages import MESSAGE, Messages, typed_messages
 from stridelake.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,8 @@ def unsound_files(raw: DataFrame) -> DataFrame:
 def binary_messages(raw: DataFrame) -> Messages:
     """The result of ``raw_messages`` in the form that the importer takes."""
     files = raw.where(F.col("message_type").isNull()).select(*FILE, "landed_at", "error")
-    return Messages(files, *split_by_type(raw, _read_raw_fields))
+    sessions, laps, records = (typed_messages(raw, m, _read_raw_fields) for m in MESSAGE_TYPES)
+    return Messages(files, sessions, laps, records)
 
 
 def decoded_fields(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.parsing import parse, storable
 from stridelake.schemas import FILE
-from stridelake.sources.fields import MESSAGE_TYPES, Field, MessageType
+from stridelake.sources.fields import LAP, RECORD, SESSION, Field, MessageType
 
 MESSAGE = [*FILE, "message_index"]
 
@@ -22,9 +22,8 @@ class Messages:
     """A batch of decoded files, whatever form they came in.
 
     ``files`` names every file at least once, with ``landed_at`` and any ``error``. The others hold
-    messages by file and ``message_index``, laps and records exactly once. Sessions keep their
-    ``has_<column>`` flags, since a field that is present but null overrides an earlier session's
-    and an absent one doesn't.
+    each message once, by file and ``message_index``. Sessions keep their ``has_<column>`` flags,
+    since a field that is present but null overrides an earlier session's and an absent one doesn't.
     """
 
     files: DataFrame
@@ -33,35 +32,34 @@ class Messages:
     records: DataFrame
 
 
-def split_by_type(rows: DataFrame, read: FieldReader) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Sessions, laps and records. A record that has none of the kept fields is left out.
+def typed_messages(rows: DataFrame, message: MessageType, read: FieldReader) -> DataFrame:
+    """The messages of one type with storable values. A record without any kept field is left out.
 
     Values are found, converted and checked in separate projections. As one expression each, they
     would generate a method too long for the JVM to compile, which is several times slower.
     """
-
-    def typed(message: MessageType) -> DataFrame:
-        fields, types = message.stored_fields, message.table.types
-        numbers = {f.column: storable(f.column, types[f.column]) for f in fields if f.is_number}
-        return read(rows.where(F.col("message_type") == message.name), fields).withColumns(numbers)
-
-    def flags(messages: DataFrame) -> list[str]:
-        return [name for name in messages.columns if name.startswith("has_")]
-
-    sessions, laps, records = map(typed, MESSAGE_TYPES)
-    records = records.where(" OR ".join(flags(records)))
-    return sessions, laps.drop(*flags(laps)), records.drop(*flags(records))
+    fields, types = message.stored_fields, message.table.types
+    numbers = {f.column: storable(f.column, types[f.column]) for f in fields if f.is_number}
+    typed = read(rows.where(F.col("message_type") == message.name), fields).withColumns(numbers)
+    flags = [f"has_{field.column}" for field in fields]
+    if message is RECORD:
+        typed = typed.where(" OR ".join(flags))
+    return typed if message is SESSION else typed.drop(*flags)
 
 
 def text_messages(rows: DataFrame) -> Messages:
     """Read messages that another decoder left as lists of (name, text) fields.
 
-    Rows may be repeated, and if a name repeats within a message the last one counts.
+    If a name repeats within a message, the last one counts. Repeated rows are dropped: for the few
+    sessions before their many fields are read, for the rest after, when they are narrow.
     """
-    sessions, laps, records = split_by_type(rows, _read_text_fields)
     files = rows.select(*FILE, "error").distinct()
-    files = files.withColumn("landed_at", F.lit(None).cast("timestamp_ntz"))
-    return Messages(files, sessions, laps.dropDuplicates(MESSAGE), records.dropDuplicates(MESSAGE))
+    return Messages(
+        files=files.withColumn("landed_at", F.lit(None).cast("timestamp_ntz")),
+        sessions=typed_messages(rows.distinct(), SESSION, _read_text_fields),
+        laps=typed_messages(rows, LAP, _read_text_fields).dropDuplicates(MESSAGE),
+        records=typed_messages(rows, RECORD, _read_text_fields).dropDuplicates(MESSAGE),
+    )
 
 
 def _read_text_fields(rows: DataFrame, fields: list[Field]) -> DataFrame:
