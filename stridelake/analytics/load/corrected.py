@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stridelake.analytics.load.stress import DAY, summed_stress, with_stress
 from stridelake.analytics.quality.consistency import overlapping_activities
-from stridelake.analytics.selection import belonging_to, started
+from stridelake.analytics.selection import started
 from stridelake.functions.perception import RatingRules, ten_point_rpe
 from stridelake.functions.zones import load_points
 from stridelake.operators.timeline import sample_seconds, with_next_sample
@@ -27,16 +27,17 @@ def corrected_daily_stress(activities: DataFrame, records: DataFrame) -> DataFra
     Of overlapping recordings with a heart rate, the longest counts and the others are counted as
     ``double_recordings``. An unrated workout gets a multiplier of 1.
     """
-    points = checkpointed(
+    points = (
         with_next_sample(records)
         .where(F.col("heart_rate").isNotNull())
         .groupBy(*ACTIVITY)
         .agg(F.sum(sample_seconds() * load_points(include_lowest=False)).alias("points"))
     )
-    recorded = belonging_to(started(activities), points).withColumn("workout_rpe", ten_point_rpe())
+    rescaled = started(activities).withColumn("workout_rpe", ten_point_rpe())
+    recorded = checkpointed(rescaled.join(points, ACTIVITY))
     is_double = F.col("is_primary").eqNullSafe(False)
     return (
-        with_stress(recorded, points, NEUTRAL_IF_UNRATED)
+        with_stress(recorded, NEUTRAL_IF_UNRATED)
         .join(overlapping_activities(recorded), ACTIVITY, "left")
         .withColumn("stress_units", F.when(is_double, 0).otherwise(F.col("stress_units")))
         .groupBy(*DAY)

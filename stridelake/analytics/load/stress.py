@@ -32,21 +32,20 @@ def scored_activities(
     activities: DataFrame, records: DataFrame, rules: RatingRules = DEFAULT_RATING_RULES
 ) -> DataFrame:
     """The activities that have a heart rate, with their date, factors and ``stress_units``."""
-    return with_stress(activities, stress_points(records), rules)
+    return with_stress(activities.join(stress_points(records), ACTIVITY), rules)
 
 
-def with_stress(
-    activities: DataFrame, points: DataFrame, rules: RatingRules = DEFAULT_RATING_RULES
-) -> DataFrame:
-    """``scored_activities`` from ``stress_points`` that are already at hand."""
-    rated = activities.select(
-        *ACTIVITY,
-        start_date().alias("activity_date"),
-        rpe_hundredths(F.col("workout_rpe"), rules).alias("rpe_factor"),
-        feel_hundredths(F.col("workout_feel")).alias("feel_factor"),
+def with_stress(activities: DataFrame, rules: RatingRules = DEFAULT_RATING_RULES) -> DataFrame:
+    """Add the columns of ``scored_activities`` to activities that already have their ``points``."""
+    rated = activities.withColumns(
+        {
+            "activity_date": start_date(),
+            "rpe_factor": rpe_hundredths(F.col("workout_rpe"), rules),
+            "feel_factor": feel_hundredths(F.col("workout_feel")),
+        }
     )
-    units = F.col("points") * (F.col("rpe_factor") + F.col("feel_factor"))
-    return rated.join(points, ACTIVITY).withColumn("stress_units", units)
+    factor = F.col("rpe_factor") + F.col("feel_factor")
+    return rated.withColumn("stress_units", F.col("points") * factor)
 
 
 def summed_stress() -> Column:

@@ -24,7 +24,7 @@ def started_in(activities: DataFrame, period: Period) -> DataFrame:
 def belonging_to(rows: DataFrame, activities: DataFrame) -> DataFrame:
     """The rows of the given activities.
 
-    Call this after samples have been aggregated per activity. Spark moves the join down to the
-    scan if the activities are small enough to broadcast, and otherwise shuffles only aggregates.
+    Unless the activities are few, call this after aggregating samples per activity. Spark moves the
+    join down to the scan if it can broadcast the activities, and else shuffles only aggregates.
     """
     return rows.join(activities.select(*ACTIVITY), ACTIVITY, "left_semi")

@@ -36,20 +36,22 @@ class Versions:
         self.spark = spark
         self.path = str(path)
 
+    def newest(self) -> Version | None:
+        return next(self._newest_first(), None)
+
+    def next_number(self) -> int:
+        newest = self.newest()
+        return newest.number + 1 if newest else 0
+
     def live(self) -> list[Version]:
         """The published versions from the newest full one on, oldest first."""
         found = []
-        for name in reversed(child_names(self.spark, self.path)):
-            parts, folder = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
-            if parts and exists(self.spark, f"{folder}/{_MARKER}"):
-                found.append(Version(int(parts[1]), parts[2] == "full", folder))
-                if found[-1].is_full:
-                    break
+        for version in self._newest_first():
+            found.append(version)
+            if version.is_full:
+                break
         return found[::-1]
 
-    def next_number(self) -> int:
-        return max((version.number for version in self.live()), default=-1) + 1
-
     @contextmanager
     def publish(self, is_full: bool, number: int | None = None) -> Iterator[str]:
         """Yield a new folder to write to, and publish it if the ``with`` block completes."""
@@ -59,6 +61,12 @@ class Versions:
         yield folder
         touch(self.spark, f"{folder}/{_MARKER}")
 
+    def _newest_first(self) -> Iterator[Version]:
+        for name in reversed(child_names(self.spark, self.path)):
+            parts, folder = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
+            if parts and exists(self.spark, f"{folder}/{_MARKER}"):
+                yield Version(int(parts[1]), parts[2] == "full", folder)
+
 
 class KeyedTable:
     """A table in which a write replaces all rows of the keys it holds, at the cost of those rows.
@@ -74,7 +82,7 @@ class KeyedTable:
         self.compact_after = compact_after
 
     def exists(self) -> bool:
-        return bool(self.versions.live())
+        return self.versions.newest() is not None
 
     def read(self) -> DataFrame:
         live = self.versions.live()
@@ -132,12 +140,17 @@ class BatchLog:
         self.spark = spark
         self.versions = Versions(spark, path)
 
-    def append(self, rows: DataFrame, number: int) -> DataFrame:
-        """Store the newest batch unless it is there already, and return it as stored."""
+    def exists(self) -> bool:
+        return self.versions.newest() is not None
+
+    def append(self, rows: DataFrame, number: int) -> None:
         if number >= self.versions.next_number():
             with self.versions.publish(is_full=False, number=number) as folder:
                 rows.write.parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(self.versions.live()[-1].folder)
+
+    def latest(self) -> DataFrame:
+        """The rows of the newest batch."""
+        return self.spark.read.parquet(self.versions.newest().folder)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(*[version.folder for version in self.versions.live()])

@@ -8,11 +8,11 @@ from stridelake.analytics.selection import started
 from stridelake.analytics.volume.weekly import WEEK
 from stridelake.functions.dates import week_start
 from stridelake.functions.numbers import total_km, total_minutes
-from stridelake.operators.pruning import near_activities
 from stridelake.schemas import ACTIVITIES, ACTIVITY, ATHLETE, RECORDS
 from stridelake.sources.folders import checkpointed, scratch_folder
 from stridelake.sources.store import Store
 from stridelake.sources.versions import KeyedTable
+from stridelake.streaming.matching import ActivityMatcher
 from stridelake.streaming.runner import CATCH_UP, LiveTable, Trigger, for_each_batch
 
 
@@ -42,20 +42,19 @@ def stream_weekly_kpis(
 def stream_daily_stress(
     records: DataFrame, store: Store, output_dir: str, trigger: Trigger = CATCH_UP
 ) -> LiveTable:
-    """Keep daily stress current. Samples count only if the store has their activity by then.
+    """Keep daily stress current. Samples count once the store has their activity.
 
     Stress is a sum of whole units per sample, so a batch is reduced to one row per activity before
     any join, and its days are added to the totals in the table.
     """
     table = KeyedTable(records.sparkSession, f"{output_dir}/table", DAY)
+    matcher = ActivityMatcher(store, f"{output_dir}/matches")
     sums = ("hr_samples", "stress_units")
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        points = checkpointed(stress_points(batch))
-        activities = started(near_activities(store.activities, points))
-        parts = with_stress(activities, points).select(*DAY, *sums)
+        matched = matcher.match(stress_points(batch), batch_id)
+        parts = with_stress(started(matched)).select(*DAY, *sums)
         if table.exists():
-            parts = checkpointed(parts)
             parts = parts.unionByName(table.rows_of(parts).select(*parts.columns))
         totals = parts.groupBy(*DAY).agg(
             *[F.sum(name).alias(name) for name in sums], summed_stress().alias("daily_stress_score")

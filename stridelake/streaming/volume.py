@@ -11,6 +11,7 @@ from stridelake.schemas import ACTIVITY, RECORDS
 from stridelake.sources.folders import checkpointed, scratch_folder
 from stridelake.sources.store import Store
 from stridelake.sources.versions import BatchLog, KeyedTable
+from stridelake.streaming.matching import ActivityMatcher
 from stridelake.streaming.runner import CATCH_UP, LiveTable, Trigger, for_each_batch
 
 
@@ -24,21 +25,17 @@ def stream_weekly_volume(
     """
     spark = records.sparkSession
     seen = BatchLog(spark, f"{output_dir}/samples")
+    matcher = ActivityMatcher(store, f"{output_dir}/matches")
     per_run = KeyedTable(spark, f"{output_dir}/runs", ACTIVITY)
     table = KeyedTable(spark, f"{output_dir}/table", WEEK)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        samples = seen.append(batch, batch_id)
-        touched = checkpointed(samples.select(*ACTIVITY).distinct())
-        has_history = table.exists()
-        if has_history:
-            samples = belonging_to(near_activities(seen.read(), touched), touched)
-        steps = distance_by_speed_zone(samples).dropna(subset=["week_start", "zone"])
-        running = belonging_to(steps, runs(near_activities(store.activities, touched)))
-        measured = checkpointed(_add_up(running, *ACTIVITY))
+        seen.append(batch, batch_id)
+        touched = runs(matcher.match(seen.latest().select(*ACTIVITY).distinct(), batch_id))
+        steps = belonging_to(distance_by_speed_zone(near_activities(seen.read(), touched)), touched)
+        measured = checkpointed(_add_up(steps.dropna(subset=["week_start", "zone"]), *ACTIVITY))
         per_run.upsert(measured, batch_id)
-        in_touched_weeks = per_run.rows_of(measured, WEEK) if has_history else measured
-        table.upsert(_add_up(in_touched_weeks, "athlete_id"), batch_id)
+        table.upsert(_add_up(per_run.rows_of(measured, WEEK), "athlete_id"), batch_id)
 
     needed = records.select(*ACTIVITY, "timestamp", "record_number", "distance", "speed")
     return LiveTable(for_each_batch(needed, update, output_dir, trigger), table.read)

@@ -24,6 +24,7 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, tuples_o
 from tests.support.fit import workout_file
 from tests.support.landing import sleep_document
 from tests.support.plain_import import landed_files, run_import, stored_keys
+from tests.support.tables import activity, frame, samples
 
 START, A_YEAR_BEFORE = datetime(2024, 3, 20, 7), datetime(2023, 3, 20, 7)
 
@@ -68,6 +69,25 @@ def test_shuffled_batches_with_a_restart_and_a_replay(
     assert [progress.batchId for progress in resumed.query.recentProgress] == [1, 2]
 
 
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [(stream_daily_stress, "daily_stress_score", 2.0), (stream_weekly_volume, "distance_m", 354.0)],
+)
+def test_samples_wait_for_an_activity_that_is_stored_later(spark, tmp_path, job, column, expected):
+    store = Store(spark, tmp_path / "store")
+    store.create()
+    morning, evening = (activity(START.replace(hour=hour), workout_rpe=5) for hour in (7, 19))
+
+    def record_and_catch_up(workout):
+        sensors = {"heart_rate": [120] * 60, "speed": [3] * 60, "distance": range(0, 180, 3)}
+        store.append(RECORDS, frame(spark, RECORDS, samples(workout, **sensors)))
+        return job(store.stream(RECORDS), store, str(tmp_path / "output")).caught_up()
+
+    assert record_and_catch_up(morning).isEmpty()
+    store.append(ACTIVITIES, frame(spark, ACTIVITIES, [morning, evening]))
+    assert tuples_of(record_and_catch_up(evening), column) == [(expected,)]
+
+
 def test_streamed_import_agrees_with_a_plain_import_by_arrival(spark, store_dir):
     expected = [
         (file.athlete_id, file.item, file.file_name)
