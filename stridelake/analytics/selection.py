@@ -24,7 +24,6 @@ def started_in(activities: DataFrame, period: Period) -> DataFrame:
 def belonging_to(rows: DataFrame, activities: DataFrame) -> DataFrame:
     """The rows of the given activities.
 
-    Unless the activities are few, call this after aggregating samples per activity. Spark moves the
-    join down to the scan if it can broadcast the activities, and else shuffles only aggregates.
+    Call this after aggregating samples per activity, so that the join shuffles only aggregates.
     """
     return rows.join(activities.select(*ACTIVITY), ACTIVITY, "left_semi")

@@ -21,7 +21,7 @@ from stridelake.functions.dates import week_start
 from stridelake.functions.labels import km_label
 from stridelake.functions.numbers import speed_kmh, sum_or_zero
 from stridelake.functions.zones import SPEED_EDGES_KMH, ZONES, or_default, speed_zone, zone_name
-from stridelake.operators.pruning import near_activities
+from stridelake.operators.pruning import narrowed_to
 from stridelake.operators.salted import join_by_block, with_athlete_columns
 from stridelake.periods import DEFAULT_AS_OF
 from stridelake.schemas import ACTIVITY, ATHLETE, ZONE_PROFILES
@@ -40,7 +40,7 @@ def recent_runs(activities: DataFrame, as_of: date, weeks: int = WEEKS_SHOWN) ->
 def running_samples(activities: DataFrame, records: DataFrame, as_of: date) -> DataFrame:
     """Every sample of the recent runs with its week, speed zone and step."""
     chosen = recent_runs(activities, as_of)
-    return with_steps(near_activities(records, chosen), chosen).select(
+    return with_steps(narrowed_to(records, chosen), chosen).select(
         *ACTIVITY,
         "record_number",
         "timestamp",
@@ -59,7 +59,7 @@ def weekly_volume_by_speed_zone(
     Athletes whose recent runs have no speed at all get no rows, rather than a chart of zeros.
     """
     chosen = recent_runs(activities, as_of, weeks)
-    parts = belonging_to(distance_by_speed_zone(near_activities(records, chosen)), chosen)
+    parts = belonging_to(distance_by_speed_zone(narrowed_to(records, chosen)), chosen)
     weekly = parts.groupBy(*WEEK).agg(_metres_per_zone(), F.bool_or("has_speed").alias("has_speed"))
 
     newest_first = Window.partitionBy(*ATHLETE).orderBy(F.desc_nulls_last("week_start"))

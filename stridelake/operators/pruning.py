@@ -1,34 +1,61 @@
-"""Narrowing the scan of a large table to the part that a smaller one can match."""
+"""Narrowing the scan of a large table to the part that a smaller one can match.
 
-from pyspark.sql import Column, DataFrame
+Each function first runs a one-row aggregate over the smaller table, so that its bounds reach the
+file scan as plain filters. All may keep too much: the join that follows decides what matches.
+"""
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stridelake.functions.dates import id_month
+from stridelake.schemas import ACTIVITY
 
 # The partition column of the activity tables: the yyyyMM digits of activity_id.
 MONTH = "activity_month"
 
+# Two numbers per key, or about 30 MB as a hash table.
+MAX_BROADCAST_ACTIVITIES = 300_000
 
-def value_range(rows: DataFrame, column: str) -> tuple[Column, Column]:
-    """The lowest and highest value of a column, as subqueries that Spark pushes into file scans.
 
-    These are top-1 queries because Spark would merge ``min`` and ``max`` into one subquery that
-    returns a struct, and filters on its fields never reach Parquet.
-    """
-    values = rows.select(column).where(F.col(column).isNotNull())
-    return (
-        values.orderBy(F.asc(column)).limit(1).scalar(),
-        values.orderBy(F.desc(column)).limit(1).scalar(),
-    )
+def in_range_of(other: DataFrame, column: str) -> Column:
+    """Whether a column lies between the lowest and the highest value that it has in ``other``."""
+    # The bounds travel as text, since Python would put a zoneless timestamp in the local zone.
+    bounds = other.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    kind = other.schema[column].dataType
+    return F.col(column).between(*[F.lit(bound).cast(kind) for bound in bounds])
 
 
 def near_activities(rows: DataFrame, activities: DataFrame) -> DataFrame:
     """Drop the rows whose ``activity_id`` lies outside the months and range of ``activities``.
 
     Ids follow start times, and the store is partitioned and sorted by them, so a report on one
-    week reads about one week of samples. The join that follows still decides what matches.
+    week reads about one week of samples.
+    """
+    return _within(rows, _extent(activities))
+
+
+def narrowed_to(rows: DataFrame, activities: DataFrame) -> DataFrame:
+    """``near_activities`` for rows that are about to be shuffled.
+
+    If the activities are few enough to broadcast, all rows of other activities are dropped too.
     """
+    extent = _extent(activities)
+    nearby = _within(rows, extent)
+    if extent.activities > MAX_BROADCAST_ACTIVITIES:
+        return nearby
+    return nearby.join(F.broadcast(activities.select(*ACTIVITY)), ACTIVITY, "left_semi")
+
+
+def _extent(activities: DataFrame) -> Row:
+    return activities.agg(
+        F.count("*").alias("activities"),
+        F.min("activity_id").alias("first_id"),
+        F.max("activity_id").alias("last_id"),
+        F.collect_set(id_month(F.col("activity_id"))).alias("months"),
+    ).first()
+
+
+def _within(rows: DataFrame, extent: Row) -> DataFrame:
     if MONTH in rows.columns:
-        months = activities.select(F.collect_set(id_month(F.col("activity_id")))).scalar()
-        rows = rows.where(F.array_contains(months, F.col(MONTH)))
-    return rows.where(F.col("activity_id").between(*value_range(activities, "activity_id")))
+        rows = rows.where(F.col(MONTH).isin(extent.months))
+    return rows.where(F.col("activity_id").between(extent.first_id, extent.last_id))

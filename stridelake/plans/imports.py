@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.operators.pruning import near_activities
+from stridelake.operators.pruning import narrowed_to, near_activities
 from stridelake.plans.activity_rows import file_activities, lap_rows, record_rows
 from stridelake.plans.outcomes import (
     BY_NAME,
@@ -130,11 +130,9 @@ def _append_missing(store: Store, table: Table, rows: DataFrame, activities: Dat
     """
     stored = store.read(table)
     nearby = near_activities(stored, activities).select(*ACTIVITY).distinct()
-    begun = nearby.join(activities, ACTIVITY, "left_semi")
+    begun = checkpointed(nearby.join(activities, ACTIVITY, "left_semi"))
     if not begun.isEmpty():
-        begun = checkpointed(begun)
-        left_over = near_activities(stored, begun).join(begun, ACTIVITY, "left_semi")
-        rows = rows.join(left_over, [*ACTIVITY, table.numbered_by], "left_anti")
+        rows = rows.join(narrowed_to(stored, begun), [*ACTIVITY, table.numbered_by], "left_anti")
     store.append(table, rows)
 
 

@@ -8,7 +8,7 @@ it also tells a restarted import which file the stopped one had begun to store.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.operators.pruning import near_activities, value_range
+from stridelake.operators.pruning import in_range_of, near_activities
 from stridelake.schemas import FILE, IMPORT_LOG, REJECTED_FILES
 from stridelake.sources.folders import checkpointed
 from stridelake.sources.landing import FileKind
@@ -36,7 +36,7 @@ def decide(
     Each row holds the key column of ``kind``, or null there and a ``reason``. The winner of a key
     is found by aggregation, so any number of copies of one file cost no more than distinct files.
     """
-    files = checkpointed(_with_earlier_choice(store, kind, files))
+    files = _with_earlier_choice(store, kind, checkpointed(files))
     key = ["athlete_id", kind.item]
     readable = files.where(F.col(kind.item).isNotNull())
     rank = F.struct(~F.col("was_chosen").eqNullSafe(True), *precedence)
@@ -110,9 +110,7 @@ def _with_earlier_choice(store: Store, kind: FileKind, files: DataFrame) -> Data
     """Add ``was_chosen``: whether the log has the file as imported, null if it lacks the file."""
     if not store.has(IMPORT_LOG):
         return files.withColumn("was_chosen", F.lit(None).cast("boolean"))
-    files = checkpointed(files)
-    landed = F.col("landed_at")
-    in_range = landed.isNull() | landed.between(*value_range(files, "landed_at"))
+    in_range = F.col("landed_at").isNull() | in_range_of(files, "landed_at")
     # Joining on a struct lets the null landing times of decoded messages match.
     version = F.struct(*FILE_VERSION).alias("version")
     earlier = (
@@ -121,11 +119,11 @@ def _with_earlier_choice(store: Store, kind: FileKind, files: DataFrame) -> Data
         .groupBy(version)
         .agg(F.bool_or(has_status(IMPORTED)).alias("was_chosen"))
     )
-    return files.select("*", version).join(earlier, "version", "left").drop("version")
+    return checkpointed(files.select("*", version).join(earlier, "version", "left").drop("version"))
 
 
 def _stored_keys(store: Store, kind: FileKind, near: DataFrame) -> DataFrame:
     stored = store.read(kind.table)
     if kind.table.by_month:
         return near_activities(stored, near)
-    return stored.where(F.col(kind.item).between(*value_range(near, kind.item)))
+    return stored.where(in_range_of(near, kind.item))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stridelake.analytics.load.stress import DAY, scored_activities, summed_stress
 from stridelake.analytics.selection import started
-from stridelake.operators.pruning import value_range
+from stridelake.operators.pruning import in_range_of
 from stridelake.plans.activity_rows import file_activities, record_rows
 from stridelake.plans.outcomes import IMPORTED, decide, has_status
 from stridelake.schemas import ACTIVITIES, ACTIVITY, ACTIVITY_MESSAGES
@@ -43,7 +43,7 @@ class DailyStressTable:
             return self.read().withColumn("action", F.lit("inserted"))
 
         before, scores = self.read(), checkpointed(scores)
-        in_range = F.col("activity_date").between(*value_range(scores, "activity_date"))
+        in_range = in_range_of(scores, "activity_date")
         self.ledger.upsert(scores.join(self.ledger.read().where(in_range), ACTIVITY, "left_anti"))
         touched = self.ledger.read().where(in_range).join(scores.select(*DAY).distinct(), DAY)
         self.days.upsert(_per_day(touched))

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.operators.pruning import value_range
+from stridelake.operators.pruning import in_range_of
 from stridelake.sources.folders import child_names, exists, touch
 
 _MARKER = "_PUBLISHED"
@@ -105,7 +105,7 @@ class KeyedTable:
         The last of these should follow time, as its range is used to skip the files of other times.
         """
         columns = columns or self.key
-        nearby = self.read().where(F.col(columns[-1]).between(*value_range(touched, columns[-1])))
+        nearby = self.read().where(in_range_of(touched, columns[-1]))
         return nearby.join(touched.select(*columns).distinct(), columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stridelake.analytics.selection import belonging_to, runs
 from stridelake.analytics.volume.steps import distance_by_speed_zone
 from stridelake.analytics.volume.weekly import WEEK
-from stridelake.operators.pruning import near_activities
+from stridelake.operators.pruning import narrowed_to
 from stridelake.schemas import ACTIVITY, RECORDS
 from stridelake.sources.folders import checkpointed, scratch_folder
 from stridelake.sources.store import Store
@@ -32,7 +32,7 @@ def stream_weekly_volume(
     def update(batch: DataFrame, batch_id: int) -> None:
         seen.append(batch, batch_id)
         touched = runs(matcher.match(seen.latest().select(*ACTIVITY).distinct(), batch_id))
-        steps = belonging_to(distance_by_speed_zone(near_activities(seen.read(), touched)), touched)
+        steps = belonging_to(distance_by_speed_zone(narrowed_to(seen.read(), touched)), touched)
         measured = checkpointed(_add_up(steps.dropna(subset=["week_start", "zone"]), *ACTIVITY))
         per_run.upsert(measured, batch_id)
         table.upsert(_add_up(per_run.rows_of(measured, WEEK), "athlete_id"), batch_id)

@@ -6,6 +6,7 @@ import pytest
 
 from stridelake.analytics.load.stress import query_daily_stress
 from stridelake.catalog import all_queries
+from stridelake.operators import pruning
 from stridelake.periods import week_of
 from stridelake.schemas import ACTIVITIES, RECORDS
 from stridelake.sources.store import Store
@@ -82,6 +83,17 @@ def test_samples_are_read_once(spark, awkward_store, name, shuffles):
     assert (sum(map(scans_records, plan)), len(sample_shuffles(plan))) == (1, shuffles)
 
 
+def test_activities_are_broadcast_only_while_they_are_few(spark, awkward_store, monkeypatch):
+    def broadcasts(result) -> int:
+        return sum(node.nodeName() == "BroadcastExchange" for node in plan_of(result))
+
+    with_few = REPORTS["weekly_volume_by_speed_zone"](spark, awkward_store)
+    monkeypatch.setattr(pruning, "MAX_BROADCAST_ACTIVITIES", 3)
+    with_many = REPORTS["weekly_volume_by_speed_zone"](spark, awkward_store)
+    assert (broadcasts(with_few), broadcasts(with_many)) == (1, 0)
+    assert_same_rows(with_many, with_few)
+
+
 def test_a_week_of_stress_reads_three_columns_of_one_month(spark, sample_store, tmp_path):
     source, store = Store(spark, sample_store), Store(spark, tmp_path)
     for table in (ACTIVITIES, RECORDS):
