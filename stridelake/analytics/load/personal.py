@@ -11,7 +11,7 @@ from stridelake.analytics.profiles import accepted_edits, usable
 from stridelake.functions.dates import epoch_second, id_day
 from stridelake.functions.zones import HR_EDGES, WEIGHTS, hr_zone, or_default
 from stridelake.operators.asof import asof_join
-from stridelake.operators.salted import with_athlete_columns
+from stridelake.operators.lookups import with_athlete_columns
 from stridelake.operators.timeline import DAY_SECONDS
 from stridelake.schemas import ACTIVITY, ATHLETE, PROFILE_EDITS, ZONE_PROFILES
 from stridelake.sources.store import Store

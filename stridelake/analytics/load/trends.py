@@ -6,7 +6,7 @@ many activities the account has.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stridelake.analytics.load.zones import daily_points, with_load
@@ -50,7 +50,7 @@ def fitness_fatigue_form(activities: DataFrame, records: DataFrame, as_of: date)
 def acute_chronic_load_ratio(activities: DataFrame, records: DataFrame, as_of: date) -> DataFrame:
     """Each day's mean load over the last week against that over the last four weeks."""
 
-    def mean_load(days: int):
+    def mean_load(days: int) -> Column:
         return F.sum("points").over(_by_day().rowsBetween(1 - days, 0)) / (60 * days)
 
     return (
@@ -124,11 +124,11 @@ def _with_exponential_means(days: DataFrame, time_constants: dict[str, int]) ->
     day, offset = F.unix_date("load_date"), F.col("offset")
     decays = {name: 1 - 1 / constant for name, constant in time_constants.items()}
 
-    def within_era(name: str):
+    def within_era(name: str) -> Column:
         scaled = F.col("daily_load") * F.pow(decays[name], -offset) / time_constants[name]
         return F.sum(scaled).over(so_far(_by_day("era"))) * F.pow(decays[name], offset)
 
-    def with_earlier_eras(name: str):
+    def with_earlier_eras(name: str) -> Column:
         return F.aggregate(
             "closings",
             F.col(name),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stridelake.analytics.selection import started
 from stridelake.functions.dates import start_date
-from stridelake.operators.salted import join_by_block
+from stridelake.operators.lookups import join_by_block
 from stridelake.operators.timeline import file_order_blocks
 from stridelake.schemas import ACTIVITY, ATHLETE
 from stridelake.sources.store import Store

@@ -21,8 +21,8 @@ from stridelake.functions.dates import week_start
 from stridelake.functions.labels import km_label
 from stridelake.functions.numbers import speed_kmh, sum_or_zero
 from stridelake.functions.zones import SPEED_EDGES_KMH, ZONES, or_default, speed_zone, zone_name
+from stridelake.operators.lookups import join_by_block, with_athlete_columns
 from stridelake.operators.pruning import narrowed_to
-from stridelake.operators.salted import join_by_block, with_athlete_columns
 from stridelake.periods import DEFAULT_AS_OF
 from stridelake.schemas import ACTIVITY, ATHLETE, ZONE_PROFILES
 from stridelake.sources.store import Store

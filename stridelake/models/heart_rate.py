@@ -9,7 +9,7 @@ from stridelake.functions.zones import MAX_HR, MAX_RUNNING_KMH, has_plausible_hr
 from stridelake.models.holdout import Predictions, error_report, is_test_day, subset_by_day
 from stridelake.models.regression import fit_personal_model
 from stridelake.operators.blocks import BLOCK, join_block_summaries
-from stridelake.operators.salted import with_athlete_columns
+from stridelake.operators.lookups import with_athlete_columns
 from stridelake.operators.timeline import file_order_blocks
 from stridelake.schemas import ACTIVITY
 from stridelake.sources.folders import checkpointed, scratch_folder, write_and_reopen

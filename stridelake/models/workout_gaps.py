@@ -18,7 +18,7 @@ from stridelake.models.holdout import (
     train_mean,
 )
 from stridelake.models.regression import fit_personal_model, optional
-from stridelake.operators.salted import with_athlete_columns
+from stridelake.operators.lookups import with_athlete_columns
 from stridelake.schemas import ACTIVITY, ATHLETE
 from stridelake.sources.folders import checkpointed
 from stridelake.sources.store import Store
@@ -129,7 +129,8 @@ def classify_sport(activities: DataFrame, records: DataFrame) -> Predictions:
     if train.isEmpty():
         classified = described.withColumn("prediction", F.lit(0))
     else:
-        forest = RandomForestClassifier(numTrees=20, maxDepth=6, maxBins=64, seed=1)
+        # The trees differ by their features only; resampling rows would depend on partitioning.
+        forest = RandomForestClassifier(maxDepth=6, maxBins=64, bootstrap=False, seed=1)
         classified = forest.fit(train).transform(described)
 
     predicted = classes[F.col("prediction").cast("int")].alias("predicted_sport")

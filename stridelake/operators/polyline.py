@@ -33,9 +33,11 @@ def simplify_traces(points: DataFrame, keys: list[str], tolerance: float) -> Dat
     @F.arrow_udf("array<struct<x double, y double, id int, kept boolean>>")
     def thin_block(traces: pa.Array) -> pa.Array:
         flat, x, y, is_end, starts = _end_to_end(traces)
-        kept = _prune(x, y, _refine(x, y, is_end, tolerance), is_end, tolerance)
+        kept = _refine(x, y, is_end, tolerance)
+        hulls = _near_hull(x, y, kept) | _near_hull(x, -y, kept)
+        kept[hulls] = _prune(x[hulls], y[hulls], kept[hulls], is_end[hulls], tolerance)
         marked = pa.StructArray.from_arrays([*flat.flatten(), kept], ["x", "y", "id", "kept"])
-        return _regroup(marked, starts, _near_hull(x, y, kept) | _near_hull(x, -y, kept))
+        return _regroup(marked, starts, hulls)
 
     @F.arrow_udf("array<int>")
     def close_seams(traces: pa.Array) -> pa.Array:

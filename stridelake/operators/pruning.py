@@ -4,18 +4,16 @@ Each function first runs a one-row aggregate over the smaller table, so that its
 file scan as plain filters. All may keep too much: the join that follows decides what matches.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.dates import id_month
+from stridelake.operators.lookups import fits_in_broadcast
 from stridelake.schemas import ACTIVITY
 
 # The partition column of the activity tables: the yyyyMM digits of activity_id.
 MONTH = "activity_month"
 
-# Two numbers per key, or about 30 MB as a hash table.
-MAX_BROADCAST_ACTIVITIES = 300_000
-
 
 def in_range_of(other: DataFrame, column: str) -> Column:
     """Whether a column lies between the lowest and the highest value that it has in ``other``."""
@@ -31,31 +29,20 @@ def near_activities(rows: DataFrame, activities: DataFrame) -> DataFrame:
     Ids follow start times, and the store is partitioned and sorted by them, so a report on one
     week reads about one week of samples.
     """
-    return _within(rows, _extent(activities))
+    ids = F.col("activity_id")
+    extent = activities.agg(F.min(ids), F.max(ids), F.collect_set(id_month(ids)))
+    first, last, months = extent.first()
+    if MONTH in rows.columns:
+        rows = rows.where(F.col(MONTH).isin(months))
+    return rows.where(ids.between(first, last))
 
 
 def narrowed_to(rows: DataFrame, activities: DataFrame) -> DataFrame:
     """``near_activities`` for rows that are about to be shuffled.
 
-    If the activities are few enough to broadcast, all rows of other activities are dropped too.
+    If the activities' keys are small enough to broadcast, all other activities are dropped too.
     """
-    extent = _extent(activities)
-    nearby = _within(rows, extent)
-    if extent.activities > MAX_BROADCAST_ACTIVITIES:
-        return nearby
-    return nearby.join(F.broadcast(activities.select(*ACTIVITY)), ACTIVITY, "left_semi")
-
-
-def _extent(activities: DataFrame) -> Row:
-    return activities.agg(
-        F.count("*").alias("activities"),
-        F.min("activity_id").alias("first_id"),
-        F.max("activity_id").alias("last_id"),
-        F.collect_set(id_month(F.col("activity_id"))).alias("months"),
-    ).first()
-
-
-def _within(rows: DataFrame, extent: Row) -> DataFrame:
-    if MONTH in rows.columns:
-        rows = rows.where(F.col(MONTH).isin(extent.months))
-    return rows.where(F.col("activity_id").between(extent.first_id, extent.last_id))
+    nearby, keys = near_activities(rows, activities), activities.select(*ACTIVITY)
+    if fits_in_broadcast(keys):
+        return nearby.join(F.broadcast(keys), ACTIVITY, "left_semi")
+    return nearby

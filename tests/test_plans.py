@@ -6,7 +6,6 @@ import pytest
 
 from stridelake.analytics.load.stress import query_daily_stress
 from stridelake.catalog import all_queries
-from stridelake.operators import pruning
 from stridelake.periods import week_of
 from stridelake.schemas import ACTIVITIES, RECORDS
 from stridelake.sources.store import Store
@@ -83,15 +82,16 @@ def test_samples_are_read_once(spark, awkward_store, name, shuffles):
     assert (sum(map(scans_records, plan)), len(sample_shuffles(plan))) == (1, shuffles)
 
 
-def test_activities_are_broadcast_only_while_they_are_few(spark, awkward_store, monkeypatch):
-    def broadcasts(result) -> int:
-        return sum(node.nodeName() == "BroadcastExchange" for node in plan_of(result))
+@pytest.mark.parametrize("name", ["weekly_volume_by_speed_zone", "weekly_volume_by_profile"])
+def test_lookups_are_broadcast_only_within_the_limit(spark, sample_store, configure, name):
+    def planned_with(limit: str):
+        configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+        result = REPORTS[name](spark, sample_store)
+        return result, any(node.nodeName() == "BroadcastExchange" for node in plan_of(result))
 
-    with_few = REPORTS["weekly_volume_by_speed_zone"](spark, awkward_store)
-    monkeypatch.setattr(pruning, "MAX_BROADCAST_ACTIVITIES", 3)
-    with_many = REPORTS["weekly_volume_by_speed_zone"](spark, awkward_store)
-    assert (broadcasts(with_few), broadcasts(with_many)) == (1, 0)
-    assert_same_rows(with_many, with_few)
+    (within, is_broadcast), (beyond, is_still_broadcast) = map(planned_with, ("1MB", "200b"))
+    assert is_broadcast and not is_still_broadcast
+    assert_same_rows(beyond, within)
 
 
 def test_a_week_of_stress_reads_three_columns_of_one_month(spark, sample_store, tmp_path):

@@ -6,12 +6,20 @@ from stridelake.catalog import all_queries, sql_of
 from tests.support.compare import assert_matches_sql
 
 QUERIES = all_queries()
+STATED = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if sql_of(query)])
-def test_query_matches_its_sql(spark, store_dir, name):
+@pytest.mark.parametrize("name", STATED)
+def test_on_sample_data(spark, sample_store, name):
     query = QUERIES[name]
-    assert_matches_sql(query(spark, store_dir), sql_of(query), store_dir)
+    assert_matches_sql(query(spark, sample_store), sql_of(query), sample_store)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_awkward_data_planned_as_if_large(spark, awkward_store, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    query = QUERIES[name]
+    assert_matches_sql(query(spark, awkward_store), sql_of(query), awkward_store)
 
 
 @pytest.mark.parametrize("name", QUERIES)
