@@ -23,6 +23,11 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
     return limit > 0 and rows.select(size).first()[0] <= limit
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """The rows, marked for broadcast if they fit. For joins that need no salt otherwise."""
+    return F.broadcast(rows) if fits_in_broadcast(rows) else rows
+
+
 def join_by_block(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     """Inner-join blocked rows to a table with one row per key; the block is the salt."""
     if fits_in_broadcast(groups):

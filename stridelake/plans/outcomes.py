@@ -8,6 +8,7 @@ it also tells a restarted import which file the stopped one had begun to store.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.operators.lookups import broadcast_if_small
 from stridelake.operators.pruning import in_range_of, near_activities
 from stridelake.schemas import FILE, IMPORT_LOG, REJECTED_FILES
 from stridelake.sources.folders import checkpointed
@@ -51,29 +52,21 @@ def decide(
         .when(F.col("is_chosen"), IMPORTED)
         .otherwise(DUPLICATE)
     )
-    return checkpointed(
-        files.join(winners, FILE, "left").withColumns(
-            {
-                "kind": F.lit(kind.name),
-                "item": F.col(kind.item).cast("string"),
-                "status": status,
-                "reason": F.when(status == DUPLICATE, "stored from another file").otherwise(
-                    F.col("reason")
-                ),
-            }
-        )
-    )
+    reason = F.when(status == DUPLICATE, "stored from another file").otherwise(F.col("reason"))
+    item = F.col(kind.item).cast("string")
+    logged = {"kind": F.lit(kind.name), "item": item, "status": status, "reason": reason}
+    return checkpointed(files.join(winners, FILE, "left").withColumns(logged))
 
 
 def write_log(store: Store, outcomes: DataFrame, files: DataFrame | None = None) -> None:
     """Log the outcomes that are news, and keep the content of the rejected among ``files``."""
     is_news = F.col("was_chosen").isNull() | (has_status(IMPORTED) & ~F.col("was_chosen"))
     news = outcomes.where(is_news)
-    rejected = news.where(has_status(REJECTED))
+    rejected = news.where(has_status(REJECTED)).select(*FILE_VERSION, "kind", "reason")
     if files is not None and not rejected.isEmpty():
         unkept = rejected.join(store.read(REJECTED_FILES), [*FILE_VERSION, "kind"], "left_anti")
         contents = files.select(*FILE, F.col("content").cast("binary").alias("content"))
-        store.append(REJECTED_FILES, unkept.join(contents, FILE))
+        store.append(REJECTED_FILES, contents.join(broadcast_if_small(unkept), FILE))
     if not news.isEmpty():
         store.append(IMPORT_LOG, news)
 

@@ -7,7 +7,7 @@ Superseded folders are left for the storage's retention rules to remove.
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.operators.lookups import broadcast_if_small
 from stridelake.operators.pruning import in_range_of
 from stridelake.sources.folders import child_names, exists, touch
 
@@ -36,8 +37,16 @@ class Versions:
         self.spark = spark
         self.path = str(path)
 
+    def newest_first(self, numbers: Container[int] | None = None) -> Iterator[Version]:
+        """The published versions, or those of them with the given numbers."""
+        for name in reversed(child_names(self.spark, self.path)):
+            parts, folder = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
+            is_wanted = parts and (numbers is None or int(parts[1]) in numbers)
+            if is_wanted and exists(self.spark, f"{folder}/{_MARKER}"):
+                yield Version(int(parts[1]), parts[2] == "full", folder)
+
     def newest(self) -> Version | None:
-        return next(self._newest_first(), None)
+        return next(self.newest_first(), None)
 
     def next_number(self) -> int:
         newest = self.newest()
@@ -46,7 +55,7 @@ class Versions:
     def live(self) -> list[Version]:
         """The published versions from the newest full one on, oldest first."""
         found = []
-        for version in self._newest_first():
+        for version in self.newest_first():
             found.append(version)
             if version.is_full:
                 break
@@ -61,12 +70,6 @@ class Versions:
         yield folder
         touch(self.spark, f"{folder}/{_MARKER}")
 
-    def _newest_first(self) -> Iterator[Version]:
-        for name in reversed(child_names(self.spark, self.path)):
-            parts, folder = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
-            if parts and exists(self.spark, f"{folder}/{_MARKER}"):
-                yield Version(int(parts[1]), parts[2] == "full", folder)
-
 
 class KeyedTable:
     """A table in which a write replaces all rows of the keys it holds, at the cost of those rows.
@@ -106,7 +109,8 @@ class KeyedTable:
         """
         columns = columns or self.key
         nearby = self.read().where(in_range_of(touched, columns[-1]))
-        return nearby.join(touched.select(*columns).distinct(), columns, "left_semi")
+        wanted = broadcast_if_small(touched.select(*columns).distinct())
+        return nearby.join(wanted, columns, "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         self._write(rows, is_full=True)
@@ -152,5 +156,6 @@ class BatchLog:
         """The rows of the newest batch."""
         return self.spark.read.parquet(self.versions.newest().folder)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(*[version.folder for version in self.versions.live()])
+    def read(self, numbers: Container[int]) -> DataFrame:
+        """The rows of the given batches, of which at least one must be stored."""
+        return self.spark.read.parquet(*[v.folder for v in self.versions.newest_first(numbers)])

@@ -21,18 +21,25 @@ def stream_weekly_volume(
     """Keep running distance per week and speed zone current, for the runs that the store has.
 
     A late sample can fall between any two earlier ones and change the step after it, so the
-    samples are kept, as Parquet. A batch measures its runs anew and then re-adds only their weeks.
+    samples are kept, as Parquet. A batch measures its runs anew, reading back only the batches
+    that brought samples of them, and then adds up only their weeks again.
     """
     spark = records.sparkSession
     seen = BatchLog(spark, f"{output_dir}/samples")
     matcher = ActivityMatcher(store, f"{output_dir}/matches")
+    arrivals = KeyedTable(spark, f"{output_dir}/arrivals", ["batch_id", *ACTIVITY])
     per_run = KeyedTable(spark, f"{output_dir}/runs", ACTIVITY)
     table = KeyedTable(spark, f"{output_dir}/table", WEEK)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         seen.append(batch, batch_id)
-        touched = runs(matcher.match(seen.latest().select(*ACTIVITY).distinct(), batch_id))
-        steps = belonging_to(distance_by_speed_zone(narrowed_to(seen.read(), touched)), touched)
+        arrived = seen.latest().select(F.lit(batch_id).alias("batch_id"), *ACTIVITY).distinct()
+        touched = runs(matcher.match(arrived, batch_id)).select(*arrived.columns)
+        arrivals.upsert(touched, batch_id)
+        (earlier,) = arrivals.rows_of(touched, ACTIVITY).agg(F.collect_set("batch_id")).first()
+
+        samples = narrowed_to(seen.read({batch_id, *earlier}), touched)
+        steps = belonging_to(distance_by_speed_zone(samples), touched)
         measured = checkpointed(_add_up(steps.dropna(subset=["week_start", "zone"]), *ACTIVITY))
         per_run.upsert(measured, batch_id)
         table.upsert(_add_up(per_run.rows_of(measured, WEEK), "athlete_id"), batch_id)
