@@ -19,6 +19,9 @@ HRV = "avg_overnight_hrv"
 _RECENT_NIGHTS_DAYS = (1, 3, 7)
 _LOAD_DECAY_DAYS = (2, 7)
 
+# Departures count up to this share of the mean, so that one absurd reading cannot bend the model.
+_MAX_DEPARTURE = 0.5
+
 
 def predict_overnight_hrv(
     sleep: DataFrame, activities: DataFrame, records: DataFrame, test_from: date
@@ -36,24 +39,27 @@ def predict_overnight_hrv(
 
     def unusual_load(days: int) -> Column:
         load = F.log1p(carried_load(F.lit(days)))
-        return baseline * (load - own_train_mean(load))
+        return load - own_train_mean(load)
+
+    def departure(hrv: Column) -> Column:
+        share = F.nanvl(ratio(hrv, baseline) - 1, F.lit(0.0))
+        return F.zeroifnull(clamp(share, -_MAX_DEPARTURE, _MAX_DEPARTURE))
 
-    departures = {f"load_{days}": unusual_load(days) for days in _LOAD_DECAY_DAYS} | {
-        f"hrv_{days}": F.avg(HRV).over(days_before("sleep_id", days)) - baseline
-        for days in _RECENT_NIGHTS_DAYS
-    }
+    loads = {f"load_{days}": unusual_load(days) for days in _LOAD_DECAY_DAYS}
+    recent = {f"hrv_{n}": F.avg(HRV).over(days_before("sleep_id", n)) for n in _RECENT_NIGHTS_DAYS}
     everyones_mean = train_mean(sleep.withColumn("subset", subset), HRV)
     nights = checkpointed(
         nights_with_past_load(activities, records, sleep)
         .withColumn("subset", subset)
         .withColumn("baseline_hrv", F.coalesce(own_train_mean(F.col(HRV)), everyones_mean))
-        .withColumns(departures)
+        .withColumns(loads | recent)
         .drop("past_load")
     )
-    features = [F.zeroifnull(name) for name in departures]
+    features = [F.zeroifnull(name) for name in loads] + [departure(F.col(name)) for name in recent]
     train = nights.where(in_subset(TRAIN))
-    model = fit_personal_model(train, F.col(HRV) - baseline, features, borrowed_rows=100)
-    predicted = F.greatest(F.zeroifnull(baseline) + model.prediction(), F.lit(0.0))
+    model = fit_personal_model(train, departure(F.col(HRV)), features, borrowed_rows=100)
+    level = F.coalesce(baseline, *recent, F.lit(0.0))
+    predicted = level * (1 + clamp(model.prediction(), -_MAX_DEPARTURE, _MAX_DEPARTURE))
     rows = nights.join(model.personal, ATHLETE, "left").select(
         *NIGHT, "subset", HRV, baseline, predicted.alias("predicted_hrv")
     )

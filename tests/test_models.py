@@ -141,6 +141,17 @@ def test_the_hrv_forecast_beats_each_athletes_own_mean(sample):
     assert report.test_rows >= 150 and report.model_error <= 0.9 * report.baseline_error
 
 
+def test_one_absurd_reading_does_not_spoil_other_athletes_forecasts(sample):
+    night = sample.sleep.where("avg_overnight_hrv > 0").orderBy("sleep_id", "athlete_id").first()
+    is_owner = F.col("athlete_id") == night.athlete_id
+    hrv = F.when(is_owner & (F.col("sleep_id") == night.sleep_id), 1e200)
+    sleep = sample.sleep.withColumn("avg_overnight_hrv", F.coalesce(hrv, "avg_overnight_hrv"))
+    forecast = predict_overnight_hrv(sleep, sample.activities, sample.records, MARCH)
+    rows = rows_of(forecast.rows.where(~is_owner))
+    model_error = mean_error(rows, "avg_overnight_hrv", lambda row: row["predicted_hrv"])
+    assert model_error <= 0.9 * mean_error(rows, "avg_overnight_hrv", lambda r: r["baseline_hrv"])
+
+
 def test_the_hrv_forecast_sees_nothing_of_its_own_date_or_later(sample):
     day = F.lit(date(2024, 3, 8))
     hrv = F.when(F.col("sleep_id") < day, 1).otherwise(3) * F.col("avg_overnight_hrv")
