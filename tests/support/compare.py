@@ -1,6 +1,8 @@
 """Comparing results as sets of rows, allowing only for the order in which doubles were summed."""
 
 import math
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -35,19 +37,16 @@ def rows_of(result: DataFrame) -> list[dict]:
 
 def tuples_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows in a fixed order, as tuples of all or of the given columns."""
-    table = (result.select(*columns) if columns else result).toArrow()
-    return sorted(zip(*[column.to_pylist() for column in table.columns]), key=_sort_key)
+    return sorted(_unordered(result.select(*columns) if columns else result), key=_sort_key)
 
 
 def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple]) -> None:
-    actual, expected = (
-        tuples_of(rows) if isinstance(rows, DataFrame) else sorted(rows, key=_sort_key)
-        for rows in (actual, expected)
-    )
-    for got, wanted in zip(actual, expected):
-        if got != wanted:
-            assert all(_is_same(*pair) for pair in zip(got, wanted, strict=True)), (got, wanted)
-    assert len(actual) == len(expected)
+    actual, expected = (Counter(map(_hashable, _unordered(rows))) for rows in (actual, expected))
+    surplus = sorted((actual - expected).elements(), key=_sort_key)
+    missing = sorted((expected - actual).elements(), key=_sort_key)
+    for got, wanted in zip(surplus, missing):
+        assert all(_is_same(*pair) for pair in zip(got, wanted, strict=True)), (got, wanted)
+    assert len(surplus) == len(missing), (surplus[-1:], missing[-1:])
 
 
 def assert_matches_sql(result: DataFrame, sql: str, store_dir: str | Path) -> None:
@@ -61,6 +60,16 @@ def assert_matches_sql(result: DataFrame, sql: str, store_dir: str | Path) -> No
     assert_same_rows(result, expected_rows)
 
 
+def _unordered(rows: DataFrame | list[tuple]) -> Iterable[tuple]:
+    if isinstance(rows, DataFrame):
+        return zip(*[column.to_pylist() for column in rows.toArrow().columns])
+    return rows
+
+
+def _hashable(row: tuple) -> tuple:
+    return tuple([tuple(value) if isinstance(value, list) else value for value in row])
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [str(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
