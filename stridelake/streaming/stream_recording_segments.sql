@@ -5,7 +5,7 @@ WITH gaps AS (
     WINDOW w AS (PARTITION BY athlete_id, activity_id ORDER BY timestamp)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 30) OVER w AS pauses_so_far
+    SELECT *, sum(if(gap > 30, 1, 0)) OVER w AS pauses_so_far
     FROM gaps
     WINDOW w AS (PARTITION BY athlete_id, activity_id ORDER BY timestamp)
 )
