@@ -8,16 +8,15 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib import resources
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import stridelake
-
 Query = Callable[..., DataFrame]
 
 _PREFIX = "query_"
+_PACKAGES = ("analytics", "models", "plans", "sources", "streaming")
 
 
 def queries_in(module: ModuleType) -> dict[str, Query]:
@@ -30,15 +29,16 @@ def queries_in(module: ModuleType) -> dict[str, Query]:
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query under its name, in alphabetical order."""
+    """Every query on a training store under its name, in alphabetical order."""
     found = {}
-    for entry in pkgutil.walk_packages(stridelake.__path__, f"{stridelake.__name__}."):
-        found |= queries_in(importlib.import_module(entry.name))
+    for name in _PACKAGES:
+        package = importlib.import_module(f"stridelake.{name}")
+        for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            found |= queries_in(importlib.import_module(entry.name))
     return dict(sorted(found.items()))
 
 
 def sql_of(query: Query) -> str | None:
     """The DuckDB SQL beside a query's module that states its result, if it can be stated."""
-    package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / f"{query.__name__.removeprefix(_PREFIX)}.sql"
+    file = Path(inspect.getfile(query)).with_name(f"{query.__name__.removeprefix(_PREFIX)}.sql")
     return file.read_text(encoding="utf-8") if file.is_file() else None
