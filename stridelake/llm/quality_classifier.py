@@ -21,7 +21,6 @@ RATIOS = {
     "stops_per_word": ("n_stops", "n_words"),
     "exclamations_per_word": ("n_exclamations", "n_words"),
     "short_word_share": ("n_short_words", "n_words"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
     "stutter_share": ("n_stutters", "n_words"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
@@ -29,13 +28,15 @@ RATIOS = {
 
 
 def text_statistics(text: Column | str) -> dict[str, Column]:
-    """The word count and the ``RATIOS`` of a text, as doubles; all are 0 for an empty text."""
+    """A text's word count, variety of words and ``RATIOS``, as doubles; all 0 if it is empty."""
     counts = measured(text)
     ratios = {
         name: counts[part] / F.greatest(counts[whole], F.lit(1))
         for name, (part, whole) in RATIOS.items()
     }
-    return {"words": counts["n_words"].cast("double")} | ratios
+    # Herdan's index, which unlike the share of distinct words doesn't fall as a text grows.
+    variety = F.log1p(counts["n_distinct_words"]) / F.log1p(F.greatest(counts["n_words"], F.lit(1)))
+    return {"words": counts["n_words"].cast("double"), "word_variety": variety} | ratios
 
 
 @dataclass(frozen=True)
