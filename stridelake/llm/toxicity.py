@@ -9,11 +9,12 @@ for a text of that length. So a short outburst counts in a long text, and a stra
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import product, repeat
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stridelake.llm.examples import labelled_examples
@@ -35,7 +36,9 @@ _PASSAGES = "array<struct<start: bigint, end: bigint, log_odds: double, surprise
 
 # A marker is more than this many times as common in toxic texts, by a likelihood-ratio test at
 # this value of chi-squared. Lesser differences mostly reflect language or topic.
-_MIN_RATIO, _MIN_CHI_SQUARED = 3.0, 6.63
+_MIN_RATIO, _MIN_CHI_SQUARED = 3.0, 3.84
+# Words too rare to be markers are pooled by this many first letters, written with a star.
+_STEM_LETTERS = 5
 
 
 def maximal_segments(scores: Sequence[float]) -> list[tuple[int, int, float]]:
@@ -114,7 +117,9 @@ class ToxicityModel:
 
     def _scan(self, texts: Texts) -> Iterator[tuple[int, tuple[int, int, float, float]]]:
         words, spellings = _words_of(texts)
-        weights = np.fromiter(map(self.markers.get, spellings, repeat(0.0)), float)[words.codes]
+        weight = self.markers.get
+        by_word = (weight(word) or weight(word[:_STEM_LETTERS] + "*", 0.0) for word in spellings)
+        weights = np.fromiter(by_word, float)[words.codes]
         hits = np.flatnonzero(weights)
         hit_bounds = np.searchsorted(hits, words.bounds)
         continuations = np.flatnonzero(texts.is_in(CONTINUATIONS))
@@ -139,19 +144,34 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents; ``labels`` has doc_id and label (1: toxic).
 
-    Words are counted by Spark; the ``max_markers`` most significant become markers and the others
-    are pooled. The Dirichlet prior gives every word ``prior_count`` occurrences, shared between
-    the classes by their sizes. Without examples of both classes nothing is found toxic.
+    Spark counts the words. The ``max_markers`` most significant words and stems become markers,
+    and the rest are pooled. The Dirichlet prior gives each ``prior_count`` occurrences, shared
+    between the classes by their sizes. Scores are calibrated on the examples as if each had been
+    left out. Without examples of both classes nothing is found toxic.
     """
     with (
         labelled_examples(documents, labels, max_examples) as examples,
         staging_area(documents.sparkSession) as stage,
     ):
-        model = _learn_log_odds(stage(_class_counts(examples)), max_markers, prior_count)
-        if not model.markers:
+        counts = stage(_class_counts(examples))
+        totals = counts.agg(*[F.sum(name).alias(name) for name in counts.columns[1:]]).first()
+        if not (totals.toxic_uses and totals.clean_uses):
+            return ToxicityModel({}, 0.0)
+        counts = stage(_with_stems(counts, totals).where(F.col("toxic_texts") > 0))
+        learn = partial(_learn_log_odds, totals=totals, most=max_markers, prior_count=prior_count)
+        if not (model := learn(counts)).markers:
             return model
-        found = model.passages(min_surprise=-np.inf)["surprise"].alias("surprises")
-        scanned = stage(examples.select("label", found))
+
+        def scan_as_unseen(label: int, name: str) -> DataFrame:
+            """Leave-one-out: any word that an example holds would have been counted once less."""
+            own = {f"{name}_uses", f"{name}_texts"}
+            fewer = counts.withColumns({column: F.col(column) - 1 for column in own})
+            without = learn(fewer.where(F.col(f"{name}_texts") >= 0))
+            found = replace(without, other_words=model.other_words).passages(min_surprise=-np.inf)
+            chosen = examples.where(F.col("label") == label)
+            return chosen.select("label", found["surprise"].alias("surprises"))
+
+        scanned = stage(scan_as_unseen(0, "clean").union(scan_as_unseen(1, "toxic")))
         peaks = scanned.where(F.col("label") == 0).select(F.array_max("surprises")).toArrow()
         rate = _gumbel_rate(peaks[0].fill_null(-np.inf).to_numpy()) or -model.other_words
         surprise = F.aggregate(
@@ -188,18 +208,28 @@ def _class_counts(examples: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(*[F.sum(name).alias(name) for name in names])
 
 
-def _learn_log_odds(counts: DataFrame, max_markers: int, prior_count: float) -> ToxicityModel:
-    totals = counts.agg(*[F.sum(name).alias(name) for name in counts.columns[1:]]).first()
-    if not (totals.toxic_uses and totals.clean_uses):
-        return ToxicityModel({}, 0.0)
+def _significance(totals: Row) -> Column:
+    """Chi-squared for a word that is significantly more common in toxic texts, otherwise null."""
     bar = _MIN_RATIO * totals.toxic_texts / (_MIN_RATIO * totals.toxic_texts + totals.clean_texts)
     texts = F.col("toxic_texts") + F.col("clean_texts")
     chi_squared = 2 * sum(
-        F.col(seen) * F.log(F.greatest(seen, F.lit(1)) / (texts * share))
+        F.when(F.col(seen) > 0, F.col(seen) * F.log(F.col(seen) / (texts * share))).otherwise(0)
         for seen, share in {"toxic_texts": bar, "clean_texts": 1 - bar}.items()
     )
     significant = (F.col("toxic_texts") > texts * bar) & (chi_squared >= _MIN_CHI_SQUARED)
-    markers = counts.where(significant).orderBy(chi_squared.desc(), "word").take(max_markers)
+    return F.when(significant, chi_squared)
+
+
+def _with_stems(counts: DataFrame, totals: Row) -> DataFrame:
+    """Add the pooled counts of the stems, so that rare inflections can be recognised together."""
+    rare = counts.where(_significance(totals).isNull() & (F.length("word") >= _STEM_LETTERS))
+    stem = F.concat(F.left("word", F.lit(_STEM_LETTERS)), F.lit("*"))
+    return counts.union(rare.groupBy(stem).sum(*counts.columns[1:]))
+
+
+def _learn_log_odds(counts: DataFrame, totals: Row, most: int, prior_count: float) -> ToxicityModel:
+    significance = _significance(totals)
+    markers = counts.where(significance.isNotNull()).orderBy(significance.desc(), "word").take(most)
 
     def log_odds(toxic: int, clean: int) -> float:
         prior = prior_count / (totals.toxic_uses + totals.clean_uses)
