@@ -46,6 +46,11 @@ def layout_of(array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
 
 
+def as_list(array: pa.Array) -> list[bytes]:
+    """The values of a binary array, several times faster than by ``to_pylist``."""
+    return array.to_numpy(zero_copy_only=False).tolist()
+
+
 def concatenated(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
     """Join the parts between each bound and the next into one binary value."""
     offsets, data = layout_of(parts)

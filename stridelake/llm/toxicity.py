@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stridelake.llm.examples import labelled_examples
 from stridelake.llm.tasks import per_slice, per_text
-from stridelake.llm.texts import BLANKS, CONTINUATIONS, Runs, Texts
+from stridelake.llm.texts import BLANKS, CONTINUATIONS, Runs, Texts, as_list
 from stridelake.session import ship_with_tasks
 from stridelake.sources.folders import staging_area
 
@@ -185,7 +185,7 @@ def fit_toxicity_model(
 def _words_of(texts: Texts) -> tuple[Runs, list[str]]:
     """A batch's words, and how each distinct one is looked up."""
     words = Runs(texts, _SEPARATORS)
-    decoded = (word.decode("utf-8", "replace") for word in words.distinct.to_pylist())
+    decoded = (word.decode("utf-8", "replace") for word in as_list(words.distinct))
     return words, [word.casefold().strip(_TYPOGRAPHIC_MARKS) for word in decoded]
 
 
