@@ -1,4 +1,4 @@
-"""The bounded, varied sample of labelled documents on which a classifier is fitted."""
+"""The bounded samples on which models are fitted."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +20,16 @@ _LIKENESS_KEYS = 4
 _SHINGLE_WORDS = 5
 
 
+def lowest_hashes(rows: DataFrame, id_column: str, limit: int, total: int) -> DataFrame:
+    """At most ``limit`` of ``total`` rows, those whose ids hash lowest, in that order.
+
+    High hashes are dropped where they are read, or every task would send ``limit`` rows to one.
+    """
+    fraction = F.shiftrightunsigned(F.xxhash64(id_column), 1) / 2.0**63
+    likely = rows.where(fraction * total < 2 * limit + 100)
+    return likely.orderBy(fraction, id_column).limit(limit)
+
+
 @contextmanager
 def labelled_examples(documents: DataFrame, labels: DataFrame, limit: int) -> Iterator[DataFrame]:
     """Yield (doc_id, text, label) for at most ``limit`` documents, chosen by a hash of the id.
@@ -35,9 +45,10 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, limit: int) -> It
         .where(F.col("label") == F.col("highest"))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
     )
-    chosen = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     likeness = per_text("text", _likeness_keys, "array<bigint>")
     with staging_area(documents.sparkSession) as stage:
+        agreed = stage(agreed)
+        chosen = lowest_hashes(agreed, "doc_id", limit, agreed.count())
         sample = stage(
             documents.select("doc_id", "text")
             .join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridelake.llm.examples import lowest_hashes
 from stridelake.llm.quantizer import Quantizer
 from stridelake.llm.shingles import scrambled
 from stridelake.llm.tasks import on_workers, stored
@@ -141,10 +142,10 @@ def build_multi_index(
     dimension = sound.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
     with staging_area(spark) as stage:
         entries = stage(_one_per_id(sound, dimension))
-        drawn = entries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).toArrow()
+        drawn = lowest_hashes(entries, "vec_id", sample_size, total := entries.count()).toArrow()
         # Copies of one vector would pull the centroids together and flatter the recall.
         sample = np.unique(_matrix(drawn["embedding"].combine_chunks(), dimension), axis=0)
-        side = min(math.isqrt(entries.count() // _ENTRIES_PER_CELL) + 1, max_centroids)
+        side = min(math.isqrt(total // _ENTRIES_PER_CELL) + 1, max_centroids)
         quantizer = Quantizer.fit(sample if len(sample) else np.zeros((1, dimension)), side)
 
         def cell_of(embeddings: pa.Array) -> pa.Array:
