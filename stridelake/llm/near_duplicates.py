@@ -61,10 +61,9 @@ def drop_near_duplicates(
     verdicts = stored(grouped.select("key", "keeper").distinct(), "duplicates")
     suspect = is_in(spark, build_filter(verdicts, verdicts.count()), F.col("key"))
     rows = documents.select(F.struct("*").alias("row"), _row_key().alias("key"))
-    losers = verdicts.where(F.col("key") != F.col("keeper"))
-    contested = rows.where(suspect).join(losers, "key", "left_anti").join(verdicts, "key", "left")
+    contested = rows.where(suspect).join(verdicts, "key", "left")
     ungrouped = contested.where(F.col("keeper").isNull())
-    keepers = contested.where(F.col("keeper").isNotNull()).dropDuplicates(["key"])
+    keepers = contested.where(F.col("keeper") == F.col("key")).dropDuplicates(["key"])
     parts = [part.select("row.*") for part in (rows.where(~suspect), ungrouped, keepers)]
     return parts[0].union(parts[1]).union(parts[2])
 
