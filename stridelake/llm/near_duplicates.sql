@@ -9,7 +9,8 @@ WITH RECURSIVE texts AS (
 shingles AS (
     SELECT DISTINCT doc_id,
         unnest(list_transform(
-            range(greatest(len(words) - 4, 1)), i -> array_to_string(words[i + 1:i + 5], ' ')
+            range(greatest(len(words) - 4, 1)),
+            lambda i: array_to_string(words[i + 1:i + 5], ' ')
         )) AS shingle
     FROM texts
     WHERE len(words) > 0

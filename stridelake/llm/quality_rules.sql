@@ -29,7 +29,7 @@ measured AS (
         len(regexp_extract_all(text, '[A-Z]')) AS n_capitals,
         len(regexp_extract_all(text, '[0-9]')) AS n_digits,
         string_split(text, chr(10)) AS lines,
-        list_filter(lines, line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS worded,
+        list_filter(lines, lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS worded,
         len(worded) - len(list_distinct(worded)) AS n_dup_lines,
         coalesce(covered.n, 0) AS n_repeat_words, coalesce(stuttered.n, 0) AS n_stutters
     FROM texts LEFT JOIN covered USING (doc_id) LEFT JOIN stuttered USING (doc_id)

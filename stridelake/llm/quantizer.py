@@ -1,4 +1,4 @@
-"""Two codebooks, one for each half of a vector, whose pairs of centroids divide space into cells."""
+"""A codebook for each half of a vector; their pairs of centroids divide space into cells."""
 
 import heapq
 from collections.abc import Iterator

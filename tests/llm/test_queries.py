@@ -106,7 +106,8 @@ def test_pipeline_packs_one_copy_of_each_clean_document(spark, tmp_path):
     kinds = [(clean + copies, 1, 0), (toxic, 1, 1), (junk, 0, 0)]
     texts, quality, toxicity = zip(*[(text, *labels) for group, *labels in kinds for text in group])
     ids = {"doc_id": range(len(texts))}
-    pq.write_table(pa.table(ids | {"text": texts, "score": quality}), tmp_path / "documents.parquet")
+    documents = pa.table(ids | {"text": texts, "score": texts})
+    pq.write_table(documents, tmp_path / "documents.parquet")
     labels = pa.table(ids | {"quality": quality, "toxic": toxicity})
     pq.write_table(labels, tmp_path / "labels.parquet")
 

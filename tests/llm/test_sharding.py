@@ -32,7 +32,8 @@ def by_shard(assigned) -> dict[int, list[dict]]:
 @pytest.mark.parametrize(("seed", "reach", "shards"), [(1, 2**63, 8), (2, 150, 5), (3, 2**21, 13)])
 def test_the_capacity_is_the_true_minimum_and_shards_follow_the_keys(spark, seed, reach, shards):
     generator = random.Random(seed)
-    keys = sorted({generator.randrange(-reach, reach) >> generator.randrange(9) for _ in range(300)})
+    drawn = {generator.randrange(-reach, reach) >> generator.randrange(9) for _ in range(300)}
+    keys = sorted(drawn)
     sizes = [int(generator.paretovariate(1.2) * 10) for _ in keys]
     groups = spark.createDataFrame(zip(keys, sizes), "key bigint, size bigint")
     plan = plan_shards(groups, shards)
