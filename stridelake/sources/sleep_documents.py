@@ -70,5 +70,6 @@ def _parse_to_the_end(text: Column) -> tuple[Column, Column]:
     end_mark = F.xxhash64(text)
     marked = F.concat(F.lit("["), text, F.lit(',{"end_mark":'), end_mark, F.lit("}]"))
     schema = f"array<struct<{DOCUMENT_SCHEMA}, end_mark bigint>>"
-    parsed = F.from_json(marked, schema, {"allowSingleQuotes": "false"})
+    only_json = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(marked, schema, only_json)
     return parsed.alias("parsed"), end_mark.alias("end_mark")
