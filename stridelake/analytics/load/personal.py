@@ -7,9 +7,9 @@ profile is attached to the activity, so a busy account's samples cause no skew.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.analytics.load.zones import own_zone_and_weight, rate_histogram
 from stridelake.analytics.profiles import accepted_edits, usable
 from stridelake.functions.dates import epoch_second, id_day
-from stridelake.functions.zones import HR_EDGES, WEIGHTS, hr_zone, or_default
 from stridelake.operators.asof import asof_join
 from stridelake.operators.lookups import with_athlete_columns
 from stridelake.operators.timeline import DAY_SECONDS
@@ -58,15 +58,9 @@ def load_by_zone_history(
 
 def _load_under_settings(activities: DataFrame, records: DataFrame, *shown: str) -> DataFrame:
     """Score activities that carry ``hr_edges`` and ``weights``, null meaning the default."""
-    histogram = (
-        records.where(F.col("heart_rate").isNotNull())
-        .groupBy(*ACTIVITY, "heart_rate")
-        .agg(F.count("*").alias("samples"))
-    )
-    zone = hr_zone(F.col("heart_rate"), or_default("hr_edges", HR_EDGES))
-    weight = F.zeroifnull(F.element_at(or_default("weights", WEIGHTS), zone))
+    weight = own_zone_and_weight()["weight"]
     return (
-        histogram.join(activities.hint("shuffle_hash"), ACTIVITY, "right")
+        activities.join(rate_histogram(records), ACTIVITY, "left")
         .groupBy(*ACTIVITY, *shown)
         .agg((F.sum(weight * F.col("samples")) / 60).alias("ztrimp"))
     )
@@ -75,7 +69,7 @@ def _load_under_settings(activities: DataFrame, records: DataFrame, *shown: str)
 def query_activity_load_by_profile(spark: SparkSession, store_dir: str) -> DataFrame:
     """Load of every activity under the athlete's own zones and weights."""
     store = Store(spark, store_dir)
-    return activity_load_by_profile(store.activities, store.records, store.read(ZONE_PROFILES))
+    return activity_load_by_profile(store.activities, store.records, store.profiles)
 
 
 def query_load_by_zone_history(spark: SparkSession, store_dir: str) -> DataFrame:

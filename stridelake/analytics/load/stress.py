@@ -1,4 +1,7 @@
-"""Training stress: the zone-weighted load, scaled by how hard and how good the workout felt."""
+"""Training stress: the zone-weighted load, scaled by how hard and how good the workout felt.
+
+With ``profiles``, the load follows each athlete's own zones and weights.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,16 +26,19 @@ DAY = [*ATHLETE, "activity_date"]
 UNITS_PER_SCORE = 60 * 100
 
 
-def stress_points(records: DataFrame) -> DataFrame:
+def stress_points(records: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
     """``activity_points`` as stress counts them: a heart rate of 0 scores nothing."""
-    return activity_points(records, include_lowest=False)
+    return activity_points(records, include_lowest=False, profiles=profiles)
 
 
 def scored_activities(
-    activities: DataFrame, records: DataFrame, rules: RatingRules = DEFAULT_RATING_RULES
+    activities: DataFrame,
+    records: DataFrame,
+    rules: RatingRules = DEFAULT_RATING_RULES,
+    profiles: DataFrame | None = None,
 ) -> DataFrame:
     """The activities that have a heart rate, with their date, factors and ``stress_units``."""
-    return with_stress(activities.join(stress_points(records), ACTIVITY), rules)
+    return with_stress(activities.join(stress_points(records, profiles), ACTIVITY), rules)
 
 
 def with_stress(activities: DataFrame, rules: RatingRules = DEFAULT_RATING_RULES) -> DataFrame:
@@ -54,10 +60,13 @@ def summed_stress() -> Column:
 
 
 def activity_stress(
-    activities: DataFrame, records: DataFrame, rules: RatingRules = DEFAULT_RATING_RULES
+    activities: DataFrame,
+    records: DataFrame,
+    rules: RatingRules = DEFAULT_RATING_RULES,
+    profiles: DataFrame | None = None,
 ) -> DataFrame:
     """The stress of each activity that has a heart rate, beside its load and its two factors."""
-    return scored_activities(activities, records, rules).select(
+    return scored_activities(activities, records, rules, profiles).select(
         *ACTIVITY,
         (F.col("points") / 60).alias("ztrimp"),
         (F.col("rpe_factor") / 100).alias("rpe_multiplier"),
@@ -71,10 +80,11 @@ def daily_stress(
     records: DataFrame,
     period: Period,
     rules: RatingRules = DEFAULT_RATING_RULES,
+    profiles: DataFrame | None = None,
 ) -> DataFrame:
     """Stress per athlete and start date. Days without a heart rate have no row."""
     chosen = started_in(activities, period)
-    scored = scored_activities(chosen, near_activities(records, chosen), rules)
+    scored = scored_activities(chosen, near_activities(records, chosen), rules, profiles)
     return scored.groupBy(*DAY).agg(summed_stress().alias("daily_stress_score"))
 
 
@@ -90,3 +100,11 @@ def query_daily_stress(
     """Each athlete's daily training stress over a period."""
     store = Store(spark, store_dir)
     return daily_stress(store.activities, store.records, period)
+
+
+def query_daily_stress_by_profile(
+    spark: SparkSession, store_dir: str, period: Period = DEFAULT_PERIOD
+) -> DataFrame:
+    """Each athlete's daily training stress over a period, under their own zones and weights."""
+    store = Store(spark, store_dir)
+    return daily_stress(store.activities, store.records, period, profiles=store.profiles)

@@ -1,16 +1,20 @@
 """Time in heart-rate zones and the zone-weighted load (zTRIMP) that follows from it.
 
 The load is the minutes in each zone times the zone's weight, and a sample counts as one second.
-Samples are aggregated per activity where they are read, so none of them is ever shuffled.
+Samples are aggregated per activity where they are read, so none of them is ever shuffled. With
+``profiles``, each athlete's own edges and weights replace the defaults where they are valid.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stridelake.analytics.profiles import usable
 from stridelake.analytics.selection import started
 from stridelake.functions.dates import start_date, week_start
 from stridelake.functions.numbers import sum_or_zero
-from stridelake.functions.zones import HR_EDGES, MAX_HR, ZONES, hr_zone, load_points
+from stridelake.functions.zones import HR_EDGES, MAX_HR, WEIGHTS, ZONES, hr_zone, or_default
+from stridelake.operators.lookups import with_athlete_columns
+from stridelake.operators.pruning import narrowed_to
 from stridelake.schemas import ACTIVITY, ATHLETE
 from stridelake.sources.store import Store
 
@@ -18,13 +22,26 @@ ZONE_SECONDS = [f"z{zone}_s" for zone in ZONES]
 ZONE_MINUTES = [f"z{zone}_min" for zone in ZONES]
 
 
-def zone_totals(records: DataFrame) -> DataFrame:
+def rate_histogram(records: DataFrame) -> DataFrame:
+    """The number of ``samples`` per activity and heart rate."""
+    measured = records.where(F.col("heart_rate").isNotNull())
+    return measured.groupBy(*ACTIVITY, "heart_rate").agg(F.count("*").alias("samples"))
+
+
+def own_zone_and_weight(include_lowest: bool = True) -> dict[str, Column]:
+    """For a row with ``hr_edges`` and ``weights``, null meaning the default."""
+    zone = hr_zone(F.col("heart_rate"), or_default("hr_edges", HR_EDGES), include_lowest)
+    weight = F.zeroifnull(F.element_at(or_default("weights", WEIGHTS), zone))
+    return {"zone": zone, "weight": weight}
+
+
+def zone_totals(records: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
     """Seconds per zone and load ``points`` of each activity that has a heart rate."""
-    zoned = records.where(F.col("heart_rate").isNotNull()).select(
-        *ACTIVITY, hr_zone(F.col("heart_rate")).alias("zone")
-    )
-    seconds = [F.count_if(F.col("zone") == z).alias(name) for z, name in zip(ZONES, ZONE_SECONDS)]
-    return zoned.groupBy(*ACTIVITY).agg(*seconds, sum_or_zero("zone").alias("points"))
+    seconds = [
+        sum_or_zero(F.when(F.col("zone") == zone, F.col("samples"))).alias(name)
+        for zone, name in zip(ZONES, ZONE_SECONDS)
+    ]
+    return _zoned(records, profiles, True).groupBy(*ACTIVITY).agg(*seconds, _points())
 
 
 def zoned_totals(records: DataFrame) -> DataFrame:
@@ -32,18 +49,19 @@ def zoned_totals(records: DataFrame) -> DataFrame:
     return zone_totals(records.where(F.col("heart_rate").between(HR_EDGES[0], MAX_HR)))
 
 
-def activity_points(records: DataFrame, include_lowest: bool = True) -> DataFrame:
+def activity_points(
+    records: DataFrame, include_lowest: bool = True, profiles: DataFrame | None = None
+) -> DataFrame:
     """Load ``points`` and ``hr_samples`` of each activity that has a heart rate."""
-    return (
-        records.where(F.col("heart_rate").isNotNull())
-        .groupBy(*ACTIVITY)
-        .agg(F.sum(load_points(include_lowest)).alias("points"), F.count("*").alias("hr_samples"))
-    )
+    zoned = _zoned(records, profiles, include_lowest)
+    return zoned.groupBy(*ACTIVITY).agg(_points(), F.sum("samples").alias("hr_samples"))
 
 
-def with_load(activities: DataFrame, records: DataFrame) -> DataFrame:
+def with_load(
+    activities: DataFrame, records: DataFrame, profiles: DataFrame | None = None
+) -> DataFrame:
     """Every activity with its ``points`` and ``ztrimp``, both null if it has no heart rate."""
-    scored = activities.join(activity_points(records), ACTIVITY, "left")
+    scored = activities.join(activity_points(records, profiles=profiles), ACTIVITY, "left")
     return scored.withColumn("ztrimp", F.col("points") / 60)
 
 
@@ -56,40 +74,36 @@ def daily_points(activities: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def time_in_hr_zones(records: DataFrame) -> DataFrame:
+def time_in_hr_zones(records: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
     """Minutes per zone of each recording with a heart rate; all 0 if no rate is in a zone."""
-    return _with_minutes(zone_totals(records)).select(*ACTIVITY, *ZONE_MINUTES)
+    return _with_minutes(zone_totals(records, profiles)).select(*ACTIVITY, *ZONE_MINUTES)
 
 
-def activity_load(activities: DataFrame, records: DataFrame) -> DataFrame:
+def activity_load(
+    activities: DataFrame, records: DataFrame, profiles: DataFrame | None = None
+) -> DataFrame:
     """The load of every activity, null if it has no heart rate."""
     shown = ("start_time_gmt", "sport", "distance_m", "ztrimp")
-    return with_load(activities, records).select(*ACTIVITY, *shown)
+    return with_load(activities, records, profiles).select(*ACTIVITY, *shown)
 
 
-def recent_load_report(activities: DataFrame, records: DataFrame, latest: int = 10) -> DataFrame:
+def recent_load_report(
+    activities: DataFrame, records: DataFrame, latest: int = 10, profiles: DataFrame | None = None
+) -> DataFrame:
     """Each athlete's latest activities with their load and minutes per zone.
 
-    Spark applies the rank limit before the shuffle too, so a busy account sends only ``latest``
-    rows from each task.
+    The activities are chosen first, and only their months of samples are read. Spark applies the
+    rank limit before the shuffle too, so a busy account sends only ``latest`` rows from each task.
     """
     newest_first = Window.partitionBy(*ATHLETE).orderBy(
         F.desc_nulls_last("start_time_gmt"), F.desc("activity_id")
     )
-    return (
-        activities.withColumn("recency_rank", F.row_number().over(newest_first))
-        .where(F.col("recency_rank") <= latest)
-        .join(_with_minutes(zone_totals(records)), ACTIVITY, "left")
-        .select(
-            *ACTIVITY,
-            "recency_rank",
-            "start_time_gmt",
-            "sport",
-            "distance_m",
-            (F.col("points") / 60).alias("ztrimp"),
-            *ZONE_MINUTES,
-        )
-    )
+    rank = F.row_number().over(newest_first).alias("recency_rank")
+    ranked = activities.select(*ACTIVITY, rank, "start_time_gmt", "sport", "distance_m")
+    chosen = ranked.where(F.col("recency_rank") <= latest)
+    totals = _with_minutes(zone_totals(narrowed_to(records, chosen), profiles))
+    load = (F.col("points") / 60).alias("ztrimp")
+    return chosen.join(totals, ACTIVITY, "left").select(*chosen.columns, load, *ZONE_MINUTES)
 
 
 def weekly_intensity_distribution(activities: DataFrame, records: DataFrame) -> DataFrame:
@@ -111,6 +125,21 @@ def weekly_intensity_distribution(activities: DataFrame, records: DataFrame) ->
     )
 
 
+def _zoned(records: DataFrame, profiles: DataFrame | None, include_lowest: bool) -> DataFrame:
+    """Rows that each stand for some ``samples`` of an activity with one ``zone`` and ``weight``."""
+    if profiles is not None:
+        settings = profiles.select(*ATHLETE, usable("hr_edges"), usable("weights"))
+        rates = with_athlete_columns(rate_histogram(records), settings)
+        return rates.withColumns(own_zone_and_weight(include_lowest))
+    zone = hr_zone(F.col("heart_rate"), include_lowest=include_lowest)
+    zoned = records.where(F.col("heart_rate").isNotNull()).select(*ACTIVITY, zone.alias("zone"))
+    return zoned.withColumns({"weight": F.coalesce("zone", F.lit(0)), "samples": F.lit(1)})
+
+
+def _points() -> Column:
+    return F.sum(F.col("weight") * F.col("samples")).alias("points")
+
+
 def _with_minutes(totals: DataFrame) -> DataFrame:
     return totals.withColumns({m: F.col(s) / 60 for m, s in zip(ZONE_MINUTES, ZONE_SECONDS)})
 

@@ -22,9 +22,9 @@ from stridelake.functions.labels import km_label
 from stridelake.functions.numbers import speed_kmh, sum_or_zero
 from stridelake.functions.zones import SPEED_EDGES_KMH, ZONES, or_default, speed_zone, zone_name
 from stridelake.operators.lookups import join_by_block, with_athlete_columns
-from stridelake.operators.pruning import narrowed_to
+from stridelake.operators.pruning import narrowed_to, near_activities
 from stridelake.periods import DEFAULT_AS_OF
-from stridelake.schemas import ACTIVITY, ATHLETE, ZONE_PROFILES
+from stridelake.schemas import ACTIVITY, ATHLETE
 from stridelake.sources.store import Store
 
 WEEK = [*ATHLETE, "week_start"]
@@ -52,14 +52,22 @@ def running_samples(activities: DataFrame, records: DataFrame, as_of: date) -> D
 
 
 def weekly_volume_by_speed_zone(
-    activities: DataFrame, records: DataFrame, as_of: date, weeks: int = WEEKS_SHOWN
+    activities: DataFrame,
+    records: DataFrame,
+    as_of: date,
+    weeks: int = WEEKS_SHOWN,
+    profiles: DataFrame | None = None,
 ) -> DataFrame:
     """Distance in all five zones for each athlete's latest weeks that have a running sample.
 
-    Athletes whose recent runs have no speed at all get no rows, rather than a chart of zeros.
+    Athletes whose recent runs have no speed at all get no rows, rather than a chart of zeros. With
+    ``profiles``, an athlete's own speed edges replace the default ones if they are valid.
     """
     chosen = recent_runs(activities, as_of, weeks)
-    parts = belonging_to(distance_by_speed_zone(narrowed_to(records, chosen)), chosen)
+    if profiles is None:
+        parts = belonging_to(distance_by_speed_zone(narrowed_to(records, chosen)), chosen)
+    else:
+        parts = _distance_by_own_zone(chosen, records, profiles)
     weekly = parts.groupBy(*WEEK).agg(_metres_per_zone(), F.bool_or("has_speed").alias("has_speed"))
 
     newest_first = Window.partitionBy(*ATHLETE).orderBy(F.desc_nulls_last("week_start"))
@@ -83,14 +91,8 @@ def weekly_volume_by_profile(
     """Distance per week in each athlete's own five speed zones, over all history."""
     edges = or_default("speed_edges_kmh", SPEED_EDGES_KMH)
     settings = profiles.select(*ATHLETE, usable("speed_edges_kmh"))
-    chosen = with_athlete_columns(runs(activities).select(*ACTIVITY), settings)
-    samples = join_by_block(step_blocks(records), chosen, ACTIVITY)
-    weekly = (
-        distance_by(samples.withColumn("zone", speed_zone(speed_kmh(), edges)), "zone")
-        .where(F.col("week_start").isNotNull())
-        .groupBy(*WEEK)
-        .agg(_metres_per_zone())
-    )
+    parts = _distance_by_own_zone(runs(activities), records, profiles)
+    weekly = parts.where(F.col("week_start").isNotNull()).groupBy(*WEEK).agg(_metres_per_zone())
     return _one_row_per_zone(weekly.join(settings, ATHLETE, "left")).select(
         *WEEK,
         "zone",
@@ -100,6 +102,15 @@ def weekly_volume_by_profile(
     )
 
 
+def _distance_by_own_zone(chosen: DataFrame, records: DataFrame, profiles: DataFrame) -> DataFrame:
+    settings = profiles.select(*ATHLETE, usable("speed_edges_kmh"))
+    with_edges = with_athlete_columns(chosen.select(*ACTIVITY), settings)
+    samples = join_by_block(step_blocks(near_activities(records, chosen)), with_edges, ACTIVITY)
+    zone = speed_zone(speed_kmh(), or_default("speed_edges_kmh", SPEED_EDGES_KMH))
+    labels = {"zone": zone, "has_speed": F.col("speed").isNotNull()}
+    return distance_by(samples.withColumns(labels), *labels)
+
+
 def _metres_per_zone() -> Column:
     sums = [sum_or_zero(F.when(F.col("zone") == zone, F.col("distance_m"))) for zone in ZONES]
     return F.array(*sums).alias("metres")
@@ -136,4 +147,4 @@ def query_weekly_totals(
 def query_weekly_volume_by_profile(spark: SparkSession, store_dir: str) -> DataFrame:
     """Running distance per week and personal speed zone over all history."""
     store = Store(spark, store_dir)
-    return weekly_volume_by_profile(store.activities, store.records, store.read(ZONE_PROFILES))
+    return weekly_volume_by_profile(store.activities, store.records, store.profiles)

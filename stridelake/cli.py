@@ -8,14 +8,20 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 
 from stridelake.catalog import all_queries
-from stridelake.periods import Period, year_to_date
+from stridelake.periods import Period, presets
+from stridelake.plans.compaction import compact_store
 from stridelake.plans.dashboard import refresh_dashboard
 from stridelake.plans.imports import import_folders
+from stridelake.plans.pages import page_text
+from stridelake.plans.repair import repair_store
+from stridelake.plans.routine import import_and_publish
+from stridelake.schemas import PROFILE_EDITS
 from stridelake.session import build_session
+from stridelake.sources.folders import BATCH_BYTES
 from stridelake.sources.landing import ACTIVITY_KIND, SLEEP_KIND, LandingFolder
 from stridelake.sources.store import Store
 from stridelake.streaming.imports import stream_import_activities, stream_import_sleep
-from stridelake.streaming.runner import CATCH_UP
+from stridelake.streaming.runner import Trigger
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -34,9 +40,9 @@ def _watch(args: argparse.Namespace) -> None:
     """Import the landing folders as streams, going on where the last run ended."""
     spark = build_session()
     store = Store(spark, args.store)
-    trigger = {"processingTime": args.every} if args.every else CATCH_UP
+    trigger, batch = Trigger(args.every, args.partitions), {"maxBytesPerTrigger": args.batch_bytes}
     streams = [
-        start(LandingFolder(spark, root, kind).stream(), store, trigger)
+        start(LandingFolder(spark, root, kind).stream(**batch), store, trigger)
         for start, root, kind in (
             (stream_import_activities, args.activities, ACTIVITY_KIND),
             (stream_import_sleep, args.sleep, SLEEP_KIND),
@@ -49,7 +55,32 @@ def _watch(args: argparse.Namespace) -> None:
 
 def _dashboard(args: argparse.Namespace) -> None:
     """Write all of the dashboard's tables."""
-    refresh_dashboard(Store(build_session(), args.store), args.as_of, args.output)
+    store = Store(build_session(), args.store)
+    refresh_dashboard(store, args.as_of, args.output, personal_zones=not args.default_zones)
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """Import the landing folders, apply zone edits and write the dashboard."""
+    store = Store(build_session(), args.store)
+    edits = store.spark.read.schema(PROFILE_EDITS.ddl).parquet(*args.edits)
+    import_and_publish(store, args.activities, args.sleep, edits, args.as_of, args.output)
+
+
+def _page(args: argparse.Namespace) -> None:
+    """Print one athlete's page of a written dashboard."""
+    for line in page_text(build_session(), args.dashboard, args.as_of, args.athlete, args.period):
+        print(line)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Merge the small files that imports have left in the store."""
+    compact_store(Store(build_session(), args.store))
+
+
+def _repair(args: argparse.Namespace) -> None:
+    """Write a repaired copy of the store, and count the repairs."""
+    repairs = repair_store(Store(build_session(), args.store), args.output)
+    repairs.groupBy("table_name", "action").count().show()
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -60,10 +91,10 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a query by name."""
-    query, year = all_queries()[args.name], year_to_date(args.as_of)
-    period = Period(args.first or year.first, args.last or year.last)
+    query, preset = all_queries()[args.name], presets(args.as_of)[args.period or "year_to_date"]
+    period = Period(args.first or preset.first, args.last or preset.last)
     accepted = inspect.signature(query).parameters
-    if (args.first or args.last) and "period" not in accepted:
+    if (args.first or args.last or args.period) and "period" not in accepted:
         raise SystemExit(f"{args.name} takes no period")
     offered = {"as_of": args.as_of, "period": period}
     options = {name: value for name, value in offered.items() if name in accepted}
@@ -92,25 +123,37 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     load, watch = command("import", _import), command("watch", _watch)
-    dashboard = command("dashboard", _dashboard)
+    dashboard, publish = command("dashboard", _dashboard), command("publish", _publish)
+    page = command("page", _page)
+    compact, repair = command("compact", _compact), command("repair", _repair)
     query, sql = command("query", _query), command("sql", _sql)
     command("list", _list)
 
-    day = {"type": date.fromisoformat, "metavar": "DATE"}
-    for each in (load, watch, dashboard, query, sql):
+    day, today = {"type": date.fromisoformat, "metavar": "DATE"}, datetime.now(UTC).date()
+    for each in (load, watch, dashboard, publish, compact, repair, query, sql):
         each.add_argument("--store", required=True, help="the store's folder")
-    for each in (load, watch):
+    for each in (load, watch, publish):
         each.add_argument("--activities", required=True, help="landing folder of .fit files")
         each.add_argument("--sleep", required=True, help="landing folder of sleep_*.json files")
-    for each in (dashboard, query):
-        each.add_argument("--as-of", default=datetime.now(UTC).date(), help="default: today", **day)
+    for each in (dashboard, publish, page, query):
+        each.add_argument("--as-of", default=today, help="default: today", **day)
+    for each in (dashboard, publish):
+        each.add_argument("--output", required=True, help="the dashboard's folder")
     for each in (query, sql):
         each.add_argument("--output", help="write the result to this new Parquet folder")
         each.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
     watch.add_argument("--every", help='keep running, looking for files this often: "1 minute"')
-    dashboard.add_argument("--output", required=True, help="the dashboard's folder")
+    watch.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
+    watch.add_argument("--partitions", type=int, help="shuffle partitions per batch")
+    dashboard.add_argument("--default-zones", action="store_true", help="ignore personal zones")
+    publish.add_argument("--edits", nargs="*", default=[], help="Parquet files of profile edits")
+    page.add_argument("--dashboard", required=True, help="the dashboard's folder")
+    page.add_argument("--athlete", required=True, type=int, help="the athlete's id")
+    page.add_argument("--period", choices=presets(today), default="this_week")
+    repair.add_argument("--output", required=True, help="a new folder for the copy")
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--first", help="the period's first date; default: 1 January", **day)
-    query.add_argument("--last", help="the period's last date; default: the as-of date", **day)
+    query.add_argument("--period", choices=presets(today), help="default: year_to_date")
+    query.add_argument("--first", help="another first date than the period's", **day)
+    query.add_argument("--last", help="another last date than the period's", **day)
     sql.add_argument("text")
     return parser

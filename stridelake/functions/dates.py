@@ -15,7 +15,7 @@ def from_epoch_second(second: Column | str) -> Column:
     return F.timestamp_add("SECOND", second, F.expr(_EPOCH))
 
 
-def in_gmt(instant: str) -> Column:
+def in_gmt(instant: Column | str) -> Column:
     """A zoned timestamp column as a zoneless GMT one."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
 

@@ -52,10 +52,10 @@ def overlapping_blocks(
 def join_block_summaries(rows: DataFrame, summaries: DataFrame, keys: list[str]) -> DataFrame:
     """Inner-join blocked rows to a few rows per block, leaving them partitioned by block.
 
-    A window over the blocks that follows then needs no further shuffle. The hint spares the rows
-    a sort, and keeps Spark, which cannot tell how small summaries are, from broadcasting the rows.
+    A window over the blocks that follows then needs no further shuffle. The hint picks the join
+    that can spill, and keeps Spark, which misjudges both sizes, from broadcasting the rows.
     """
-    return rows.join(summaries.hint("shuffle_hash"), [*keys, BLOCK])
+    return rows.join(summaries.hint("merge"), [*keys, BLOCK])
 
 
 @dataclass(frozen=True)

@@ -5,22 +5,35 @@ is too large, the many side is salted instead, and each row of the one side is c
 salts that its key really has.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.functions.dates import id_day
 from stridelake.operators.blocks import BLOCK, join_block_summaries
 from stridelake.schemas import ATHLETE
 
+_LEAST_ROW_BYTES = 16
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
 
 def fits_in_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, measured as JSON, are within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether the rows, measured as JSON, are within the ``broadcast_limit``.
 
-    Spark's own estimate comes from compressed files and is far off after a filter or a join.
+    Spark's own estimate comes from compressed files and is far off after a filter or a join. Where
+    it is high, the rows are counted first, which rules out a large table without measuring it.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(rows.sparkSession)
+    if limit <= 0:
+        return False
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate > limit and rows.count() * _LEAST_ROW_BYTES > limit:
+        return False
     size = F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))
-    return limit > 0 and rows.select(size).first()[0] <= limit
+    return rows.select(size).first()[0] <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -36,10 +49,17 @@ def join_by_block(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFr
     return join_block_summaries(rows, copies, keys)
 
 
+def left_join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], salt: Column
+) -> DataFrame:
+    """Left-join rows to a table with one row per key."""
+    if fits_in_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, "left")
+    salted = rows.withColumn("salt", salt)
+    copies = salted.select(*keys, "salt").distinct().join(lookup, keys)
+    return salted.join(copies, [*keys, "salt"], "left").drop("salt")
+
+
 def with_athlete_columns(activities: DataFrame, per_athlete: DataFrame) -> DataFrame:
     """Left-join activities to a table with one row per athlete; the activity's day is the salt."""
-    if fits_in_broadcast(per_athlete):
-        return activities.join(F.broadcast(per_athlete), ATHLETE, "left")
-    salted, keys = activities.withColumn("salt", id_day(F.col("activity_id"))), [*ATHLETE, "salt"]
-    copies = salted.select(*keys).distinct().join(per_athlete, ATHLETE)
-    return salted.join(copies, keys, "left").drop("salt")
+    return left_join_salted(activities, per_athlete, ATHLETE, id_day(F.col("activity_id")))

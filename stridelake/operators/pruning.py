@@ -1,48 +1,80 @@
 """Narrowing the scan of a large table to the part that a smaller one can match.
 
-Each function first runs a one-row aggregate over the smaller table, so that its bounds reach the
-file scan as plain filters. All may keep too much: the join that follows decides what matches.
+A one-row aggregate over the smaller table gives bounds that reach the file scan as plain filters.
+They may keep too much: the join that follows decides what matches.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.dates import id_month
-from stridelake.operators.lookups import fits_in_broadcast
+from stridelake.operators.lookups import broadcast_limit
 from stridelake.schemas import ACTIVITY
 
 # The partition column of the activity tables: the yyyyMM digits of activity_id.
 MONTH = "activity_month"
+# On imported samples, their activity's ``sport_group``. Null where it wasn't known.
+SPORT = "activity_sport"
+
+# The sports that reports single out.
+_FILED_SPORTS = ("running", "cycling")
+_BYTES_PER_KEY = 48
+
+
+def sport_group() -> Column:
+    return F.when(F.col("sport").isin(*_FILED_SPORTS), F.col("sport")).otherwise("other")
+
+
+def bounds(column: Column | str) -> Column:
+    """Aggregate: the lowest and highest value, for ``within``.
+
+    They travel as text, since Python would put a zoneless timestamp in the local zone.
+    """
+    return F.array(F.min(column).cast("string"), F.max(column).cast("string"))
+
+
+def within(column: str, kind, ends: list[str | None]) -> Column:
+    return F.col(column).between(*[F.lit(end).cast(kind) for end in ends])
 
 
 def in_range_of(other: DataFrame, column: str) -> Column:
     """Whether a column lies between the lowest and the highest value that it has in ``other``."""
-    # The bounds travel as text, since Python would put a zoneless timestamp in the local zone.
-    bounds = other.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    kind = other.schema[column].dataType
-    return F.col(column).between(*[F.lit(bound).cast(kind) for bound in bounds])
+    return within(column, other.schema[column].dataType, other.agg(bounds(column)).first()[0])
 
 
-def near_activities(rows: DataFrame, activities: DataFrame) -> DataFrame:
-    """Drop the rows whose ``activity_id`` lies outside the months and range of ``activities``.
+def extent_of(activities: DataFrame) -> Column:
+    """Aggregate: the activities' number, ids, months and, if they name them, sports."""
+    ids = F.col("activity_id")
+    sports = F.collect_set(sport_group()) if "sport" in activities.columns else F.lit(None)
+    return F.struct(F.count(ids), F.min(ids), F.max(ids), F.collect_set(id_month(ids)), sports)
+
+
+def in_extent(rows: DataFrame, extent: tuple) -> DataFrame:
+    """Drop the rows outside an ``extent_of`` some activities.
 
-    Ids follow start times, and the store is partitioned and sorted by them, so a report on one
-    week reads about one week of samples.
+    Ids follow start times, and the store is partitioned by month and sorted by sport and id, so a
+    report on one week of running reads about one week of running samples.
     """
-    ids = F.col("activity_id")
-    extent = activities.agg(F.min(ids), F.max(ids), F.collect_set(id_month(ids)))
-    first, last, months = extent.first()
+    _, first, last, months, sports = extent
     if MONTH in rows.columns:
         rows = rows.where(F.col(MONTH).isin(months))
-    return rows.where(ids.between(first, last))
+    if SPORT in rows.columns and sports is not None and len(sports) <= len(_FILED_SPORTS):
+        rows = rows.where(F.col(SPORT).isNull() | F.col(SPORT).isin(sports))
+    return rows.where(F.col("activity_id").between(first, last))
+
+
+def near_activities(rows: DataFrame, activities: DataFrame) -> DataFrame:
+    """Drop the rows whose month, id or sport none of the activities comes near."""
+    return in_extent(rows, activities.agg(extent_of(activities)).first()[0])
 
 
 def narrowed_to(rows: DataFrame, activities: DataFrame) -> DataFrame:
     """``near_activities`` for rows that are about to be shuffled.
 
-    If the activities' keys are small enough to broadcast, all other activities are dropped too.
+    If the activities' keys are few enough to broadcast, all other activities are dropped too.
     """
-    nearby, keys = near_activities(rows, activities), activities.select(*ACTIVITY)
-    if fits_in_broadcast(keys):
-        return nearby.join(F.broadcast(keys), ACTIVITY, "left_semi")
+    extent = activities.agg(extent_of(activities)).first()[0]
+    nearby = in_extent(rows, extent)
+    if extent[0] * _BYTES_PER_KEY <= broadcast_limit(rows.sparkSession):
+        return nearby.join(F.broadcast(activities.select(*ACTIVITY)), ACTIVITY, "left_semi")
     return nearby

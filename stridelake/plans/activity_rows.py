@@ -3,17 +3,23 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelake.functions.dates import activity_id_of, epoch_second
-from stridelake.operators.blocks import number_rows
-from stridelake.operators.timeline import file_order_blocks
+from stridelake.functions.dates import activity_id_of
+from stridelake.operators.blocks import (
+    BLOCK,
+    fold_groups,
+    join_block_summaries,
+    over_blocks,
+    preceding,
+    total,
+    within_block,
+)
+from stridelake.operators.pruning import SPORT, sport_group
+from stridelake.operators.timeline import RECORDS_PER_BLOCK, file_order_blocks
 from stridelake.schemas import ACTIVITY, FILE, LAPS, RECORDS
 from stridelake.sources.fields import SESSION
+from stridelake.sources.folders import checkpointed
 from stridelake.sources.messages import Messages
 
-# A lap's id is its activity's start in seconds times this, plus its number. That is unique for
-# an athlete and the same on every attempt of an import.
-_LAP_IDS_PER_SECOND = 2**25
-
 
 def file_activities(messages: Messages) -> DataFrame:
     """One row per file: the activity it holds, or a null ``activity_id`` and the ``reason``.
@@ -49,31 +55,45 @@ def file_activities(messages: Messages) -> DataFrame:
     )
 
 
-def lap_rows(messages: Messages, chosen: DataFrame) -> DataFrame:
-    """The laps of the chosen rows of ``file_activities``, numbered in file order."""
-    files = chosen.select(*FILE, "activity_id", "started")
-    lap_id = epoch_second("started") * _LAP_IDS_PER_SECOND + F.col("lap_number")
-    numbered = _in_file_order(messages.laps, files, "lap_number")
-    return numbered.withColumn("id", lap_id).select(*LAPS.columns)
+def lap_rows(messages: Messages, chosen: DataFrame, first_id: int = 1) -> DataFrame:
+    """The laps of the chosen rows of ``file_activities``, numbered in file order.
+
+    Their ids count up from ``first_id`` across all athletes, an hour of starts at a time.
+    """
+    numbered = _in_file_order(messages.laps, chosen.select(*FILE, "activity_id"), "lap_number")
+    by_hour = checkpointed(numbered.withColumn(BLOCK, F.floor(F.col("activity_id") / 10**4)))
+    order = F.struct("activity_id", "athlete_id", "lap_number")
+    counted = fold_groups(by_hour, [], order, before={"id": total(F.lit(1))})
+    return counted.withColumn("id", F.col("id") + first_id).select(*LAPS.columns)
 
 
 def record_rows(messages: Messages, chosen: DataFrame) -> DataFrame:
     """The samples of the chosen files, numbered in file order and then unique by timestamp.
 
     Of samples with one timestamp the first stays, so numbers may have gaps. Samples without a
-    timestamp all stay.
+    timestamp all stay. Each is marked with its activity's sport, for scans to skip on.
     """
-    files = chosen.select(*FILE, "activity_id")
+    files = chosen.select(*FILE, "activity_id", sport_group().alias(SPORT))
     if_untimed = F.when(F.col("timestamp").isNull(), F.col("record_number"))
     same_moment = Window.partitionBy(*ACTIVITY, "timestamp", if_untimed).orderBy("record_number")
     return (
         _in_file_order(messages.records, files, "record_number")
         .withColumn("repeat", F.row_number().over(same_moment))
         .where(F.col("repeat") == 1)
-        .select(*RECORDS.columns)
+        .select(*RECORDS.columns, SPORT)
     )
 
 
 def _in_file_order(rows: DataFrame, files: DataFrame, number: str) -> DataFrame:
+    """Number the files' messages from 1, block by block. A repeated message repeats its number."""
     blocked = file_order_blocks(rows, "message_index")
-    return number_rows(blocked, FILE, F.col("message_index"), number, groups=files)
+    places = F.bitmap_construct_agg(F.pmod("message_index", RECORDS_PER_BLOCK))
+    earlier = F.zeroifnull(F.sum("messages").over(preceding(over_blocks(FILE))))
+    blocks = (
+        blocked.groupBy(*FILE, BLOCK)
+        .agg(F.bitmap_count(places).alias("messages"))
+        .join(files, FILE)
+        .withColumn("earlier", earlier)
+    )
+    position = F.col("earlier") + F.dense_rank().over(within_block(FILE, "message_index"))
+    return join_block_summaries(blocked, blocks, FILE).withColumn(number, position.cast("int"))

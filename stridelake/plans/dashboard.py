@@ -21,7 +21,7 @@ from stridelake.schemas import ATHLETE
 from stridelake.session import side_by_side
 from stridelake.sources.folders import scratch_folder, write_and_reopen
 from stridelake.sources.store import Store
-from stridelake.sources.versions import Versions
+from stridelake.sources.versions import Pointer
 
 PAGE = [*ATHLETE, "period"]
 
@@ -36,44 +36,68 @@ TABLES = {
 }
 
 
-def refresh_dashboard(store: Store, as_of: date, output_dir: str) -> DataFrame:
+def refresh_dashboard(
+    store: Store, as_of: date, output_dir: str, personal_zones: bool = True
+) -> DataFrame:
     """Write every table in ``TABLES`` for all athletes and periods, and return the headlines.
 
-    Totals and headlines are computed from the written tables, so the two always agree.
+    Stress and volume follow the store's current profiles, or else the default zones. Totals and
+    headlines are computed from the written tables, so the two always agree.
     """
     activities, records, periods = store.activities, store.records, presets(as_of)
-    with _editions(store.spark, output_dir, as_of).publish(is_full=True) as folder:
-
-        def write(name: str, rows: DataFrame) -> DataFrame:
-            return write_and_reopen(rows.sortWithinPartitions(*TABLES[name]), f"{folder}/{name}")
-
-        def write_volume() -> DataFrame:
-            volume = write("weekly_volume", weekly_volume_by_speed_zone(activities, records, as_of))
-            return write("weekly_totals", weekly_totals(volume))
-
-        def write_stress() -> DataFrame:
-            days = daily_stress(activities, records, span_of(periods))
-            return write("daily_stress", per_period(days, F.col("activity_date"), periods))
-
-        def write_overview() -> DataFrame:
-            listed = listed_newest_first(activities_per_period(activities, as_of), PAGE)
-            write("activity_list", listed)
-            return write("key_figures", period_kpis(activities, as_of))
-
-        written = side_by_side(store.spark, write_overview, write_stress, write_volume)
-        return write("headlines", _headlines(*written))
-
+    profiles = store.profiles if personal_zones else None
+    editions = _editions(store.spark, output_dir, as_of)
+    folder = editions.new_folder()
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        in_order = rows.sortWithinPartitions(*TABLES[name])
+        return write_and_reopen(in_order, f"{editions.path}/{folder}/{name}")
+
+    def write_volume() -> DataFrame:
+        volume = weekly_volume_by_speed_zone(activities, records, as_of, profiles=profiles)
+        return write("weekly_totals", weekly_totals(write("weekly_volume", volume)))
+
+    def write_stress() -> DataFrame:
+        days = daily_stress(activities, records, span_of(periods), profiles=profiles)
+        return write("daily_stress", per_period(days, F.col("activity_date"), periods))
+
+    def write_overview() -> DataFrame:
+        write("activity_list", listed_newest_first(activities_per_period(activities, as_of), PAGE))
+        return write("key_figures", period_kpis(activities, as_of))
+
+    written = side_by_side(store.spark, write_overview, write_stress, write_volume)
+    headlines = write("headlines", _headlines(*written))
+    editions.publish(folder=folder)
+    return headlines
+
+
+def read_dashboard(
+    spark: SparkSession,
+    output_dir: str,
+    as_of: date,
+    table: str,
+    athlete_id: int | None = None,
+    period: str | None = None,
+) -> DataFrame:
+    """One of the ``TABLES`` as the latest finished refresh for that date left it.
 
-def read_dashboard(spark: SparkSession, output_dir: str, as_of: date, table: str) -> DataFrame:
-    """One of the ``TABLES`` as the latest finished refresh for that date left it."""
-    editions = _editions(spark, output_dir, as_of).live()
-    if not editions:
+    One athlete's rows come in the order in which they are shown. Weekly tables have no period.
+    """
+    editions = _editions(spark, output_dir, as_of)
+    if not (latest := editions.read()):
         raise FileNotFoundError(f"{output_dir} holds no dashboard as of {as_of}")
-    return spark.read.parquet(f"{editions[-1].folder}/{table}")
+    if period not in (None, *presets(as_of)):
+        raise ValueError(f"the periods are {', '.join(presets(as_of))}")
+    rows = spark.read.parquet(f"{editions.path}/{latest['folder']}/{table}")
+    if period and "period" in rows.columns:
+        rows = rows.where(F.col("period") == period)
+    if athlete_id is not None:
+        rows = rows.where(F.col("athlete_id") == athlete_id).orderBy(*TABLES[table])
+    return rows
 
 
-def _editions(spark: SparkSession, output_dir: str, as_of: date) -> Versions:
-    return Versions(spark, f"{output_dir}/{as_of.isoformat()}")
+def _editions(spark: SparkSession, output_dir: str, as_of: date) -> Pointer:
+    return Pointer(spark, f"{output_dir}/{as_of.isoformat()}")
 
 
 def _headlines(figures: DataFrame, stress: DataFrame, totals: DataFrame) -> DataFrame:
@@ -94,5 +118,6 @@ def _headlines(figures: DataFrame, stress: DataFrame, totals: DataFrame) -> Data
 def query_dashboard_refresh(
     spark: SparkSession, store_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Build the dashboard's tables in scratch space; return each page's headline numbers."""
-    return refresh_dashboard(Store(spark, store_dir), as_of, scratch_folder(spark, "dashboard"))
+    """Build the dashboard under the default zones in scratch space; return its headline numbers."""
+    output_dir = scratch_folder(spark, "dashboard")
+    return refresh_dashboard(Store(spark, store_dir), as_of, output_dir, personal_zones=False)

@@ -9,16 +9,18 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stridelake.operators.pruning import narrowed_to, near_activities
+from stridelake.operators.pruning import SPORT, in_extent, narrowed_to
 from stridelake.plans.activity_rows import file_activities, lap_rows, record_rows
 from stridelake.plans.outcomes import (
     BY_NAME,
     FILE_VERSION,
-    IMPORTED,
+    Decision,
     decide,
-    has_status,
     import_report,
+    is_marked,
+    marks_of,
     settled_files,
     write_log,
 )
@@ -36,11 +38,11 @@ from stridelake.schemas import (
 )
 from stridelake.session import side_by_side
 from stridelake.sources.fit_files import binary_messages, raw_messages
-from stridelake.sources.folders import checkpointed, staging_area
+from stridelake.sources.folders import checkpointed_with, staging_area
 from stridelake.sources.landing import ACTIVITY_KIND, SLEEP_KIND, LandingFolder
 from stridelake.sources.messages import Messages, text_messages
 from stridelake.sources.sleep_documents import landed_nights
-from stridelake.sources.store import Store, empty_table
+from stridelake.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -58,10 +60,11 @@ def import_folders(
     store.create()
     activities = LandingFolder(spark, activity_root, ACTIVITY_KIND)
     nights = LandingFolder(spark, sleep_root, SLEEP_KIND)
+    has_log = store.has(IMPORT_LOG)
     return _run_and_report(
         spark,
-        lambda: _import_folder(store, activities, import_activity_files),
-        lambda: _import_folder(store, nights, import_sleep_files),
+        lambda: _import_folder(store, activities, import_activity_files, has_log),
+        lambda: _import_folder(store, nights, import_sleep_files, has_log),
     )
 
 
@@ -71,68 +74,74 @@ def import_activity_files(
     """Import rows of binary activity files, decoding each once; return their outcomes."""
     with staging_area(store.spark) as stage:
         messages = binary_messages(stage(raw_messages(files)))
-        outcomes = decide(store, ACTIVITY_KIND, file_activities(messages), precedence)
-        write_log(store, outcomes, files)
-        _store_activities(store, messages, outcomes.where(has_status(IMPORTED)))
-    return outcomes.select(*IMPORT_LOG.columns)
+        decision = decide(store, ACTIVITY_KIND, file_activities(messages), precedence)
+        write_log(store, decision, files)
+        _store_activities(store, messages, decision)
+    return decision.outcomes.select(*IMPORT_LOG.columns)
 
 
 def import_messages(store: Store, decoded: DataFrame) -> DataFrame:
     """Import activity files that were decoded elsewhere; return their outcomes."""
     messages = text_messages(decoded)
-    outcomes = decide(store, ACTIVITY_KIND, file_activities(messages))
-    write_log(store, outcomes)
-    _store_activities(store, messages, outcomes.where(has_status(IMPORTED)))
-    return outcomes.select(*IMPORT_LOG.columns)
+    decision = decide(store, ACTIVITY_KIND, file_activities(messages))
+    write_log(store, decision)
+    _store_activities(store, messages, decision)
+    return decision.outcomes.select(*IMPORT_LOG.columns)
 
 
 def import_sleep_files(
     store: Store, files: DataFrame, precedence: tuple[str, ...] = BY_NAME
 ) -> DataFrame:
     """Import rows of sleep documents; return their outcomes."""
-    outcomes = decide(store, SLEEP_KIND, landed_nights(files), precedence)
-    write_log(store, outcomes, files)
-    nights = outcomes.where(has_status(IMPORTED))
-    if not nights.isEmpty():
-        store.append(SLEEP, nights)
-    return outcomes.select(*IMPORT_LOG.columns)
+    decision = decide(store, SLEEP_KIND, landed_nights(files), precedence)
+    write_log(store, decision, files)
+    if decision.imported:
+        store.append(SLEEP, decision.chosen)
+    return decision.outcomes.select(*IMPORT_LOG.columns)
 
 
 def _import_folder(
-    store: Store, landing: LandingFolder, import_files: Callable[[Store, DataFrame], DataFrame]
+    store: Store, folder: LandingFolder, import_files: Callable, has_log: bool
 ) -> DataFrame:
-    with staging_area(store.spark) as stage:
-        # Staged rather than checkpointed, so that Spark plans the joins by the listing's real size.
-        unread, skipped = stage(landing.listing()), empty_table(store.spark, IMPORT_LOG)
-        if store.has(IMPORT_LOG):
-            settled = settled_files(store, landing.kind)
-            skipped = checkpointed(settled.join(unread, FILE_VERSION, "left_semi"))
-            unread = unread.join(skipped, FILE_VERSION, "left_anti")
-        return import_files(store, stage(landing.read(unread))).unionByName(skipped)
-
-
-def _store_activities(store: Store, messages: Messages, chosen: DataFrame) -> None:
-    if chosen.isEmpty():
-        return
-    side_by_side(
-        store.spark,
-        lambda: _append_missing(store, RECORDS, record_rows(messages, chosen), chosen),
-        lambda: _append_missing(store, LAPS, lap_rows(messages, chosen), chosen),
-    )
-    store.append(ACTIVITIES, chosen)
+    landed = folder.landed()
+    if not has_log:
+        return import_files(store, landed.read(F.lit(True)))
+    listed = landed.listing().join(settled_files(store, folder.kind), FILE_VERSION, "left")
+    listed, figures = checkpointed_with(listed, unsettled=marks_of(F.col("status").isNull()))
+    to_open = is_marked(figures["unsettled"])
+    skipped = listed.where(~to_open).select(*IMPORT_LOG.columns)
+    if not figures["unsettled"][0]:
+        return skipped
+    return import_files(store, landed.read(to_open)).union(skipped)
+
+
+def _store_activities(store: Store, messages: Messages, decision: Decision) -> None:
+    def store_records() -> None:
+        _append_missing(store, RECORDS, record_rows(messages, decision.chosen), decision)
+
+    def store_laps() -> None:
+        last_id = store.laps.agg(F.max("id")).first()[0] if store.has(LAPS) else None
+        laps = lap_rows(messages, decision.chosen, first_id=(last_id or 0) + 1)
+        _append_missing(store, LAPS, laps, decision)
+
+    if decision.imported:
+        side_by_side(store.spark, store_records, store_laps)
+        store.append(ACTIVITIES, decision.chosen)
 
 
-def _append_missing(store: Store, table: Table, rows: DataFrame, activities: DataFrame) -> None:
+def _append_missing(store: Store, table: Table, rows: DataFrame, decision: Decision) -> None:
     """Append the laps or records of new activities, except those that the table already has.
 
     It has some only after a stopped import or a lost activity. That is checked on distinct
     activity keys, and only then are stored and new rows shuffled to be compared.
     """
-    stored = store.read(table)
-    nearby = near_activities(stored, activities).select(*ACTIVITY).distinct()
-    begun = checkpointed(nearby.join(activities, ACTIVITY, "left_semi"))
-    if not begun.isEmpty():
-        rows = rows.join(narrowed_to(stored, begun), [*ACTIVITY, table.numbered_by], "left_anti")
+    if store.has(table):
+        nearby = in_extent(store.read(table).drop(SPORT), decision.extent)
+        begun = nearby.select(*ACTIVITY).distinct().join(decision.chosen, ACTIVITY, "left_semi")
+        begun, figures = checkpointed_with(begun, activities=F.count("*"))
+        if figures["activities"]:
+            numbered = [*ACTIVITY, table.numbered_by]
+            rows = rows.join(narrowed_to(nearby, begun), numbered, "left_anti")
     store.append(table, rows)
 
 

@@ -5,13 +5,16 @@ night that the store lacks, and a ``duplicate`` otherwise. The log is written be
 it also tells a restarted import which file the stopped one had begun to store.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.operators.lookups import broadcast_if_small
-from stridelake.operators.pruning import in_range_of, near_activities
+from stridelake.operators.lookups import broadcast_limit
+from stridelake.operators.pruning import bounds, extent_of, in_extent, within
 from stridelake.schemas import FILE, IMPORT_LOG, REJECTED_FILES
-from stridelake.sources.folders import checkpointed
+from stridelake.sources.folders import checkpointed_with
 from stridelake.sources.landing import FileKind
 from stridelake.sources.store import Store
 
@@ -24,27 +27,67 @@ BY_ARRIVAL = ("landed_at", "file_name")
 # A file that is replaced under the same name lands anew and is judged anew.
 FILE_VERSION = [*FILE, "landed_at"]
 
+_BUCKET_SQL = "pmod(hash(athlete_id, file_name), 16384)"
+# More than a file's name, kind and reason take together.
+_BYTES_PER_LOG_ROW = 512
+
+
+@dataclass(frozen=True)
+class Decision:
+    """Each file's row with the log's columns, and figures taken while those were computed.
+
+    ``news`` counts the outcomes that the log lacks, and ``new_rejects`` marks the rejected among
+    them. ``extent`` bounds the files' keys.
+    """
+
+    outcomes: DataFrame
+    extent: Sequence
+    imported: int
+    news: int
+    new_rejects: Sequence
+
+    @property
+    def chosen(self) -> DataFrame:
+        return self.outcomes.where(has_status(IMPORTED))
+
 
 def has_status(status: str) -> Column:
     return F.col("status") == status
 
 
+def marks_of(chosen: Column) -> Column:
+    """Aggregate: the chosen files' number, and a summary of bounded size for ``is_marked``."""
+    buckets = F.collect_set(F.when(chosen, F.expr(_BUCKET_SQL)))
+    return F.struct(F.count_if(chosen), buckets, bounds(F.when(chosen, F.col("landed_at"))))
+
+
+def is_marked(marks: Sequence) -> Column:
+    """A filter that keeps the marked files and few others, and that a scan can skip files by."""
+    count, buckets, landed = marks
+    if not count:
+        return F.lit(False)
+    in_buckets = F.expr(f"{_BUCKET_SQL} IN ({', '.join(map(str, buckets))})")
+    return in_buckets & within("landed_at", "timestamp_ntz", landed)
+
+
 def decide(
     store: Store, kind: FileKind, files: DataFrame, precedence: tuple[str, ...] = BY_NAME
-) -> DataFrame:
-    """Add the log's columns to ``files``, which has one row per file. Nothing is stored yet.
+) -> Decision:
+    """Decide on ``files``, which has one row per file. Nothing is stored yet.
 
     Each row holds the key column of ``kind``, or null there and a ``reason``. The winner of a key
     is found by aggregation, so any number of copies of one file cost no more than distinct files.
     """
-    files = _with_earlier_choice(store, kind, checkpointed(files))
+    extent = extent_of(files) if kind.table.by_month else bounds(kind.item)
+    files, seen = checkpointed_with(files, extent=extent, landed=bounds("landed_at"))
+    files = _with_earlier_choice(store, kind, files, seen["landed"])
     key = ["athlete_id", kind.item]
-    readable = files.where(F.col(kind.item).isNotNull())
     rank = F.struct(~F.col("was_chosen").eqNullSafe(True), *precedence)
     winners = (
-        readable.groupBy(*key)
+        files.where(F.col(kind.item).isNotNull())
+        .groupBy(*key)
         .agg(F.min_by("file_name", rank).alias("file_name"))
-        .join(_stored_keys(store, kind, readable), key, "left_anti")
+        .join(_stored_keys(store, kind, seen["extent"]), key, "left_anti")
         .select(*FILE, F.lit(True).alias("is_chosen"))
     )
     status = (
@@ -55,19 +98,27 @@ def decide(
     reason = F.when(status == DUPLICATE, "stored from another file").otherwise(F.col("reason"))
     item = F.col(kind.item).cast("string")
     logged = {"kind": F.lit(kind.name), "item": item, "status": status, "reason": reason}
-    return checkpointed(files.join(winners, FILE, "left").withColumns(logged))
+    outcomes, figures = checkpointed_with(
+        files.join(winners, FILE, "left").withColumns(logged),
+        imported=F.count_if(has_status(IMPORTED)),
+        news=F.count_if(_is_news()),
+        new_rejects=marks_of(_is_news() & has_status(REJECTED)),
+    )
+    return Decision(outcomes, seen["extent"], **figures)
 
 
-def write_log(store: Store, outcomes: DataFrame, files: DataFrame | None = None) -> None:
+def write_log(store: Store, decision: Decision, files: DataFrame | None = None) -> None:
     """Log the outcomes that are news, and keep the content of the rejected among ``files``."""
-    is_news = F.col("was_chosen").isNull() | (has_status(IMPORTED) & ~F.col("was_chosen"))
-    news = outcomes.where(is_news)
-    rejected = news.where(has_status(REJECTED)).select(*FILE_VERSION, "kind", "reason")
-    if files is not None and not rejected.isEmpty():
-        unkept = rejected.join(store.read(REJECTED_FILES), [*FILE_VERSION, "kind"], "left_anti")
-        contents = files.select(*FILE, F.col("content").cast("binary").alias("content"))
-        store.append(REJECTED_FILES, contents.join(broadcast_if_small(unkept), FILE))
-    if not news.isEmpty():
+    news, rejects = decision.outcomes.where(_is_news()), decision.new_rejects[0]
+    if files is not None and rejects:
+        unkept = news.where(has_status(REJECTED)).select(*FILE_VERSION, "kind", "reason")
+        unkept = unkept.join(store.read(REJECTED_FILES), [*FILE_VERSION, "kind"], "left_anti")
+        if rejects * _BYTES_PER_LOG_ROW <= broadcast_limit(store.spark):
+            unkept = F.broadcast(unkept)
+        reread = files.where(is_marked(decision.new_rejects))
+        contents = reread.select(*FILE, F.col("content").cast("binary").alias("content"))
+        store.append(REJECTED_FILES, contents.join(unkept, FILE))
+    if decision.news:
         store.append(IMPORT_LOG, news)
 
 
@@ -99,11 +150,15 @@ def import_report(outcomes: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def _with_earlier_choice(store: Store, kind: FileKind, files: DataFrame) -> DataFrame:
+def _is_news() -> Column:
+    return F.col("was_chosen").isNull() | (has_status(IMPORTED) & ~F.col("was_chosen"))
+
+
+def _with_earlier_choice(store: Store, kind: FileKind, files: DataFrame, landed: list) -> DataFrame:
     """Add ``was_chosen``: whether the log has the file as imported, null if it lacks the file."""
     if not store.has(IMPORT_LOG):
         return files.withColumn("was_chosen", F.lit(None).cast("boolean"))
-    in_range = F.col("landed_at").isNull() | in_range_of(files, "landed_at")
+    in_range = F.col("landed_at").isNull() | within("landed_at", "timestamp_ntz", landed)
     # Joining on a struct lets the null landing times of decoded messages match.
     version = F.struct(*FILE_VERSION).alias("version")
     earlier = (
@@ -112,11 +167,11 @@ def _with_earlier_choice(store: Store, kind: FileKind, files: DataFrame) -> Data
         .groupBy(version)
         .agg(F.bool_or(has_status(IMPORTED)).alias("was_chosen"))
     )
-    return checkpointed(files.select("*", version).join(earlier, "version", "left").drop("version"))
+    return files.select("*", version).join(earlier, "version", "left").drop("version")
 
 
-def _stored_keys(store: Store, kind: FileKind, near: DataFrame) -> DataFrame:
+def _stored_keys(store: Store, kind: FileKind, extent: Sequence) -> DataFrame:
     stored = store.read(kind.table)
     if kind.table.by_month:
-        return near_activities(stored, near)
-    return stored.where(in_range_of(near, kind.item))
+        return in_extent(stored, extent)
+    return stored.where(within(kind.item, kind.table.types[kind.item], extent))

@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.analytics.profiles import accepted_edits, refused_edits
-from stridelake.schemas import ATHLETE, PROFILE_EDITS, PROFILE_SETTINGS, ZONE_PROFILES
-from stridelake.sources.folders import scratch_folder
+from stridelake.schemas import (
+    ATHLETE,
+    CURRENT_PROFILES,
+    PROFILE_EDITS,
+    PROFILE_SETTINGS,
+    REFUSED_EDITS,
+    ZONE_PROFILES,
+)
+from stridelake.session import side_by_side
+from stridelake.sources.folders import checkpointed_with
 from stridelake.sources.store import Store
-from stridelake.sources.versions import KeyedTable
 
 
 def merged_profiles(profiles: DataFrame, edits: DataFrame) -> DataFrame:
@@ -30,22 +37,27 @@ def merged_profiles(profiles: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-class ProfileTable:
-    """The current profiles, and beside them the edits that were refused, with their reasons."""
+def upsert_profiles(store: Store, edits: DataFrame) -> DataFrame:
+    """Apply edits to the profiles that the store's reports read, and return those.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.current = KeyedTable(spark, f"{path}/profiles", ATHLETE)
-        self.refused = KeyedTable(spark, f"{path}/refused_edits", ["edit_id"])
-
-    def upsert(self, profiles: DataFrame, edits: DataFrame) -> DataFrame:
-        """Write and return the result of applying the whole history of edits to ``profiles``."""
-        self.refused.replace(refused_edits(edits))
-        self.current.replace(merged_profiles(profiles, edits))
-        return self.current.read()
+    New edits join the store's history of edits, and the profiles are merged anew from all of it.
+    So a late edit cannot displace a newer one, and repeating the call changes nothing. Refused
+    edits are kept with their reasons in ``refused_edits``.
+    """
+    unseen = edits.join(store.read(PROFILE_EDITS), "edit_id", "left_anti").distinct()
+    unseen, figures = checkpointed_with(unseen, edits=F.count("*"))
+    if figures["edits"]:
+        store.append(PROFILE_EDITS, unseen)
+    history, original = store.read(PROFILE_EDITS), store.read(ZONE_PROFILES)
+    side_by_side(
+        store.spark,
+        lambda: store.replace(REFUSED_EDITS, refused_edits(history)),
+        lambda: store.replace(CURRENT_PROFILES, merged_profiles(original, history)),
+    )
+    return store.profiles
 
 
 def query_upsert_profiles(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Merge the saved edits into a profile table in scratch space, refusing unusable zones."""
+    """Merge the saved edits into the profiles of a branch of the store, refusing unusable zones."""
     store = Store(spark, store_dir)
-    table = ProfileTable(spark, scratch_folder(spark, "profiles"))
-    return table.upsert(store.read(ZONE_PROFILES), store.read(PROFILE_EDITS))
+    return upsert_profiles(store.branch(ZONE_PROFILES), store.read(PROFILE_EDITS))

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from stridelake.analytics.load.stress import DAY, scored_activities, summed_stress
 from stridelake.analytics.selection import started
-from stridelake.operators.pruning import in_range_of
 from stridelake.plans.activity_rows import file_activities, record_rows
-from stridelake.plans.outcomes import IMPORTED, decide, has_status
+from stridelake.plans.outcomes import decide
 from stridelake.schemas import ACTIVITIES, ACTIVITY, ACTIVITY_MESSAGES
 from stridelake.sources.folders import checkpointed, scratch_folder
 from stridelake.sources.landing import ACTIVITY_KIND
@@ -24,7 +23,7 @@ class DailyStressTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.ledger = KeyedTable(spark, f"{path}/activities", ACTIVITY)
+        self.ledger = KeyedTable(spark, f"{path}/activities", [*ACTIVITY, "activity_date"])
         self.days = KeyedTable(spark, f"{path}/days", DAY)
 
     def read(self) -> DataFrame:
@@ -39,14 +38,12 @@ class DailyStressTable:
         scores = scores.select(*ACTIVITY, "activity_date", "stress_units")
         if not self.days.exists():
             self.ledger.upsert(scores)
-            self.days.replace(_per_day(self.ledger.read()))
+            self.days.upsert(_per_day(self.ledger.read()))
             return self.read().withColumn("action", F.lit("inserted"))
 
         before, scores = self.read(), checkpointed(scores)
-        in_range = in_range_of(scores, "activity_date")
-        self.ledger.upsert(scores.join(self.ledger.read().where(in_range), ACTIVITY, "left_anti"))
-        touched = self.ledger.read().where(in_range).join(scores.select(*DAY).distinct(), DAY)
-        self.days.upsert(_per_day(touched))
+        self.ledger.upsert(scores.join(self.ledger.rows_of(scores), ACTIVITY, "left_anti"))
+        self.days.upsert(_per_day(self.ledger.rows_of(scores, DAY)))
         return _with_action(self.read(), before)
 
 
@@ -73,6 +70,5 @@ def query_merge_daily_stress(spark: SparkSession, store_dir: str) -> DataFrame:
     table.merge(store.activities, store.records)
 
     messages = text_messages(store.read(ACTIVITY_MESSAGES))
-    outcomes = decide(store.branch(ACTIVITIES), ACTIVITY_KIND, file_activities(messages))
-    new_activities = outcomes.where(has_status(IMPORTED))
-    return table.merge(new_activities, record_rows(messages, new_activities))
+    added = decide(store.branch(ACTIVITIES), ACTIVITY_KIND, file_activities(messages)).chosen
+    return table.merge(added, record_rows(messages, added))

@@ -130,6 +130,29 @@ PROFILE_EDITS = Table(
     optional=True,
 )
 
+# The profiles with all accepted edits applied, and the edits that were not accepted.
+CURRENT_PROFILES = Table(
+    "current_profiles", {**ZONE_PROFILES.types, "edit_id": "bigint", "action": "string"}
+)
+REFUSED_EDITS = Table("refused_edits", {**PROFILE_EDITS.types, "reason": "string"}, optional=True)
+
+# One row per treadmill test: speed and heart rate at both ventilatory thresholds and at the top.
+LAB_TESTS = Table(
+    "lab_tests",
+    {
+        "test_id": "bigint",
+        "athlete_id": "bigint",
+        "test_date": "date",
+        "vt1_speed_kmh": "double",
+        "vt1_hr": "int",
+        "vt2_speed_kmh": "double",
+        "vt2_hr": "int",
+        "mas_kmh": "double",
+        "max_hr": "int",
+    },
+    optional=True,
+)
+
 # Landed input that has been packed into tables: whole files, or messages decoded elsewhere.
 _LANDED_FILE = {"athlete_id": "bigint", "file_name": "string", "landed_at": "timestamp_ntz"}
 ACTIVITY_FILES = Table("activity_files", {**_LANDED_FILE, "content": "binary"})
@@ -163,9 +186,11 @@ ALL_TABLES = (
     *TRAINING_TABLES,
     ZONE_PROFILES,
     PROFILE_EDITS,
+    LAB_TESTS,
     ACTIVITY_FILES,
     SLEEP_FILES,
     ACTIVITY_MESSAGES,
     IMPORT_LOG,
     REJECTED_FILES,
 )
+DERIVED_TABLES = (CURRENT_PROFILES, REFUSED_EDITS)

@@ -1,40 +1,77 @@
 """Folders on any file system that Spark can reach, and the cluster's shared scratch space."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-# By default a file stream ignores files a week older than the newest one it has seen, which would
-# lose back-filled history.
-FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
+BATCH_BYTES = 2**30
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def stream_options(chosen: dict[str, str | int | None]) -> dict[str, str | int]:
+    """The options of a file stream: the chosen ones over the defaults, with None for unset.
+
+    ``maxBytesPerTrigger`` or ``maxFilesPerTrigger`` size a batch, by default to ``BATCH_BYTES``.
+    That only delays the newer files, so a back-fill makes progress step by step.
+    """
+    # Spark would ignore files a week older than the newest one, and so lose back-filled history.
+    defaults = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
+    if "maxFilesPerTrigger" not in chosen:
+        defaults["maxBytesPerTrigger"] = BATCH_BYTES
+    return {name: value for name, value in (defaults | chosen).items() if value is not None}
+
+
+def locate(spark: SparkSession, path: str, overrides: dict[str, str] | None = None):
+    """Hadoop's file system for a path, with the session's connectors, and the path on it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
+    for name, value in (overrides or {}).items():
+        settings.set(name, value)
     return location.getFileSystem(settings), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file that must not exist yet."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+def has_child(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether an existing folder holds a name that matches a glob."""
+    file_system, location = locate(spark, folder)
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    is_folder = file_system.getFileStatus(location).isDirectory()
+    return is_folder and len(file_system.listStatus(location, matching)) > 0
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as source:
+        return bytes(source.readAllBytes())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that must not exist yet. Readers see all of it or nothing."""
+    file_system, location = locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as sink:
+        sink.write(content)
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"another job has written {path}")
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,7 +82,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="stridelake-")
     if context.getCheckpointDir() is None:
@@ -64,6 +101,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``checkpointed`` rows and small aggregates of them from the same pass, structs as tuples."""
+    # Not an Observation: once a session has had one, Spark 4.1 cannot ship its MLlib models.
+    observed = rows.observe("figures", *[value.alias(name) for name, value in aggregates.items()])
+    kept = checkpointed(observed)
+    figures = observed._jdf.queryExecution().observedMetrics().apply("figures").json()
+    values = json.loads(figures, object_pairs_hook=lambda fields: tuple(v for _, v in fields))
+    return kept, dict(zip(aggregates, values))
+
+
 def write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read from there."""
     rows.write.parquet(folder)
@@ -80,5 +127,5 @@ def staging_area(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFram
     try:
         yield lambda rows: write_and_reopen(rows, f"{area}/{uuid.uuid4().hex}")
     finally:
-        file_system, location = _locate(spark, area)
+        file_system, location = locate(spark, area)
         file_system.delete(location, True)

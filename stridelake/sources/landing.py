@@ -1,38 +1,34 @@
 """Landing folders: ``<root>/athlete_id=<id>/<file>``, one root per kind of file.
 
-Landed files reach the importer as rows of (athlete_id, file_name, landed_at, content).
-
-A batch import lists the folders in tasks instead of using Spark's ``binaryFile`` source. That
-source keeps every name on one machine, reads a file's bytes before a join can skip it, and
-silently leaves out empty files, which the import log must show as rejected.
+Landed files reach the importer as rows of (athlete_id, file_name, landed_at, content), read by
+Spark's ``binaryFile`` source. That source passes over empty files and names that start with ``_``
+or ``.``. An import may lose neither, so those few are looked up through the same Hadoop connector.
 """
 
-import math
-import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable
+from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, reduce
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.functions.dates import in_gmt
-from stridelake.schemas import ACTIVITIES, SLEEP, Table
-from stridelake.session import ship_with_tasks
-from stridelake.sources.folders import FILE_STREAM_OPTIONS
-
-ship_with_tasks(__name__)
-
-_LANDED = "athlete_id bigint, file_name string, landed_at timestamp_ntz"
-_ATHLETE_FOLDER = r"athlete_id=(-?\d+)"
+from stridelake.schemas import ACTIVITIES, ACTIVITY_FILES, FILE, SLEEP, Table
+from stridelake.sources.folders import checkpointed, exists, locate, stream_options
+from stridelake.sources.store import empty_table
 
-_BYTES_PER_TASK = 128 * 2**20
-_BYTES_PER_BATCH = 16 * 2**20
-# Opening a file takes about as long as reading this many bytes.
-_OPEN_COST_BYTES = 64 * 2**10
+_SOURCE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_IN_ATHLETE_FOLDER = r"/athlete_id=(-?\d+)/([^/]+)$"
+# Landed files have no checksum files, and looking for those fails on a name with a colon.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+_PASSED_OVER_AT_ONCE = 200
 
 
 @dataclass(frozen=True)
@@ -54,100 +50,141 @@ ACTIVITY_KIND = FileKind("activity", "", ".fit", ACTIVITIES, "activity_id")
 SLEEP_KIND = FileKind("sleep", "sleep_", ".json", SLEEP, "sleep_id")
 
 
+@dataclass(frozen=True)
 class LandingFolder:
-    """The athletes' folders of one kind of file, at a path or URI that every executor can read."""
+    """The athletes' folders of one kind of file, at any path that Spark can read."""
 
-    def __init__(self, spark: SparkSession, root: str, kind: FileKind):
-        self.spark = spark
-        self.root = str(root) if ":/" in str(root) else os.path.abspath(root)
-        self.kind = kind
+    spark: SparkSession
+    root: str
+    kind: FileKind
 
-    def listing(self) -> DataFrame:
-        """One row per file of the kind, with its ``path`` and ``size`` but not its content."""
-        folders = self.spark.range(1, numPartitions=1).mapInArrow(
-            partial(_list_athletes, root=self.root), "athlete_id bigint, folder string"
-        )
-        tasks = self.spark.sparkContext.defaultParallelism
-        files = folders.repartition(tasks, "folder").mapInArrow(
-            partial(_list_files, root=self.root), f"{_LANDED}, path string, size bigint"
-        )
-        return files.where(self.kind.has_name())
-
-    def read(self, listing: DataFrame) -> DataFrame:
-        """The listed files with their content, spread evenly whoever they belong to."""
-        cost = listing.agg(F.sum(F.col("size") + _OPEN_COST_BYTES)).first()[0] or 0
-        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(cost / _BYTES_PER_TASK))
-        return listing.repartition(tasks, "path").mapInArrow(
-            partial(_read_files, root=self.root), f"{_LANDED}, content binary"
-        )
-
-    def stream(self, **options: str | int) -> DataFrame:
-        """The files as a stream, oldest first. Files must be moved in whole; empty ones are unseen.
-
-        Options such as ``maxFilesPerTrigger`` size the batches.
+    def landed(self) -> "Landed":
+        """The files that are there now; none if the root is absent."""
+        return Landed(self)
+
+    def stream(self, **options: str | int | None) -> "LandingStream":
+        """The files as they land, oldest first; see ``stream_options`` for batch sizes.
+
+        Files must be moved in whole.
         """
-        reader = self.spark.readStream.format("binaryFile").options(**FILE_STREAM_OPTIONS | options)
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
-        in_athlete_folder = rf"/{_ATHLETE_FOLDER}/([^/]+)\z"
-        files = reader.load(self.root, schema=schema).select(
-            F.regexp_extract("path", in_athlete_folder, 1).try_cast("bigint").alias("athlete_id"),
-            F.regexp_extract("path", in_athlete_folder, 2).alias("file_name"),
-            in_gmt("modificationTime").alias("landed_at"),
-            "content",
-        )
-        return files.where(self.kind.has_name())
-
-
-def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for an absolute path or a URI as Spark writes it, and the path on it."""
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-
-
-def _entries(file_system: fs.FileSystem, folder: str, of_type: fs.FileType) -> list[fs.FileInfo]:
-    entries = file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-    return [entry for entry in entries if entry.type == of_type]
-
-
-def _list_athletes(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    file_system, base = open_file_system(root)
-    for _ in batches:
-        folders = [
-            {"athlete_id": int(name[1]), "folder": entry.path}
-            for entry in _entries(file_system, base, fs.FileType.Directory)
-            if (name := re.fullmatch(_ATHLETE_FOLDER, entry.base_name))
-        ]
-        yield from pa.Table.from_pylist(folders).to_batches()
-
-
-def _list_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    file_system, _ = open_file_system(root)
-    for athlete in (row for batch in batches for row in batch.to_pylist()):
-        if entries := _entries(file_system, athlete["folder"], fs.FileType.File):
-            landed = pa.array([entry.mtime_ns // 10**6 for entry in entries], pa.timestamp("ms"))
-            yield pa.record_batch(
-                {
-                    "athlete_id": [athlete["athlete_id"]] * len(entries),
-                    "file_name": [entry.base_name for entry in entries],
-                    "landed_at": landed.cast(pa.timestamp("us")),
-                    "path": [entry.path for entry in entries],
-                    "size": [entry.size for entry in entries],
-                }
-            )
-
-
-def _read_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    file_system, _ = open_file_system(root)
-    files, held = [], 0
-    for file in (row for batch in batches for row in batch.to_pylist()):
-        held += file.pop("size")
-        try:
-            with file_system.open_input_file(file.pop("path")) as source:
-                files.append(file | {"content": source.read()})
-        except FileNotFoundError:
-            # Withdrawn since it was listed: the same as never having landed.
-            continue
-        if held >= _BYTES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(files)
-            files, held = [], 0
-    if files:
-        yield pa.RecordBatch.from_pylist(files)
+        reader = self.spark.readStream.options(**stream_options(options))
+        return LandingStream(self, _as_landed(self.load(reader)))
+
+    def load(self, reader) -> DataFrame:
+        """Spark's own rows for the folder, from a batch or stream reader."""
+        names = f"{self.kind.prefix}*{self.kind.suffix}"
+        reader = reader.options(pathGlobFilter=names, recursiveFileLookup=True)
+        reader = reader.options(ignoreMissingFiles=True, **_WITHOUT_CHECKSUMS)
+        return reader.load(str(self.root), "binaryFile", _SOURCE_SCHEMA)
+
+
+@dataclass(frozen=True)
+class LandingStream:
+    """What Spark streams of a folder, and the folder, in which to look for what it passes over."""
+
+    folder: LandingFolder
+    rows: DataFrame
+
+
+class Landed:
+    """One listing of a landing folder.
+
+    A filter on the athlete, the name or the landing time is applied to the listing, so the files
+    that it rules out are never opened.
+    """
+
+    def __init__(self, folder: LandingFolder):
+        self._spark, self._folder = folder.spark, folder
+        is_there = exists(self._spark, str(folder.root))
+        self._source = folder.load(self._spark.read) if is_there else None
+        no_files = empty_table(self._spark, ACTIVITY_FILES)
+        self.visible = _as_landed(self._source) if is_there else no_files
+
+    def read(self, wanted: Column) -> DataFrame:
+        """The wanted files with their content."""
+        return self.visible.where(wanted).union(self.read_passed_over(wanted))
+
+    def listing(self) -> DataFrame:
+        """All files, without their content."""
+        return self.visible.drop("content").union(self.passed_over.drop("path", "length"))
+
+    @cached_property
+    def passed_over(self) -> DataFrame:
+        """The listing of the files that Spark's source leaves out, with ``path`` and ``length``."""
+        statuses = [] if self._source is None else [*self._hidden(), *self._empty()]
+        files = {status.getPath().toString(): status for status in statuses}
+        paths = [path for path in files if re.search(_IN_ATHLETE_FOLDER, path)]
+        columns = {
+            "path": pa.array(paths, pa.string()),
+            "length": pa.array([files[path].getLen() for path in paths], pa.int64()),
+            "millis": pa.array([files[path].getModificationTime() for path in paths], pa.int64()),
+        }
+        identity = _identity(F.col("path"), F.timestamp_millis("millis"))
+        return self._spark.createDataFrame(pa.table(columns)).select(*identity, "path", "length")
+
+    def read_passed_over(self, wanted: Column) -> DataFrame:
+        """The wanted rows of ``passed_over`` with their content, fetched a few at a time."""
+        chosen, (file_system, _) = self.passed_over.where(wanted), self._locate_root()
+        parts = [chosen.where(F.col("length") == 0).withColumn("content", F.lit(b""))]
+        filled = [row.path for row in chosen.where(F.col("length") > 0).select("path").collect()]
+        for paths in batched(filled, _PASSED_OVER_AT_ONCE):
+            contents = []
+            for path in paths:
+                with closing(file_system.open(self._hadoop.Path(path))) as source:
+                    contents.append(bytes(source.readAllBytes()))
+            fetched = self._spark.createDataFrame(pa.table({"path": paths, "content": contents}))
+            parts.append(checkpointed(chosen.join(fetched, "path")))
+        return reduce(DataFrame.unionByName, parts).select(*ACTIVITY_FILES.columns)
+
+    def _hidden(self) -> Iterable:
+        if self._folder.kind.prefix:
+            return []
+        (file_system, root), hadoop = self._locate_root(), self._hadoop
+        athletes = file_system.listStatus(root, hadoop.GlobFilter("athlete_id=*"))
+        names = hadoop.GlobFilter("{,_*,.*}" + self._folder.kind.suffix)
+        hidden = file_system.listStatus(hadoop.FileUtil.stat2Paths(athletes), names)
+        return [status for status in hidden if status.isFile() and not _spark_reads(status)]
+
+    def _empty(self) -> Iterable:
+        """The files that Spark has listed but gives no row for. Their names stay in the JVM."""
+        jvm, (file_system, _) = self._spark._jvm, self._locate_root()
+        as_sequence = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray
+        names = as_sequence(self._source._jdf.inputFiles())
+        strings = jvm.org.apache.spark.sql.Encoders.STRING()
+        listed = self._spark._jsparkSession.createDataset(names, strings).toDF()
+        listed = DataFrame(listed, self._spark).select("value", *_name(_decoded("value")))
+        unread = listed.dropna().join(self.visible, FILE, "left_anti").collect()
+        paths = [self._hadoop.Path(jvm.java.net.URI(row.value)) for row in unread]
+        return [file_system.getFileStatus(path) for path in paths if file_system.exists(path)]
+
+    @property
+    def _hadoop(self):
+        return self._spark._jvm.org.apache.hadoop.fs
+
+    def _locate_root(self):
+        return locate(self._spark, str(self._folder.root), _WITHOUT_CHECKSUMS)
+
+
+def _spark_reads(hidden_file) -> bool:
+    """Spark makes an exception for names that could be those of partitions."""
+    name = hidden_file.getPath().getName()
+    return name.startswith(("_metadata", "_common_metadata")) or name[0] == "_" and "=" in name
+
+
+def _decoded(uri: str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _name(path: Column) -> list[Column]:
+    athlete_id, file_name = (F.regexp_extract(path, _IN_ATHLETE_FOLDER, part) for part in (1, 2))
+    return [athlete_id.try_cast("bigint").alias("athlete_id"), file_name.alias("file_name")]
+
+
+def _identity(path: Column, modified: Column) -> list[Column]:
+    return [*_name(path), in_gmt(modified).alias("landed_at")]
+
+
+def _as_landed(source: DataFrame) -> DataFrame:
+    path, modified = _decoded("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    files = source.select(*_identity(path, modified), "content")
+    return files.where(F.col("athlete_id").isNotNull())

@@ -1,18 +1,32 @@
-"""The store: a folder of plain Parquet tables, to which rows are only ever appended."""
+"""The store: a folder of plain Parquet tables, in which no file is ever changed or removed.
+
+A table starts as ``<name>.parquet``. If this library made that folder, additions are ``batch=``
+folders inside it. Any other file or folder is left as it is, and additions go beside it, to
+``<name>.parquet.added-0``. A rewritten table lies in ``<name>.rewritten``, and what is added
+after its n-th rewrite in ``<name>.parquet.added-<n>``.
+"""
 
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake import schemas
 from stridelake.functions.dates import id_month
-from stridelake.operators.pruning import MONTH
+from stridelake.operators.pruning import MONTH, SPORT
 from stridelake.schemas import Table
 from stridelake.session import side_by_side
-from stridelake.sources.folders import FILE_STREAM_OPTIONS, exists, scratch_folder
+from stridelake.sources.folders import (
+    child_names,
+    exists,
+    has_child,
+    scratch_folder,
+    stream_options,
+)
+from stridelake.sources.versions import Pointer
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
@@ -21,10 +35,7 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 
 
 class Store:
-    """The tables at ``<path>/<table name>.parquet``, each a Parquet file or folder.
-
-    A store takes one import at a time and any number of readers.
-    """
+    """The tables under one path, for one writing job at a time and any number of readers."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -46,26 +57,45 @@ class Store:
     def sleep(self) -> DataFrame:
         return self.read(schemas.SLEEP)
 
+    @property
+    def profiles(self) -> DataFrame:
+        """The athletes' own zones, with the edits that have been applied so far."""
+        edited = self.has(schemas.CURRENT_PROFILES)
+        return self.read(schemas.CURRENT_PROFILES if edited else schemas.ZONE_PROFILES)
+
     def location(self, table: Table) -> str:
         return f"{self.path}/{table.name}.parquet"
 
+    def rewrites(self, table: Table) -> Pointer:
+        return Pointer(self.spark, f"{self.path}/{table.name}.rewritten")
+
+    def additions(self, table: Table, rewrites: int) -> list[str]:
+        """The files and folders with the rows that came after so many rewrites, until the next."""
+        original, added = self.location(table), f"{self.location(table)}.added-{rewrites}"
+        paths = [added] if rewrites else [original, added]
+        return [path for path in paths if exists(self.spark, path)]
+
     def has(self, table: Table) -> bool:
-        return exists(self.spark, self.location(table))
+        return exists(self.spark, self.location(table)) or self.rewrites(table).edition() > 0
 
     def read(self, table: Table) -> DataFrame:
-        """A table under its declared schema, with its month column if it is partitioned by one."""
-        if table.optional and not self.has(table):
-            return empty_table(self.spark, table)
-        return self._scan(table)
+        """A table under its declared schema, with the columns that it is filed by, if any."""
+        parts = self._parts(table)
+        if not parts and not table.optional:
+            raise FileNotFoundError(f"{self.path} has no table {table.name}")
+        return self._joined(table, parts)
 
-    def stream(self, table: Table, **options: str | int) -> DataFrame:
-        """A table as a stream of its files. Options such as ``maxBytesPerTrigger`` size batches."""
-        reader = self.spark.readStream.schema(table.ddl).options(**FILE_STREAM_OPTIONS | options)
-        return reader.parquet(self.location(table))
+    def stream(self, table: Table, **options: str | int | None) -> DataFrame:
+        """A table as a stream of the files added to it; see ``stream_options`` for batch sizes.
+
+        A rewrite adds no rows, so the stream doesn't see it.
+        """
+        reader = self.spark.readStream.schema(_stored_ddl(table)).options(**stream_options(options))
+        return reader.parquet(self.location(table) + "{,.added-*}")
 
     def sql(self, text: str, **parameters) -> DataFrame:
         """Run Spark SQL with the store's tables as views; ``:name`` stands for a parameter."""
-        for table in filter(self.has, schemas.ALL_TABLES):
+        for table in filter(self.has, schemas.ALL_TABLES + schemas.DERIVED_TABLES):
             self.read(table).createOrReplaceTempView(table.name)
         return self.spark.sql(text, args=parameters)
 
@@ -80,35 +110,60 @@ class Store:
         side_by_side(self.spark, *[partial(create_table, table) for table in absent])
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows as evenly sized files; activity tables are sorted by id for scans to skip on.
+        """Add rows to a table.
 
         Each append gets a folder of its own. If appends shared one, Spark would commit the task
         output that a killed job left there together with the next job's.
         """
-        rows = rows.select(*table.columns)
-        if table.by_month:
-            rows = _with_month(rows).hint("rebalance", F.col(MONTH))
-            order = filter(None, (MONTH, "activity_id", "athlete_id", table.numbered_by))
-            rows = rows.sortWithinPartitions(*order)
-            rows.write.partitionBy(MONTH).parquet(self._new_batch(table))
-        else:
-            rows.hint("rebalance").write.parquet(self._new_batch(table))
+        write_filed(table, rows, self._new_batch(table))
+
+    def replace(self, table: Table, rows: DataFrame, kept: Sequence[str] = ()) -> None:
+        """Make ``rows`` the table, together with the ``kept`` folders of its last rewrite.
+
+        Readers switch in one step, once all is written.
+        """
+        rewrites = self.rewrites(table)
+        name = rewrites.new_folder()
+        write_filed(table, rows, folder := f"{rewrites.path}/{name}")
+        months = [f"{name}/{child}" for child in child_names(self.spark, folder) if "=" in child]
+        folders = [*kept, *(months if table.by_month else [name])]
+        rewrites.publish(number=rewrites.edition() + 1, folders=folders)
 
     def branch(self, *tables: Table) -> "Branch":
         """A scratch store that starts with the given tables of this one and no others."""
         return Branch(self, tables)
 
-    def _scan(self, table: Table) -> DataFrame:
-        rows = self.spark.read.schema(table.ddl).parquet(self.location(table))
-        return rows.select(*table.columns, *([MONTH] if MONTH in rows.columns else []))
+    def _parts(self, table: Table) -> list[DataFrame]:
+        rewrites = self.rewrites(table)
+        latest, ddl = rewrites.read(), _stored_ddl(table)
+        parts = [rewrites.scan(ddl, latest["folders"])] if latest else []
+        for path in self.additions(table, latest.get("number", 0)):
+            if not has_child(self.spark, path, "batch=*"):
+                parts.append(self.spark.read.schema(table.ddl).parquet(path))
+            elif has_child(self.spark, path, "*.parquet"):
+                # Spark would pass over files that lie beside partition folders.
+                reader = self.spark.read.schema(ddl).option("basePath", path)
+                parts += [reader.parquet(f"{path}/{names}") for names in ("batch=*", "*.parquet")]
+            else:
+                parts.append(self.spark.read.schema(ddl).parquet(path))
+        return parts
+
+    def _joined(self, table: Table, parts: list[DataFrame]) -> DataFrame:
+        if table.by_month and len(parts) > 1:
+            parts = list(map(with_month, parts))
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        rows = reduce(union, parts) if parts else empty_table(self.spark, table)
+        return rows.select(*table.columns, *[c for c in (MONTH, SPORT) if c in rows.columns])
 
     def _new_batch(self, table: Table) -> str:
-        name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        return f"{self.location(table)}/batch={name}"
+        folder, rewrites = self.location(table), self.rewrites(table).edition()
+        if rewrites or exists(self.spark, folder) and not has_child(self.spark, folder, "batch=*"):
+            folder += f".added-{rewrites}"
+        return f"{folder}/batch={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
 class Branch(Store):
-    """A store in scratch space on which an import can be tried while its parent stays untouched.
+    """A store in scratch space on which a job can be tried while its parent stays untouched.
 
     Inherited tables are read in place, so making a branch copies nothing.
     """
@@ -122,17 +177,34 @@ class Branch(Store):
         return table in self._inherited or super().has(table)
 
     def read(self, table: Table) -> DataFrame:
-        if table not in self._inherited:
-            return self.own_rows(table)
-        before, added = self._parent.read(table), self.own_rows(table)
-        if table.by_month:
-            before, added = _with_month(before), _with_month(added)
-        return before.unionByName(added)
+        return self._joined(table, self._parts(table))
 
     def own_rows(self, table: Table) -> DataFrame:
         """The rows added since the branch was made."""
-        return self._scan(table) if super().has(table) else empty_table(self.spark, table)
+        return self._joined(table, super()._parts(table))
+
+    def _parts(self, table: Table) -> list[DataFrame]:
+        inherits = table in self._inherited and not self.rewrites(table).edition()
+        return ([self._parent.read(table)] if inherits else []) + super()._parts(table)
+
+
+def with_month(rows: DataFrame) -> DataFrame:
+    """Rows with the month that they are filed under, which is 0 for laps without an activity."""
+    month = F.zeroifnull(id_month(F.col("activity_id")))
+    return rows if MONTH in rows.columns else rows.withColumn(MONTH, month)
+
+
+def write_filed(table: Table, rows: DataFrame, folder: str) -> None:
+    """Write evenly sized files; activity tables by month, and sorted for scans to skip on."""
+    sport = [SPORT] if table == schemas.RECORDS and SPORT in rows.columns else []
+    rows = rows.select(*table.columns, *sport)
+    if table.by_month:
+        order = filter(None, (MONTH, *sport, "activity_id", "athlete_id", table.numbered_by))
+        rows = with_month(rows).hint("rebalance", F.col(MONTH)).sortWithinPartitions(*order)
+        rows.write.partitionBy(MONTH).parquet(folder)
+    else:
+        rows.hint("rebalance").write.parquet(folder)
 
 
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows if MONTH in rows.columns else rows.withColumn(MONTH, id_month(F.col("activity_id")))
+def _stored_ddl(table: Table) -> str:
+    return f"{table.ddl}, {SPORT} string" if table == schemas.RECORDS else table.ddl

@@ -1,161 +1,130 @@
 """Results that change over time, kept as plain Parquet without overwriting anything.
 
 Parquet has no MERGE, and overwriting a folder leaves readers with half a result if the job dies.
-So each change is written to a new numbered folder, which counts only once it holds a marker file.
-Superseded folders are left for the storage's retention rules to remove.
+So each change goes to a new folder, which counts only once a pointer file names it. Superseded
+folders are left for the storage's retention rules to remove.
 """
 
-import re
+import json
 import uuid
-from collections.abc import Container, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.functions.dates import id_month
 from stridelake.operators.lookups import broadcast_if_small
-from stridelake.operators.pruning import in_range_of
-from stridelake.sources.folders import child_names, exists, touch
+from stridelake.operators.pruning import bounds, within
+from stridelake.sources.folders import child_names, create_file, exists, read_bytes
 
-_MARKER = "_PUBLISHED"
-_FOLDER_NAME = re.compile(r"v(\d{10})-(full|changes)-[0-9a-f]+")
 
+class Pointer:
+    """A small JSON document that names a result's live folders, written by one job at a time.
 
-@dataclass(frozen=True)
-class Version:
-    number: int
-    is_full: bool
-    folder: str
-
-
-class Versions:
-    """The numbered folders under one path, written by one job at a time."""
+    Its editions are numbered files, so the newest is found by probing and nothing is ever listed.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
+        self._seen = 0
+
+    def edition(self) -> int:
+        """How many editions have been published."""
+        step = 1
+        while step:
+            found = exists(self.spark, self._file(self._seen + step))
+            self._seen, step = (self._seen + step, step * 2) if found else (self._seen, step // 2)
+        return self._seen
+
+    def read(self) -> dict:
+        """The newest edition; empty before the first."""
+        edition = self.edition()
+        return json.loads(read_bytes(self.spark, self._file(edition))) if edition else {}
+
+    def publish(self, **content) -> None:
+        create_file(self.spark, self._file(self.edition() + 1), json.dumps(content).encode())
 
-    def newest_first(self, numbers: Container[int] | None = None) -> Iterator[Version]:
-        """The published versions, or those of them with the given numbers."""
-        for name in reversed(child_names(self.spark, self.path)):
-            parts, folder = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
-            is_wanted = parts and (numbers is None or int(parts[1]) in numbers)
-            if is_wanted and exists(self.spark, f"{folder}/{_MARKER}"):
-                yield Version(int(parts[1]), parts[2] == "full", folder)
-
-    def newest(self) -> Version | None:
-        return next(self.newest_first(), None)
-
-    def next_number(self) -> int:
-        newest = self.newest()
-        return newest.number + 1 if newest else 0
-
-    def live(self) -> list[Version]:
-        """The published versions from the newest full one on, oldest first."""
-        found = []
-        for version in self.newest_first():
-            found.append(version)
-            if version.is_full:
-                break
-        return found[::-1]
-
-    @contextmanager
-    def publish(self, is_full: bool, number: int | None = None) -> Iterator[str]:
-        """Yield a new folder to write to, and publish it if the ``with`` block completes."""
-        number = self.next_number() if number is None else number
-        kind = "full" if is_full else "changes"
-        folder = f"{self.path}/v{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        yield folder
-        touch(self.spark, f"{folder}/{_MARKER}")
+    def new_folder(self) -> str:
+        """The name of a folder under ``path`` that no attempt has written to."""
+        return f"version=v{self.edition() + 1:010d}-{uuid.uuid4().hex[:12]}"
+
+    def scan(self, schema: str, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+
+    def _file(self, edition: int) -> str:
+        return f"{self.path}/_pointers/{edition:010d}.json"
 
 
 class KeyedTable:
     """A table in which a write replaces all rows of the keys it holds, at the cost of those rows.
 
-    Key columns are never null, and files are sorted by the last one. After ``compact_after`` sets
-    of changes the table is written in full again, which bounds the work of reading it.
+    Key columns are never null. Rows are filed by the month of the last one, a date or an activity's
+    id. A month with more than ``compact_after`` sets of changes is merged; others aren't touched.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], compact_after: int = 32):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, key: list[str], compact_after: int = 16):
         self.key = key
-        self.versions = Versions(spark, path)
+        self.pointer = Pointer(spark, path)
         self.compact_after = compact_after
 
     def exists(self) -> bool:
-        return self.versions.newest() is not None
-
-    def read(self) -> DataFrame:
-        live = self.versions.live()
-        if not live:
-            raise FileNotFoundError(f"nothing has been published in {self.versions.path}")
-        full = self.spark.read.parquet(live[0].folder)
-        if len(live) == 1:
-            return full
-        reader = self.spark.read.schema(full.schema)
-        changes = reduce(
-            DataFrame.unionByName,
-            [reader.parquet(v.folder).withColumn("version", F.lit(v.number)) for v in live[1:]],
-        )
+        return self.pointer.edition() > 0
+
+    def read(self, months: list[str] | None = None) -> DataFrame:
+        if not (state := self.pointer.read()):
+            raise FileNotFoundError(f"nothing has been published in {self.pointer.path}")
+        layers = [own for month, own in state["live"].items() if months is None or month in months]
+        oldest = self._scan(state, [folders[0] for folders in layers]).drop("version")
+        if not (later := [folder for folders in layers for folder in folders[1:]]):
+            return oldest
+        changes = self._scan(state, later)
         newest = changes.groupBy(*self.key).agg(F.max("version").alias("version"))
-        return self._overlay(full, changes.join(newest, [*self.key, "version"], "left_semi"))
+        changed = changes.join(newest, [*self.key, "version"], "left_semi").select(oldest.columns)
+        return changed.unionByName(oldest.join(newest, self.key, "left_anti"))
 
     def rows_of(self, touched: DataFrame, columns: list[str] | None = None) -> DataFrame:
-        """The rows that match a row of ``touched`` on the key, or on the given columns.
-
-        The last of these should follow time, as its range is used to skip the files of other times.
-        """
-        columns = columns or self.key
-        nearby = self.read().where(in_range_of(touched, columns[-1]))
+        """The rows that match ``touched`` on the key, or on a part of it with its last column."""
+        columns, last = columns or self.key, self.key[-1]
+        months, ends = touched.agg(F.collect_set(self._month()), bounds(last)).first()
+        nearby = self.read(months).where(within(last, touched.schema[last].dataType, ends))
         wanted = broadcast_if_small(touched.select(*columns).distinct())
         return nearby.join(wanted, columns, "left_semi")
 
-    def replace(self, rows: DataFrame) -> None:
-        self._write(rows, is_full=True)
+    def last_written(self) -> DataFrame:
+        """The rows of the latest ``upsert``."""
+        state = self.pointer.read()
+        return self._scan(state, state["written"]).drop("version")
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Replace the keys that ``rows`` holds.
 
         A stream passes its batch id as ``number``, so that a replayed batch changes nothing.
         """
-        live = self.versions.live()
-        if live and number is not None and number <= live[-1].number:
+        state = self.pointer.read() or {"live": {}, "schema": rows.schema.toNullable().toDDL()}
+        if number is not None and number <= state.get("number", -1):
             return
-        compact = len(live) > self.compact_after
-        if compact:
-            rows = self._overlay(self.read(), rows)
-        self._write(rows, is_full=compact or not live, number=number)
-
-    def _write(self, rows: DataFrame, is_full: bool, number: int | None = None) -> None:
-        with self.versions.publish(is_full, number) as folder:
-            rows.sortWithinPartitions(self.key[-1]).write.parquet(folder)
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        untouched = older.join(newer.select(*self.key).distinct(), self.key, "left_anti")
-        return untouched.select(*older.columns).unionByName(newer.select(*older.columns))
-
-
-class BatchLog:
-    """The rows of every batch of a stream, each batch stored once however often it is replayed."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.versions = Versions(spark, path)
-
-    def exists(self) -> bool:
-        return self.versions.newest() is not None
-
-    def append(self, rows: DataFrame, number: int) -> None:
-        if number >= self.versions.next_number():
-            with self.versions.publish(is_full=False, number=number) as folder:
-                rows.write.parquet(folder)
-
-    def latest(self) -> DataFrame:
-        """The rows of the newest batch."""
-        return self.spark.read.parquet(self.versions.newest().folder)
-
-    def read(self, numbers: Container[int]) -> DataFrame:
-        """The rows of the given batches, of which at least one must be stored."""
-        return self.spark.read.parquet(*[v.folder for v in self.versions.newest_first(numbers)])
+        written, live = self._write(rows), state["live"]
+        live |= {month: [*live.get(month, []), folder] for month, folder in written.items()}
+        state |= {"written": [*written.values()]} | ({} if number is None else {"number": number})
+        self.pointer.publish(**state)
+        if crowded := [month for month in written if len(live[month]) > self.compact_after + 1]:
+            live |= {month: [folder] for month, folder in self._write(self.read(crowded)).items()}
+            self.pointer.publish(**state)
+
+    def _month(self) -> Column:
+        last = F.col(self.key[-1])
+        is_id = self.key[-1] == "activity_id"
+        return (id_month(last) if is_id else F.year(last) * 100 + F.month(last)).cast("string")
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        """Write rows to a new folder; return the subfolder of each month."""
+        name = self.pointer.new_folder()
+        filed = rows.withColumn("month", self._month()).hint("rebalance", F.col("month"))
+        writer = filed.sortWithinPartitions("month", self.key[-1]).write.partitionBy("month")
+        writer.parquet(folder := f"{self.pointer.path}/{name}")
+        months = [child for child in child_names(self.pointer.spark, folder) if "=" in child]
+        return {child.removeprefix("month="): f"{name}/{child}" for child in months}
+
+    def _scan(self, state: dict, folders: list[str]) -> DataFrame:
+        return self.pointer.scan(f"{state['schema']}, version string", folders).drop("month")

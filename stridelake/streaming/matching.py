@@ -1,34 +1,61 @@
 """Matching streamed samples to activities that may be stored a little later than they are."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from stridelake.operators.pruning import near_activities
+from stridelake.operators.pruning import extent_of, in_extent
 from stridelake.schemas import ACTIVITIES, ACTIVITY
-from stridelake.sources.folders import checkpointed
+from stridelake.sources.folders import checkpointed, checkpointed_with
 from stridelake.sources.store import Store
-from stridelake.sources.versions import BatchLog
+from stridelake.sources.versions import KeyedTable
+from stridelake.streaming.runner import Trigger, for_each_batch
 
 
 class ActivityMatcher:
     """Joins each batch's per-activity rows to the store's activities as they are at that time.
 
     An import writes samples before their activity, and a plain stream-static join would lose those
-    that a batch picks up in between. Here they wait, and are tried again with every later batch.
+    that a batch picks up in between. Here they wait in a table, untouched by other batches, until
+    their activity arrives and sets off a batch of its own.
     """
 
     def __init__(self, store: Store, path: str):
         self.store = store
-        self.decisions = BatchLog(store.spark, path)
+        self.decisions = KeyedTable(store.spark, path, ACTIVITY)
+
+    def start(
+        self,
+        samples: DataFrame,
+        summarise: Callable[[DataFrame], DataFrame],
+        handle: Callable[[DataFrame, int], None],
+        output_dir: str,
+        trigger: Trigger,
+    ) -> StreamingQuery:
+        """Reduce each batch of samples to rows per activity, and hand on those that are matched.
+
+        ``handle`` gets every row once, with its activity's columns, and again only on a replay.
+        """
+        arrivals = self.store.stream(ACTIVITIES).select(*ACTIVITY, F.lit(True).alias("is_activity"))
+
+        def update(batch: DataFrame, batch_id: int) -> None:
+            rows = summarise(batch.where(F.col("is_activity").isNull()).drop("is_activity"))
+            handle(self._match(rows, batch.where("is_activity"), batch_id), batch_id)
+
+        both = samples.unionByName(arrivals, allowMissingColumns=True)
+        return for_each_batch(both, update, output_dir, trigger)
 
-    def match(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """The new and waiting rows that have an activity, with its columns. Safe to replay."""
+    def _match(self, rows: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
         if self.decisions.exists():
-            waiting = self.decisions.latest().where(F.col("is_matched").isNull())
+            rows = checkpointed(rows)
+            touched = checkpointed(rows.select(*ACTIVITY).union(arrived.select(*ACTIVITY)))
+            waiting = self.decisions.rows_of(touched).where(F.col("is_matched").isNull())
             rows = rows.unionByName(waiting.select(*rows.columns))
-        rows = checkpointed(rows)
-        stored = near_activities(self.store.activities, rows).select(
+        rows, figures = checkpointed_with(rows, extent=extent_of(rows))
+        stored = in_extent(self.store.activities, figures["extent"]).select(
             *ACTIVITIES.columns, F.lit(True).alias("is_matched")
         )
-        self.decisions.append(rows.join(stored, ACTIVITY, "left"), batch_id)
-        return self.decisions.latest().where("is_matched")
+        self.decisions.upsert(rows.join(stored, ACTIVITY, "left"), batch_id)
+        return self.decisions.last_written().where("is_matched")

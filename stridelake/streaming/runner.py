@@ -1,15 +1,14 @@
 """Starting streams and reading what they have written."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Arguments of DataStreamWriter.trigger. {"processingTime": "1 minute"} keeps a stream running.
-Trigger = Mapping[str, object]
-CATCH_UP: Trigger = {"availableNow": True}
+from stridelake.sources.folders import is_single_machine
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 # State that never expires belongs on disk, not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -17,7 +16,22 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_MIN_PARTITIONS = 8
+
+
+@dataclass(frozen=True)
+class Trigger:
+    """How a stream runs.
+
+    ``every``, such as "1 minute", keeps it running; otherwise it takes what is there and ends.
+    ``partitions`` overrides the session's shuffle partitions. A stream with state keeps the number
+    it first started with, so choose it for the state's eventual size, not for today's cluster.
+    """
+
+    every: str | None = None
+    partitions: int | None = None
+
+
+CATCH_UP = Trigger()
 
 
 @dataclass(frozen=True)
@@ -38,20 +52,28 @@ def start(
 ) -> StreamingQuery:
     """Start a stream, or resume it from the checkpoint in its output folder.
 
-    The state store and the number of partitions get defaults unless the session has chosen them.
+    State goes to RocksDB unless the session has chosen a state store.
     """
-    # Every batch commits every state partition, so Spark's 200 are too many for a few cores.
-    cores = str(max(spark.sparkContext.defaultParallelism, _MIN_PARTITIONS))
-    wanted = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": cores}
-    defaults = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
+    defaults, chosen = dict(_STATE_SETTINGS), {}
+    if trigger.partitions:
+        chosen[_PARTITIONS] = str(trigger.partitions)
+    elif is_single_machine(spark):
+        # Every batch commits every state partition, so Spark's 200 are too many for one machine.
+        defaults[_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    before = {name: spark.conf.get(name, None) for name in defaults | chosen}
+    changes = {name: value for name, value in defaults.items() if before[name] is None} | chosen
+    timing = {"processingTime": trigger.every} if trigger.every else {"availableNow": True}
     # A stream copies the session's settings as it starts, so they can be put back right after.
-    for name, value in defaults.items():
+    for name, value in changes.items():
         spark.conf.set(name, value)
     try:
-        return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/checkpoint")
+        return writer.trigger(**timing).start(checkpointLocation=f"{output_dir}/checkpoint")
     finally:
-        for name in defaults:
-            spark.conf.unset(name)
+        for name in changes:
+            if before[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before[name])
 
 
 def for_each_batch(

@@ -51,8 +51,7 @@ def stream_daily_stress(
     matcher = ActivityMatcher(store, f"{output_dir}/matches")
     sums = ("hr_samples", "stress_units")
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        matched = matcher.match(stress_points(batch), batch_id)
+    def add(matched: DataFrame, batch_id: int) -> None:
         parts = with_stress(started(matched)).select(*DAY, *sums)
         if table.exists():
             parts = parts.unionByName(table.rows_of(parts).select(*parts.columns))
@@ -62,7 +61,7 @@ def stream_daily_stress(
         table.upsert(totals, batch_id)
 
     rates = records.where(F.col("heart_rate").isNotNull()).select(*ACTIVITY, "heart_rate")
-    query = for_each_batch(rates, add, output_dir, trigger)
+    query = matcher.start(rates, stress_points, add, output_dir, trigger)
     return LiveTable(query, lambda: table.read().drop("stress_units"))
 
 

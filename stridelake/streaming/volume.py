@@ -1,18 +1,20 @@
 """Weekly running volume from samples that arrive in any order."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.analytics.selection import belonging_to, runs
 from stridelake.analytics.volume.steps import distance_by_speed_zone
 from stridelake.analytics.volume.weekly import WEEK
-from stridelake.operators.pruning import narrowed_to
+from stridelake.operators.pruning import SPORT, narrowed_to
 from stridelake.schemas import ACTIVITY, RECORDS
-from stridelake.sources.folders import checkpointed, scratch_folder
+from stridelake.sources.folders import scratch_folder, write_and_reopen
 from stridelake.sources.store import Store
-from stridelake.sources.versions import BatchLog, KeyedTable
+from stridelake.sources.versions import KeyedTable
 from stridelake.streaming.matching import ActivityMatcher
-from stridelake.streaming.runner import CATCH_UP, LiveTable, Trigger, for_each_batch
+from stridelake.streaming.runner import CATCH_UP, LiveTable, Trigger
 
 
 def stream_weekly_volume(
@@ -20,32 +22,36 @@ def stream_weekly_volume(
 ) -> LiveTable:
     """Keep running distance per week and speed zone current, for the runs that the store has.
 
-    A late sample can fall between any two earlier ones and change the step after it, so the
-    samples are kept, as Parquet. A batch measures its runs anew, reading back only the batches
-    that brought samples of them, and then adds up only their weeks again.
+    A late sample can fall between any two earlier ones and change the step after it, so samples
+    are kept, as Parquet, unless they are marked as another sport's. A batch measures its runs anew,
+    reading back only the folders that hold samples of them, and then adds up only their weeks.
     """
     spark = records.sparkSession
-    seen = BatchLog(spark, f"{output_dir}/samples")
     matcher = ActivityMatcher(store, f"{output_dir}/matches")
-    arrivals = KeyedTable(spark, f"{output_dir}/arrivals", ["batch_id", *ACTIVITY])
-    per_run = KeyedTable(spark, f"{output_dir}/runs", ACTIVITY)
+    arrivals = KeyedTable(spark, f"{output_dir}/arrivals", ["folder", *ACTIVITY])
+    per_run = KeyedTable(spark, f"{output_dir}/runs", [*ACTIVITY, "week_start"])
     table = KeyedTable(spark, f"{output_dir}/table", WEEK)
+    if SPORT in records.columns:
+        records = records.where(F.col(SPORT).isNull() | (F.col(SPORT) == "running"))
+    needed = records.select(*ACTIVITY, "timestamp", "record_number", "distance", "speed")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch, batch_id)
-        arrived = seen.latest().select(F.lit(batch_id).alias("batch_id"), *ACTIVITY).distinct()
-        touched = runs(matcher.match(arrived, batch_id)).select(*arrived.columns)
-        arrivals.upsert(touched, batch_id)
-        (earlier,) = arrivals.rows_of(touched, ACTIVITY).agg(F.collect_set("batch_id")).first()
+    def keep(samples: DataFrame) -> DataFrame:
+        folder = uuid.uuid4().hex
+        kept = write_and_reopen(samples, f"{output_dir}/samples/{folder}")
+        return kept.select(F.lit(folder).alias("folder"), *ACTIVITY).distinct()
 
-        samples = narrowed_to(seen.read({batch_id, *earlier}), touched)
+    def update(matched: DataFrame, batch_id: int) -> None:
+        touched = runs(matched).select("folder", *ACTIVITY)
+        arrivals.upsert(touched, batch_id)
+        (folders,) = arrivals.rows_of(touched, ACTIVITY).agg(F.collect_set("folder")).first()
+        paths = [f"{output_dir}/samples/{folder}" for folder in folders]
+        samples = narrowed_to(spark.read.schema(needed.schema).parquet(*paths), touched)
         steps = belonging_to(distance_by_speed_zone(samples), touched)
-        measured = checkpointed(_add_up(steps.dropna(subset=["week_start", "zone"]), *ACTIVITY))
-        per_run.upsert(measured, batch_id)
-        table.upsert(_add_up(per_run.rows_of(measured, WEEK), "athlete_id"), batch_id)
+        per_run.upsert(_add_up(steps.dropna(subset=["week_start", "zone"]), *ACTIVITY), batch_id)
+        weeks = per_run.rows_of(per_run.last_written(), WEEK)
+        table.upsert(_add_up(weeks, "athlete_id"), batch_id)
 
-    needed = records.select(*ACTIVITY, "timestamp", "record_number", "distance", "speed")
-    return LiveTable(for_each_batch(needed, update, output_dir, trigger), table.read)
+    return LiveTable(matcher.start(needed, keep, update, output_dir, trigger), table.read)
 
 
 def _add_up(parts: DataFrame, *owner: str) -> DataFrame:

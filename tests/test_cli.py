@@ -5,6 +5,7 @@ import pytest
 from stridelake.catalog import all_queries
 from stridelake.cli import main
 from stridelake.plans.dashboard import read_dashboard
+from stridelake.plans.pages import NO_DATA
 from tests.support.compare import tuples_of
 from tests.support.fit import workout_file
 from tests.support.landing import sleep_document
@@ -28,6 +29,26 @@ def test_from_landed_files_to_reports(spark, landing, tmp_path, capsys, command)
     assert "2025-06-04" in capsys.readouterr().out
 
 
+def test_publishing_and_printing_one_athletes_page(spark, landing, tmp_path, capsys):
+    for day, athlete_id in ((2, 1), (4, 1), (3, 1), (5, 2)):
+        content = workout_file(datetime(2025, 6, day, 7), [160] * 30, metres=1000 * day)
+        landing.add(landing.activities, f"{day}.fit", content, athlete_id)
+    pages, as_of = str(tmp_path / "pages"), ["--as-of", "2025-06-04"]
+    folders = ["--activities", landing.activities, "--sleep", landing.sleep]
+    main(["publish", *folders, "--store", landing.store, *as_of, "--output", pages])
+
+    def page(period: str) -> list[str]:
+        main(["page", "--dashboard", pages, *as_of, "--athlete", "1", "--period", period])
+        return capsys.readouterr().out.splitlines()
+
+    lines = page("this_week")
+    assert lines[1:3] == ["Distance Totale: 9.00 km", "Sessions: 3"]
+    assert lines[-4].split()[:4] == ["Date", "Sport", "Distance", "(m)"]
+    assert [line[:10] for line in lines[-3:]] == ["2025-06-04", "2025-06-03", "2025-06-02"]
+    assert any(line.startswith("Semaine") and line.endswith("Total") for line in lines)
+    assert page("last_week") == [NO_DATA]
+
+
 def test_every_query_is_listed_with_one_line_about_it(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()

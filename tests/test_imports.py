@@ -13,6 +13,7 @@ from stridelake.plans.imports import (
     import_folders,
     import_messages,
     query_import_file_outcomes,
+    query_import_report,
 )
 from stridelake.plans.inventory import import_summary, table_growth, table_sizes
 from stridelake.plans.outcomes import import_report
@@ -34,7 +35,7 @@ from tests.support.compare import assert_same_rows, tuples_of
 from tests.support.fit import workout_file
 from tests.support.landing import sleep_document
 from tests.support.plain_import import landed_files, run_import, stored_keys
-from tests.support.tables import id_of
+from tests.support.tables import activity, frame, id_of, samples, write_table
 
 START, A_YEAR_BEFORE = datetime(2024, 3, 20, 7), datetime(2023, 3, 20, 7)
 
@@ -237,3 +238,61 @@ def test_task_output_of_a_killed_write_never_becomes_visible(spark, landing):
     landing.add(landing.sleep, "sleep_b.json", sleep_document("2024-03-22"))
     run(spark, landing)
     assert Store(spark, landing.store).sleep.count() == 2
+
+
+def test_import_report_counts_each_athletes_files(spark, awkward_store):
+    outcomes = run_import(landed_files(awkward_store), stored_keys(awkward_store))
+    counts = Counter((file.athlete_id, file.kind, status) for file, status in outcomes)
+    expected = []
+    for key in {(file.athlete_id, file.kind) for file, _ in outcomes}:
+        new, known, bad = (counts[*key, status] for status in ("imported", "duplicate", "rejected"))
+        expected.append((*key, new + known + bad, new, known, bad, known + bad))
+    assert_same_rows(query_import_report(spark, awkward_store), expected)
+
+
+@pytest.mark.parametrize("layout", ["single files", "flat folders", "files beside batches"])
+def test_an_import_into_plain_tables_keeps_every_stored_row(spark, landing, tmp_path, layout):
+    old, store = activity(A_YEAR_BEFORE), Store(spark, landing.store)
+    stored = {
+        "activities": [old],
+        "laps": [old | {"id": 1, "lap_number": 1}],
+        "records": samples(old, heart_rate=[101, 102]),
+        "sleep": [{"athlete_id": 1, "sleep_id": date(2023, 3, 21)}],
+    }
+    os.mkdir(landing.store)
+    for table in TRAINING_TABLES:
+        if layout == "single files":
+            write_table(Path(landing.store), table, stored[table.name])
+        else:
+            frame(spark, table, stored[table.name]).write.parquet(store.location(table))
+        if layout == "files beside batches":
+            os.mkdir(f"{store.location(table)}/batch=0")
+    landing.add(landing.activities, "new.fit", workout_file(START, [150] * 3))
+    landing.add(landing.activities, "old.fit", workout_file(A_YEAR_BEFORE, [140] * 9))
+    landing.add(landing.sleep, "sleep_a.json", sleep_document("2024-03-21"))
+    assert statuses(run(spark, landing))["old.fit"] == "duplicate"
+
+    assert [store.read(table).count() for table in TRAINING_TABLES] == [2, 2, 5, 2]
+    assert store.laps.select("id").distinct().count() == 2
+    copy = store.stream(RECORDS).writeStream.trigger(availableNow=True)
+    copy.start(f"{tmp_path}/copy", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+    streamed = spark.read.parquet(str(tmp_path / "copy"))
+    assert_same_rows(streamed.select(RECORDS.columns), store.records.select(RECORDS.columns))
+    written = files_under(landing.store)
+    run(spark, landing)
+    assert files_under(landing.store) == written
+
+
+def test_lap_ids_differ_between_athletes_and_imports(spark, landing):
+    for athletes in ((1, 2), (3,)):
+        for athlete_id in athletes:
+            landing.add(landing.activities, "a.fit", workout_file(START, [150]), athlete_id)
+        run(spark, landing)
+    assert Store(spark, landing.store).laps.select("id").distinct().count() == 3
+
+
+def test_tokens_that_json_does_not_have_are_rejected(spark, landing):
+    for token in ("NaN", "+INF", "-Infinity"):
+        document = sleep_document("2024-03-21").replace(b"46.0", token.encode())
+        landing.add(landing.sleep, f"sleep_{token}.json", document)
+    assert list(statuses(run(spark, landing)).values()) == ["rejected"] * 3

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from stridelake.analytics.load.stress import query_daily_stress
@@ -9,41 +10,60 @@ from stridelake.analytics.summaries.overview import query_activity_details, quer
 from stridelake.analytics.volume.weekly import query_weekly_volume_by_speed_zone
 from stridelake.periods import DEFAULT_AS_OF
 from stridelake.plans.dashboard import TABLES, read_dashboard, refresh_dashboard
-from stridelake.plans.profile_table import ProfileTable
+from stridelake.plans.profile_table import upsert_profiles
 from stridelake.plans.stress_table import DailyStressTable
-from stridelake.schemas import ACTIVITIES, PROFILE_EDITS, RECORDS, ZONE_PROFILES
+from stridelake.plans.zone_reports import ZoneReports
+from stridelake.schemas import ACTIVITIES, PROFILE_EDITS, RECORDS, REFUSED_EDITS
+from stridelake.sources import versions
 from stridelake.sources.folders import scratch_folder
 from stridelake.sources.store import Store
 from stridelake.sources.versions import KeyedTable
 from tests.support.compare import assert_same_rows, tuples_of
-from tests.support.tables import activity, frame, samples
+from tests.support.tables import activity, frame, samples, write_table
 
 
 def pairs(spark, *rows):
-    return spark.sql(f"VALUES {', '.join(map(str, rows))} AS pairs(key, value)")
+    return spark.sql(f"VALUES {', '.join(map(str, rows))} AS pairs(activity_id, value)")
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys_also_across_compaction(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"], compact_after=2)
+    table = KeyedTable(spark, tmp_path, ["activity_id"], compact_after=2)
     table.upsert(pairs(spark, (1, "a"), (1, "b"), (2, "c")))
     table.upsert(pairs(spark, (1, "d"), (3, "e")))
     table.upsert(pairs(spark, (3, "f"), (3, "g")))
     assert tuples_of(table.read()) == [(1, "d"), (2, "c"), (3, "f"), (3, "g")]
     table.upsert(pairs(spark, (2, "h")))
-    assert len(table.versions.live()) == 1
+    assert len(table.read().inputFiles()) == 1
     assert tuples_of(table.read()) == [(1, "d"), (2, "h"), (3, "f"), (3, "g")]
 
 
 def test_unfinished_and_replayed_writes_change_nothing(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"])
+    table = KeyedTable(spark, tmp_path, ["activity_id"])
     table.upsert(pairs(spark, (1, "first")), number=0)
     table.upsert(pairs(spark, (1, "replayed")), number=0)
-    with pytest.raises(InterruptedError), table.versions.publish(is_full=True) as folder:
-        pairs(spark, (1, "unfinished")).write.parquet(folder)
-        raise InterruptedError
+    unpublished = f"{tmp_path}/{table.pointer.new_folder()}/month=0"
+    pairs(spark, (1, "unfinished")).write.parquet(unpublished)
     assert tuples_of(table.read()) == [(1, "first")]
 
 
+def test_a_batch_costs_no_more_after_a_hundred_others(spark, tmp_path, monkeypatch):
+    listed, child_names = [], versions.child_names
+
+    def counting(*folder):
+        listed.append(len(names := child_names(*folder)))
+        return names
+
+    monkeypatch.setattr(versions, "child_names", counting)
+    table = KeyedTable(spark, tmp_path, ["activity_id"], compact_after=8)
+    for batch in range(100):
+        table.upsert(pairs(spark, (batch // 10 * 10**8 + batch, "ten to a month")), batch)
+    written = [pq.read_table(folder).num_rows for folder in sorted(tmp_path.glob("version=*"))]
+    assert written == ([1] * 10 + [10]) * 10
+    assert max(listed) == max(listed[:11])
+    assert len(table.rows_of(pairs(spark, (3, "any"))).inputFiles()) == 1
+    assert KeyedTable(spark, tmp_path, ["activity_id"]).read().count() == 100
+
+
 def test_scratch_space_follows_the_session_setting(spark):
     assert scratch_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
@@ -54,7 +74,7 @@ def test_dashboard_tables_equal_the_reports_and_a_rerun_replaces_them(
     def written(name):
         return read_dashboard(spark, tmp_path, DEFAULT_AS_OF, name)
 
-    refresh_dashboard(Store(spark, awkward_store), DEFAULT_AS_OF, tmp_path)
+    refresh_dashboard(Store(spark, awkward_store), DEFAULT_AS_OF, tmp_path, personal_zones=False)
     for table, query in (
         (written("key_figures"), query_period_kpis),
         (written("weekly_volume"), query_weekly_volume_by_speed_zone),
@@ -87,7 +107,7 @@ def test_a_merge_writes_only_touched_days_and_can_be_repeated(spark, tmp_path):
         (1, date(2024, 3, 1), 2, 2.0, "updated"),
         (1, date(2024, 3, 2), 1, 1.0, "kept"),
     ]
-    assert spark.read.parquet(table.days.versions.live()[-1].folder).count() == 2
+    assert table.days.last_written().count() == 2
     again = tuples_of(table.merge(*late), "daily_stress_score", "action")
     assert again == [(1.0, "kept"), (1.0, "kept"), (2.0, "kept")]
 
@@ -109,12 +129,70 @@ def test_refused_edits_are_set_aside_and_a_second_upsert_changes_no_profile(spar
     # The names are made up for the test.
     good = {"edit_id": 1, "athlete_id": 1, "edited_at": datetime(2024, 1, 1), "full_name": " Zoé "}
     bad = good | {"edit_id": 2, "full_name": "Refusée", "hr_edges": [1, 2], "weights": [None] * 5}
-    edits, table = frame(spark, PROFILE_EDITS, [good, bad, bad]), ProfileTable(spark, tmp_path)
+    late = good | {"edit_id": 3, "edited_at": datetime(2023, 1, 1), "full_name": "Ancienne"}
+    store = Store(spark, tmp_path)
 
-    first = table.upsert(frame(spark, ZONE_PROFILES, []), edits)
-    second = table.upsert(first, edits)
-    assert tuples_of(first) == [(1, " Zoé ", None, None, None, 1, "inserted")]
-    assert_same_rows(second.drop("action"), first.drop("action"))
-    assert tuples_of(table.refused.read(), "edit_id", "reason") == [
+    for edits in ([good, bad, bad], [good, bad], [late]):
+        upsert_profiles(store, frame(spark, PROFILE_EDITS, edits))
+        assert tuples_of(store.profiles) == [(1, " Zoé ", None, None, None, 1, "inserted")]
+    assert tuples_of(store.read(REFUSED_EDITS), "edit_id", "reason") == [
         (2, "hr_edges must be six strictly ascending values; weights must be five values")
     ]
+
+
+@pytest.fixture
+def two_runners(spark, tmp_path) -> Store:
+    """Each has run for one minute at 120 bpm and 10.8 km/h, which is a stress of 1 and 177 m."""
+    runs = [activity(datetime(2024, 3, 12, 7), athlete, workout_rpe=5) for athlete in (1, 2)]
+    sensors = {"heart_rate": [120] * 60, "speed": [3] * 60, "distance": range(0, 180, 3)}
+    write_table(tmp_path, ACTIVITIES, runs)
+    write_table(tmp_path, RECORDS, [row for run in runs for row in samples(run, **sensors)])
+    return Store(spark, tmp_path)
+
+
+def edit_zones(store: Store, edit_id: int, **zones) -> None:
+    edit = {"edit_id": edit_id, "athlete_id": 1, "edited_at": datetime(2024, 3, edit_id)}
+    upsert_profiles(store, frame(store.spark, PROFILE_EDITS, [edit | zones]))
+
+
+LOWER_ZONES = {"hr_edges": [0, 90, 110, 130, 150, 170], "speed_edges_kmh": [0, 8, 11, 13, 15, 20]}
+
+
+def test_an_edit_changes_that_athletes_dashboard_and_nobody_elses(spark, two_runners, tmp_path):
+    edit_zones(two_runners, 1, **LOWER_ZONES)
+    headlines = refresh_dashboard(two_runners, DEFAULT_AS_OF, tmp_path / "pages")
+    assert set(tuples_of(headlines, "athlete_id", "total_stress")) == {(1, 3.0), (2, 1.0)}
+    volume = read_dashboard(spark, tmp_path / "pages", DEFAULT_AS_OF, "weekly_volume")
+    assert tuples_of(volume.where("distance_m = 177"), "athlete_id", "zone") == [(1, 2), (2, 1)]
+
+
+def test_rescoring_writes_only_the_edited_athlete_and_only_once(two_runners, tmp_path):
+    reports = ZoneReports(two_runners, tmp_path / "reports", DEFAULT_AS_OF)
+    reports.rescore()
+    for _ in range(2):
+        edit_zones(two_runners, 1, **LOWER_ZONES)
+        reports.rescore()
+    for table in reports.tables.values():
+        assert set(tuples_of(table.last_written(), "athlete_id")) == {(1,)}
+        assert table.pointer.edition() == 2
+    assert tuples_of(reports.read().where("value > 0").drop("report_date")) == [
+        (1, "daily_stress", 0, 3.0),
+        (1, "weekly_km", 2, 0.177),
+        (1, "zone_minutes", 3, 1.0),
+        (2, "daily_stress", 0, 1.0),
+        (2, "weekly_km", 1, 0.177),
+        (2, "zone_minutes", 1, 1.0),
+    ]
+
+
+def test_taking_an_edit_back_undoes_a_stopped_rescoring(two_runners, tmp_path, monkeypatch):
+    reports = ZoneReports(two_runners, tmp_path / "reports", DEFAULT_AS_OF)
+    reports.rescore()
+    original = tuples_of(reports.read())
+    edit_zones(two_runners, 1, **LOWER_ZONES)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(reports.tables["weekly_km"], "_write", None)
+        reports.rescore()
+    edit_zones(two_runners, 2)
+    reports.rescore()
+    assert tuples_of(reports.read()) == original

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from stridelake.catalog import all_queries, sql_of
-from stridelake.schemas import ACTIVITIES, IMPORT_LOG, RECORDS, SLEEP
+from stridelake.plans.imports import import_folders
+from stridelake.schemas import ACTIVITIES, IMPORT_LOG, RECORDS, REJECTED_FILES, SLEEP
 from stridelake.sources.landing import ACTIVITY_KIND, SLEEP_KIND, LandingFolder
 from stridelake.sources.store import Store
 from stridelake.streaming.imports import (
@@ -17,6 +18,7 @@ from stridelake.streaming.imports import (
     stream_import_sleep,
 )
 from stridelake.streaming.recovery import stream_activity_recovery
+from stridelake.streaming.runner import Trigger
 from stridelake.streaming.segments import stream_recording_segments
 from stridelake.streaming.totals import stream_daily_stress, stream_weekly_kpis
 from stridelake.streaming.volume import stream_weekly_volume
@@ -71,21 +73,53 @@ def test_shuffled_batches_with_a_restart_and_a_replay(
 
 @pytest.mark.parametrize(
     ("job", "column", "expected"),
-    [(stream_daily_stress, "daily_stress_score", 2.0), (stream_weekly_volume, "distance_m", 354.0)],
+    [(stream_daily_stress, "daily_stress_score", 1.0), (stream_weekly_volume, "distance_m", 177.0)],
 )
 def test_samples_wait_for_an_activity_that_is_stored_later(spark, tmp_path, job, column, expected):
-    store = Store(spark, tmp_path / "store")
+    store, workout = Store(spark, tmp_path / "store"), activity(START, workout_rpe=5)
     store.create()
-    morning, evening = (activity(START.replace(hour=hour), workout_rpe=5) for hour in (7, 19))
 
-    def record_and_catch_up(workout):
-        sensors = {"heart_rate": [120] * 60, "speed": [3] * 60, "distance": range(0, 180, 3)}
-        store.append(RECORDS, frame(spark, RECORDS, samples(workout, **sensors)))
+    def catch_up():
         return job(store.stream(RECORDS), store, str(tmp_path / "output")).caught_up()
 
-    assert record_and_catch_up(morning).isEmpty()
-    store.append(ACTIVITIES, frame(spark, ACTIVITIES, [morning, evening]))
-    assert tuples_of(record_and_catch_up(evening), column) == [(expected,)]
+    sensors = {"heart_rate": [120] * 60, "speed": [3] * 60, "distance": range(0, 180, 3)}
+    store.append(RECORDS, frame(spark, RECORDS, samples(workout, **sensors)))
+    assert catch_up().isEmpty()
+    store.append(ACTIVITIES, frame(spark, ACTIVITIES, [workout]))
+    assert tuples_of(catch_up(), column) == [(expected,)]
+
+
+def test_a_stream_keeps_the_state_partitions_that_it_is_given(spark, awkward_store, tmp_path):
+    activities = Store(spark, awkward_store).stream(ACTIVITIES)
+    stream = stream_weekly_kpis(activities, str(tmp_path), Trigger(partitions=3))
+    stream.caught_up()
+    assert stream.query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_watching_and_importing_agree_on_files_that_spark_passes_over(spark, landing, tmp_path):
+    watched, imported = Store(spark, tmp_path / "watched"), Store(spark, landing.store)
+
+    def catch_up():
+        for start, root, kind in (
+            (stream_import_activities, landing.activities, ACTIVITY_KIND),
+            (stream_import_sleep, landing.sleep, SLEEP_KIND),
+        ):
+            start(LandingFolder(spark, root, kind).stream(), watched).query.awaitTermination()
+
+    names = ["_a.fit", ".b.fit", "_x=1.fit", "_metadata.fit", "c+d 07:00 [1].fit"]
+    for hour, name in enumerate(names):
+        landing.add(landing.activities, name, workout_file(START.replace(hour=hour), [150]))
+    landing.add(landing.activities, "empty.fit", b"")
+    landing.add(landing.sleep, "sleep_empty.json", b"")
+    catch_up()
+    landing.add(landing.activities, "_alone.fit", workout_file(A_YEAR_BEFORE, [140]))
+    catch_up()
+
+    import_folders(spark, landing.activities, landing.sleep, imported)
+    assert (watched.activities.count(), watched.read(IMPORT_LOG).count()) == (6, 8)
+    for table in (ACTIVITIES, RECORDS, IMPORT_LOG, REJECTED_FILES):
+        assert_same_rows(watched.read(table), imported.read(table))
 
 
 def test_streamed_import_agrees_with_a_plain_import_by_arrival(spark, store_dir):
