@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from stridelake.analytics.selection import started
 from stridelake.functions.dates import start_date
-from stridelake.operators.lookups import join_by_block
-from stridelake.operators.timeline import file_order_blocks
 from stridelake.schemas import ACTIVITY, ATHLETE
 from stridelake.sources.store import Store
 
@@ -16,8 +14,8 @@ PERCENTILES = [5, 25, 50, 75, 95]
 
 # 2^14 registers give a standard error of 0.8 percent.
 _HLL_PRECISION = 14
-# An estimate's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 500
+# At this sketch size an estimate's rank is within 0.3 percent, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 1000
 
 
 def approx_active_athletes(activities: DataFrame) -> DataFrame:
@@ -48,27 +46,27 @@ def approx_active_athletes(activities: DataFrame) -> DataFrame:
 
 
 def approx_sample_quantiles(activities: DataFrame, records: DataFrame) -> DataFrame:
-    """Percentiles of each sensor's positive values per athlete and sport."""
-    sports = activities.where(F.col("sport").isNotNull()).select(*ACTIVITY, "sport")
-    shares = [pct / 100 for pct in PERCENTILES]
+    """Percentiles of each sensor's positive values per athlete and sport.
 
-    def summary(measure: str):
-        value = F.when(F.col(measure) > 0, F.col(measure).cast("double"))
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(value).alias("samples"),
-            F.percentile_approx(value, shares, _QUANTILE_ACCURACY).alias("estimates"),
-        )
-
-    group = [*ATHLETE, "sport"]
-    pct = F.lit(PERCENTILES)[F.col("pos")]
+    Samples are sketched per activity where they are read. Only the sketches are joined and merged.
+    """
+    values = {name: F.when(F.col(name) > 0, F.col(name).cast("double")) for name in MEASURES}
+    per_activity = records.groupBy(*ACTIVITY).agg(
+        *[
+            F.kll_sketch_agg_double(value, _QUANTILE_SKETCH_SIZE).alias(name)
+            for name, value in values.items()
+        ]
+    )
+    group, samples = [*ATHLETE, "sport", "measure"], F.kll_sketch_get_n_double("sketch")
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in PERCENTILES]))
     return (
-        join_by_block(file_order_blocks(records), sports, ACTIVITY)
+        per_activity.join(activities.where(F.col("sport").isNotNull()), ACTIVITY)
+        .unpivot([*ATHLETE, "sport"], MEASURES, "measure", "sketch")
+        .where(samples > 0)
         .groupBy(*group)
-        .agg(F.array(*map(summary, MEASURES)).alias("summaries"))
-        .select(*group, F.inline("summaries"))
-        .select("*", F.posexplode("estimates").alias("pos", "estimate"))
-        .select(*group, "measure", pct.alias("pct"), "samples", "estimate")
+        .agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .select(*group, samples.alias("samples"), F.posexplode(estimates).alias("pos", "estimate"))
+        .select(*group, F.lit(PERCENTILES)[F.col("pos")].alias("pct"), "samples", "estimate")
     )
 
 

@@ -8,6 +8,7 @@ from stridelake.functions.dates import from_epoch_second, id_day
 from stridelake.functions.numbers import centimetres
 from stridelake.operators.blocks import BLOCK, fold_groups, lowest
 from stridelake.operators.fastest_rise import fastest_rises
+from stridelake.operators.pruning import narrowed_to
 from stridelake.operators.timeline import DAY_SECONDS, time_blocks
 from stridelake.schemas import ACTIVITY, ATHLETE
 from stridelake.sources.folders import checkpointed
@@ -23,7 +24,7 @@ def fastest_distances(
 
     Pauses count as time, the distance may step back in between, and nothing is interpolated.
     """
-    measured = records.where(F.col("distance").isNotNull())
+    measured = narrowed_to(records, runs(activities)).where(F.col("distance").isNotNull())
     points = time_blocks(measured, DAY_SECONDS).withColumn("level", centimetres("distance"))
     amounts = [100 * target for target in targets_m]
     return fastest_rises(points, ACTIVITY, amounts, runs(activities).select(*ACTIVITY)).select(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridelake.operators.blocks import BLOCK, fold_groups, highest, lowest, preceding
+from stridelake.operators.pruning import narrowed_to
 from stridelake.operators.timeline import (
     MAX_GAP_SECONDS,
     in_time_order,
@@ -63,6 +64,8 @@ def _corners(activities: DataFrame, records: DataFrame) -> DataFrame:
     ``opens`` and ``closes`` bound the whole recording, the end excluded.
     """
     second, reach = F.col("second"), max(DURATIONS_S)
+    powered = activities.where(F.col("sport").isin(*POWER_SPORTS)).select(*ACTIVITY, "sport")
+    records = narrowed_to(records, powered)
     samples = fold_groups(
         time_blocks_with_margins(records, look_back=reach + _HOLD_SECONDS, look_ahead=reach),
         ACTIVITY,
@@ -72,7 +75,7 @@ def _corners(activities: DataFrame, records: DataFrame) -> DataFrame:
             "closes": highest(second + 1),
             "peak": highest(F.col("power")),
         },
-        groups=activities.where(F.col("sport").isin(*POWER_SPORTS)).select(*ACTIVITY, "sport"),
+        groups=powered,
     ).where(F.col("peak") > 0)
 
     until = F.least("following", second + _HOLD_SECONDS, "closes")

@@ -7,6 +7,7 @@ from stridelake.analytics.selection import belonging_to, runs
 from stridelake.functions.numbers import KMH_PER_METRE_PER_SECOND, centimetres, clamp, speed_kmh
 from stridelake.functions.zones import has_plausible_hr, hr_zone, is_running_speed, speed_zone
 from stridelake.operators.blocks import fold_groups, total
+from stridelake.operators.pruning import narrowed_to
 from stridelake.operators.timeline import time_blocks, with_next_sample
 from stridelake.schemas import ACTIVITY, ATHLETE
 from stridelake.sources.store import Store
@@ -24,7 +25,7 @@ def moving_samples(records: DataFrame) -> DataFrame:
 def aerobic_decoupling(activities: DataFrame, records: DataFrame) -> DataFrame:
     """Metres per heartbeat of each run, overall and by half, and how much the second half keeps."""
     counted = fold_groups(
-        time_blocks(moving_samples(records)),
+        time_blocks(moving_samples(narrowed_to(records, runs(activities)))),
         ACTIVITY,
         F.col("second"),
         before={"earlier": total(F.lit(1))},
@@ -69,7 +70,7 @@ def speed_by_gradient(activities: DataFrame, records: DataFrame) -> DataFrame:
 
     A step is two neighbouring samples at least a metre apart, with no pause between them.
     """
-    rounded = records.withColumns(
+    rounded = narrowed_to(records, runs(activities)).withColumns(
         {
             "along": centimetres("distance"),
             "height": centimetres("altitude"),

@@ -9,10 +9,11 @@ from stridelake.functions.zones import MAX_HR, MAX_RUNNING_KMH, has_plausible_hr
 from stridelake.models.holdout import Predictions, error_report, is_test_day, subset_by_day
 from stridelake.models.regression import fit_personal_model
 from stridelake.operators.blocks import BLOCK, join_block_summaries
-from stridelake.operators.lookups import with_athlete_columns
+from stridelake.operators.lookups import left_join_salted
+from stridelake.operators.pruning import narrowed_to
 from stridelake.operators.timeline import file_order_blocks
-from stridelake.schemas import ACTIVITY
-from stridelake.sources.folders import checkpointed, scratch_folder, write_and_reopen
+from stridelake.schemas import ACTIVITY, ATHLETE
+from stridelake.sources.folders import scratch_folder, write_and_reopen
 from stridelake.sources.store import Store
 
 # Heart rate climbs to its working level with about this time constant, then drifts up slowly.
@@ -28,9 +29,14 @@ def impute_heart_rate(activities: DataFrame, records: DataFrame) -> Predictions:
     Each runner's heart rate is fitted on the current speed, the whole run's mean speed, which
     stands for the effort that the heart is still catching up with, and the time into the run.
     """
-    samples = file_order_blocks(records.where(F.col("speed").isNotNull()))
+    with_speed = narrowed_to(records, runs(activities)).where(F.col("speed").isNotNull())
+    sensors = with_speed.select(*ACTIVITY, "record_number", "timestamp", "speed", "heart_rate")
+    samples = file_order_blocks(sensors)
     plausible_kmh = F.when(speed_kmh().between(0, MAX_RUNNING_KMH), speed_kmh())
-    blocks = checkpointed(_run_blocks(samples.withColumn("kmh", plausible_kmh), activities))
+    blocks = _run_blocks(samples.withColumn("kmh", plausible_kmh), activities)
+    # Shuffled once and kept, since both fitting and predicting need each sample beside its run.
+    in_runs = join_block_summaries(samples, blocks, ACTIVITY)
+    in_runs = write_and_reopen(in_runs, scratch_folder(records.sparkSession, "run-samples"))
 
     elapsed = (F.col("timestamp") - F.col("run_start")).cast("bigint")
     elapsed = F.coalesce(elapsed, F.lit(_USUAL_ELAPSED_SECONDS))
@@ -40,12 +46,9 @@ def impute_heart_rate(activities: DataFrame, records: DataFrame) -> Predictions:
         F.exp(-elapsed / _ONSET_SECONDS),
         F.log1p(F.least(elapsed, F.lit(_DRIFT_UNTIL_SECONDS)) / _USUAL_ELAPSED_SECONDS),
     ]
-    train = join_block_summaries(
-        samples.where(has_plausible_hr()), blocks.where(~is_test_day()), ACTIVITY
-    )
+    train = in_runs.where(has_plausible_hr() & ~is_test_day())
     model = fit_personal_model(train, F.col("heart_rate"), features, borrowed_rows=100)
-    fitted_blocks = with_athlete_columns(blocks, model.personal)
-    rows = join_block_summaries(samples, fitted_blocks, ACTIVITY).select(
+    rows = left_join_salted(in_runs, model.personal, ATHLETE, F.hash("activity_id", BLOCK)).select(
         *ACTIVITY,
         "record_number",
         subset_by_day(has_plausible_hr()).alias("subset"),

@@ -1,21 +1,27 @@
 """Properties of the physical plans that decide whether a report still works on a large cluster."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from stridelake.analytics.load.stress import query_daily_stress
 from stridelake.catalog import all_queries
 from stridelake.periods import week_of
-from stridelake.schemas import ACTIVITIES, RECORDS
+from stridelake.plans.activity_rows import file_activities, record_rows
+from stridelake.plans.imports import import_messages
+from stridelake.schemas import ACTIVITIES, ACTIVITY, ACTIVITY_MESSAGES, RECORDS
+from stridelake.sources.folders import checkpointed
+from stridelake.sources.messages import text_messages
 from stridelake.sources.store import Store
 from tests.support.compare import assert_same_rows
+from tests.support.tables import activity, frame, samples
 
 REPORTS = {
     name: query
     for name, query in all_queries().items()
     if query.__module__.startswith("stridelake.analytics")
 }
+MODELS = [name for name, query in all_queries().items() if ".models." in query.__module__]
 UNSCALABLE = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
@@ -70,6 +76,7 @@ def test_samples_are_shuffled_at_most_once_and_only_by_block(spark, awkward_stor
     [
         ("daily_stress", 0),
         ("activity_load_by_profile", 0),
+        ("approx_sample_quantiles", 0),
         ("fitness_fatigue_form", 0),
         ("hr_speed_zone_matrix", 0),
         ("store_integrity_audit", 0),
@@ -117,3 +124,63 @@ def test_the_id_range_skips_row_groups_without_partitions(spark, sample_store, t
 
     (scan,) = filter(scans_records, plan_of(stress))
     assert 0 < scan.metrics().apply("numOutputRows").value() < source.records.count() / 4
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_models_have_no_step_that_takes_everything_at_once(spark, awkward_store, name):
+    plan = plan_of(all_queries()[name](spark, awkward_store))
+    assert all("block" in keys for keys in sample_shuffles(plan))
+    assert not UNSCALABLE & {node.nodeName() for node in plan}
+    assert all(node.partitionSpec().nonEmpty() for node in plan if node.nodeName() == "Window")
+
+
+def test_the_importer_shuffles_samples_once_to_number_them_and_once_by_time(spark, awkward_store):
+    def carries_messages(node) -> bool:
+        is_scan, is_aggregate = "Scan parquet" in node.nodeName(), "Aggregate" in node.nodeName()
+        return is_scan or not is_aggregate and any(map(carries_messages, children(node)))
+
+    messages = text_messages(Store(spark, awkward_store).read(ACTIVITY_MESSAGES))
+    plan = plan_of(record_rows(messages, checkpointed(file_activities(messages))))
+    assert sum(carries_messages(node) for node in plan if node.nodeName() == "Exchange") == 2
+    assert not UNSCALABLE & {node.nodeName() for node in plan}
+
+
+@pytest.fixture(scope="module")
+def imported(spark, sample_store, tmp_path_factory) -> Store:
+    store = Store(spark, tmp_path_factory.mktemp("imported"))
+    store.create()
+    import_messages(store, Store(spark, sample_store).read(ACTIVITY_MESSAGES))
+    return store
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "aerobic_decoupling",
+        "running_samples",
+        "speed_by_gradient",
+        "weekly_volume_by_profile",
+        "weekly_volume_by_speed_zone",
+    ],
+)
+def test_samples_of_other_sports_are_dropped_at_the_scan(spark, imported, name):
+    of_runs = imported.records.join(imported.activities.where("sport = 'running'"), ACTIVITY).count()
+    result = REPORTS[name](spark, imported.path)
+    result.collect()
+    filters = [node for node in plan_of(result) if node.nodeName() == "Filter"]
+    at_scans = [node for node in filters if "activity_sport" in node.condition().toString()]
+    assert len(at_scans) == sum(map(scans_records, plan_of(result))) > 0
+    for node in at_scans:
+        assert "Exchange" not in {below.nodeName() for below in nodes(node)}
+        assert node.metrics().apply("numOutputRows").value() <= of_runs < imported.records.count()
+
+
+def test_the_load_report_skips_the_months_that_it_does_not_show(spark, tmp_path):
+    starts = [datetime(2023, 5, 1), *[datetime(2024, 3, day) for day in range(1, 11)]]
+    workouts, store = list(map(activity, starts)), Store(spark, tmp_path)
+    store.append(ACTIVITIES, frame(spark, ACTIVITIES, workouts))
+    store.append(RECORDS, frame(spark, RECORDS, [samples(w, heart_rate=[99])[0] for w in workouts]))
+    report = REPORTS["recent_load_report"](spark, store.path)
+    assert len(report.collect()) == 10
+    (scan,) = filter(scans_records, plan_of(report))
+    assert scan.metrics().apply("numPartitions").value() == 1
