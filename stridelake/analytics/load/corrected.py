@@ -9,23 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.analytics.load.stress import DAY, summed_stress, with_stress
-from stridelake.analytics.quality.consistency import overlapping_activities
 from stridelake.analytics.selection import started
-from stridelake.functions.perception import RatingRules, ten_point_rpe
+from stridelake.functions.dates import epoch_second, start_date
+from stridelake.functions.perception import MAX_RPE, RatingRules, ten_point_rpe
 from stridelake.functions.zones import load_points
+from stridelake.operators.blocks import BLOCK, fold_groups, highest
+from stridelake.operators.lookups import with_athlete_columns
 from stridelake.operators.timeline import sample_seconds, with_next_sample
-from stridelake.schemas import ACTIVITY
+from stridelake.schemas import ACTIVITY, ATHLETE
 from stridelake.sources.folders import checkpointed
 from stridelake.sources.store import Store
 
 NEUTRAL_IF_UNRATED = RatingRules(missing_rpe_multiplier=1.0)
 
+# Two watches' clocks and buttons may disagree by this much.
+SLACK_SECONDS = 60
+
 
 def corrected_daily_stress(activities: DataFrame, records: DataFrame) -> DataFrame:
     """Stress per athlete and day by real time, with each workout once and ratings on one scale.
 
-    Of overlapping recordings with a heart rate, the longest counts and the others are counted as
-    ``double_recordings``. An unrated workout gets a multiplier of 1.
+    A recording loses the share of its time that earlier ones with a heart rate already cover. If
+    that is at least half, it is one of the ``double_recordings`` rather than a session. An unrated
+    workout gets a multiplier of 1.
     """
     points = (
         with_next_sample(records)
@@ -33,13 +39,11 @@ def corrected_daily_stress(activities: DataFrame, records: DataFrame) -> DataFra
         .groupBy(*ACTIVITY)
         .agg(F.sum(sample_seconds() * load_points(include_lowest=False)).alias("points"))
     )
-    rescaled = started(activities).withColumn("workout_rpe", ten_point_rpe())
-    recorded = checkpointed(rescaled.join(points, ACTIVITY))
-    is_double = F.col("is_primary").eqNullSafe(False)
+    recorded = checkpointed(started(_on_ten_point_scale(activities)).join(points, ACTIVITY))
+    is_double = F.col("own_share") <= 0.5
     return (
-        with_stress(recorded, NEUTRAL_IF_UNRATED)
-        .join(overlapping_activities(recorded), ACTIVITY, "left")
-        .withColumn("stress_units", F.when(is_double, 0).otherwise(F.col("stress_units")))
+        with_stress(_with_own_share(recorded), NEUTRAL_IF_UNRATED)
+        .withColumn("stress_units", F.col("stress_units") * F.col("own_share"))
         .groupBy(*DAY)
         .agg(
             F.count_if(~is_double).alias("sessions"),
@@ -49,6 +53,35 @@ def corrected_daily_stress(activities: DataFrame, records: DataFrame) -> DataFra
     )
 
 
+def _on_ten_point_scale(activities: DataFrame) -> DataFrame:
+    """A 10 is the hardest rating on one scale and the easiest on the other.
+
+    It is read on the scale that most of the athlete's other ratings use.
+    """
+    rpe = F.col("workout_rpe")
+    habits = activities.groupBy(*ATHLETE).agg(F.sum(F.signum(rpe - float(MAX_RPE))).alias("lean"))
+    is_easiest = (rpe == MAX_RPE) & (F.col("lean") > 0)
+    rated = with_athlete_columns(activities, habits.where(F.col("lean") > 0))
+    return rated.withColumn("workout_rpe", F.when(is_easiest, 1).otherwise(ten_point_rpe()))
+
+
+def _with_own_share(recordings: DataFrame) -> DataFrame:
+    """Add the share of each recording's time that comes after all earlier ones have ended."""
+    opens, length = epoch_second("start_time_gmt"), F.col("total_elapsed_time_s")
+    by_day = recordings.withColumn(BLOCK, F.unix_date(start_date()))
+    order, earlier_end = F.struct(opens, -length, "activity_id"), highest(opens + length)
+    shared = F.least(F.coalesce("earlier_end", opens) - opens, length)
+    own = length - shared
+    share = (
+        F.when(~(length > 0).eqNullSafe(True), 1.0)
+        .when((shared <= SLACK_SECONDS) & (shared < own), 1.0)
+        .when(own <= SLACK_SECONDS, 0.0)
+        .otherwise(own / length)
+    )
+    followed = fold_groups(by_day, ATHLETE, order, before={"earlier_end": earlier_end})
+    return followed.withColumn("own_share", share)
+
+
 def query_corrected_daily_stress(spark: SparkSession, store_dir: str) -> DataFrame:
     """Daily stress corrected for sparse sampling, double recordings and rating scales."""
     store = Store(spark, store_dir)

@@ -18,39 +18,43 @@ points AS (
     WHERE heart_rate IS NOT NULL
     GROUP BY ALL
 ),
+habits AS (
+    SELECT athlete_id,
+        count(*) FILTER (workout_rpe > 10) > count(*) FILTER (workout_rpe < 10) AS rates_to_100
+    FROM activities
+    GROUP BY ALL
+),
 recorded AS (
-    SELECT *, if(workout_rpe > 10, workout_rpe / 10, workout_rpe) AS rpe,
+    SELECT *,
+        if(workout_rpe > 10 OR workout_rpe = 10 AND rates_to_100, workout_rpe / 10, workout_rpe)
+            AS rpe,
         CASE WHEN rpe <= 4 THEN 90 WHEN rpe > 8 THEN 130 WHEN rpe > 6 THEN 115 ELSE 100 END
             + CASE WHEN workout_feel <= 30 THEN 10 WHEN workout_feel >= 70 THEN -10 ELSE 0 END
             AS pct,
-        epoch(start_time_gmt) AS opens, (total_elapsed_time_s > 0) IS TRUE AS has_length
-    FROM activities JOIN points USING (athlete_id, activity_id)
+        epoch(start_time_gmt) AS opens, total_elapsed_time_s AS seconds
+    FROM activities JOIN points USING (athlete_id, activity_id) JOIN habits USING (athlete_id)
     WHERE start_time_gmt IS NOT NULL
 ),
 reached AS (
     SELECT *,
-        max(opens + total_elapsed_time_s) OVER (
-            PARTITION BY athlete_id, has_length ORDER BY opens, activity_id
+        max(opens + seconds) OVER (
+            PARTITION BY athlete_id ORDER BY opens, seconds DESC, activity_id
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
         ) AS open_until
     FROM recorded
 ),
-grouped AS (
-    SELECT *,
-        count(*) FILTER (opens >= open_until)
-            OVER (PARTITION BY athlete_id, has_length ORDER BY opens, activity_id) AS workout
-    FROM reached
-),
 marked AS (
-    SELECT *,
-        has_length AND row_number() OVER (
-            PARTITION BY athlete_id, has_length, workout
-            ORDER BY total_elapsed_time_s DESC, activity_id
-        ) > 1 AS is_double
-    FROM grouped
+    SELECT *, least(coalesce(open_until - opens, 0), seconds) AS shared,
+        CASE
+            WHEN (seconds > 0) IS NOT TRUE OR shared <= 60 AND shared < seconds - shared THEN 1
+            WHEN seconds - shared <= 60 THEN 0
+            ELSE (seconds - shared) / seconds
+        END AS own_share
+    FROM reached
 )
 SELECT athlete_id, start_time_gmt::DATE AS activity_date,
-    count(*) FILTER (NOT is_double) AS sessions, count(*) FILTER (is_double) AS double_recordings,
-    sum(if(is_double, 0, points * pct)) / 6000 AS corrected_stress_score
+    count(*) FILTER (own_share > 0.5) AS sessions,
+    count(*) FILTER (own_share <= 0.5) AS double_recordings,
+    sum(points * pct * own_share) / 6000 AS corrected_stress_score
 FROM marked
 GROUP BY ALL

@@ -9,10 +9,15 @@ runners without that sensor an anchor for their speed zones.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridelake.analytics.selection import runs
 from stridelake.analytics.workouts.best_efforts import fastest_distances
-from stridelake.functions.numbers import KMH_PER_METRE_PER_SECOND
+from stridelake.functions.numbers import KMH_PER_METRE_PER_SECOND, centimetres
 from stridelake.functions.zones import MAX_RUNNING_KMH
-from stridelake.schemas import ATHLETE
+from stridelake.operators.blocks import BLOCK, fold_groups, latest, total
+from stridelake.operators.pruning import narrowed_to
+from stridelake.operators.timeline import time_blocks
+from stridelake.schemas import ACTIVITY, ATHLETE
+from stridelake.sources.folders import checkpointed
 from stridelake.sources.store import Store
 
 FITTED_DISTANCES_M = (800, 1500, 3000, 5000)
@@ -20,11 +25,11 @@ MIN_DISTANCES = 3
 
 
 def critical_speed(activities: DataFrame, records: DataFrame) -> DataFrame:
-    """The line through each runner's best times. Efforts too fast to have been run don't count."""
+    """The line through each runner's best times. Distance that cannot have been run is ignored."""
     metres, seconds = F.col("target_m"), F.col("best_seconds")
+    mended = checkpointed(without_jumps(narrowed_to(records, runs(activities))))
     return (
-        fastest_distances(activities, records, FITTED_DISTANCES_M)
-        .where(metres * KMH_PER_METRE_PER_SECOND < seconds * MAX_RUNNING_KMH)
+        fastest_distances(activities, mended, FITTED_DISTANCES_M)
         .groupBy(*ATHLETE, metres)
         .agg(F.min(seconds).alias("best_seconds"))
         .groupBy(*ATHLETE)
@@ -38,6 +43,27 @@ def critical_speed(activities: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def without_jumps(records: DataFrame) -> DataFrame:
+    """The timed samples' distances, added up anew without the steps too fast to have been run.
+
+    Such a step, forwards or back, is a lost position. It counts as no distance, so it can only slow
+    down the efforts that contain it and leaves all the others as they are.
+    """
+    second, level, previous = F.col("second"), F.col("level"), F.col("previous")
+    points = time_blocks(records.where(F.col("distance").isNotNull()))
+    points = points.withColumn("level", centimetres("distance"))
+    followed = fold_groups(
+        points, ACTIVITY, second, before={"previous": latest(F.struct(second, level))}
+    )
+    step, seconds = level - previous.level, second - previous.second
+    is_possible = F.abs(step) * KMH_PER_METRE_PER_SECOND < 100 * MAX_RUNNING_KMH * seconds
+    step = F.when(is_possible, step).otherwise(0).alias("step")
+    steps = checkpointed(followed.select(*ACTIVITY, BLOCK, "timestamp", second, step))
+    summed = fold_groups(steps, ACTIVITY, second, before={"so_far": total(F.col("step"))})
+    distance = (F.col("so_far") + F.col("step")) / 100
+    return summed.select(*ACTIVITY, "timestamp", distance.alias("distance"))
+
+
 def query_critical_speed(spark: SparkSession, store_dir: str) -> DataFrame:
     """Each runner's critical speed from their best efforts, an anchor for speed zones."""
     store = Store(spark, store_dir)
