@@ -232,7 +232,8 @@ def test_thresholds_recover_a_known_curve(spark):
         records += samples(run, speed=[kmh / 3.6 for kmh in speeds], heart_rate=rates)
 
     tables = frame(spark, ACTIVITIES, runs), frame(spark, RECORDS, records)
-    flattening, straight = detect_ventilatory_thresholds(*tables).orderBy("athlete_id").collect()
+    flattening, straight, unrelated = sorted(detect_ventilatory_thresholds(*tables).collect())
+    assert (unrelated.vt2_kmh, unrelated.reason) == (None, "heart rate does not rise with speed")
     assert (flattening.method, straight.method) == ("deflection", "share_of_max_hr")
     assert (flattening.vt2_kmh, flattening.vt2_hr) == pytest.approx((16, 180), rel=0.01)
     assert straight.mas_kmh == pytest.approx(max(speeds), abs=0.3)
@@ -241,7 +242,8 @@ def test_thresholds_recover_a_known_curve(spark):
 def test_thresholds_are_ordered_and_plausible_for_most_runners(sample):
     found = detect_ventilatory_thresholds(sample.activities, sample.records).collect()
     runners = sample.activities.where("sport = 'running'").select("athlete_id").distinct().count()
-    assert len(found) >= 0.7 * runners
-    for row in found:
+    estimated = [row for row in found if row.reason is None]
+    assert len(found) == runners and len(estimated) >= 0.7 * runners
+    for row in estimated:
         assert 6 < row.vt1_kmh < row.vt2_kmh < row.mas_kmh < 30
         assert row.vt1_hr < row.vt2_hr < row.sustained_max_hr
