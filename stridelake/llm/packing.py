@@ -5,10 +5,11 @@ final. The others climb a tree of partitions. At each level they are packed agai
 together with those of their neighbours. Only their lengths make that climb.
 """
 
+import codecs
 import json
-import os
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +33,12 @@ _COUNTER_BITS = 33
 # open_fill is the length of a sequence that climbs on, and null once it is final.
 _PLACEMENT = "sequence_id bigint, offset bigint, open_fill bigint"
 
+# How byte-level vocabularies spell bytes: as Latin-1 where that is visible, else from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = "".join(
+    chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256)
+)
+
 
 def cut_into_pieces(
     documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int
@@ -201,22 +208,31 @@ class _FileTokenizer:
             and not (splitter["add_prefix_space"] or parts.get("normalizer"))
             and all(token["special"] for token in parts.get("added_tokens", []))
         )
-        self._tokenizer, self._words = None, WordMemo()
+        self._words = WordMemo()
 
     def encode(self, texts: Texts) -> pa.Array:
         if self._by_words:
-            return encode_by_words(texts, self._words, self._ids)
-        return pa.array(map(packed_ids, self._ids(texts.array.to_pylist())), pa.binary())
-
-    def _ids(self, texts: list[bytes]) -> Iterator[list[int]]:
-        if self._tokenizer is None:
-            # Spark already runs one task per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.encode_special_tokens = True
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        for start in range(0, len(texts), 256):
-            batch = [text.decode("utf-8", "replace") for text in texts[start : start + 256]]
-            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False):
-                yield encoding.ids
+            return encode_by_words(texts, self._words, self._word_ids)
+        whole = (text.decode("utf-8", "replace") for text in texts.array.to_pylist())
+        return pa.array([packed_ids(self._ids(text)) for text in whole], pa.binary())
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word_ids(self, words: list[bytes]) -> Iterator[list[int]]:
+        """A run of letters needs no splitting, so it goes straight to the tokenizer's model."""
+        tokenize = self._tokenizer.model.tokenize
+        for word in words:
+            if (text := word.decode("utf-8", "replace")).removeprefix(" ").isalpha():
+                spelling, _ = codecs.charmap_decode(word, "strict", _BYTE_LETTERS)
+                yield [token.id for token in tokenize(spelling)]
+            else:
+                yield self._ids(text)

@@ -5,6 +5,7 @@ form in which trainers read them, and Spark moves it far faster than an array.
 """
 
 import os
+import string
 import struct
 from collections.abc import Callable, Iterable
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from stridelake.llm.tasks import WordMemo
-from stridelake.llm.texts import BLANKS, Texts, binary_array, concatenated
+from stridelake.llm.texts import BLANKS, Texts, as_list, binary_array, concatenated
 from stridelake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,6 +23,7 @@ ID_TYPE = np.dtype("<u4")
 
 # The last byte but one of every white-space character outside ASCII.
 _MAY_END_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,18 +43,19 @@ def encode_by_words(
 ) -> pa.Array:
     """Encode texts, calling ``encode`` only for words that the memo doesn't hold.
 
-    A word here includes the white space before it. The byte-level split pattern never matches
-    across the start of white space, so cutting there leaves every id as it is.
+    A word here includes the white space before it, but not the punctuation after it. The byte-level
+    split pattern never matches across the start of either, so cutting there changes no id.
     """
     data = texts.data
-    blanks = np.flatnonzero(texts.is_in(BLANKS)[2:]) + 2
-    before = data[blanks - 1]
-    in_space = (before <= 0x20) | (before >= 0x80) & _MAY_END_WIDE_SPACE[data[blanks - 2]]
+    stops = np.flatnonzero(texts.is_in(BLANKS + string.punctuation.encode())[2:]) + 2
+    before = data[stops - 1]
+    in_space = (before <= 0x20) | (before >= 0x80) & _MAY_END_WIDE_SPACE[data[stops - 2]]
+    ends_word = np.where(data[stops] <= 0x20, ~in_space, _IS_LETTER[before])
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks[~in_space]] = is_cut[texts.offsets] = True
+    is_cut[stops[ends_word]] = is_cut[texts.offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pc.dictionary_encode(binary_array(cuts, data))
-    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    distinct = as_list(words.dictionary)
     ids = memo.results(distinct, lambda unknown: map(packed_ids, encode(unknown)))
     per_word = pa.array(ids, pa.large_binary()).take(words.indices)
     return concatenated(per_word, np.searchsorted(cuts, texts.offsets))
