@@ -9,7 +9,6 @@ for a text of that length. So a short outburst counts in a long text, and a stra
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import product
 
 import numpy as np
@@ -34,8 +33,8 @@ _PASSAGE = pa.struct(
 )
 _PASSAGES = "array<struct<start: bigint, end: bigint, log_odds: double, surprise: double>>"
 
-# A marker is more than this many times as common in toxic texts, by a likelihood-ratio test at
-# this value of chi-squared. Lesser differences mostly reflect language or topic.
+# A marker is more than this many times as common in toxic texts; lesser differences mostly reflect
+# language or topic. A likelihood-ratio test must say so at no less than this value of chi-squared.
 _MIN_RATIO, _MIN_CHI_SQUARED = 3.0, 3.84
 # Words too rare to be markers are pooled by this many first letters, written with a star.
 _STEM_LETTERS = 5
@@ -140,7 +139,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_examples: int = 100_000,
     max_markers: int = 50_000,
-    prior_count: float = 1.0,
+    prior_count: float = 5.0,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents; ``labels`` has doc_id and label (1: toxic).
 
@@ -157,8 +156,13 @@ def fit_toxicity_model(
         totals = counts.agg(*[F.sum(name).alias(name) for name in counts.columns[1:]]).first()
         if not (totals.toxic_uses and totals.clean_uses):
             return ToxicityModel({}, 0.0)
-        counts = stage(_with_stems(counts, totals).where(F.col("toxic_texts") > 0))
-        learn = partial(_learn_log_odds, totals=totals, most=max_markers, prior_count=prior_count)
+        significance = _significance(totals, examples.where(F.col("label") == 1).count())
+        counts = stage(_with_stems(counts, significance).where(F.col("toxic_texts") > 0))
+
+        def learn(counts: DataFrame) -> ToxicityModel:
+            strongest = counts.where(significance.isNotNull()).orderBy(significance.desc(), "word")
+            return _with_log_odds(strongest.take(max_markers), totals, prior_count)
+
         if not (model := learn(counts)).markers:
             return model
 
@@ -172,14 +176,7 @@ def fit_toxicity_model(
             return chosen.select("label", found["surprise"].alias("surprises"))
 
         scanned = stage(scan_as_unseen(0, "clean").union(scan_as_unseen(1, "toxic")))
-        peaks = scanned.where(F.col("label") == 0).select(F.array_max("surprises")).toArrow()
-        rate = _gumbel_rate(peaks[0].fill_null(-np.inf).to_numpy()) or -model.other_words
-        surprise = F.aggregate(
-            "surprises", F.lit(0.0), lambda s, x: s + F.greatest(x - np.log(rate), F.lit(0.0))
-        )
-        tally = scanned.groupBy(F.round(F.log1p(surprise), 2), "label").count().toArrow()
-    level, label, count = (column.to_numpy() for column in tally.columns)
-    return replace(model, rate=rate, calibration=_calibrate(np.expm1(level), label, count))
+        return _calibrated(model, scanned)
 
 
 def _words_of(texts: Texts) -> tuple[Runs, list[str]]:
@@ -208,29 +205,30 @@ def _class_counts(examples: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(*[F.sum(name).alias(name) for name in names])
 
 
-def _significance(totals: Row) -> Column:
-    """Chi-squared for a word that is significantly more common in toxic texts, otherwise null."""
+def _significance(totals: Row, toxic_examples: int) -> Column:
+    """Chi-squared for a word that is significantly more common in toxic texts, otherwise null.
+
+    More examples bring more words that pass by chance, so the bar rises as in Schwarz's criterion.
+    """
+    needed = max(_MIN_CHI_SQUARED, float(np.log(toxic_examples)))
     bar = _MIN_RATIO * totals.toxic_texts / (_MIN_RATIO * totals.toxic_texts + totals.clean_texts)
     texts = F.col("toxic_texts") + F.col("clean_texts")
     chi_squared = 2 * sum(
         F.when(F.col(seen) > 0, F.col(seen) * F.log(F.col(seen) / (texts * share))).otherwise(0)
         for seen, share in {"toxic_texts": bar, "clean_texts": 1 - bar}.items()
     )
-    significant = (F.col("toxic_texts") > texts * bar) & (chi_squared >= _MIN_CHI_SQUARED)
+    significant = (F.col("toxic_texts") > texts * bar) & (chi_squared >= needed)
     return F.when(significant, chi_squared)
 
 
-def _with_stems(counts: DataFrame, totals: Row) -> DataFrame:
+def _with_stems(counts: DataFrame, significance: Column) -> DataFrame:
     """Add the pooled counts of the stems, so that rare inflections can be recognised together."""
-    rare = counts.where(_significance(totals).isNull() & (F.length("word") >= _STEM_LETTERS))
+    rare = counts.where(significance.isNull() & (F.length("word") >= _STEM_LETTERS))
     stem = F.concat(F.left("word", F.lit(_STEM_LETTERS)), F.lit("*"))
     return counts.union(rare.groupBy(stem).sum(*counts.columns[1:]))
 
 
-def _learn_log_odds(counts: DataFrame, totals: Row, most: int, prior_count: float) -> ToxicityModel:
-    significance = _significance(totals)
-    markers = counts.where(significance.isNotNull()).orderBy(significance.desc(), "word").take(most)
-
+def _with_log_odds(markers: list[Row], totals: Row, prior_count: float) -> ToxicityModel:
     def log_odds(toxic: int, clean: int) -> float:
         prior = prior_count / (totals.toxic_uses + totals.clean_uses)
         rates = toxic / totals.toxic_uses + prior, clean / totals.clean_uses + prior
@@ -245,6 +243,18 @@ def _learn_log_odds(counts: DataFrame, totals: Row, most: int, prior_count: floa
     return ToxicityModel(weights, other_words)
 
 
+def _calibrated(model: ToxicityModel, scanned: DataFrame) -> ToxicityModel:
+    """Fit the rate and the curve to the examples' labels and ``surprises`` at a rate of 1."""
+    peaks = scanned.where(F.col("label") == 0).select(F.array_max("surprises")).toArrow()
+    rate = _gumbel_rate(peaks[0].fill_null(-np.inf).to_numpy()) or -model.other_words
+    surprise = F.aggregate(
+        "surprises", F.lit(0.0), lambda s, x: s + F.greatest(x - np.log(rate), F.lit(0.0))
+    )
+    tally = scanned.groupBy(F.round(F.log1p(surprise), 2), "label").count().toArrow()
+    level, label, count = (column.to_numpy() for column in tally.columns)
+    return replace(model, rate=rate, calibration=_likeliest_curve(np.expm1(level), label, count))
+
+
 def _gumbel_rate(peaks: np.ndarray) -> float | None:
     """Fit P(peak < x) = exp(-rate * exp(-x)) to clean texts' best scores less log(length).
 
@@ -259,8 +269,8 @@ def _gumbel_rate(peaks: np.ndarray) -> float | None:
     return float(np.exp(np.median(plausible))) if len(plausible) else None
 
 
-def _calibrate(surprise: np.ndarray, label: np.ndarray, count: np.ndarray) -> Calibration:
-    """The likeliest curve on a grid, given how many examples have each surprise and label."""
+def _likeliest_curve(surprise: np.ndarray, label: np.ndarray, count: np.ndarray) -> Calibration:
+    """The best curve of a grid, given how many examples have each surprise and label."""
 
     def log_likelihood(curve: Calibration) -> float:
         toxic = curve.probability(surprise)
