@@ -9,17 +9,16 @@ A word-frequency baseline is scored beside it, to show what the pieces gain or l
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from stridelake.llm.lattice import Lattice, PieceTable
 from stridelake.llm.tasks import (
-    WordMemo,
     list_array,
     on_workers,
     per_slice,
@@ -28,23 +27,28 @@ from stridelake.llm.tasks import (
     stored,
     struct_array,
 )
-from stridelake.llm.texts import BLANKS, Texts, offsets_of, sums_between
+from stridelake.llm.texts import BLANKS, Texts, as_list, offsets_of
 from stridelake.session import ship_with_tasks
+from stridelake.sources.folders import checkpointed
 
 ship_with_tasks(__name__)
 
 # What the baseline adds to every count, that of an unseen word included.
 SMOOTHING = 0.5
 
+_LONGEST_COMMON_WORD = 64
+
 
 @dataclass(frozen=True)
 class WordCounts:
     """``words`` has each word with its ``count`` in training texts and its ``uses`` in all.
 
-    ``tokens`` and ``kinds`` are the training texts' total and distinct tokens, the end included.
+    ``tokens`` and ``kinds`` are the training texts' total and distinct tokens, the end included,
+    and ``uses`` is the total of all texts.
     """
 
     words: DataFrame
+    uses: int
     texts: int
     tokens: int
     kinds: int
@@ -71,7 +75,7 @@ def count_words(documents: DataFrame, training: Column) -> WordCounts:
     partial = per_slice(rows, count, "word binary, count bigint, uses bigint").groupBy("word")
     words = stored(partial.agg(*[F.sum(name).alias(name) for name in ("count", "uses")]), "words")
     ends = F.sum(F.when(F.length("word") == 0, F.col("count")))
-    totals = words.agg(ends, F.sum("count"), F.count_if(F.col("count") > 0)).first()
+    totals = words.agg(F.sum("uses"), ends, F.sum("count"), F.count_if(F.col("count") > 0)).first()
     return WordCounts(words, *[total or 0 for total in totals])
 
 
@@ -142,7 +146,7 @@ def _expected_uses(words: DataFrame, model: SubwordModel) -> np.ndarray:
         uses = np.zeros(len(shared.value.log_weights))
         for batch in batches:
             for part in slices(batch["word"]):
-                lattice = shared.value.lattice(batch["word"][part].to_pylist())
+                lattice = shared.value.lattice(as_list(batch["word"][part]))
                 uses += lattice.expected_uses(batch["count"][part].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
@@ -159,59 +163,61 @@ def score_documents(
     ``score`` is the model's log10 probability of the text and ``base_score`` the baseline's.
     ``n_known`` counts the tokens seen in training. An empty or null text is just the end token.
 
-    The counts of the ``common_words`` most used short words are broadcast. Only the other words
-    are joined to the table of counts, so frequent words make no hot keys.
+    The ``common_words`` most used short words are scored once and broadcast. Only the other words
+    are shuffled to meet their counts, so frequent words make no hot keys. That shuffle also brings
+    a rare word's uses together, so its lattice too is built about once.
     """
-    spark = documents.sparkSession
-    short = counts.words.where(F.length("word") <= WordMemo.LONGEST_WORD)
-    common = short.orderBy(F.desc("uses"), "word").limit(common_words).toArrow()
-    common = dict(zip(common["word"].to_pylist(), common["count"].to_pylist()))
-    shared = on_workers(spark, (model, common, WordMemo()))
-    sums = per_text(
-        "text",
-        lambda texts: _score_without_rare_words(texts, *shared.value),
-        "n_words bigint, n_known bigint, log_counts double, score double, rare array<binary>",
-    )
+    shared_model = on_workers(documents.sparkSession, model)
+
+    def spell(words: Texts) -> pa.Array:
+        encoded = pc.dictionary_encode(words.array)
+        lattice = shared_model.value.lattice(as_list(encoded.dictionary))
+        return pa.array(lattice.log_probabilities).take(encoded.indices)
+
+    count = F.zeroifnull("count")
+    # What one use of a word adds to each of its text's sums.
+    terms = {
+        "known": (count > 0).cast("double"),
+        "log_count": F.log10(count + SMOOTHING),
+        "log_spelt": per_text("word", spell, "double"),
+    }
+    # However large the corpus, at most 64 times as many words as are wanted pass this filter.
+    frequent = counts.words.where(F.col("uses") > counts.uses / (64 * common_words))
+    short = frequent.where(F.length("word") <= _LONGEST_COMMON_WORD)
+    # Cut off first: Spark would move a UDF between the sort and the limit, and lose the order.
+    most_used = checkpointed(short.orderBy(F.desc("uses"), "word").limit(common_words))
+    common = most_used.withColumns(terms).select("word", *terms).toArrow()
+    common = on_workers(documents.sparkSession, common)
+    fields = ", ".join([*[f"{name} double" for name in terms], "words bigint, rare array<binary>"])
+    sums = per_text("text", lambda texts: _sum_common_words(texts, common.value), fields)
     rows = documents.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scores")
     rare = (
         rows.select("row", F.explode("rare").alias("word"))
-        .join(counts.words.where(F.col("count") > 0), "word")
+        .join(counts.words.hint("merge"), "word", "left")
+        .withColumns(terms)
         .groupBy("row")
-        .agg(
-            F.count("*").alias("rare_known"),
-            F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("rare_gain"),
-        )
+        .agg(*[F.sum(name).alias(f"rare_{name}") for name in terms])
     )
-    n_tokens = F.col("n_words") + 1
-    log_counts = F.col("log_counts") + F.zeroifnull("rare_gain")
+    known, log_count, log_spelt = (F.col(name) + F.zeroifnull(f"rare_{name}") for name in terms)
+    n_tokens = F.col("words") + 1
     log_end = float(np.log10(counts.texts + SMOOTHING))
     log_total = float(np.log10(counts.tokens + SMOOTHING * (counts.kinds + 1)))
     return rows.join(rare, "row", "left").select(
         "doc_id",
         n_tokens.alias("n_tokens"),
-        (F.col("n_known") + F.zeroifnull("rare_known") + int(counts.texts > 0)).alias("n_known"),
-        (log_counts + log_end - n_tokens * log_total).alias("base_score"),
-        "score",
+        (known.cast("bigint") + int(counts.texts > 0)).alias("n_known"),
+        (log_count + log_end - n_tokens * log_total).alias("base_score"),
+        ((log_spelt + model.log_end) / float(np.log(10))).alias("score"),
     )
 
 
-def _score_without_rare_words(
-    texts: Texts, model: SubwordModel, common: dict[bytes, int], memo: WordMemo
-) -> pa.Array:
-    """The model's whole score, and the baseline's sums as if no rare word had been seen."""
+def _sum_common_words(texts: Texts, common: pa.Table) -> pa.Array:
+    """Per text: the sums of the table's terms, the number of words, and the words it lacks."""
     words = texts.lowered().words
-    distinct = words.distinct.to_pylist()
-    spelt = memo.results(distinct, lambda new: model.lattice(new).log_probabilities.tolist())
-    counts = np.fromiter(map(common.get, distinct, repeat(-1)), np.int64)
-    is_rare = (counts < 0)[words.codes]
-    rare = words.distinct.take(words.codes[is_rare]).cast(pa.binary())
-    return struct_array(
-        {
-            "n_words": words.per_text,
-            "n_known": sums_between((counts > 0)[words.codes], words.bounds),
-            "log_counts": words.total(np.log10(counts.clip(0) + SMOOTHING)[words.codes]),
-            "score": (words.total(np.array(spelt)[words.codes]) + model.log_end) / np.log(10),
-            "rare": list_array(offsets_of(is_rare)[words.bounds], rare),
-        }
-    )
+    places = pc.index_in(words.distinct, common["word"]).fill_null(-1).to_numpy()[words.codes]
+    terms = common.column_names[1:]
+    sums = {name: words.total(np.append(common[name], 0)[places]) for name in terms}
+    rare = words.distinct.take(words.codes[places < 0]).cast(pa.binary())
+    rare = list_array(offsets_of(places < 0)[words.bounds], rare)
+    return struct_array(sums | {"words": words.per_text, "rare": rare})

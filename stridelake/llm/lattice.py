@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from stridelake.llm.texts import offsets_of
+from stridelake.llm.texts import offsets_of, ranges
 from stridelake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,11 +22,15 @@ class PieceTable:
         nodes = {b"": -1} | {prefix: node for node, prefix in enumerate(prefixes)}
         self._edges = pd.Index([nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes])
         self._piece_at = np.array([numbers.get(prefix, -1) for prefix in prefixes])
-        # Per piece, the pieces that it ends with, itself included; -1 pads the rows.
+        self.lengths = np.array(list(map(len, pieces)))
         endings = [[numbers[p[i:]] for i in range(len(p)) if p[i:] in numbers] for p in pieces]
-        width = max(map(len, endings))
-        self.endings = np.array([row + [-1] * (width - len(row)) for row in endings]).T.copy()
-        self.ending_lengths = np.array([*map(len, pieces), 0])[self.endings]
+        self._ending_counts = np.array(list(map(len, endings)))
+        self._first_ending, self._endings = offsets_of(self._ending_counts), np.concatenate(endings)
+
+    def endings(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many pieces each one ends with, itself included, and all those pieces in a row."""
+        counts = self._ending_counts[pieces]
+        return counts, self._endings[ranges(self._first_ending[pieces], counts)]
 
     def longest_endings(self, data: np.ndarray) -> np.ndarray:
         """For every byte, the longest piece that ends with it."""
@@ -47,51 +51,49 @@ class PieceTable:
 class Lattice:
     """The segmentations of some words, weighted by the pieces' log-probabilities.
 
-    The forward recursion runs in log space, one byte position at a time for all words together.
+    Every path passes through the nodes that no piece spans, so the stretches between those nodes
+    are independent. The forward recursion runs in log space, one byte position at a time for all
+    stretches together, and a very long word rarely means a long loop.
     """
 
     def __init__(self, table: PieceTable, log_weights: np.ndarray, words: list[bytes]):
-        self._table = table
-        self._weights = np.append(log_weights, -np.inf)[table.endings]
-        # A word is its mark and its bytes; one spare byte keeps its end from the next one's start.
-        data = np.frombuffer(b" " + b"\n ".join(words) + b"\n", np.uint8)
-        lengths = np.fromiter(map(len, words), np.int64) + 1
-        starts = offsets_of(lengths + 1)[:-1]
-        self._longest = table.longest_endings(data)
-        self._ends = starts + lengths
-        self._starts_by_length = starts[np.argsort(-lengths, kind="stable")]
-        self._words_reaching = np.cumsum(np.bincount(lengths)[::-1])[::-1]
-        self._forward = np.zeros(len(data))
-        for position in range(1, len(self._words_reaching)):
-            nodes, _, paths = self._arriving(position)
-            best = paths.max(axis=0)
-            self._forward[nodes] = best + np.log(_exp(paths - best).sum(axis=0))
+        self._table, self._weights = table, log_weights
+        self._longest = table.longest_endings(np.frombuffer(b" ".join([b"", *words]), np.uint8))
+        nodes = np.arange(len(self._longest) + 1)
+        reached_from = np.append(nodes[1:] - table.lengths[self._longest], nodes[-1])
+        self._is_inner = np.minimum.accumulate(reached_from[::-1])[::-1] < nodes
+        joints = nodes[~self._is_inner]
+        self._ends, lengths = joints[1:], np.diff(joints)
+        word_offsets = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
+        self._first_stretches = np.searchsorted(joints, word_offsets)
+        self._starts_by_length = joints[np.argsort(-lengths, kind="stable")]
+        self._stretches_reaching = np.cumsum(np.bincount(lengths)[::-1])[::-1]
+        self._forward = np.zeros(len(nodes))
+        for position in range(1, len(self._stretches_reaching)):
+            nodes, counts, _, _, paths = self._arriving(position)
+            self._forward[nodes] = np.logaddexp.reduceat(paths, offsets_of(counts)[:-1])
 
     @property
     def log_probabilities(self) -> np.ndarray:
         """Per word, the natural log of the summed probability of all its segmentations."""
-        return self._forward[self._ends]
+        return np.add.reduceat(self._forward[self._ends], self._first_stretches[:-1])
 
     def expected_uses(self, word_counts: np.ndarray) -> np.ndarray:
         """Per piece, how often it is expected to be used if the words occur that many times."""
-        flow, uses = np.zeros(len(self._forward)), np.zeros(len(self._table.pieces) + 1)
-        flow[self._ends] = word_counts
-        for position in range(len(self._words_reaching) - 1, 0, -1):
-            nodes, sources, paths = self._arriving(position)
-            shares = _exp(paths - self._forward[nodes]) * flow[nodes]
-            flow[sources] += shares
-            pieces = self._table.endings.take(self._longest[nodes - 1], axis=1)
-            np.add.at(uses, pieces.ravel(), shares.ravel())
-        return uses[:-1]
-
-    def _arriving(self, position: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The nodes at a position, and the source and log-probability of each way into them."""
-        nodes = self._starts_by_length[: self._words_reaching[position]] + position
-        longest = self._longest[nodes - 1]
-        sources = nodes - self._table.ending_lengths.take(longest, axis=1)
-        return nodes, sources, self._forward[sources] + self._weights.take(longest, axis=1)
-
-
-def _exp(log_values: np.ndarray) -> np.ndarray:
-    """The exponential, without the time that it spends on the padding's minus infinity."""
-    return np.exp(log_values, out=np.zeros_like(log_values), where=log_values > -np.inf)
+        flow, uses = np.zeros(len(self._forward)), np.zeros(len(self._weights))
+        flow[self._ends] = word_counts.repeat(np.diff(self._first_stretches))
+        for position in range(len(self._stretches_reaching) - 1, 0, -1):
+            nodes, counts, pieces, sources, paths = self._arriving(position)
+            targets = nodes.repeat(counts)
+            shares = np.exp(paths - self._forward[targets]) * flow[targets]
+            flow[sources] += shares * self._is_inner[sources]
+            np.add.at(uses, pieces, shares)
+        return uses
+
+    def _arriving(self, position: int) -> tuple[np.ndarray, ...]:
+        """A position's nodes and their numbers of arcs; each arc's piece, source and log mass."""
+        nodes = self._starts_by_length[: self._stretches_reaching[position]] + position
+        counts, pieces = self._table.endings(self._longest[nodes - 1])
+        sources = nodes.repeat(counts) - self._table.lengths[pieces]
+        paths = self._forward[sources] * self._is_inner[sources] + self._weights[pieces]
+        return nodes, counts, pieces, sources, paths
