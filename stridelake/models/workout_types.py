@@ -65,7 +65,7 @@ def _centres(workouts: DataFrame, count: int) -> list[list[float]]:
             centres.append(worst.zone_shares)
         elif all(math.dist(cluster.centre, cluster.mean) <= _SETTLED for cluster in clusters):
             return [cluster.centre for cluster in clusters]
-    raise RuntimeError(f"the workout types did not settle in {_MAX_ITERATIONS} further rounds")
+    raise RuntimeError(f"the workout types did not settle in {_MAX_ITERATIONS} more iterations")
 
 
 def _assigned(workouts: DataFrame, centres: list[list[float]]) -> DataFrame:
