@@ -20,6 +20,8 @@ ship_with_tasks(__name__)
 # A kernel sees about this much text at a time, or one text that is longer.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a binary array between its values into stretches of about ``size`` bytes."""
@@ -42,6 +44,7 @@ def per_text(text: Column | str, kernel: Callable[[Texts], pa.Array], result_typ
             for part in slices(batch):
                 yield kernel(Texts(batch[part]))
 
+    _keep_batches_small(SparkSession.active())
     return F.arrow_udf(over_texts, result_type)(text_bytes(text))
 
 
@@ -55,9 +58,16 @@ def per_slice(
             for part in slices(batch["text"]):
                 yield pa.record_batch(kernel(Texts(batch["text"][part]), batch[part]))
 
+    _keep_batches_small(rows.sparkSession)
     return rows.withColumn("text", text_bytes("text")).mapInArrow(over_slices, schema)
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session has chosen a size. Both sides hold a batch several times over."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
 def struct_array(fields: dict) -> pa.StructArray:
     return pa.record_batch(fields).to_struct_array()
 
