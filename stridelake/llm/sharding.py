@@ -16,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridelake.llm.tasks import text_bytes
 from stridelake.sources.folders import checkpointed, staging_area
 
 _ZOOM_BITS = 10
@@ -63,15 +64,18 @@ def assign_shards(
     shards the last shards stay empty. Slots follow a hash of the id, which spreads copies over
     their shard. Repeated rows and rows with a null id get slots like any other.
     """
-    key = F.zeroifnull(F.xxhash64("text") if group is None else group.cast("bigint"))
+    key = F.zeroifnull(F.xxhash64(text_bytes("text")) if group is None else group.cast("bigint"))
     size = F.greatest((text_size() if size is None else size).cast("bigint"), F.lit(1))
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lanes = -(-min(tasks * _LANES_PER_TASK, _MAX_LANES) // max(shards, 1))
 
+    def lot(key: Column) -> Column:
+        """A row's place in its shard's order, of 40 bits."""
+        return F.shiftrightunsigned(F.xxhash64("doc_id", key), 24)
+
     def place(plan: ShardPlan, key: Column) -> tuple[Column, Column]:
-        """A shard is numbered in lanes, ranges of the hash, so no task sorts a whole one."""
-        fraction = F.shiftrightunsigned(F.xxhash64("doc_id", key), 24)
-        return plan.shard_of(key), F.shiftright(fraction * lanes, 40)
+        """A shard is numbered in lanes, ranges of that order, so no task sorts a whole one."""
+        return plan.shard_of(key), F.shiftright(lot(key) * lanes, 40)
 
     with staging_area(documents.sparkSession) as stage:
         sizes = stage(documents.select("doc_id", key.alias("key"), size.alias("size")))
@@ -83,8 +87,7 @@ def assign_shards(
 
     # Until the rows are numbered, the slot column holds their lane.
     laned = documents.withColumns(dict(zip(("shard", "slot"), place(plan, key))))
-    order = F.shiftrightunsigned(F.xxhash64("doc_id", key), 1), F.col("doc_id")
-    number = F.row_number().over(Window.partitionBy("shard", "slot").orderBy(*order))
+    number = F.row_number().over(Window.partitionBy("shard", "slot").orderBy(lot(key), "doc_id"))
     slotted = laned.join(F.broadcast(starts), ["shard", "slot"])
     slotted = slotted.withColumn("slot", starts["first_slot"] + number - 1)
     return slotted.drop(starts["first_slot"])

@@ -53,7 +53,7 @@ def test_a_third_of_all_rows_in_one_group_leaves_no_shard_empty(spark):
 def test_odd_rows_all_get_a_slot_and_equal_texts_stay_together(odd_documents):
     assigned = assign_shards(odd_documents, 4)
     shards = by_shard(assigned)
-    texts = [{row["text"] for row in rows} for rows in shards.values()]
+    texts = [{row["text"] or "" for row in rows} for rows in shards.values()]
     assert sum(map(len, texts)) == len(set().union(*texts))
     others = [f"`{name}`" for name in odd_documents.drop("shard", "slot").columns]
     assert_same_rows(assigned.select(others), odd_documents.select(others))
