@@ -51,14 +51,10 @@ def training_labels(spark: SparkSession, corpus_dir: str, name: str) -> DataFram
     return labels.select("doc_id", F.col(name).alias("label"))
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
+def token_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' ids, cut to fit into training sequences."""
     tokenizer = tokenizer_file("byte_bpe_50k.json")
-    pieces = cut_into_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    # These rows are small, and mixing them gives every partition short pieces to fill gaps with.
-    mixed = summed.repartition("doc_id", "piece").sortWithinPartitions("doc_id", "piece")
-    return pack(mixed, SEQUENCE_TOKENS)
+    return cut_into_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 def _predictions(documents: DataFrame, score: Column, threshold: float) -> DataFrame:
@@ -145,8 +141,12 @@ def query_quality_rules(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def query_sequence_packing(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """All documents packed into sequences of 1,024 tokens, one row per piece."""
-    return packing_manifest(read_table(spark, corpus_dir, "documents"))
+    """All documents packed into sequences of 1,024 tokens, one row per piece with its checksum."""
+    pieces = token_pieces(read_table(spark, corpus_dir, "documents"))
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    # These rows are small, and mixing them gives every partition short pieces to fill gaps with.
+    mixed = summed.repartition("doc_id", "piece").sortWithinPartitions("doc_id", "piece")
+    return pack(mixed, SEQUENCE_TOKENS)
 
 
 def query_url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
