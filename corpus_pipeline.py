@@ -8,8 +8,9 @@ A null text counts as empty, and no documents give no sequences.
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.llm.near_duplicates import drop_near_duplicates
+from stridelake.llm.packing import pack
 from stridelake.llm.quality_classifier import fit_quality_classifier
-from stridelake.llm.queries import packing_manifest, read_table, training_labels
+from stridelake.llm.queries import SEQUENCE_TOKENS, read_table, token_pieces, training_labels
 from stridelake.llm.tasks import stored
 from stridelake.llm.toxicity import fit_toxicity_model
 from stridelake.sources.folders import staging_area
@@ -31,8 +32,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a training sequence."""
-    return packing_manifest(docs)
+    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    with staging_area(spark) as stage:
+        return pack(stage(token_pieces(docs)), SEQUENCE_TOKENS)
 
 
 STAGES = [
