@@ -2,7 +2,7 @@
 
 Parquet has no MERGE, and overwriting a folder leaves readers with half a result if the job dies.
 So each change goes to a new folder, which counts only once a pointer file names it. Superseded
-folders are left for the storage's retention rules to remove.
+folders are left for the storage's retention rules to remove; the pointer files must all stay.
 """
 
 import json

@@ -5,7 +5,8 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from stridelake.analytics.load.stress import query_daily_stress
+from stridelake.analytics.load.stress import activity_stress, query_daily_stress
+from stridelake.analytics.load.zones import recent_load_report, time_in_hr_zones
 from stridelake.analytics.summaries.overview import query_activity_details, query_period_kpis
 from stridelake.analytics.volume.weekly import query_weekly_volume_by_speed_zone
 from stridelake.periods import DEFAULT_AS_OF
@@ -166,6 +167,17 @@ def test_an_edit_changes_that_athletes_dashboard_and_nobody_elses(spark, two_run
     assert tuples_of(volume.where("distance_m = 177"), "athlete_id", "zone") == [(1, 2), (2, 1)]
 
 
+def test_an_edit_reaches_activity_stress_and_the_load_reports(two_runners):
+    edit_zones(two_runners, 1, weights=[1, 1, 7, 1, 1], **LOWER_ZONES)
+    activities, records, own = two_runners.activities, two_runners.records, two_runners.profiles
+    for report, column, expected in (
+        (activity_stress(activities, records, profiles=own), "activity_stress_score", (7, 1)),
+        (recent_load_report(activities, records, profiles=own), "ztrimp", (7, 1)),
+        (time_in_hr_zones(records, own), "z3_min", (1, 0)),
+    ):
+        assert tuples_of(report, "athlete_id", column) == list(enumerate(expected, 1))
+
+
 def test_rescoring_writes_only_the_edited_athlete_and_only_once(two_runners, tmp_path):
     reports = ZoneReports(two_runners, tmp_path / "reports", DEFAULT_AS_OF)
     reports.rescore()

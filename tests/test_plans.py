@@ -164,7 +164,8 @@ def imported(spark, sample_store, tmp_path_factory) -> Store:
     ],
 )
 def test_samples_of_other_sports_are_dropped_at_the_scan(spark, imported, name):
-    of_runs = imported.records.join(imported.activities.where("sport = 'running'"), ACTIVITY).count()
+    runs = imported.activities.where("sport = 'running'")
+    of_runs = imported.records.join(runs, ACTIVITY).count()
     result = REPORTS[name](spark, imported.path)
     result.collect()
     filters = [node for node in plan_of(result) if node.nodeName() == "Filter"]
