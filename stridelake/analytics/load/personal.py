@@ -60,7 +60,7 @@ def _load_under_settings(activities: DataFrame, records: DataFrame, *shown: str)
     """Score activities that carry ``hr_edges`` and ``weights``, null meaning the default."""
     weight = own_zone_and_weight()["weight"]
     return (
-        activities.join(rate_histogram(records), ACTIVITY, "left")
+        activities.join(rate_histogram(records).hint("merge"), ACTIVITY, "left")
         .groupBy(*ACTIVITY, *shown)
         .agg((F.sum(weight * F.col("samples")) / 60).alias("ztrimp"))
     )

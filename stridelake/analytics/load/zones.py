@@ -14,8 +14,9 @@ from stridelake.functions.dates import start_date, week_start
 from stridelake.functions.numbers import sum_or_zero
 from stridelake.functions.zones import HR_EDGES, MAX_HR, WEIGHTS, ZONES, hr_zone, or_default
 from stridelake.operators.lookups import with_athlete_columns
-from stridelake.operators.pruning import narrowed_to
+from stridelake.operators.pruning import extent_of, narrowed_to
 from stridelake.schemas import ACTIVITY, ATHLETE
+from stridelake.sources.folders import checkpointed_with
 from stridelake.sources.store import Store
 
 ZONE_SECONDS = [f"z{zone}_s" for zone in ZONES]
@@ -101,7 +102,8 @@ def recent_load_report(
     rank = F.row_number().over(newest_first).alias("recency_rank")
     ranked = activities.select(*ACTIVITY, rank, "start_time_gmt", "sport", "distance_m")
     chosen = ranked.where(F.col("recency_rank") <= latest)
-    totals = _with_minutes(zone_totals(narrowed_to(records, chosen), profiles))
+    chosen, figures = checkpointed_with(chosen, extent=extent_of(chosen))
+    totals = _with_minutes(zone_totals(narrowed_to(records, chosen, figures["extent"]), profiles))
     load = (F.col("points") / 60).alias("ztrimp")
     return chosen.join(totals, ACTIVITY, "left").select(*chosen.columns, load, *ZONE_MINUTES)
 

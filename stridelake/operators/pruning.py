@@ -68,12 +68,12 @@ def near_activities(rows: DataFrame, activities: DataFrame) -> DataFrame:
     return in_extent(rows, activities.agg(extent_of(activities)).first()[0])
 
 
-def narrowed_to(rows: DataFrame, activities: DataFrame) -> DataFrame:
-    """``near_activities`` for rows that are about to be shuffled.
+def narrowed_to(rows: DataFrame, activities: DataFrame, extent: tuple | None = None) -> DataFrame:
+    """``near_activities`` for rows that are about to be shuffled; a known ``extent`` saves a job.
 
     If the activities' keys are few enough to broadcast, all other activities are dropped too.
     """
-    extent = activities.agg(extent_of(activities)).first()[0]
+    extent = extent or activities.agg(extent_of(activities)).first()[0]
     nearby = in_extent(rows, extent)
     if extent[0] * _BYTES_PER_KEY <= broadcast_limit(rows.sparkSession):
         return nearby.join(F.broadcast(activities.select(*ACTIVITY)), ACTIVITY, "left_semi")
