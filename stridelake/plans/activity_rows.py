@@ -1,5 +1,7 @@
 """Turning decoded messages into rows of the activities, laps and records tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from stridelake.operators.pruning import SPORT, sport_group
 from stridelake.operators.timeline import RECORDS_PER_BLOCK, file_order_blocks
 from stridelake.schemas import ACTIVITY, FILE, LAPS, RECORDS
 from stridelake.sources.fields import SESSION
-from stridelake.sources.folders import checkpointed
+from stridelake.sources.folders import checkpointed_with
 from stridelake.sources.messages import Messages
 
 
@@ -55,13 +57,17 @@ def file_activities(messages: Messages) -> DataFrame:
     )
 
 
-def lap_rows(messages: Messages, chosen: DataFrame, first_id: int = 1) -> DataFrame:
+def lap_rows(messages: Messages, chosen: DataFrame, reserve_ids: Callable[[int], int]) -> DataFrame:
     """The laps of the chosen rows of ``file_activities``, numbered in file order.
 
-    Their ids count up from ``first_id`` across all athletes, an hour of starts at a time.
+    Their ids count up across all athletes, an hour of starts at a time, from the one that
+    ``reserve_ids`` gives for their number.
     """
     numbered = _in_file_order(messages.laps, chosen.select(*FILE, "activity_id"), "lap_number")
-    by_hour = checkpointed(numbered.withColumn(BLOCK, F.floor(F.col("activity_id") / 10**4)))
+    once_each = numbered.dropDuplicates([*FILE, BLOCK, "message_index"])
+    by_hour = once_each.withColumn(BLOCK, F.floor(F.col("activity_id") / 10**4))
+    by_hour, figures = checkpointed_with(by_hour, laps=F.count("*"))
+    first_id = reserve_ids(figures["laps"])
     order = F.struct("activity_id", "athlete_id", "lap_number")
     counted = fold_groups(by_hour, [], order, before={"id": total(F.lit(1))})
     return counted.withColumn("id", F.col("id") + first_id).select(*LAPS.columns)

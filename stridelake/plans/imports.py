@@ -93,7 +93,8 @@ def import_sleep_files(
     store: Store, files: DataFrame, precedence: tuple[str, ...] = BY_NAME
 ) -> DataFrame:
     """Import rows of sleep documents; return their outcomes."""
-    decision = decide(store, SLEEP_KIND, landed_nights(files), precedence)
+    # Small files come a few dozen to a task, which is far too few for their rows.
+    decision = decide(store, SLEEP_KIND, landed_nights(files).hint("rebalance"), precedence)
     write_log(store, decision, files)
     if decision.imported:
         store.append(SLEEP, decision.chosen)
@@ -120,8 +121,7 @@ def _store_activities(store: Store, messages: Messages, decision: Decision) -> N
         _append_missing(store, RECORDS, record_rows(messages, decision.chosen), decision)
 
     def store_laps() -> None:
-        last_id = store.laps.agg(F.max("id")).first()[0] if store.has(LAPS) else None
-        laps = lap_rows(messages, decision.chosen, first_id=(last_id or 0) + 1)
+        laps = lap_rows(messages, decision.chosen, store.reserve_lap_ids)
         _append_missing(store, LAPS, laps, decision)
 
     if decision.imported:
@@ -147,7 +147,7 @@ def _append_missing(store: Store, table: Table, rows: DataFrame, decision: Decis
 
 def _run_and_report(spark: SparkSession, *imports: Callable[[], DataFrame]) -> DataFrame:
     outcomes = reduce(DataFrame.unionByName, side_by_side(spark, *imports))
-    for counts in import_report(outcomes).collect():
+    for counts in import_report(outcomes).collect() if log.isEnabledFor(logging.INFO) else []:
         log.info(
             "%(kind)s files: %(processed)d processed, %(imported)d imported, %(skipped)d skipped"
             " (%(duplicate)d duplicate, %(rejected)d rejected)",

@@ -33,6 +33,10 @@ def raw_messages(files: DataFrame) -> DataFrame:
         for message in MESSAGE_TYPES
     }
     named = files.where(ACTIVITY_KIND.has_name()).select(*FILE, "landed_at", "content")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if named.rdd.getNumPartitions() < cores:
+        # Too few splits to keep the cluster busy, and so few bytes that spreading them is cheap.
+        named = named.repartition(cores, *FILE)
     schema = f"{named.drop('content').schema.toNullable().toDDL()}, {MESSAGE_COLUMNS}"
     type_names = _map_sql({message.number: message.name for message in MESSAGE_TYPES})
     return (

@@ -22,7 +22,7 @@ class Messages:
     """A batch of decoded files, whatever form they came in.
 
     ``files`` names every file at least once, with ``landed_at`` and any ``error``. The others hold
-    the messages by file and ``message_index``, records possibly more than once. Sessions keep their
+    the messages by file and ``message_index``, possibly more than once. Sessions keep their
     ``has_<column>`` flags, since a field that is present but null overrides an earlier session's
     and an absent one doesn't.
     """
@@ -51,14 +51,14 @@ def typed_messages(rows: DataFrame, message: MessageType, read: FieldReader) ->
 def text_messages(rows: DataFrame) -> Messages:
     """Read messages that another decoder left as lists of (name, text) fields.
 
-    If a name repeats within a message, the last one counts. Repeated sessions and laps are
-    dropped here; the many records lose their repeats in a shuffle that they need anyway.
+    If a name repeats within a message, the last one counts. Repeated rows are left to the
+    shuffles that merge sessions and number laps and records.
     """
     files = rows.select(*FILE, "error").distinct()
     return Messages(
         files=files.withColumn("landed_at", F.lit(None).cast("timestamp_ntz")),
-        sessions=typed_messages(rows.distinct(), SESSION, _read_text_fields),
-        laps=typed_messages(rows, LAP, _read_text_fields).dropDuplicates(MESSAGE),
+        sessions=typed_messages(rows, SESSION, _read_text_fields),
+        laps=typed_messages(rows, LAP, _read_text_fields),
         records=typed_messages(rows, RECORD, _read_text_fields),
     )
 

@@ -129,6 +129,15 @@ class Store:
         folders = [*kept, *(months if table.by_month else [name])]
         rewrites.publish(number=rewrites.edition() + 1, folders=folders)
 
+    def reserve_lap_ids(self, count: int) -> int:
+        """The first of ``count`` unused ids in a row. Only the first call has to read the laps."""
+        counter = Pointer(self.spark, f"{self.path}/{schemas.LAPS.name}.ids")
+        last = counter.read().get("last")
+        if last is None and self.has(schemas.LAPS):
+            last = self.laps.agg(F.max("id")).first()[0]
+        counter.publish(last=(last or 0) + count)
+        return (last or 0) + 1
+
     def branch(self, *tables: Table) -> "Branch":
         """A scratch store that starts with the given tables of this one and no others."""
         return Branch(self, tables)
