@@ -27,7 +27,7 @@ from stridelake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BYTES_AT_ONCE = 64 << 20
+_BYTES_AT_ONCE = 16 << 20
 # A sequence's id is its partition followed by this many bits of a counter.
 _COUNTER_BITS = 33
 # open_fill is the length of a sequence that climbs on, and null once it is final.

@@ -102,7 +102,7 @@ class WordMemo:
 
     LONGEST_WORD = 64
 
-    def __init__(self, capacity: int = 600_000):
+    def __init__(self, capacity: int = 250_000):
         self._capacity = capacity
         self._known = {}
 
