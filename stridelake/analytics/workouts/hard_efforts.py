@@ -1,18 +1,20 @@
 """Sustained stretches in heart-rate zones 3 to 5."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.functions.dates import from_epoch_second
 from stridelake.functions.zones import HR_EDGES, MAX_HR
-from stridelake.operators.blocks import BLOCK, so_far
+from stridelake.operators.blocks import BLOCK, fold_groups, highest, so_far, total
 from stridelake.operators.timeline import (
     BLOCK_SECONDS,
     MAX_GAP_SECONDS,
     in_time_order,
+    time_block,
     time_blocks_with_margins,
 )
 from stridelake.schemas import ACTIVITY
+from stridelake.sources.folders import checkpointed
 from stridelake.sources.store import Store
 
 HARD_FROM_BPM = HR_EDGES[2] + 1
@@ -23,32 +25,32 @@ def hard_effort_intervals(records: DataFrame) -> DataFrame:
     """Each unbroken hard stretch of at least a minute, and the recovery since the one before.
 
     Any other or missing heart rate ends a stretch, and so does a pause. Samples are reduced to
-    stretches block by block; only those, at most about one per minute, meet per activity.
+    stretches, and those are joined up and numbered, all block by block: only one summary row per
+    block meets per activity.
     """
-    by_piece = so_far(Window.partitionBy(*ACTIVITY).orderBy("end"))
-    by_start = Window.partitionBy(*ACTIVITY).orderBy("start")
-    return (
-        _stretches_per_block(records)
-        .withColumn("start", F.max("start").over(by_piece))
-        .groupBy(*ACTIVITY, "start")
+    pieces, start, end = checkpointed(_stretches_per_block(records)), F.col("start"), F.col("end")
+    stretches = (
+        fold_groups(pieces, ACTIVITY, end, before={"last_start": highest(start)})
+        .groupBy(*ACTIVITY, F.coalesce(start, "last_start").alias("start"))
         .agg(
-            F.max("end").alias("end"),
+            F.max(end).alias("end"),
             F.sum("samples").alias("samples"),
             F.sum("beats").alias("beats"),
             F.max("max_hr").alias("max_hr"),
         )
-        .withColumn("duration_s", F.col("end") - F.col("start"))
-        .where(F.col("duration_s") >= MIN_EFFORT_SECONDS)
-        .select(
-            *ACTIVITY,
-            F.row_number().over(by_start).alias("interval_number"),
-            from_epoch_second("start").alias("start_time"),
-            "duration_s",
-            "samples",
-            (F.col("beats") / F.col("samples")).alias("avg_hr"),
-            "max_hr",
-            (F.col("start") - F.lag("end").over(by_start)).alias("recovery_s"),
-        )
+        .where(end - start >= MIN_EFFORT_SECONDS)
+        .withColumn(BLOCK, time_block("start"))
+    )
+    earlier = {"earlier": total(F.lit(1)), "last_end": highest(end)}
+    return fold_groups(stretches, ACTIVITY, start, before=earlier).select(
+        *ACTIVITY,
+        (F.col("earlier") + 1).cast("int").alias("interval_number"),
+        from_epoch_second("start").alias("start_time"),
+        (end - start).alias("duration_s"),
+        "samples",
+        (F.col("beats") / F.col("samples")).alias("avg_hr"),
+        "max_hr",
+        (start - F.col("last_end")).alias("recovery_s"),
     )
 
 
