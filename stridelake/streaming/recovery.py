@@ -20,6 +20,8 @@ def stream_activity_recovery(
     """Append each pair of an activity and its following night to a table, exactly once.
 
     Rows wait for their match in Spark's join state, which holds only the columns of the result.
+    It is keyed by athlete and night. An activity is named after the second in which it starts, so
+    the calendar bounds a key's rows, however busy the account is.
     """
     spark, table = activities.sparkSession, f"{output_dir}/table"
     workouts = started(activities).select(
