@@ -196,6 +196,27 @@ def _in_blocks(filed: DataFrame, layout: Layout, dimension: int) -> DataFrame:
     return blocked.groupBy("block").applyInArrow(as_one_row, schema)
 
 
+def contenders(
+    queries: np.ndarray, vectors: np.ndarray, met: np.ndarray, neighbours: int
+) -> Iterator[np.ndarray]:
+    """Per query, the rows that it has ``met`` and that can be among its nearest, ties included.
+
+    One matrix product estimates all squared distances. It cancels digits for vectors that are far
+    from the origin, so a row is ruled out only if it loses by more than rounding can explain.
+    """
+    products, lengths = queries @ vectors.T, np.square(vectors).sum(axis=1)
+    rounding = 8 * (vectors.shape[1] + 4) * np.finfo(float).eps
+    for product, own_length, is_met in zip(products, np.square(queries).sum(axis=1), met):
+        rows = np.flatnonzero(is_met)
+        if len(rows) > neighbours:
+            both = lengths[rows] + own_length
+            estimate, slack = both - 2 * product[rows], rounding * both + np.finfo(float).tiny
+            bar = np.partition(estimate + slack, neighbours - 1)[neighbours - 1]
+            # Negated, so that an estimate that has overflowed rules nothing out.
+            rows = rows[~(estimate - slack > bar)]
+        yield rows
+
+
 def _nearest_in_block(meeting: dict, neighbours: int) -> pa.RecordBatch:
     """Rerank the entries that each query visits in a block, which is sorted by id."""
     ids, query_ids = (np.frombuffer(meeting[name], np.int64) for name in ("ids", "query_ids"))
@@ -203,9 +224,10 @@ def _nearest_in_block(meeting: dict, neighbours: int) -> pa.RecordBatch:
     vectors = np.frombuffer(meeting["vectors"]).reshape(len(ids), -1)
     queries = np.frombuffer(meeting["queries"]).reshape(len(query_ids), -1)
     visited = np.frombuffer(meeting["visited"], np.uint8).reshape(len(query_ids), -1)
+    met = np.unpackbits(visited, axis=1).view(bool).take(cells, axis=1)
+    shortlists = contenders(queries, vectors, met & (ids != query_ids[:, None]), neighbours)
     found = []
-    for query_id, query, own_cells in zip(query_ids, queries, np.unpackbits(visited, axis=1)):
-        rows = np.flatnonzero(own_cells[cells] & (ids != query_id))
+    for query_id, query, rows in zip(query_ids, queries, shortlists):
         distances = np.sqrt(np.square(vectors[rows] - query).sum(axis=1))
         best = np.argsort(distances, kind="stable")[:neighbours]
         found.append((np.full(len(best), query_id), ids[rows[best]], distances[best]))

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stridelake.llm.multi_index import build_multi_index
+from stridelake.llm.multi_index import build_multi_index, contenders
 from stridelake.llm.quantizer import Quantizer
 from tests.llm.corpus import with_clashing_columns
 from tests.support.compare import assert_same_rows, tuples_of
@@ -47,6 +47,18 @@ def test_recall_against_brute_force(spark, clusters, highest_share):
     assert index.recall(queries) == pytest.approx(recall)
 
 
+@pytest.mark.parametrize(("centre", "scale", "most"), [(0, 1, 60), (1e9, 1, 500), (0, 1e-162, 500)])
+def test_the_shortlist_loses_no_neighbour_or_tie_to_rounding(centre, scale, most):
+    generator = np.random.default_rng(3)
+    points = centre + scale * generator.normal(size=(500, 16))
+    points[::10] = points[0]
+    queries, met = points[:40], generator.random((40, 500)) < 0.6
+    for query, is_met, rows in zip(queries, met, contenders(queries, points, met, 10), strict=True):
+        distances = np.where(is_met, np.linalg.norm(points - query, axis=1), np.inf)
+        nearest = np.flatnonzero(distances <= np.sort(distances)[9])
+        assert set(nearest) <= set(rows) and is_met[rows].all() and len(rows) <= most
+
+
 def test_a_crowded_cell_is_split_and_ties_go_to_the_smaller_id(spark):
     points = np.random.default_rng(2).integers(1, 5, size=(900, 3)).astype(float)
     points[::3] = points[0]
