@@ -26,24 +26,26 @@ def simplify_traces(points: DataFrame, keys: list[str], tolerance: float) -> Dat
     dropped point is within the tolerance of the line between its kept neighbours, and no kept
     inner point could be dropped.
 
-    Each block is thinned on its own. It passes on its kept points and the convex hulls of the
-    spans between them, which is all that is needed to remove the surplus at the seams.
+    Each block is thinned on its own. It passes on its kept points and, only for the spans that a
+    seam can affect, their convex hulls. That is all it takes to remove the surplus at the seams.
     """
 
-    @F.arrow_udf("array<struct<x double, y double, id int, kept boolean>>")
+    @F.arrow_udf("array<struct<x double, y double, id int, kept boolean, settled boolean>>")
     def thin_block(traces: pa.Array) -> pa.Array:
         flat, x, y, is_end, starts = _end_to_end(traces)
         kept = _refine(x, y, is_end, tolerance)
         hulls = _near_hull(x, y, kept) | _near_hull(x, -y, kept)
         kept[hulls] = _prune(x[hulls], y[hulls], kept[hulls], is_end[hulls], tolerance)
-        marked = pa.StructArray.from_arrays([*flat.flatten(), kept], ["x", "y", "id", "kept"])
-        return _regroup(marked, starts, hulls)
+        settled = _settled(x, y, kept, is_end, starts, tolerance)
+        names = ["x", "y", "id", "kept", "settled"]
+        marked = pa.StructArray.from_arrays([*flat.flatten(), kept, settled], names)
+        return _regroup(marked, starts, kept | (hulls & ~settled))
 
     @F.arrow_udf("array<int>")
     def close_seams(traces: pa.Array) -> pa.Array:
         flat, x, y, is_end, starts = _end_to_end(traces)
-        kept = flat.field("kept").to_numpy(zero_copy_only=False)
-        return _regroup(flat.field("id"), starts, _prune(x, y, kept, is_end, tolerance))
+        kept, settled = (np.asarray(flat.field(name)) for name in ("kept", "settled"))
+        return _regroup(flat.field("id"), starts, _prune(x, y, kept, is_end | settled, tolerance))
 
     in_order = F.flatten(F.sort_array(F.collect_list(F.struct(BLOCK, "trace")))["trace"])
     return (
@@ -103,21 +105,49 @@ def _refine(x: np.ndarray, y: np.ndarray, is_end: np.ndarray, tolerance: float)
     return kept
 
 
+def _trial(x: np.ndarray, y: np.ndarray, kept: np.ndarray, fixed: np.ndarray, parity: int):
+    """Every other kept point that is not fixed, and per point its span's error without those."""
+    on_trial = kept & ~fixed & (np.cumsum(kept) % 2 == parity)
+    others = kept & ~on_trial
+    span, _, error = _deviations(x, y, others)
+    return on_trial, _span_maxima(error, others)[span]
+
+
 def _prune(
-    x: np.ndarray, y: np.ndarray, kept: np.ndarray, is_end: np.ndarray, tolerance: float
+    x: np.ndarray, y: np.ndarray, kept: np.ndarray, fixed: np.ndarray, tolerance: float
 ) -> np.ndarray:
     """Drop kept points that are not needed, trying every other one at a time, until none is."""
     parity, idle_passes = 0, 0
     while idle_passes < 2:
-        on_trial = kept & ~is_end & (np.cumsum(kept) % 2 == parity)
-        others = kept & ~on_trial
-        span, _, error = _deviations(x, y, others)
-        surplus = on_trial & (_span_maxima(error, others)[span] <= tolerance)
+        on_trial, error = _trial(x, y, kept, fixed, parity)
+        surplus = on_trial & (error <= tolerance)
         kept = kept & ~surplus
         parity, idle_passes = 1 - parity, 0 if surplus.any() else idle_passes + 1
     return kept
 
 
+def _settled(
+    x: np.ndarray,
+    y: np.ndarray,
+    kept: np.ndarray,
+    is_end: np.ndarray,
+    starts: np.ndarray,
+    tolerance: float,
+) -> np.ndarray:
+    """The points from a trace's first sharp corner to its last, where no seam changes anything.
+
+    A corner is sharp if the line between its neighbours errs by more than twice the tolerance.
+    Then no line at all fits there, so the corner stays whichever points are dropped around it.
+    """
+    sharp = np.zeros(len(x), dtype=bool)
+    for parity in (0, 1):
+        on_trial, error = _trial(x, y, kept, is_end, parity)
+        sharp |= on_trial & (error > 2 * tolerance)
+    passed, lengths = np.append(0, np.cumsum(sharp)), np.diff(starts)
+    at_start, at_end = passed[starts[:-1]].repeat(lengths), passed[starts[1:]].repeat(lengths)
+    return (passed[1:] > at_start) & (passed[:-1] < at_end)
+
+
 def _near_hull(x: np.ndarray, y: np.ndarray, kept: np.ndarray) -> np.ndarray:
     """A set of points that includes the kept ones and the upper convex hull of every span."""
     left = np.arange(len(x))

@@ -166,6 +166,19 @@ def test_traces_are_thinned_across_block_seams(spark, rng):
     assert thinned["flat with noise"][1] == [0, 499]
 
 
+def test_seams_close_beside_the_settled_middles_of_blocks(spark, rng):
+    def rough_and_calm() -> list[float]:
+        steps = [rng.gauss(0, s) for s in rng.choices([0.05, 0.5, 3], k=30) for _ in range(20)]
+        return list(accumulate(steps))
+
+    traces = {key: [(float(n), y, n) for n, y in enumerate(rough_and_calm())] for key in range(60)}
+    points = table(spark, "key x y id", [(key, *p) for key in traces for p in traces[key]])
+    points = points.withColumns({BLOCK: time_block("x", 70), "id": F.col("id").cast("int")})
+    thinned = dict(tuples_of(simplify_traces(points, ["key"], 2), "key", "kept_ids"))
+    for key, trace in traces.items():
+        assert_thinned(trace, thinned[key])
+
+
 def test_altitude_profiles_stay_within_two_metres(spark, store_dir):
     with open_duckdb(store_dir) as connection:
         traces = connection.sql("""
