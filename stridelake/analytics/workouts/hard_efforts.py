@@ -1,6 +1,6 @@
 """Sustained stretches in heart-rate zones 3 to 5."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridelake.functions.dates import from_epoch_second
@@ -25,13 +25,14 @@ def hard_effort_intervals(records: DataFrame) -> DataFrame:
     """Each unbroken hard stretch of at least a minute, and the recovery since the one before.
 
     Any other or missing heart rate ends a stretch, and so does a pause. Samples are reduced to
-    stretches, and those are joined up and numbered, all block by block: only one summary row per
-    block meets per activity.
+    stretches, and those are numbered, block by block. Only the few pieces at a block's edges, and
+    one summary row, meet per activity.
     """
-    pieces, start, end = checkpointed(_stretches_per_block(records)), F.col("start"), F.col("end")
-    stretches = (
-        fold_groups(pieces, ACTIVITY, end, before={"last_start": highest(start)})
-        .groupBy(*ACTIVITY, F.coalesce(start, "last_start").alias("start"))
+    start, end, apart = F.col("start"), F.col("end"), [*ACTIVITY, "inside_block"]
+    stretches = checkpointed(
+        _stretches_per_block(records)
+        .withColumn("start", F.max(start).over(so_far(Window.partitionBy(*apart).orderBy(end))))
+        .groupBy(*apart, "start")
         .agg(
             F.max(end).alias("end"),
             F.sum("samples").alias("samples"),
@@ -57,13 +58,15 @@ def hard_effort_intervals(records: DataFrame) -> DataFrame:
 def _stretches_per_block(records: DataFrame) -> DataFrame:
     """The pieces of stretches that are long enough or may go on in a neighbouring block.
 
-    ``start`` is null on a piece that continues a stretch from the block before.
+    ``start`` is null on a piece that continues a stretch from the block before, and
+    ``inside_block`` on any piece at either edge.
     """
     window, second = in_time_order(), F.col("second")
     is_hard = F.col("heart_rate").between(HARD_FROM_BPM, MAX_HR)
     continues = second - F.lag(F.when(is_hard, second)).over(window) <= MAX_GAP_SECONDS
     opening = F.when(continues, None).when(is_hard & F.col("is_own"), second)
     may_go_on = F.col("end") + MAX_GAP_SECONDS >= (F.col(BLOCK) + 1) * BLOCK_SECONDS
+    at_edge = F.col("start").isNull() | may_go_on
     is_long = F.col("end") - F.col("start") >= MIN_EFFORT_SECONDS
     return (
         time_blocks_with_margins(records, look_back=MAX_GAP_SECONDS)
@@ -77,7 +80,8 @@ def _stretches_per_block(records: DataFrame) -> DataFrame:
             F.sum("heart_rate").alias("beats"),
             F.max("heart_rate").alias("max_hr"),
         )
-        .where(F.col("start").isNull() | may_go_on | is_long)
+        .where(at_edge | is_long)
+        .withColumn("inside_block", F.when(~at_edge, F.col(BLOCK)))
     )
 
 
