@@ -41,6 +41,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_in_broadcast(rows) else rows
 
 
+def broadcast_if_few(rows: DataFrame, count: int, row_bytes: int) -> DataFrame:
+    """``broadcast_if_small`` without a job, for rows that are counted and of a bounded size."""
+    return F.broadcast(rows) if count * row_bytes <= broadcast_limit(rows.sparkSession) else rows
+
+
 def join_by_block(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
     """Inner-join blocked rows to a table with one row per key; the block is the salt."""
     if fits_in_broadcast(groups):

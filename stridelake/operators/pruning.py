@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.dates import id_month
+from stridelake.operators.bloom import may_be_among
 from stridelake.operators.lookups import broadcast_limit
 from stridelake.schemas import ACTIVITY
 
 # The partition column of the activity tables: the yyyyMM digits of activity_id.
 MONTH = "activity_month"
-# On imported samples, their activity's ``sport_group``. Null where it wasn't known.
+# On filed samples, their activity's ``sport_group``. Null where it wasn't known.
 SPORT = "activity_sport"
 
 # The sports that reports single out.
@@ -68,13 +69,14 @@ def near_activities(rows: DataFrame, activities: DataFrame) -> DataFrame:
     return in_extent(rows, activities.agg(extent_of(activities)).first()[0])
 
 
-def narrowed_to(rows: DataFrame, activities: DataFrame, extent: tuple | None = None) -> DataFrame:
-    """``near_activities`` for rows that are about to be shuffled; a known ``extent`` saves a job.
+def narrowed_to(rows: DataFrame, activities: DataFrame) -> DataFrame:
+    """``near_activities`` for rows that are about to be shuffled.
 
-    If the activities' keys are few enough to broadcast, all other activities are dropped too.
+    The rows of other activities are dropped too: all of them if the activities' keys are few enough
+    to broadcast, and otherwise nearly all, by a Bloom filter of bounded size.
     """
-    extent = extent or activities.agg(extent_of(activities)).first()[0]
-    nearby = in_extent(rows, extent)
-    if extent[0] * _BYTES_PER_KEY <= broadcast_limit(rows.sparkSession):
+    extent = activities.agg(extent_of(activities)).first()[0]
+    nearby, count = in_extent(rows, extent), extent[0]
+    if count * _BYTES_PER_KEY <= broadcast_limit(rows.sparkSession):
         return nearby.join(F.broadcast(activities.select(*ACTIVITY)), ACTIVITY, "left_semi")
-    return nearby
+    return nearby.where(may_be_among(activities, ACTIVITY, count))

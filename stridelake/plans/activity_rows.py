@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from stridelake.functions.dates import activity_id_of
 from stridelake.operators.blocks import (
     BLOCK,
-    fold_groups,
     join_block_summaries,
     over_blocks,
     preceding,
-    total,
     within_block,
 )
 from stridelake.operators.pruning import SPORT, sport_group
@@ -22,6 +20,10 @@ from stridelake.sources.fields import SESSION
 from stridelake.sources.folders import checkpointed_with
 from stridelake.sources.messages import Messages
 
+LAP_VALUES = [column for column in LAPS.columns if column != "id"]
+# Spark's increasing ids count a partition's rows below this number.
+_ROWS_PER_PARTITION = 2**33
+
 
 def file_activities(messages: Messages) -> DataFrame:
     """One row per file: the activity it holds, or a null ``activity_id`` and the ``reason``.
@@ -57,20 +59,24 @@ def file_activities(messages: Messages) -> DataFrame:
     )
 
 
-def lap_rows(messages: Messages, chosen: DataFrame, reserve_ids: Callable[[int], int]) -> DataFrame:
-    """The laps of the chosen rows of ``file_activities``, numbered in file order.
+def lap_rows(messages: Messages, chosen: DataFrame) -> DataFrame:
+    """The laps of the chosen rows of ``file_activities``, numbered in file order, without ids."""
+    numbered = _in_file_order(messages.laps, chosen.select(*FILE, "activity_id"), "lap_number")
+    return numbered.dropDuplicates([*FILE, BLOCK, "message_index"]).select(*LAP_VALUES)
+
+
+def with_lap_ids(laps: DataFrame, reserve_ids: Callable[[int], int]) -> tuple[DataFrame, int]:
+    """Laps with unused ids, and their number. ``reserve_ids`` gives the first of so many free ones.
 
-    Their ids count up across all athletes, an hour of starts at a time, from the one that
-    ``reserve_ids`` gives for their number.
+    Partitions take ids in turn, so none has to know another's size, and few ids are left unused.
     """
-    numbered = _in_file_order(messages.laps, chosen.select(*FILE, "activity_id"), "lap_number")
-    once_each = numbered.dropDuplicates([*FILE, BLOCK, "message_index"])
-    by_hour = once_each.withColumn(BLOCK, F.floor(F.col("activity_id") / 10**4))
-    by_hour, figures = checkpointed_with(by_hour, laps=F.count("*"))
-    first_id = reserve_ids(figures["laps"])
-    order = F.struct("activity_id", "athlete_id", "lap_number")
-    counted = fold_groups(by_hour, [], order, before={"id": total(F.lit(1))})
-    return counted.withColumn("id", F.col("id") + first_id).select(*LAPS.columns)
+    tasks, values = laps.sparkSession.sparkContext.defaultParallelism, laps.select(*LAP_VALUES)
+    dealt = values.repartition(tasks, *LAP_VALUES).sortWithinPartitions(*LAP_VALUES)
+    turn = F.monotonically_increasing_id() % _ROWS_PER_PARTITION * tasks + F.spark_partition_id()
+    counted, figures = checkpointed_with(
+        dealt.select(turn.alias("id"), "*"), laps=F.count("*"), ids=F.zeroifnull(F.max("id") + 1)
+    )
+    return counted.withColumn("id", F.col("id") + reserve_ids(figures["ids"])), figures["laps"]
 
 
 def record_rows(messages: Messages, chosen: DataFrame) -> DataFrame:

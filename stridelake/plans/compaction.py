@@ -1,20 +1,31 @@
 """Merging the small files that imports leave, so that the store stays quick to read.
 
-Only the months that have had additions are written again. Readers switch to the merged files in
+Only the months that lie in several parts are written again. Readers switch to the merged files in
 one step, so a compaction may stop anywhere. The replaced files are retired, not deleted: no report
-lists or reads them again, and the storage's retention rules can remove them.
+or stream lists or reads them again, and the storage's retention rules can remove them.
 """
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.operators.pruning import MONTH
-from stridelake.schemas import IMPORT_LOG, REJECTED_FILES, TRAINING_TABLES, Table
+from stridelake.operators.pruning import SPORT
+from stridelake.schemas import (
+    ACTIVITIES,
+    IMPORT_LOG,
+    RECORDS,
+    REJECTED_FILES,
+    TRAINING_TABLES,
+    Table,
+)
 from stridelake.session import side_by_side
-from stridelake.sources.store import Store, with_month
+from stridelake.sources.commits import Parts, part_path
+from stridelake.sources.filing import month_of_part, with_sport
+from stridelake.sources.store import Store, is_filed
 
 log = logging.getLogger(__name__)
 
@@ -43,32 +54,38 @@ def compact_store(store: Store) -> list[Compaction]:
 
 
 def compact_table(store: Store, table: Table) -> Compaction:
-    """Merge one table's additions into it. Without any, nothing is written."""
-    paths_before = _live_paths(store, table)
-    before = _files_and_bytes(store, paths_before)
-    last_rewrite = store.rewrites(table).read()
-    if added := store.additions(table, last_rewrite.get("number", 0)):
-        rows, kept = store.read(table), []
-        if table.by_month and last_rewrite:
-            new = store.spark.read.schema(table.ddl).parquet(*added, recursiveFileLookup=True)
-            (months,) = with_month(new).agg(F.collect_set(MONTH)).first()
-            touched = tuple(f"/{MONTH}={month}" for month in months)
-            kept = [folder for folder in last_rewrite["folders"] if not folder.endswith(touched)]
-            rows = rows.where(F.col(MONTH).isin(months))
-        store.replace(table, rows, kept)
-    paths = _live_paths(store, table)
-    retired = [path for path in paths_before if path not in paths]
-    return Compaction(table.name, *before, *_files_and_bytes(store, paths), retired)
-
-
-def _live_paths(store: Store, table: Table) -> list[str]:
-    rewrites = store.rewrites(table)
-    merged = [f"{rewrites.path}/{folder}" for folder in rewrites.read().get("folders", [])]
-    return merged + store.additions(table, rewrites.edition())
-
-
-def _files_and_bytes(store: Store, paths: list[str]) -> tuple[int, int]:
-    if not paths:
+    """Merge a table's parts into one for each month. If they are so already, nothing is written."""
+    with store.change() as change:
+        parts = change.parts(table)
+        before, merged = _files_and_bytes(store, parts), _to_merge(parts)
+        if merged:
+            rows = change.scan(table, merged, with_commit=True)
+            if table == RECORDS and change.has(ACTIVITIES):
+                rows = _marked(rows, change.activities)
+            change.rewrite(table, merged, rows)
+    after = _files_and_bytes(store, store.parts(table)) if merged else before
+    return Compaction(table.name, *before, *after, [part_path(store.path, p) for p in merged])
+
+
+def _to_merge(parts: Parts) -> Parts:
+    """The parts that share a month. What another tool has written may hold any month."""
+    if not all(map(is_filed, parts)):
+        return parts
+    per_month = Counter(map(month_of_part, parts))
+    return {part: commits for part, commits in parts.items() if per_month[month_of_part(part)] > 1}
+
+
+def _marked(records: DataFrame, activities: DataFrame) -> DataFrame:
+    """Give their sport to the samples that lack it, so that reports can skip them at the scan."""
+    if SPORT not in records.columns:
+        return with_sport(records, activities)
+    unmarked = with_sport(records.where(F.isnull(SPORT)), activities)
+    return records.where(F.isnotnull(SPORT)).unionByName(unmarked)
+
+
+def _files_and_bytes(store: Store, parts: Parts) -> tuple[int, int]:
+    if not parts:
         return 0, 0
+    paths = [part_path(store.path, part) for part in parts]
     files = store.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     return files.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first()

@@ -1,37 +1,41 @@
 """Importing landed files into a store: each activity and night once, and never changed after.
 
-An import writes the log, then laps and records, and activities last, so whoever sees an activity
-sees all of it. It may stop anywhere: running it again adds exactly the rows that are missing.
+Activities, their laps and records, and the log of their files appear in one commit. An import that
+stops before it has changed nothing, so it is simply run again.
 """
 
 import logging
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stridelake.operators.pruning import SPORT, in_extent, narrowed_to
-from stridelake.plans.activity_rows import file_activities, lap_rows, record_rows
+from stridelake.operators.lookups import broadcast_if_few
+from stridelake.operators.pruning import SPORT, narrowed_to
+from stridelake.plans.activity_rows import file_activities, lap_rows, record_rows, with_lap_ids
+from stridelake.plans.arrivals import find_arrivals
 from stridelake.plans.outcomes import (
     BY_NAME,
-    FILE_VERSION,
+    BYTES_PER_FILE_ROW,
+    DUPLICATE,
+    REJECTED,
     Decision,
     decide,
+    has_status,
     import_report,
-    is_marked,
-    marks_of,
-    settled_files,
-    write_log,
+    stored_in_span,
 )
 from stridelake.schemas import (
     ACTIVITIES,
     ACTIVITY,
     ACTIVITY_FILES,
     ACTIVITY_MESSAGES,
+    FILE,
     IMPORT_LOG,
     LAPS,
     RECORDS,
+    REJECTED_FILES,
     SLEEP,
     SLEEP_FILES,
     Table,
@@ -39,121 +43,195 @@ from stridelake.schemas import (
 from stridelake.session import side_by_side
 from stridelake.sources.fit_files import binary_messages, raw_messages
 from stridelake.sources.folders import checkpointed_with, staging_area
-from stridelake.sources.landing import ACTIVITY_KIND, SLEEP_KIND, LandingFolder
+from stridelake.sources.landing import (
+    ACTIVITY_KIND,
+    FILE_VERSION,
+    SLEEP_KIND,
+    FileKind,
+    LandingFolder,
+)
 from stridelake.sources.messages import Messages, text_messages
 from stridelake.sources.sleep_documents import landed_nights
-from stridelake.sources.store import Store
+from stridelake.sources.store import Change, Store, empty_table
 
 log = logging.getLogger(__name__)
 
+# Rejected files are kept whole, so each counts for as many rows as a typical file holds.
+_ROWS_PER_REJECTED_FILE = 500
+
 
 def import_folders(
     spark: SparkSession, activity_root: str, sleep_root: str, store: Store | str
 ) -> DataFrame:
     """Import the landing folders into a new or existing store; return every listed file's outcome.
 
-    Files that an earlier import has settled are counted as skipped without being opened, so a run
-    costs a listing plus the new files. The two kinds are independent, and either root may be
-    empty or absent.
+    The two kinds are independent, and either root may be empty or absent.
     """
     store = store if isinstance(store, Store) else Store(spark, store)
     store.create()
-    activities = LandingFolder(spark, activity_root, ACTIVITY_KIND)
-    nights = LandingFolder(spark, sleep_root, SLEEP_KIND)
-    has_log = store.has(IMPORT_LOG)
-    return _run_and_report(
-        spark,
-        lambda: _import_folder(store, activities, import_activity_files, has_log),
-        lambda: _import_folder(store, nights, import_sleep_files, has_log),
-    )
+    folders = landing_folders(spark, activity_root, sleep_root)
+    outcomes = side_by_side(spark, *[partial(import_folder, store, folder) for folder in folders])
+    return reduce(DataFrame.union, outcomes)
+
+
+def landing_folders(
+    spark: SparkSession, activity_root: str, sleep_root: str
+) -> list[LandingFolder]:
+    return [
+        LandingFolder(spark, activity_root, ACTIVITY_KIND),
+        LandingFolder(spark, sleep_root, SLEEP_KIND),
+    ]
+
+
+def import_folder(
+    store: Store,
+    folder: LandingFolder,
+    listing: DataFrame | None = None,
+    precedence: tuple[str, ...] = BY_NAME,
+    batch_bytes: int | None = None,
+) -> DataFrame:
+    """Import one landing folder, or a ``listing`` just taken of it; return each file's outcome.
+
+    Files that an earlier import has settled count as skipped without being opened, so a run costs a
+    listing plus the new files. With ``batch_bytes``, those are committed step by step.
+    """
+    before, kind = store.snapshot(), folder.kind
+    arrivals = find_arrivals(before, kind, folder.listing() if listing is None else listing)
+    unread, opened = arrivals.new.files, [empty_table(store.spark, IMPORT_LOG)]
+    for lot in arrivals.new.oldest_first(batch_bytes):
+        with store.change() as change:
+            if unread:
+                files = folder.read(lot.listed, lot.files, lot.size)
+                decision = _load_files(change, kind, files, precedence, folder)
+                opened.append(decision.outcomes.select(*IMPORT_LOG.columns))
+                unread -= decision.files
+            if not unread:
+                change.notes |= arrivals.notes
+    if unread:
+        log.warning("%d %s files could not be opened and are left for later", unread, kind.name)
+    _report(outcomes := reduce(DataFrame.union, opened))
+    if settled := arrivals.everything.files - arrivals.new.files:
+        log.info("%s files: %d skipped, as earlier imports had settled them", kind.name, settled)
+        unopened = arrivals.everything.listed.join(arrivals.new.listed, FILE, "left_anti")
+        outcomes = outcomes.union(_as_skipped(before, kind, unopened))
+    return outcomes
 
 
 def import_activity_files(
     store: Store, files: DataFrame, precedence: tuple[str, ...] = BY_NAME
 ) -> DataFrame:
     """Import rows of binary activity files, decoding each once; return their outcomes."""
-    with staging_area(store.spark) as stage:
-        messages = binary_messages(stage(raw_messages(files)))
-        decision = decide(store, ACTIVITY_KIND, file_activities(messages), precedence)
-        write_log(store, decision, files)
-        _store_activities(store, messages, decision)
-    return decision.outcomes.select(*IMPORT_LOG.columns)
-
-
-def import_messages(store: Store, decoded: DataFrame) -> DataFrame:
-    """Import activity files that were decoded elsewhere; return their outcomes."""
-    messages = text_messages(decoded)
-    decision = decide(store, ACTIVITY_KIND, file_activities(messages))
-    write_log(store, decision)
-    _store_activities(store, messages, decision)
-    return decision.outcomes.select(*IMPORT_LOG.columns)
+    return _committed(store, _load_files, ACTIVITY_KIND, files, precedence)
 
 
 def import_sleep_files(
     store: Store, files: DataFrame, precedence: tuple[str, ...] = BY_NAME
 ) -> DataFrame:
     """Import rows of sleep documents; return their outcomes."""
-    # Small files come a few dozen to a task, which is far too few for their rows.
-    decision = decide(store, SLEEP_KIND, landed_nights(files).hint("rebalance"), precedence)
-    write_log(store, decision, files)
-    if decision.imported:
-        store.append(SLEEP, decision.chosen)
-    return decision.outcomes.select(*IMPORT_LOG.columns)
+    return _committed(store, _load_files, SLEEP_KIND, files, precedence)
 
 
-def _import_folder(
-    store: Store, folder: LandingFolder, import_files: Callable, has_log: bool
-) -> DataFrame:
-    landed = folder.landed()
-    if not has_log:
-        return import_files(store, landed.read(F.lit(True)))
-    listed = landed.listing().join(settled_files(store, folder.kind), FILE_VERSION, "left")
-    listed, figures = checkpointed_with(listed, unsettled=marks_of(F.col("status").isNull()))
-    to_open = is_marked(figures["unsettled"])
-    skipped = listed.where(~to_open).select(*IMPORT_LOG.columns)
-    if not figures["unsettled"][0]:
-        return skipped
-    return import_files(store, landed.read(to_open)).union(skipped)
-
-
-def _store_activities(store: Store, messages: Messages, decision: Decision) -> None:
-    def store_records() -> None:
-        _append_missing(store, RECORDS, record_rows(messages, decision.chosen), decision)
-
-    def store_laps() -> None:
-        laps = lap_rows(messages, decision.chosen, store.reserve_lap_ids)
-        _append_missing(store, LAPS, laps, decision)
+def import_messages(store: Store, decoded: DataFrame) -> DataFrame:
+    """Import activity files that were decoded elsewhere; return their outcomes."""
+
+    def load(change: Change, messages: Messages) -> Decision:
+        decision = decide(change, ACTIVITY_KIND, file_activities(messages))
+        _write(change, ACTIVITY_KIND, decision, messages)
+        return decision
 
+    return _committed(store, load, text_messages(decoded))
+
+
+def _committed(store: Store, load: Callable[..., Decision], *arguments) -> DataFrame:
+    store.create()
+    with store.change() as change:
+        decision = load(change, *arguments)
+    return decision.outcomes.select(*IMPORT_LOG.columns)
+
+
+def _load_files(
+    change: Change,
+    kind: FileKind,
+    files: DataFrame,
+    precedence: tuple[str, ...],
+    folder: LandingFolder | None = None,
+) -> Decision:
+    """Decide on files with their content, which come from a table or from a ``folder``."""
+    with staging_area(change.spark) as stage:
+        messages = None
+        if kind == ACTIVITY_KIND:
+            messages = binary_messages(stage(raw_messages(files, is_spread=folder is not None)))
+        held = file_activities(messages) if messages else landed_nights(files)
+        decision = decide(change, kind, held, precedence)
+        with_content = folder.with_content if folder else partial(decision.with_content_from, files)
+        _write(change, kind, decision, messages, with_content)
+    return decision
+
+
+def _write(
+    change: Change,
+    kind: FileKind,
+    decision: Decision,
+    messages: Messages | None,
+    with_content: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Write all that follows from a decision. None of it counts yet, so the order is free."""
+    chosen = broadcast_if_few(decision.chosen, decision.imported, BYTES_PER_FILE_ROW)
+
+    def write_records() -> None:
+        change.append(RECORDS, _missing(change, RECORDS, record_rows(messages, chosen), decision))
+
+    def write_laps() -> None:
+        laps = _missing(change, LAPS, lap_rows(messages, chosen), decision)
+        change.append(LAPS, *with_lap_ids(laps, change.reserve_lap_ids))
+
+    writes = [write_records, write_laps] if decision.imported and messages else []
     if decision.imported:
-        side_by_side(store.spark, store_records, store_laps)
-        store.append(ACTIVITIES, decision.chosen)
+        writes.append(partial(change.append, kind.table, decision.chosen, decision.files))
+    if decision.news:
+        writes.append(partial(change.append, IMPORT_LOG, decision.unlogged, decision.files))
+    if with_content and (rejects := decision.new_rejects[0]):
+        kept = with_content(decision.unlogged.where(has_status(REJECTED)))
+        weight = max(rejects * _ROWS_PER_REJECTED_FILE, decision.files)
+        writes.append(partial(change.append, REJECTED_FILES, kept, weight))
+    side_by_side(change.spark, *writes)
 
 
-def _append_missing(store: Store, table: Table, rows: DataFrame, decision: Decision) -> None:
-    """Append the laps or records of new activities, except those that the table already has.
+def _missing(store: Store, table: Table, rows: DataFrame, decision: Decision) -> DataFrame:
+    """The laps or records of new activities, except those that the table already has.
 
-    It has some only after a stopped import or a lost activity. That is checked on distinct
-    activity keys, and only then are stored and new rows shuffled to be compared.
+    It has some only if another tool lost their activity. That is checked on distinct activity keys,
+    and only then are stored and new rows shuffled to be compared.
     """
-    if store.has(table):
-        nearby = in_extent(store.read(table).drop(SPORT), decision.extent)
-        begun = nearby.select(*ACTIVITY).distinct().join(decision.chosen, ACTIVITY, "left_semi")
-        begun, figures = checkpointed_with(begun, activities=F.count("*"))
-        if figures["activities"]:
-            numbered = [*ACTIVITY, table.numbered_by]
-            rows = rows.join(narrowed_to(nearby, begun), numbered, "left_anti")
-    store.append(table, rows)
-
-
-def _run_and_report(spark: SparkSession, *imports: Callable[[], DataFrame]) -> DataFrame:
-    outcomes = reduce(DataFrame.unionByName, side_by_side(spark, *imports))
+    if not store.parts(table, decision.span[0]):
+        return rows
+    nearby = stored_in_span(store, table, decision.span)
+    if SPORT in nearby.columns:
+        # Samples that carry a sport have an activity, and the scan skips their files.
+        nearby = nearby.where(F.col(SPORT).isNull())
+    orphaned = nearby.select(*ACTIVITY).distinct().join(decision.chosen, ACTIVITY, "left_semi")
+    orphaned, figures = checkpointed_with(orphaned, activities=F.count("*"))
+    if not figures["activities"]:
+        return rows
+    return rows.join(narrowed_to(nearby, orphaned), [*ACTIVITY, table.numbered_by], "left_anti")
+
+
+def _as_skipped(store: Store, kind: FileKind, settled: DataFrame) -> DataFrame:
+    """What settled files would give if read again: the rejected the same, the rest duplicates."""
+    logged = store.read(IMPORT_LOG).where(F.col("kind") == kind.name)
+    status = F.when(has_status(REJECTED), REJECTED).otherwise(DUPLICATE)
+    reason = F.when(has_status(REJECTED), F.col("reason")).otherwise("seen by an earlier import")
+    earlier = logged.join(settled, FILE_VERSION, "left_semi").dropDuplicates(FILE_VERSION)
+    return earlier.withColumns({"status": status, "reason": reason}).select(*IMPORT_LOG.columns)
+
+
+def _report(outcomes: DataFrame) -> None:
     for counts in import_report(outcomes).collect() if log.isEnabledFor(logging.INFO) else []:
         log.info(
             "%(kind)s files: %(processed)d processed, %(imported)d imported, %(skipped)d skipped"
             " (%(duplicate)d duplicate, %(rejected)d rejected)",
             counts.asDict(),
         )
-    return outcomes
 
 
 def _trial_of_messages(spark: SparkSession, store_dir: str, table: Table) -> DataFrame:
@@ -166,12 +244,13 @@ def _trial_of_messages(spark: SparkSession, store_dir: str, table: Table) -> Dat
 def _trial_of_files(spark: SparkSession, store_dir: str) -> DataFrame:
     source = Store(spark, store_dir)
     trial = source.branch(ACTIVITIES, SLEEP)
-    _run_and_report(
+    side_by_side(
         spark,
         lambda: import_activity_files(trial, source.read(ACTIVITY_FILES)),
         lambda: import_sleep_files(trial, source.read(SLEEP_FILES)),
     )
-    return trial.read(IMPORT_LOG)
+    _report(logged := trial.read(IMPORT_LOG))
+    return logged
 
 
 def query_import_activities(spark: SparkSession, store_dir: str) -> DataFrame:

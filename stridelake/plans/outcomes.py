@@ -1,8 +1,8 @@
 """Deciding what becomes of each landed file, and keeping the import log.
 
 A file is ``rejected`` if it cannot be read, ``imported`` if it is the first to bring an activity or
-night that the store lacks, and a ``duplicate`` otherwise. The log is written before the data, so
-it also tells a restarted import which file the stopped one had begun to store.
+night that the store lacks, and a ``duplicate`` otherwise. The log is committed together with the
+rows, so a file that it lists is settled.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.operators.lookups import broadcast_limit
-from stridelake.operators.pruning import bounds, extent_of, in_extent, within
-from stridelake.schemas import FILE, IMPORT_LOG, REJECTED_FILES
+from stridelake.operators.lookups import broadcast_if_few
+from stridelake.operators.pruning import bounds, within
+from stridelake.schemas import FILE, IMPORT_LOG, Table
+from stridelake.sources.filing import month_of
 from stridelake.sources.folders import checkpointed_with
-from stridelake.sources.landing import FileKind
+from stridelake.sources.landing import FILE_VERSION, FileKind
 from stridelake.sources.store import Store
 
 IMPORTED, DUPLICATE, REJECTED = "imported", "duplicate", "rejected"
@@ -24,24 +25,22 @@ IMPORTED, DUPLICATE, REJECTED = "imported", "duplicate", "rejected"
 BY_NAME = ("file_name",)
 BY_ARRIVAL = ("landed_at", "file_name")
 
-# A file that is replaced under the same name lands anew and is judged anew.
-FILE_VERSION = [*FILE, "landed_at"]
-
-_BUCKET_SQL = "pmod(hash(athlete_id, file_name), 16384)"
 # More than a file's name, kind and reason take together.
-_BYTES_PER_LOG_ROW = 512
+BYTES_PER_FILE_ROW = 512
+_BUCKET_SQL = "pmod(hash(athlete_id, file_name), 16384)"
 
 
 @dataclass(frozen=True)
 class Decision:
     """Each file's row with the log's columns, and figures taken while those were computed.
 
-    ``news`` counts the outcomes that the log lacks, and ``new_rejects`` marks the rejected among
-    them. ``extent`` bounds the files' keys.
+    ``span`` is the ``span_in`` their table of the files' keys. ``news`` counts the outcomes that
+    the log lacks, and ``new_rejects`` marks the rejected among them.
     """
 
     outcomes: DataFrame
-    extent: Sequence
+    span: Sequence
+    files: int
     imported: int
     news: int
     new_rejects: Sequence
@@ -50,24 +49,33 @@ class Decision:
     def chosen(self) -> DataFrame:
         return self.outcomes.where(has_status(IMPORTED))
 
+    @property
+    def unlogged(self) -> DataFrame:
+        return self.outcomes.where(_is_news()).select(*IMPORT_LOG.columns)
+
+    def with_content_from(self, files: DataFrame, rejects: DataFrame) -> DataFrame:
+        """Add the newly rejected files' content from a table, most of which is not read again."""
+        count, buckets, landed = self.new_rejects
+        in_buckets = F.expr(f"{_BUCKET_SQL} IN ({', '.join(map(str, buckets))})")
+        nearby = files.where(in_buckets & within("landed_at", "timestamp_ntz", landed))
+        contents = nearby.select(*FILE, F.col("content").cast("binary").alias("content"))
+        return contents.join(broadcast_if_few(rejects, count, BYTES_PER_FILE_ROW), FILE)
+
 
 def has_status(status: str) -> Column:
     return F.col("status") == status
 
 
-def marks_of(chosen: Column) -> Column:
-    """Aggregate: the chosen files' number, and a summary of bounded size for ``is_marked``."""
-    buckets = F.collect_set(F.when(chosen, F.expr(_BUCKET_SQL)))
-    return F.struct(F.count_if(chosen), buckets, bounds(F.when(chosen, F.col("landed_at"))))
+def span_in(table: Table) -> Column:
+    """Aggregate: the months, and the lowest and highest value, of what a table is filed by."""
+    return F.struct(F.collect_set(month_of(table)), bounds(table.filed_by))
 
 
-def is_marked(marks: Sequence) -> Column:
-    """A filter that keeps the marked files and few others, and that a scan can skip files by."""
-    count, buckets, landed = marks
-    if not count:
-        return F.lit(False)
-    in_buckets = F.expr(f"{_BUCKET_SQL} IN ({', '.join(map(str, buckets))})")
-    return in_buckets & within("landed_at", "timestamp_ntz", landed)
+def stored_in_span(store: Store, table: Table, span: Sequence) -> DataFrame:
+    """A table's rows within a ``span_in`` it, which cost the same however long its history is."""
+    (months, ends), column = span, table.filed_by
+    is_near = within(column, table.types[column], ends) | F.col(column).isNull()
+    return store.read(table, months).where(is_near)
 
 
 def decide(
@@ -78,18 +86,17 @@ def decide(
     Each row holds the key column of ``kind``, or null there and a ``reason``. The winner of a key
     is found by aggregation, so any number of copies of one file cost no more than distinct files.
     """
-    extent = extent_of(files) if kind.table.by_month else bounds(kind.item)
-    files, seen = checkpointed_with(files, extent=extent, landed=bounds("landed_at"))
-    files = _with_earlier_choice(store, kind, files, seen["landed"])
-    key = ["athlete_id", kind.item]
-    rank = F.struct(~F.col("was_chosen").eqNullSafe(True), *precedence)
+    files, seen = checkpointed_with(
+        files, count=F.count("*"), keys=span_in(kind.table), landed=span_in(IMPORT_LOG)
+    )
     winners = (
         files.where(F.col(kind.item).isNotNull())
-        .groupBy(*key)
-        .agg(F.min_by("file_name", rank).alias("file_name"))
-        .join(_stored_keys(store, kind, seen["extent"]), key, "left_anti")
+        .groupBy(*kind.key)
+        .agg(F.min_by("file_name", F.struct(*precedence)).alias("file_name"))
+        .join(stored_in_span(store, kind.table, seen["keys"]), kind.key, "left_anti")
         .select(*FILE, F.lit(True).alias("is_chosen"))
     )
+    files = files.join(broadcast_if_few(winners, seen["count"], BYTES_PER_FILE_ROW), FILE, "left")
     status = (
         F.when(F.col(kind.item).isNull(), REJECTED)
         .when(F.col("is_chosen"), IMPORTED)
@@ -98,46 +105,18 @@ def decide(
     reason = F.when(status == DUPLICATE, "stored from another file").otherwise(F.col("reason"))
     item = F.col(kind.item).cast("string")
     logged = {"kind": F.lit(kind.name), "item": item, "status": status, "reason": reason}
+    is_new_reject = _is_news() & has_status(REJECTED)
     outcomes, figures = checkpointed_with(
-        files.join(winners, FILE, "left").withColumns(logged),
+        _with_is_logged(store, kind, files, seen["landed"]).withColumns(logged),
         imported=F.count_if(has_status(IMPORTED)),
         news=F.count_if(_is_news()),
-        new_rejects=marks_of(_is_news() & has_status(REJECTED)),
+        new_rejects=F.struct(
+            F.count_if(is_new_reject),
+            F.collect_set(F.when(is_new_reject, F.expr(_BUCKET_SQL))),
+            bounds(F.when(is_new_reject, F.col("landed_at"))),
+        ),
     )
-    return Decision(outcomes, seen["extent"], **figures)
-
-
-def write_log(store: Store, decision: Decision, files: DataFrame | None = None) -> None:
-    """Log the outcomes that are news, and keep the content of the rejected among ``files``."""
-    news, rejects = decision.outcomes.where(_is_news()), decision.new_rejects[0]
-    if files is not None and rejects:
-        unkept = news.where(has_status(REJECTED)).select(*FILE_VERSION, "kind", "reason")
-        unkept = unkept.join(store.read(REJECTED_FILES), [*FILE_VERSION, "kind"], "left_anti")
-        if rejects * _BYTES_PER_LOG_ROW <= broadcast_limit(store.spark):
-            unkept = F.broadcast(unkept)
-        reread = files.where(is_marked(decision.new_rejects))
-        contents = reread.select(*FILE, F.col("content").cast("binary").alias("content"))
-        store.append(REJECTED_FILES, contents.join(unkept, FILE))
-    if decision.news:
-        store.append(IMPORT_LOG, news)
-
-
-def settled_files(store: Store, kind: FileKind) -> DataFrame:
-    """The outcome that each logged file would have if it were read again, where that is certain.
-
-    A rejected file stays rejected, and one whose activity or night is stored is now a duplicate.
-    The files of a stopped import are logged but not settled.
-    """
-    logged = store.read(IMPORT_LOG).where(F.col("kind") == kind.name)
-    stored = store.read(kind.table).select(
-        "athlete_id", F.col(kind.item).cast("string").alias("item")
-    )
-    known = (
-        logged.join(stored, ["athlete_id", "item"], "left_semi")
-        .withColumns({"status": F.lit(DUPLICATE), "reason": F.lit("seen by an earlier import")})
-        .distinct()
-    )
-    return logged.where(has_status(REJECTED)).unionByName(known)
+    return Decision(outcomes, seen["keys"], seen["count"], **figures)
 
 
 def import_report(outcomes: DataFrame, *by: str) -> DataFrame:
@@ -151,27 +130,17 @@ def import_report(outcomes: DataFrame, *by: str) -> DataFrame:
 
 
 def _is_news() -> Column:
-    return F.col("was_chosen").isNull() | (has_status(IMPORTED) & ~F.col("was_chosen"))
+    return F.col("is_logged").isNull() | has_status(IMPORTED)
 
 
-def _with_earlier_choice(store: Store, kind: FileKind, files: DataFrame, landed: list) -> DataFrame:
-    """Add ``was_chosen``: whether the log has the file as imported, null if it lacks the file."""
-    if not store.has(IMPORT_LOG):
-        return files.withColumn("was_chosen", F.lit(None).cast("boolean"))
-    in_range = F.col("landed_at").isNull() | within("landed_at", "timestamp_ntz", landed)
+def _with_is_logged(store: Store, kind: FileKind, files: DataFrame, landed: Sequence) -> DataFrame:
+    """Add ``is_logged``, which is null for the files that the log lacks."""
     # Joining on a struct lets the null landing times of decoded messages match.
     version = F.struct(*FILE_VERSION).alias("version")
     earlier = (
-        store.read(IMPORT_LOG)
-        .where((F.col("kind") == kind.name) & in_range)
-        .groupBy(version)
-        .agg(F.bool_or(has_status(IMPORTED)).alias("was_chosen"))
+        stored_in_span(store, IMPORT_LOG, landed)
+        .where(F.col("kind") == kind.name)
+        .select(version, F.lit(True).alias("is_logged"))
+        .distinct()
     )
     return files.select("*", version).join(earlier, "version", "left").drop("version")
-
-
-def _stored_keys(store: Store, kind: FileKind, extent: Sequence) -> DataFrame:
-    stored = store.read(kind.table)
-    if kind.table.by_month:
-        return in_extent(stored, extent)
-    return stored.where(within(kind.item, kind.table.types[kind.item], extent))

@@ -49,11 +49,12 @@ def upsert_profiles(store: Store, edits: DataFrame) -> DataFrame:
     if figures["edits"]:
         store.append(PROFILE_EDITS, unseen)
     history, original = store.read(PROFILE_EDITS), store.read(ZONE_PROFILES)
-    side_by_side(
-        store.spark,
-        lambda: store.replace(REFUSED_EDITS, refused_edits(history)),
-        lambda: store.replace(CURRENT_PROFILES, merged_profiles(original, history)),
-    )
+    with store.change() as change:
+        side_by_side(
+            store.spark,
+            lambda: change.replace(REFUSED_EDITS, refused_edits(history)),
+            lambda: change.replace(CURRENT_PROFILES, merged_profiles(original, history)),
+        )
     return store.profiles
 
 

@@ -17,10 +17,10 @@ from stridelake.operators.asof import asof_join
 from stridelake.operators.lookups import left_join_salted
 from stridelake.operators.pruning import SPORT, sport_group
 from stridelake.operators.timeline import RECORDS_PER_BLOCK
-from stridelake.schemas import ACTIVITIES, ACTIVITY, ATHLETE, LAPS, RECORDS, Table
+from stridelake.schemas import ACTIVITY, ATHLETE, LAPS, RECORDS, Table
 from stridelake.session import side_by_side
 from stridelake.sources.folders import child_names, scratch_folder, staging_area
-from stridelake.sources.store import Store
+from stridelake.sources.store import Change, Store
 
 REPAIR_LOG = Table(
     "repair_log",
@@ -39,6 +39,7 @@ QUARANTINES = {
 }
 
 _COPIED_AS_THEY_ARE = (
+    schemas.ACTIVITIES,
     schemas.SLEEP,
     schemas.ZONE_PROFILES,
     schemas.PROFILE_EDITS,
@@ -54,24 +55,26 @@ _IDS_PER_DAY = 10**6
 def repair_store(store: Store, copy_dir: str) -> DataFrame:
     """Write the copy, its ``QUARANTINES`` and its ``REPAIR_LOG`` to a new folder; return the log.
 
-    Activities are written last, so a copy that reports can open is complete.
+    All of it appears in one commit, so a copy that reports can open is complete.
     """
     if child_names(store.spark, str(copy_dir)):
         raise FileExistsError(f"{copy_dir} is not empty")
-    copy, activities = Store(store.spark, copy_dir), store.activities
+    store, repaired = store.snapshot(), Store(store.spark, copy_dir)
+    activities = store.activities
     in_range = (speed_kmh() >= 0) & (speed_kmh() < MAX_RUNNING_KMH)
     faults = {
         "hr_cleared": ("heart_rate", ~has_plausible_hr()),
         "speed_cleared": ("speed", (F.col(SPORT) == "running") & ~in_range),
     }
-    side_by_side(
-        store.spark,
-        lambda: _repair(copy, LAPS, _relinked(store.laps, activities), activities, "id", {}),
-        lambda: _repair(copy, RECORDS, store.records, activities, "record_number", faults),
-        *[partial(copy.append, t, store.read(t)) for t in _COPIED_AS_THEY_ARE if store.has(t)],
-    )
-    copy.append(ACTIVITIES, activities)
-    return copy.read(REPAIR_LOG)
+    laps, unchanged = _relinked(store.laps, activities), filter(store.has, _COPIED_AS_THEY_ARE)
+    with repaired.change() as copy:
+        side_by_side(
+            store.spark,
+            lambda: _repair(copy, LAPS, laps, activities, "id", {}),
+            lambda: _repair(copy, RECORDS, store.records, activities, "record_number", faults),
+            *[partial(copy.append, table, store.read(table)) for table in unchanged],
+        )
+    return repaired.read(REPAIR_LOG)
 
 
 def _relinked(laps: DataFrame, activities: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def _relinked(laps: DataFrame, activities: DataFrame) -> DataFrame:
 
 
 def _repair(
-    copy: Store,
+    copy: Change,
     table: Table,
     rows: DataFrame,
     activities: DataFrame,

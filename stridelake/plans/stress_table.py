@@ -65,7 +65,7 @@ def _with_action(after: DataFrame, before: DataFrame) -> DataFrame:
 
 def query_merge_daily_stress(spark: SparkSession, store_dir: str) -> DataFrame:
     """Build the daily stress table in scratch space, then merge in the landed messages."""
-    store = Store(spark, store_dir)
+    store = Store(spark, store_dir).snapshot()
     table = DailyStressTable(spark, scratch_folder(spark, "daily-stress"))
     table.merge(store.activities, store.records)
 

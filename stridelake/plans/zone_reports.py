@@ -51,8 +51,9 @@ class ZoneReports:
 
     def rescore(self) -> None:
         """Build the reports, or rewrite the whole history of athletes whose zones have changed."""
-        activities, records = started(self.store.activities), self.store.records
-        zones = self.store.profiles.select(*ATHLETE, *map(usable, _ZONE_LISTS))
+        store = self.store.snapshot()
+        activities, records = started(store.activities), store.records
+        zones = store.profiles.select(*ATHLETE, *map(usable, _ZONE_LISTS))
         zones = zones.dropna("all", subset=_ZONE_LISTS)
         if earlier := self._zones_used.read().get("folders", []):
             used = self._zones_used.scan(zones.schema.toDDL(), earlier).select(zones.columns)

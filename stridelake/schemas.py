@@ -4,7 +4,7 @@ Timestamps are GMT in whole seconds and carry no zone. Two athletes who start in
 share an ``activity_id``, so an activity is always named by the pair in ``ACTIVITY``.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 ATHLETE = ["athlete_id"]
 ACTIVITY = ["athlete_id", "activity_id"]
@@ -16,13 +16,13 @@ FILE = ["athlete_id", "file_name"]
 class Table:
     """A table's name and columns.
 
-    ``by_month`` tables are partitioned by their activity's month, and ``numbered_by`` is the column
-    that counts their rows within an activity. An ``optional`` table reads as empty if it is absent.
+    A table is partitioned by the month of ``filed_by``, an activity's id, a date or a time.
+    ``numbered_by`` counts its rows within an activity. An absent ``optional`` table reads as empty.
     """
 
     name: str
     types: dict[str, str]
-    by_month: bool = False
+    filed_by: str | None = None
     numbered_by: str | None = None
     optional: bool = False
 
@@ -30,6 +30,10 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def by_activity(self) -> bool:
+        return self.filed_by == "activity_id"
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
@@ -55,7 +59,7 @@ ACTIVITIES = Table(
         "workout_rpe": "int",
         "workout_feel": "int",
     },
-    by_month=True,
+    filed_by="activity_id",
 )
 
 LAPS = Table(
@@ -74,7 +78,7 @@ LAPS = Table(
         "calories": "double",
         "lap_trigger": "string",
     },
-    by_month=True,
+    filed_by="activity_id",
     numbered_by="lap_number",
 )
 
@@ -93,7 +97,7 @@ RECORDS = Table(
         "speed": "double",
         "altitude": "double",
     },
-    by_month=True,
+    filed_by="activity_id",
     numbered_by="record_number",
 )
 
@@ -113,6 +117,7 @@ SLEEP = Table(
         "avg_overnight_hrv": "double",
         "resting_heart_rate": "int",
     },
+    filed_by="sleep_id",
 )
 SLEEP_MEASURES = [column for column in SLEEP.columns if column not in NIGHT]
 
@@ -173,15 +178,55 @@ ACTIVITY_MESSAGES = Table(
 IMPORT_LOG = Table(
     "import_log",
     {**_LANDED_FILE, "kind": "string", "item": "string", "status": "string", "reason": "string"},
+    filed_by="landed_at",
     optional=True,
 )
 REJECTED_FILES = Table(
     "rejected_files",
     {**_LANDED_FILE, "kind": "string", "reason": "string", "content": "binary"},
+    filed_by="landed_at",
+    optional=True,
+)
+
+# Every file of the landing trees at the last reconciliation, with what became of it.
+LANDING_ACCOUNT = Table(
+    "landing_account",
+    {
+        "kind": "string",
+        "path": "string",
+        "athlete_id": "bigint",
+        "status": "string",
+        "size_bytes": "bigint",
+        "stored_rows": "bigint",
+    },
+)
+
+# One row per table of each one-person database file that a migration has opened.
+MIGRATION_LOG = Table(
+    "migration_log",
+    {
+        **_LANDED_FILE,
+        "table_name": "string",
+        "status": "string",
+        "reason": "string",
+        "rows_in_file": "bigint",
+        "rows_added": "bigint",
+        "rows_skipped": "bigint",
+    },
     optional=True,
 )
 
 TRAINING_TABLES = (ACTIVITIES, LAPS, RECORDS, SLEEP)
+
+# The files that have replaced a stored activity or night, and the rows that each has replaced.
+REVISIONS = Table("revisions", {**_LANDED_FILE, "kind": "string", "item": "string"}, optional=True)
+REPLACED = {
+    table.name: replace(
+        table, name=f"replaced_{table.name}", types=table.types | _LANDED_FILE, optional=True
+    )
+    for table in TRAINING_TABLES
+}
+
 ALL_TABLES = (
     *TRAINING_TABLES,
     ZONE_PROFILES,
@@ -193,4 +238,11 @@ ALL_TABLES = (
     IMPORT_LOG,
     REJECTED_FILES,
 )
-DERIVED_TABLES = (CURRENT_PROFILES, REFUSED_EDITS)
+DERIVED_TABLES = (
+    CURRENT_PROFILES,
+    REFUSED_EDITS,
+    LANDING_ACCOUNT,
+    MIGRATION_LOG,
+    REVISIONS,
+    *REPLACED.values(),
+)

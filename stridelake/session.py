@@ -1,12 +1,15 @@
 """Starting a Spark session, running jobs side by side and shipping code to executors."""
 
+import json
 import sys
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource
 
 Result = TypeVar("Result")
 
@@ -21,6 +24,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_registered_sources: WeakKeyDictionary[SparkSession, set[type]] = WeakKeyDictionary()
+
 
 def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to the cluster."""
@@ -44,3 +49,15 @@ def ship_with_tasks(module_name: str) -> None:
     Executors then need only NumPy and PyArrow, not an installed copy of this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def read_stream_from(
+    spark: SparkSession, source: type[DataSource], ddl: str, settings: dict
+) -> DataFrame:
+    """A stream from one of this package's data sources, which gets its ``settings`` as JSON."""
+    if source not in _registered_sources.setdefault(spark, set()):
+        # Otherwise a restarted stream from such a source ends after replaying its last batch.
+        spark.conf.set("spark.sql.streaming.triggerAvailableNowWrapper.enabled", "true")
+        spark.dataSource.register(source)
+        _registered_sources[spark].add(source)
+    return spark.readStream.load(None, source.name(), ddl, settings=json.dumps(settings))

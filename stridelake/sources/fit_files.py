@@ -21,11 +21,12 @@ log = logging.getLogger(__name__)
 _LAST_FIT_TIME = (datetime.max - FIT_EPOCH) // timedelta(seconds=1)
 
 
-def raw_messages(files: DataFrame) -> DataFrame:
+def raw_messages(files: DataFrame, is_spread: bool = False) -> DataFrame:
     """Split the ``.fit`` files into session, lap and record messages of unconverted values.
 
     Each file also gives one row with a null ``message_type``, which carries its ``error``. This
-    is the costly step, so stage the result before reading it more than once.
+    is the costly step, so stage the result before reading it more than once. ``is_spread`` says
+    that the files have been dealt out to enough tasks already.
     """
     wanted = {
         message.number: {field.number for field in message.fields}
@@ -34,7 +35,7 @@ def raw_messages(files: DataFrame) -> DataFrame:
     }
     named = files.where(ACTIVITY_KIND.has_name()).select(*FILE, "landed_at", "content")
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if named.rdd.getNumPartitions() < cores:
+    if not is_spread and named.rdd.getNumPartitions() < cores:
         # Too few splits to keep the cluster busy, and so few bytes that spreading them is cheap.
         named = named.repartition(cores, *FILE)
     schema = f"{named.drop('content').schema.toNullable().toDDL()}, {MESSAGE_COLUMNS}"

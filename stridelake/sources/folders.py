@@ -1,14 +1,17 @@
 """Folders on any file system that Spark can reach, and the cluster's shared scratch space."""
 
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 BATCH_BYTES = 2**30
+TASK_BYTES = 2**27
 
 
 def stream_options(chosen: dict[str, str | int | None]) -> dict[str, str | int]:
@@ -24,13 +27,23 @@ def stream_options(chosen: dict[str, str | int | None]) -> dict[str, str | int]:
     return {name: value for name, value in (defaults | chosen).items() if value is not None}
 
 
-def locate(spark: SparkSession, path: str, overrides: dict[str, str] | None = None):
+def locate(spark: SparkSession, path: str):
     """Hadoop's file system for a path, with the session's connectors, and the path on it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path, file_system = _connector(spark, re.match(r"([^:/]+:(//[^/]*)?)?", path).group())
+    return file_system, hadoop_path(path)
+
+
+@lru_cache(maxsize=16)
+def _connector(spark: SparkSession, scheme_and_host: str):
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
     settings = spark._jsparkSession.sessionState().newHadoopConf()
-    for name, value in (overrides or {}).items():
-        settings.set(name, value)
-    return location.getFileSystem(settings), location
+    return hadoop_path, hadoop_path(f"{scheme_and_host}/").getFileSystem(settings)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and host, so that it means the same in every process."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -1,190 +1,236 @@
 """Landing folders: ``<root>/athlete_id=<id>/<file>``, one root per kind of file.
 
-Landed files reach the importer as rows of (athlete_id, file_name, landed_at, content), read by
-Spark's ``binaryFile`` source. That source passes over empty files and names that start with ``_``
-or ``.``. An import may lose neither, so those few are looked up through the same Hadoop connector.
+Tasks list the folders and read the files, so neither names nor bytes gather in one place, and
+empty files and names that start with ``_`` or ``.`` count like any other. Only what lies directly
+in an athlete's folder, directly under the root, has landed.
 """
 
+import hashlib
+import json
 import re
-from collections.abc import Iterable
-from contextlib import closing
+import time
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
 from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
 
 from stridelake.functions.dates import in_gmt
-from stridelake.schemas import ACTIVITIES, ACTIVITY_FILES, FILE, SLEEP, Table
-from stridelake.sources.folders import checkpointed, exists, locate, stream_options
-from stridelake.sources.store import empty_table
+from stridelake.schemas import ACTIVITIES, FILE, LAPS, RECORDS, SLEEP, Table
+from stridelake.session import read_stream_from, ship_with_tasks
+from stridelake.sources.file_systems import connect, content_of, entries
+from stridelake.sources.folders import BATCH_BYTES, TASK_BYTES, checkpointed_with, qualified
 
-_SOURCE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_IN_ATHLETE_FOLDER = r"/athlete_id=(-?\d+)/([^/]+)$"
-# Landed files have no checksum files, and looking for those fails on a name with a colon.
-_WITHOUT_CHECKSUMS = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-_PASSED_OVER_AT_ONCE = 200
+ship_with_tasks(__name__)
+
+# A file that is replaced under the same name lands anew and is judged anew.
+FILE_VERSION = [*FILE, "landed_at"]
+LISTING = [*FILE_VERSION, "size_bytes"]
+
+# An id has one spelling, or two folders could claim the same athlete and file name.
+_ATHLETE_FOLDER = r"athlete_id=(0|-?[1-9][0-9]*)"
+_ENTRY = pa.schema(
+    {"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "nanos": pa.int64()}
+)
+_ENTRIES_AT_ONCE = 10_000
+_FILES_PER_TASK = 2_000
+_BYTES_AT_ONCE = 16 << 20
 
 
 @dataclass(frozen=True)
 class FileKind:
-    """A kind of landed file: how it is named, and the table and key column of what it holds."""
+    """A kind of landed file: how it is named, and the table and key column of what it holds.
+
+    ``details`` are the tables with further rows under that key.
+    """
 
     name: str
     prefix: str
     suffix: str
     table: Table
     item: str
+    details: tuple[Table, ...] = ()
+
+    @property
+    def key(self) -> list[str]:
+        return ["athlete_id", self.item]
 
     def has_name(self) -> Column:
         """Whether ``file_name`` is a name of this kind. Case matters."""
         return F.col("file_name").startswith(self.prefix) & F.col("file_name").endswith(self.suffix)
 
 
-ACTIVITY_KIND = FileKind("activity", "", ".fit", ACTIVITIES, "activity_id")
+ACTIVITY_KIND = FileKind("activity", "", ".fit", ACTIVITIES, "activity_id", (LAPS, RECORDS))
 SLEEP_KIND = FileKind("sleep", "sleep_", ".json", SLEEP, "sleep_id")
 
 
-@dataclass(frozen=True)
-class LandingFolder:
-    """The athletes' folders of one kind of file, at any path that Spark can read."""
+class AthleteFolders:
+    """The athletes' folders under a root that all executors can reach. An absent root is empty."""
 
-    spark: SparkSession
-    root: str
-    kind: FileKind
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = qualified(spark, str(root))
 
-    def landed(self) -> "Landed":
-        """The files that are there now; none if the root is absent."""
-        return Landed(self)
+    def listing(self) -> DataFrame:
+        """The ``LISTING`` columns of the files in the athletes' folders. No other is opened."""
+        is_athletes = F.col("is_folder") & F.col("path").rlike(rf"\A{_ATHLETE_FOLDER}\z")
+        folders = self._top_level().where(is_athletes).repartition(self._tasks(), "path")
+        files = _identified(self._entries_of(folders))
+        return files.where(F.col("athlete_id").isNotNull()).select(*LISTING)
 
-    def stream(self, **options: str | int | None) -> "LandingStream":
-        """The files as they land, oldest first; see ``stream_options`` for batch sizes.
+    def tree(self) -> DataFrame:
+        """Every file at any depth, with its ``path`` from the root; misplaced ones have no athlete.
 
-        Files must be moved in whole.
+        Each level of folders is dealt out anew, so a large archive is listed by many tasks.
         """
-        reader = self.spark.readStream.options(**stream_options(options))
-        return LandingStream(self, _as_landed(self.load(reader)))
-
-    def load(self, reader) -> DataFrame:
-        """Spark's own rows for the folder, from a batch or stream reader."""
-        names = f"{self.kind.prefix}*{self.kind.suffix}"
-        reader = reader.options(pathGlobFilter=names, recursiveFileLookup=True)
-        reader = reader.options(ignoreMissingFiles=True, **_WITHOUT_CHECKSUMS)
-        return reader.load(str(self.root), "binaryFile", _SOURCE_SCHEMA)
-
-
-@dataclass(frozen=True)
-class LandingStream:
-    """What Spark streams of a folder, and the folder, in which to look for what it passes over."""
-
-    folder: LandingFolder
-    rows: DataFrame
-
-
-class Landed:
-    """One listing of a landing folder.
-
-    A filter on the athlete, the name or the landing time is applied to the listing, so the files
-    that it rules out are never opened.
-    """
-
-    def __init__(self, folder: LandingFolder):
-        self._spark, self._folder = folder.spark, folder
-        is_there = exists(self._spark, str(folder.root))
-        self._source = folder.load(self._spark.read) if is_there else None
-        no_files = empty_table(self._spark, ACTIVITY_FILES)
-        self.visible = _as_landed(self._source) if is_there else no_files
-
-    def read(self, wanted: Column) -> DataFrame:
-        """The wanted files with their content."""
-        return self.visible.where(wanted).union(self.read_passed_over(wanted))
+        level, found = self._top_level(), None
+        while True:
+            level, counts = checkpointed_with(level, folders=F.count_if("is_folder"))
+            found = level if found is None else found.union(level)
+            if not counts["folders"]:
+                return _identified(found).select("path", *LISTING)
+            tasks = min(self._tasks(), counts["folders"])
+            level = self._entries_of(level.where("is_folder").repartition(tasks, "path"))
+
+    def read(self, listed: DataFrame, files: int, size: int) -> DataFrame:
+        """``with_content`` for so many files of that total size, dealt out evenly to tasks."""
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(cores, size // TASK_BYTES + files // _FILES_PER_TASK)
+        return self.with_content(listed.repartition(max(min(tasks, files), 1), *FILE))
+
+    def with_content(self, listed: DataFrame) -> DataFrame:
+        """Add each listed file's ``content``, leaving out files that are gone or closed to us."""
+        root = self.root
+
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, base = connect(root)
+            for batch in batches:
+                names = zip(batch["athlete_id"].to_pylist(), batch["file_name"].to_pylist())
+                paths = [f"{base}/{relative_path(*name)}" for name in names]
+                for held in _contents(paths, lambda path: content_of(system, path)):
+                    content = pa.array(held.values(), pa.binary())
+                    yield batch.take(list(held)).append_column("content", content)
+
+        schema = f"{listed.schema.toNullable().toDDL()}, content binary"
+        return listed.mapInArrow(read_files, schema)
+
+    def _tasks(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
+    def _top_level(self) -> DataFrame:
+        return self._entries_of(self.spark.range(1, numPartitions=1).selectExpr("'' AS path"))
+
+    def _entries_of(self, folders: DataFrame) -> DataFrame:
+        root = self.root
+
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, base = connect(root)
+            found = (
+                (f"{folder}/{name}" if folder else name, *details)
+                for batch in batches
+                for folder in batch["path"].to_pylist()
+                for name, *details in entries(system, f"{base}/{folder}" if folder else base)
+            )
+            for rows in batched(found, _ENTRIES_AT_ONCE):
+                yield pa.record_batch(list(map(list, zip(*rows))), _ENTRY)
+
+        ddl = "path string, is_folder boolean, size_bytes bigint, nanos bigint"
+        return folders.select("path").mapInArrow(list_folders, ddl)
+
+
+class LandingFolder(AthleteFolders):
+    """The athletes' folders of one kind of file."""
+
+    def __init__(self, spark: SparkSession, root: str, kind: FileKind):
+        super().__init__(spark, root)
+        self.kind = kind
 
     def listing(self) -> DataFrame:
-        """All files, without their content."""
-        return self.visible.drop("content").union(self.passed_over.drop("path", "length"))
-
-    @cached_property
-    def passed_over(self) -> DataFrame:
-        """The listing of the files that Spark's source leaves out, with ``path`` and ``length``."""
-        statuses = [] if self._source is None else [*self._hidden(), *self._empty()]
-        files = {status.getPath().toString(): status for status in statuses}
-        paths = [path for path in files if re.search(_IN_ATHLETE_FOLDER, path)]
-        columns = {
-            "path": pa.array(paths, pa.string()),
-            "length": pa.array([files[path].getLen() for path in paths], pa.int64()),
-            "millis": pa.array([files[path].getModificationTime() for path in paths], pa.int64()),
-        }
-        identity = _identity(F.col("path"), F.timestamp_millis("millis"))
-        return self._spark.createDataFrame(pa.table(columns)).select(*identity, "path", "length")
-
-    def read_passed_over(self, wanted: Column) -> DataFrame:
-        """The wanted rows of ``passed_over`` with their content, fetched a few at a time."""
-        chosen, (file_system, _) = self.passed_over.where(wanted), self._locate_root()
-        parts = [chosen.where(F.col("length") == 0).withColumn("content", F.lit(b""))]
-        filled = [row.path for row in chosen.where(F.col("length") > 0).select("path").collect()]
-        for paths in batched(filled, _PASSED_OVER_AT_ONCE):
-            contents = []
-            for path in paths:
-                with closing(file_system.open(self._hadoop.Path(path))) as source:
-                    contents.append(bytes(source.readAllBytes()))
-            fetched = self._spark.createDataFrame(pa.table({"path": paths, "content": contents}))
-            parts.append(checkpointed(chosen.join(fetched, "path")))
-        return reduce(DataFrame.unionByName, parts).select(*ACTIVITY_FILES.columns)
-
-    def _hidden(self) -> Iterable:
-        if self._folder.kind.prefix:
-            return []
-        (file_system, root), hadoop = self._locate_root(), self._hadoop
-        athletes = file_system.listStatus(root, hadoop.GlobFilter("athlete_id=*"))
-        names = hadoop.GlobFilter("{,_*,.*}" + self._folder.kind.suffix)
-        hidden = file_system.listStatus(hadoop.FileUtil.stat2Paths(athletes), names)
-        return [status for status in hidden if status.isFile() and not _spark_reads(status)]
-
-    def _empty(self) -> Iterable:
-        """The files that Spark has listed but gives no row for. Their names stay in the JVM."""
-        jvm, (file_system, _) = self._spark._jvm, self._locate_root()
-        as_sequence = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray
-        names = as_sequence(self._source._jdf.inputFiles())
-        strings = jvm.org.apache.spark.sql.Encoders.STRING()
-        listed = self._spark._jsparkSession.createDataset(names, strings).toDF()
-        listed = DataFrame(listed, self._spark).select("value", *_name(_decoded("value")))
-        unread = listed.dropna().join(self.visible, FILE, "left_anti").collect()
-        paths = [self._hadoop.Path(jvm.java.net.URI(row.value)) for row in unread]
-        return [file_system.getFileStatus(path) for path in paths if file_system.exists(path)]
+        return super().listing().where(self.kind.has_name())
 
-    @property
-    def _hadoop(self):
-        return self._spark._jvm.org.apache.hadoop.fs
+    def stream(self, batch_bytes: int = BATCH_BYTES) -> "LandingStream":
+        """The folder under watch, its files to be taken oldest first and ``batch_bytes`` at a time.
 
-    def _locate_root(self):
-        return locate(self._spark, str(self._folder.root), _WITHOUT_CHECKSUMS)
+        Files must be moved in whole: one that is rewritten in place waits for the next to land.
+        """
+        changes = read_stream_from(self.spark, LandingSource, "state string", {"root": self.root})
+        return LandingStream(self, changes, batch_bytes)
 
 
-def _spark_reads(hidden_file) -> bool:
-    """Spark makes an exception for names that could be those of partitions."""
-    name = hidden_file.getPath().getName()
-    return name.startswith(("_metadata", "_common_metadata")) or name[0] == "_" and "=" in name
+@dataclass(frozen=True)
+class LandingStream:
+    """``changes`` is a stream that has a batch whenever something has landed, and only then."""
 
+    folder: LandingFolder
+    changes: DataFrame
+    batch_bytes: int
 
-def _decoded(uri: str) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
+class LandingSource(DataSource):
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return _ChangeReader(**json.loads(self.options["settings"]))
 
-def _name(path: Column) -> list[Column]:
-    athlete_id, file_name = (F.regexp_extract(path, _IN_ATHLETE_FOLDER, part) for part in (1, 2))
-    return [athlete_id.try_cast("bigint").alias("athlete_id"), file_name.alias("file_name")]
 
+@dataclass
+class _ChangeReader(DataSourceStreamReader):
+    """Its offset, which the checkpoint keeps, is a digest of when each athlete's folder changed.
 
-def _identity(path: Column, modified: Column) -> list[Column]:
-    return [*_name(path), in_gmt(modified).alias("landed_at")]
+    So an idle tick costs one listing of the root and no job. Only where folders have no time, as
+    on object stores, does it have to look into them.
+    """
 
+    root: str
 
-def _as_landed(source: DataFrame) -> DataFrame:
-    path, modified = _decoded("_metadata.file_path"), F.col("_metadata.file_modification_time")
-    files = source.select(*_identity(path, modified), "content")
-    return files.where(F.col("athlete_id").isNotNull())
+    def initialOffset(self) -> dict:
+        return {"state": ""}
+
+    def latestOffset(self) -> dict:
+        (system, base), digest = connect(self.root), hashlib.sha256()
+        for name, is_folder, _, changed in sorted(entries(system, base)):
+            if is_folder and re.fullmatch(_ATHLETE_FOLDER, name):
+                state = changed or sorted(entries(system, f"{base}/{name}"))
+                # Where times are whole seconds, a folder can still change within its last one.
+                is_open = changed and not changed % 10**9 and time.time_ns() - changed < 2 * 10**9
+                digest.update(ascii((name, state, is_open)).encode())
+        return {"state": digest.hexdigest()}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(end["state"])]
+
+    def read(self, partition: InputPartition) -> Iterator[tuple[str]]:
+        yield (partition.value,)
+
+
+def relative_path(athlete_id: int, file_name: str) -> str:
+    return f"athlete_id={athlete_id}/{file_name}"
+
+
+def _contents(paths: list[str], read: Callable[[str], bytes]) -> Iterator[dict[int, bytes]]:
+    """The files' contents by their place in the list, in lots of bounded size."""
+    held, size = {}, 0
+    for place, path in enumerate(paths):
+        try:
+            held[place] = read(path)
+        except (FileNotFoundError, PermissionError):
+            continue
+        if (size := size + len(held[place])) >= _BYTES_AT_ONCE:
+            yield held
+            held, size = {}, 0
+    if held:
+        yield held
+
+
+def _identified(found: DataFrame) -> DataFrame:
+    """The files among some entries, each with its athlete if it lies directly in their folder."""
+    athlete_id = F.regexp_extract("path", rf"\A{_ATHLETE_FOLDER}/[^/]+\z", 1).try_cast("bigint")
+    return found.where(~F.col("is_folder")).withColumns(
+        {
+            "athlete_id": athlete_id,
+            "file_name": F.substring_index("path", "/", -1),
+            "landed_at": in_gmt(F.timestamp_millis(F.expr("coalesce(nanos, 0) div 1000000"))),
+        }
+    )

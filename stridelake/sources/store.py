@@ -1,13 +1,15 @@
-"""The store: a folder of plain Parquet tables, in which no file is ever changed or removed.
+"""The store: tables of plain Parquet under one path, in which no file is ever changed or removed.
 
-A table starts as ``<name>.parquet``. If this library made that folder, additions are ``batch=``
-folders inside it. Any other file or folder is left as it is, and additions go beside it, to
-``<name>.parquet.added-0``. A rewritten table lies in ``<name>.rewritten``, and what is added
-after its n-th rewrite in ``<name>.parquet.added-<n>``.
+Rows are written to new folders under ``<table>.parts`` and count once a commit names them, so a
+change to any number of tables appears in one step or not at all. Until a commit names a table, it
+is the file or folder ``<table>.parquet``, as another tool has left it.
 """
 
+import threading
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial, reduce
 
@@ -15,19 +17,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake import schemas
-from stridelake.functions.dates import id_month
 from stridelake.operators.pruning import MONTH, SPORT
 from stridelake.schemas import Table
-from stridelake.session import side_by_side
+from stridelake.sources.commits import COMMITS_FOLDER, STORED_IN, Commit, Parts, part_path
+from stridelake.sources.filing import month_of, month_of_part, write_filed
 from stridelake.sources.folders import (
     child_names,
     exists,
     has_child,
+    qualified,
     scratch_folder,
     stream_options,
 )
+from stridelake.sources.sql_clients import offer_to_sql_clients
+from stridelake.sources.table_stream import follow_table
 from stridelake.sources.versions import Pointer
 
+_BATCHES = ".parts/batch="
+_PUBLISHING = threading.Lock()
+
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items()]
@@ -35,11 +43,16 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 
 
 class Store:
-    """The tables under one path, for one writing job at a time and any number of readers."""
+    """The tables under one path, for one writing job at a time and any number of readers.
+
+    Every read sees the newest commit. To read several tables as of one moment, take a ``snapshot``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, inherited: dict[str, Parts] | None = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.inherited = inherited
+        self._commits = Pointer(spark, self.path, COMMITS_FOLDER)
 
     @property
     def activities(self) -> DataFrame:
@@ -63,157 +76,233 @@ class Store:
         edited = self.has(schemas.CURRENT_PROFILES)
         return self.read(schemas.CURRENT_PROFILES if edited else schemas.ZONE_PROFILES)
 
-    def location(self, table: Table) -> str:
-        return f"{self.path}/{table.name}.parquet"
+    @property
+    def commit(self) -> Commit:
+        return Commit(**self._commits.read())
+
+    def snapshot(self) -> "Snapshot":
+        return Snapshot(self)
 
-    def rewrites(self, table: Table) -> Pointer:
-        return Pointer(self.spark, f"{self.path}/{table.name}.rewritten")
+    def branch(self, *tables: Table) -> "Store":
+        """A store in scratch space, on which a job can be tried while this one stays untouched.
 
-    def additions(self, table: Table, rewrites: int) -> list[str]:
-        """The files and folders with the rows that came after so many rewrites, until the next."""
-        original, added = self.location(table), f"{self.location(table)}.added-{rewrites}"
-        paths = [added] if rewrites else [original, added]
-        return [path for path in paths if exists(self.spark, path)]
+        It starts with the given tables, which are read in place, so nothing is copied.
+        """
+        now, root = self.snapshot(), qualified(self.spark, self.path)
+        inherited = {table.name: {} for table in schemas.TRAINING_TABLES}
+        for table in tables:
+            inherited[table.name] = {part_path(root, part): [0, 0] for part in now.parts(table)}
+        return Store(self.spark, scratch_folder(self.spark, "store"), inherited)
+
+    def location(self, table: Table) -> str:
+        """Where another tool can leave a table for the store to start from."""
+        return f"{self.path}/{table.name}.parquet"
 
     def has(self, table: Table) -> bool:
-        return exists(self.spark, self.location(table)) or self.rewrites(table).edition() > 0
+        return self._parts_at(self.commit, table) is not None
 
-    def read(self, table: Table) -> DataFrame:
-        """A table under its declared schema, with the columns that it is filed by, if any."""
-        parts = self._parts(table)
-        if not parts and not table.optional:
+    def parts(self, table: Table, months: Collection[int] | None = None) -> Parts:
+        """A table's live parts, or just those that can hold rows of some ``filing.month_of``."""
+        parts = self._parts_at(self.commit, table)
+        if parts is None and not table.optional:
             raise FileNotFoundError(f"{self.path} has no table {table.name}")
-        return self._joined(table, parts)
+        return {
+            part: commits
+            for part, commits in (parts or {}).items()
+            if months is None or month_of_part(part) in (None, *months)
+        }
+
+    def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
+        """A table under its declared schema; activity tables with the columns they are filed by.
 
-    def stream(self, table: Table, **options: str | int | None) -> DataFrame:
-        """A table as a stream of the files added to it; see ``stream_options`` for batch sizes.
+        Given ``months``, the folders of all others are neither listed nor read.
+        """
+        return self.scan(table, self.parts(table, months))
 
-        A rewrite adds no rows, so the stream doesn't see it.
+    def own_rows(self, table: Table) -> DataFrame:
+        """The rows that commits have added to those that the table started with."""
+        later = {part: commits for part, commits in self.parts(table).items() if commits[1]}
+        return self.scan(table, later, with_commit=True).where(F.col(STORED_IN) > 0).drop(STORED_IN)
+
+    def scan(self, table: Table, parts: Parts, with_commit: bool = False) -> DataFrame:
+        """The rows of some parts, if wanted with the commit that each was ``STORED_IN``."""
+        by_folder = defaultdict(dict)
+        for part, commits in parts.items():
+            by_folder[part.partition(_BATCHES)[0]][part] = commits
+        scans = [self._scan_folder(table, own) for own in by_folder.values()]
+        if any(MONTH in scan.columns for scan in scans):
+            month = month_of(table)
+            scans = [own if MONTH in own.columns else own.withColumn(MONTH, month) for own in scans]
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        rows = reduce(union, scans) if scans else empty_table(self.spark, table)
+        columns = [*table.columns, *[name for name in (MONTH, SPORT) if name in rows.columns]]
+        if with_commit:
+            commit = F.zeroifnull(STORED_IN) if STORED_IN in rows.columns else F.lit(0)
+            columns.append(commit.cast("bigint").alias(STORED_IN))
+        return rows.select(*columns)
+
+    def stream(
+        self, table: Table, columns: Sequence[str] = (), until: int | None = None
+    ) -> DataFrame:
+        """A table as a stream: its whole history first, then the rows that each commit adds.
+
+        Only ``columns`` are read, if any are named, and no commit after ``until``.
         """
-        reader = self.spark.readStream.schema(_stored_ddl(table)).options(**stream_options(options))
-        return reader.parquet(self.location(table) + "{,.added-*}")
+        types = _stored_types(table)
+        ddl = ", ".join(f"{name} {types[name]}" for name in columns or types)
+        return follow_table(self.spark, self.path, table.name, self.parts(table), ddl, until)
 
     def sql(self, text: str, **parameters) -> DataFrame:
         """Run Spark SQL with the store's tables as views; ``:name`` stands for a parameter."""
-        for table in filter(self.has, schemas.ALL_TABLES + schemas.DERIVED_TABLES):
-            self.read(table).createOrReplaceTempView(table.name)
+        now = self.snapshot()
+        for table in filter(now.has, schemas.ALL_TABLES + schemas.DERIVED_TABLES):
+            now.read(table).createOrReplaceTempView(table.name)
         return self.spark.sql(text, args=parameters)
 
-    def create(self) -> None:
-        """Create the training tables that are absent, as empty files that carry their schemas."""
-
-        def create_table(table: Table) -> None:
-            folder = self._new_batch(table) + (f"/{MONTH}=0" if table.by_month else "")
-            empty_table(self.spark, table).write.parquet(folder)
+    @contextmanager
+    def change(self) -> Iterator["Change"]:
+        """Yield a ``Change``, which is committed if the ``with`` block ends without an error."""
+        yield (change := Change(self))
+        self.publish(change)
 
-        absent = [table for table in schemas.TRAINING_TABLES if not self.has(table)]
-        side_by_side(self.spark, *[partial(create_table, table) for table in absent])
+    def create(self) -> None:
+        """Make sure that a commit names the four training tables; absent ones start empty."""
+        with self.change() as change:
+            for table in schemas.TRAINING_TABLES:
+                if table.name not in change.commit.tables:
+                    change.add(table, [])
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table.
-
-        Each append gets a folder of its own. If appends shared one, Spark would commit the task
-        output that a killed job left there together with the next job's.
-        """
-        write_filed(table, rows, self._new_batch(table))
-
-    def replace(self, table: Table, rows: DataFrame, kept: Sequence[str] = ()) -> None:
-        """Make ``rows`` the table, together with the ``kept`` folders of its last rewrite.
+        """Add rows to one table, as a change of its own."""
+        with self.change() as change:
+            change.append(table, rows)
+
+    def publish(self, change: "Change") -> None:
+        """Commit a change on top of whatever the job's other threads have committed meanwhile."""
+        if not (change.edits or change.notes):
+            return
+        with _PUBLISHING:
+            last = Commit(**self._commits.read())
+            number, tables = last.number + 1, dict(last.tables)
+            for table in (*schemas.TRAINING_TABLES, *[edit[0] for edit in change.edits]):
+                if (parts := self._parts_at(last, table)) is not None:
+                    tables[table.name] = parts
+            for table, retired, added in change.edits:
+                live = tables.get(table.name, {})
+                if retired.keys() - live.keys():
+                    raise RuntimeError(f"another job has rewritten {table.name} in {self.path}")
+                kept = {part: commits for part, commits in live.items() if part not in retired}
+                new = {part: commits or [number, number] for part, commits in added.items()}
+                tables[table.name] = kept | new
+            if number == 1 and self.inherited is None:
+                offer_to_sql_clients(self.spark, self.path)
+            self._commits.publish(number, **vars(Commit(number, tables, last.notes | change.notes)))
+
+    def _parts_at(self, commit: Commit, table: Table) -> Parts | None:
+        if table.name in commit.tables:
+            return commit.tables[table.name]
+        if self.inherited is not None:
+            return self.inherited.get(table.name)
+        # Version 0.1 kept additions and rewrites beside the table.
+        rewrite = Pointer(self.spark, f"{self.path}/{table.name}.rewritten").read()
+        names = [f"{table.name}.rewritten/{folder}" for folder in rewrite.get("folders", [])]
+        names += [] if rewrite else [f"{table.name}.parquet"]
+        names += [f"{table.name}.parquet.added-{rewrite.get('number', 0)}"]
+        found = {name: [0, 0] for name in names if exists(self.spark, f"{self.path}/{name}")}
+        return found if found or rewrite else None
+
+    def _scan_folder(self, table: Table, parts: Parts) -> DataFrame:
+        paths = [part_path(self.path, part) for part in parts]
+        ddl = ", ".join(map(" ".join, _stored_types(table).items()))
+        if not is_filed(paths[0]):
+            if has_child(self.spark, paths[0], "batch=*"):
+                return self.spark.read.schema(ddl).parquet(*paths, recursiveFileLookup=True)
+            return self.spark.read.schema(table.ddl).parquet(*paths)
+        reader = self.spark.read.schema(f"{ddl}, {STORED_IN} bigint, batch string")
+        rows = reader.option("basePath", paths[0].rpartition("/batch=")[0]).parquet(*paths)
+        batches = {part.rpartition(_BATCHES)[2].partition("/")[0]: c for part, c in parts.items()}
+        known = [f"'{batch}', {last}" for batch, (first, last) in batches.items() if first == last]
+        commit = f"coalesce(map({', '.join(known)})[batch], {STORED_IN})" if known else STORED_IN
+        return rows.withColumn(STORED_IN, F.expr(commit))
+
+
+class Snapshot(Store):
+    """A store as one commit left it, whatever is committed later."""
+
+    def __init__(self, store: Store):
+        super().__init__(store.spark, store.path, store.inherited)
+        self._commit = store.commit
 
-        Readers switch in one step, once all is written.
-        """
-        rewrites = self.rewrites(table)
-        name = rewrites.new_folder()
-        write_filed(table, rows, folder := f"{rewrites.path}/{name}")
-        months = [f"{name}/{child}" for child in child_names(self.spark, folder) if "=" in child]
-        folders = [*kept, *(months if table.by_month else [name])]
-        rewrites.publish(number=rewrites.edition() + 1, folders=folders)
+    @property
+    def commit(self) -> Commit:
+        return self._commit
 
-    def reserve_lap_ids(self, count: int) -> int:
-        """The first of ``count`` unused ids in a row. Only the first call has to read the laps."""
-        counter = Pointer(self.spark, f"{self.path}/{schemas.LAPS.name}.ids")
-        last = counter.read().get("last")
-        if last is None and self.has(schemas.LAPS):
-            last = self.laps.agg(F.max("id")).first()[0]
-        counter.publish(last=(last or 0) + count)
-        return (last or 0) + 1
+    def stream(
+        self, table: Table, columns: Sequence[str] = (), **options: str | int | None
+    ) -> DataFrame:
+        """The files in a table's parts, as they lie or land there; see ``stream_options``."""
+        paths = [qualified(self.spark, part_path(self.path, part)) for part in self.parts(table)]
+        ddl = ", ".join(map(" ".join, _stored_types(table).items()))
+        reader = self.spark.readStream.schema(ddl).options(**stream_options(options))
+        return reader.parquet(_glob_of(paths or [self.location(table)])).select(*columns or "*")
 
-    def branch(self, *tables: Table) -> "Branch":
-        """A scratch store that starts with the given tables of this one and no others."""
-        return Branch(self, tables)
-
-    def _parts(self, table: Table) -> list[DataFrame]:
-        rewrites = self.rewrites(table)
-        latest, ddl = rewrites.read(), _stored_ddl(table)
-        parts = [rewrites.scan(ddl, latest["folders"])] if latest else []
-        for path in self.additions(table, latest.get("number", 0)):
-            if not has_child(self.spark, path, "batch=*"):
-                parts.append(self.spark.read.schema(table.ddl).parquet(path))
-            elif has_child(self.spark, path, "*.parquet"):
-                # Spark would pass over files that lie beside partition folders.
-                reader = self.spark.read.schema(ddl).option("basePath", path)
-                parts += [reader.parquet(f"{path}/{names}") for names in ("batch=*", "*.parquet")]
-            else:
-                parts.append(self.spark.read.schema(ddl).parquet(path))
-        return parts
-
-    def _joined(self, table: Table, parts: list[DataFrame]) -> DataFrame:
-        if table.by_month and len(parts) > 1:
-            parts = list(map(with_month, parts))
-        union = partial(DataFrame.unionByName, allowMissingColumns=True)
-        rows = reduce(union, parts) if parts else empty_table(self.spark, table)
-        return rows.select(*table.columns, *[c for c in (MONTH, SPORT) if c in rows.columns])
 
-    def _new_batch(self, table: Table) -> str:
-        folder, rewrites = self.location(table), self.rewrites(table).edition()
-        if rewrites or exists(self.spark, folder) and not has_child(self.spark, folder, "batch=*"):
-            folder += f".added-{rewrites}"
-        return f"{folder}/batch={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+class Change(Snapshot):
+    """Writes to several tables that readers will see all at once. Its own reads don't see them."""
 
+    def __init__(self, store: Store):
+        super().__init__(store)
+        self.edits: list[tuple[Table, Parts, dict]] = []
+        self.notes: dict = {}
 
-class Branch(Store):
-    """A store in scratch space on which a job can be tried while its parent stays untouched.
+    def write(self, table: Table, rows: DataFrame, count: int | None = None) -> list[str]:
+        """Write rows to parts that don't count yet.
 
-    Inherited tables are read in place, so making a branch copies nothing.
-    """
+        Each write gets a folder of its own. If writes shared one, Spark would commit the task
+        output that a killed job left there together with the next job's.
+        """
+        batch = f"{table.name}{_BATCHES}{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        write_filed(table, rows, folder := f"{self.path}/{batch}", count)
+        if not table.filed_by:
+            return [batch]
+        return [f"{batch}/{name}" for name in child_names(self.spark, folder) if "=" in name]
 
-    def __init__(self, parent: Store, inherited: tuple[Table, ...]):
-        super().__init__(parent.spark, scratch_folder(parent.spark, "store"))
-        self._parent = parent
-        self._inherited = inherited
+    def add(self, table: Table, written: list[str]) -> None:
+        self.edits.append((table, {}, dict.fromkeys(written)))
 
-    def has(self, table: Table) -> bool:
-        return table in self._inherited or super().has(table)
+    def append(self, table: Table, rows: DataFrame, count: int | None = None) -> None:
+        self.add(table, self.write(table, rows, count))
 
-    def read(self, table: Table) -> DataFrame:
-        return self._joined(table, self._parts(table))
+    def rewrite(self, table: Table, parts: Parts, rows: DataFrame) -> None:
+        """Retire some parts for rows that keep their ``STORED_IN``, so streams see none again."""
+        written = dict.fromkeys(self.write(table, rows), [0, self.commit.number])
+        self.edits.append((table, parts, written))
 
-    def own_rows(self, table: Table) -> DataFrame:
-        """The rows added since the branch was made."""
-        return self._joined(table, super()._parts(table))
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        retired = self.parts(table) if self.has(table) else {}
+        self.edits.append((table, retired, dict.fromkeys(self.write(table, rows))))
 
-    def _parts(self, table: Table) -> list[DataFrame]:
-        inherits = table in self._inherited and not self.rewrites(table).edition()
-        return ([self._parent.read(table)] if inherits else []) + super()._parts(table)
+    def reserve_lap_ids(self, count: int) -> int:
+        """The first of ``count`` unused ids in a row. Only the first call has to read the laps."""
+        last = (self.commit.notes | self.notes).get("last_lap_id")
+        if last is None and self.has(schemas.LAPS) and self.parts(schemas.LAPS):
+            last = self.laps.agg(F.max("id")).first()[0]
+        self.notes["last_lap_id"] = (last or 0) + count
+        return (last or 0) + 1
 
 
-def with_month(rows: DataFrame) -> DataFrame:
-    """Rows with the month that they are filed under, which is 0 for laps without an activity."""
-    month = F.zeroifnull(id_month(F.col("activity_id")))
-    return rows if MONTH in rows.columns else rows.withColumn(MONTH, month)
+def is_filed(part: str) -> bool:
+    """Whether a ``Change`` has written a part, rather than another tool."""
+    return _BATCHES in part
 
 
-def write_filed(table: Table, rows: DataFrame, folder: str) -> None:
-    """Write evenly sized files; activity tables by month, and sorted for scans to skip on."""
-    sport = [SPORT] if table == schemas.RECORDS and SPORT in rows.columns else []
-    rows = rows.select(*table.columns, *sport)
-    if table.by_month:
-        order = filter(None, (MONTH, *sport, "activity_id", "athlete_id", table.numbered_by))
-        rows = with_month(rows).hint("rebalance", F.col(MONTH)).sortWithinPartitions(*order)
-        rows.write.partitionBy(MONTH).parquet(folder)
-    else:
-        rows.hint("rebalance").write.parquet(folder)
+def _stored_types(table: Table) -> dict[str, str]:
+    return table.types | ({SPORT: "string"} if table == schemas.RECORDS else {})
 
 
-def _stored_ddl(table: Table) -> str:
-    return f"{table.ddl}, {SPORT} string" if table == schemas.RECORDS else table.ddl
+def _glob_of(paths: list[str]) -> str:
+    root = paths[0].rpartition("/")[0]
+    while not all(path.startswith(f"{root}/") for path in paths):
+        root = root.rpartition("/")[0]
+    return f"{root}/{{{','.join(path.removeprefix(f'{root}/') for path in paths)}}}"

@@ -7,6 +7,7 @@ folders are left for the storage's retention rules to remove; the pointer files
 
 import json
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.dates import id_month
 from stridelake.operators.lookups import broadcast_if_small
 from stridelake.operators.pruning import bounds, within
+from stridelake.sources.commits import last_number, numbered_file
 from stridelake.sources.folders import child_names, create_file, exists, read_bytes
 
 
@@ -23,17 +25,15 @@ class Pointer:
     Its editions are numbered files, so the newest is found by probing and nothing is ever listed.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, editions: str = "_pointers"):
         self.spark = spark
         self.path = str(path)
+        self._editions = f"{path}/{editions}"
         self._seen = 0
 
     def edition(self) -> int:
         """How many editions have been published."""
-        step = 1
-        while step:
-            found = exists(self.spark, self._file(self._seen + step))
-            self._seen, step = (self._seen + step, step * 2) if found else (self._seen, step // 2)
+        self._seen = last_number(self._editions, partial(exists, self.spark), self._seen)
         return self._seen
 
     def read(self) -> dict:
@@ -41,8 +41,10 @@ class Pointer:
         edition = self.edition()
         return json.loads(read_bytes(self.spark, self._file(edition))) if edition else {}
 
-    def publish(self, **content) -> None:
-        create_file(self.spark, self._file(self.edition() + 1), json.dumps(content).encode())
+    def publish(self, edition: int | None = None, /, **content) -> None:
+        """Write the next edition. Given its number, fail if another job has written it first."""
+        file = self._file(edition or self.edition() + 1)
+        create_file(self.spark, file, json.dumps(content).encode())
 
     def new_folder(self) -> str:
         """The name of a folder under ``path`` that no attempt has written to."""
@@ -53,7 +55,7 @@ class Pointer:
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
 
     def _file(self, edition: int) -> str:
-        return f"{self.path}/_pointers/{edition:010d}.json"
+        return numbered_file(self._editions, edition)
 
 
 class KeyedTable:

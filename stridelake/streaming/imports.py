@@ -1,7 +1,7 @@
 """Importing files continuously as they land.
 
 Each batch goes through the batch importer, with the first file to arrive winning. The checkpoint
-remembers which files were read and the store knows which keys it has, so a replay adds nothing.
+remembers what has been seen and the store knows which keys it has, so a replay adds nothing.
 """
 
 from collections.abc import Callable
@@ -10,21 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stridelake.plans.imports import import_activity_files, import_sleep_files
+from stridelake.plans.imports import import_activity_files, import_folder, import_sleep_files
 from stridelake.plans.inventory import activity_inventory
-from stridelake.plans.outcomes import BY_ARRIVAL, FILE_VERSION, IMPORTED, has_status
+from stridelake.plans.outcomes import BY_ARRIVAL, IMPORTED, has_status
 from stridelake.schemas import (
     ACTIVITIES,
     ACTIVITY,
     ACTIVITY_FILES,
     ATHLETE,
-    FILE,
     IMPORT_LOG,
     NIGHT,
     SLEEP,
     SLEEP_FILES,
 )
-from stridelake.sources.landing import ACTIVITY_KIND, SLEEP_KIND, FileKind, Landed, LandingStream
+from stridelake.sources.landing import ACTIVITY_KIND, SLEEP_KIND, FileKind, LandingStream
 from stridelake.sources.store import Store
 from stridelake.streaming.runner import CATCH_UP, LiveTable, Trigger, for_each_batch
 
@@ -63,41 +62,17 @@ def _start(
     import_files: Callable,
     trigger: Trigger,
 ) -> StreamingQuery:
-    """Start importing. From a folder, every batch also takes the files that Spark passes over.
-
-    A tick that adds no row makes sure that there is a batch even if only such files have landed.
-    """
-    rows, offered = files, set()
-    if isinstance(files, LandingStream):
-        ticks = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
-        rows = files.rows.unionByName(ticks.select("value"), allowMissingColumns=True).drop("value")
-
-    def load(batch: DataFrame, _: int) -> None:
-        if isinstance(files, LandingStream):
-            batch = _with_passed_over(batch.dropna(subset=FILE), files.folder.landed(), offered)
-            if batch.isEmpty():
-                return
-        import_files(store, batch, BY_ARRIVAL)
-
     store.create()
-    return for_each_batch(rows, load, f"{store.path}/streams/{kind.name}", trigger)
-
+    output_dir = f"{store.path}/streams/{kind.name}"
+    if isinstance(files, DataFrame):
+        return for_each_batch(
+            files, lambda batch, _: import_files(store, batch, BY_ARRIVAL), output_dir, trigger
+        )
 
-def _with_passed_over(batch: DataFrame, landed: Landed, offered: set[int]) -> DataFrame:
-    """Add the passed-over files whose turn has come, and note them as ``offered``.
+    def take_arrivals(*_) -> None:
+        import_folder(store, files.folder, precedence=BY_ARRIVAL, batch_bytes=files.batch_bytes)
 
-    After a restart they are offered again, which the importer takes like any replay.
-    """
-    version = F.xxhash64(*FILE_VERSION)
-    is_due = ~version.isin(list(offered))
-    if landed.passed_over.where(is_due).isEmpty():
-        return batch
-    (newest,) = batch.agg(F.max("landed_at").cast("string")).first()
-    is_later = F.col("landed_at") > F.lit(newest).cast("timestamp_ntz")
-    if not landed.visible.where(is_later).isEmpty():
-        is_due &= ~is_later
-    offered.update(row[0] for row in landed.passed_over.where(is_due).select(version).collect())
-    return batch.union(landed.read_passed_over(is_due))
+    return for_each_batch(files.changes, take_arrivals, f"{output_dir}_folders", trigger)
 
 
 def _sources(store: Store, kind: FileKind) -> DataFrame:
@@ -113,13 +88,13 @@ def _sources(store: Store, kind: FileKind) -> DataFrame:
 
 def query_stream_import_activities(spark: SparkSession, store_dir: str) -> DataFrame:
     """Stream the landed activity files into a branch of the store; return the activities added."""
-    source = Store(spark, store_dir)
+    source = Store(spark, store_dir).snapshot()
     files = source.stream(ACTIVITY_FILES, **_UNSPLIT)
     return stream_import_activities(files, source.branch(ACTIVITIES)).caught_up()
 
 
 def query_stream_import_sleep(spark: SparkSession, store_dir: str) -> DataFrame:
     """Stream the landed sleep documents into a branch of the store; return its sleep table."""
-    source = Store(spark, store_dir)
+    source = Store(spark, store_dir).snapshot()
     files = source.stream(SLEEP_FILES, **_UNSPLIT)
     return stream_import_sleep(files, source.branch(SLEEP)).caught_up()

@@ -17,9 +17,9 @@ from stridelake.streaming.runner import Trigger, for_each_batch
 class ActivityMatcher:
     """Joins each batch's per-activity rows to the store's activities as they are at that time.
 
-    An import writes samples before their activity, and a plain stream-static join would lose those
-    that a batch picks up in between. Here they wait in a table, untouched by other batches, until
-    their activity arrives and sets off a batch of its own.
+    Samples can come before their activity, and a plain stream-static join would lose those that a
+    batch picks up in between. Here they wait in a table, untouched by other batches, until their
+    activity arrives and sets off a batch of its own.
     """
 
     def __init__(self, store: Store, path: str):
@@ -38,7 +38,7 @@ class ActivityMatcher:
 
         ``handle`` gets every row once, with its activity's columns, and again only on a replay.
         """
-        arrivals = self.store.stream(ACTIVITIES).select(*ACTIVITY, F.lit(True).alias("is_activity"))
+        arrivals = self.store.stream(ACTIVITIES, ACTIVITY).withColumn("is_activity", F.lit(True))
 
         def update(batch: DataFrame, batch_id: int) -> None:
             rows = summarise(batch.where(F.col("is_activity").isNull()).drop("is_activity"))

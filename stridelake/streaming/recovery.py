@@ -36,6 +36,7 @@ def stream_activity_recovery(
 
 def query_stream_activity_recovery(spark: SparkSession, store_dir: str) -> DataFrame:
     """Stream activities and nights into a table of workouts with the following night's recovery."""
-    store, output_dir = Store(spark, store_dir), scratch_folder(spark, "activity-recovery")
+    store = Store(spark, store_dir).snapshot()
+    output_dir = scratch_folder(spark, "activity-recovery")
     activities, sleep = store.stream(ACTIVITIES), store.stream(SLEEP)
     return stream_activity_recovery(activities, sleep, output_dir).caught_up()

@@ -80,5 +80,5 @@ def _joined(pieces: DataFrame) -> DataFrame:
 
 def query_stream_recording_segments(spark: SparkSession, store_dir: str) -> DataFrame:
     """Stream the samples into a table of unbroken stretches of recording."""
-    records = Store(spark, store_dir).stream(RECORDS)
+    records = Store(spark, store_dir).snapshot().stream(RECORDS)
     return stream_recording_segments(records, scratch_folder(spark, "segments")).caught_up()

@@ -67,11 +67,11 @@ def stream_daily_stress(
 
 def query_stream_weekly_kpis(spark: SparkSession, store_dir: str) -> DataFrame:
     """Stream the activities into a table of weekly distance, sessions and effort time."""
-    activities = Store(spark, store_dir).stream(ACTIVITIES)
+    activities = Store(spark, store_dir).snapshot().stream(ACTIVITIES)
     return stream_weekly_kpis(activities, scratch_folder(spark, "weekly-kpis")).caught_up()
 
 
 def query_stream_daily_stress(spark: SparkSession, store_dir: str) -> DataFrame:
     """Stream the samples into a table of daily stress."""
-    store, output_dir = Store(spark, store_dir), scratch_folder(spark, "daily-stress")
+    store, output_dir = Store(spark, store_dir).snapshot(), scratch_folder(spark, "daily-stress")
     return stream_daily_stress(store.stream(RECORDS), store, output_dir).caught_up()

@@ -62,5 +62,5 @@ def _add_up(parts: DataFrame, *owner: str) -> DataFrame:
 
 def query_stream_weekly_volume(spark: SparkSession, store_dir: str) -> DataFrame:
     """Stream the samples into a table of weekly running distance by speed zone."""
-    store, output_dir = Store(spark, store_dir), scratch_folder(spark, "weekly-volume")
+    store, output_dir = Store(spark, store_dir).snapshot(), scratch_folder(spark, "weekly-volume")
     return stream_weekly_volume(store.stream(RECORDS), store, output_dir).caught_up()

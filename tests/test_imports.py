@@ -17,6 +17,7 @@ from stridelake.plans.imports import (
 )
 from stridelake.plans.inventory import import_summary, table_growth, table_sizes
 from stridelake.plans.outcomes import import_report
+from stridelake.plans.routine import import_and_publish
 from stridelake.schemas import (
     ACTIVITIES,
     ACTIVITY,
@@ -24,39 +25,25 @@ from stridelake.schemas import (
     ACTIVITY_MESSAGES,
     IMPORT_LOG,
     LAPS,
+    PROFILE_EDITS,
     RECORDS,
     REJECTED_FILES,
     SLEEP,
     TRAINING_TABLES,
 )
 from stridelake.sources.fields import LAP, RECORD, SESSION
-from stridelake.sources.store import Store
+from stridelake.sources.store import Change, Store
 from tests.support.compare import assert_same_rows, tuples_of
 from tests.support.fit import workout_file
 from tests.support.landing import sleep_document
 from tests.support.plain_import import landed_files, run_import, stored_keys
+from tests.support.stores import DyingStore, Killed
 from tests.support.tables import activity, frame, id_of, samples, write_table
+from tests.support.work import jobs_started
 
 START, A_YEAR_BEFORE = datetime(2024, 3, 20, 7), datetime(2023, 3, 20, 7)
 
 
-class Killed(Exception):
-    pass
-
-
-class FailingStore(Store):
-    """A store whose writer dies on reaching one table, having written some of that table's rows."""
-
-    def __init__(self, spark, path, fails_at, rows_written):
-        super().__init__(spark, path)
-        self.fails_at, self.rows_written = fails_at, rows_written
-
-    def append(self, table, rows):
-        super().append(table, rows.limit(self.rows_written) if table == self.fails_at else rows)
-        if table == self.fails_at:
-            raise Killed
-
-
 def run(spark, landing, store=None):
     return import_folders(spark, landing.activities, landing.sleep, store or landing.store)
 
@@ -135,12 +122,14 @@ def test_first_import_of_landing_folders(spark, landing):
     landing.add(landing.sleep, "sleep_cut.json", b'{"dailySleepDTO": {\xff')
     landing.add(landing.sleep, "nap_2024-03-22.json", sleep_document("2024-03-22"))
 
+    before = jobs_started(spark)
     outcomes, store = run(spark, landing), Store(spark, landing.store)
     assert tuples_of(import_summary(outcomes, store)) == [
         (1, "activity", 3, 1, 1, 1, 1, 3),
         (1, "sleep", 2, 1, 0, 1, 0, 0),
         (2**33, "activity", 1, 1, 0, 0, 1, 1),
     ]
+    assert jobs_started(spark) - before < 50
     assert statuses(store.read(IMPORT_LOG))["côte d'été (2).fit"] == "duplicate"
     assert tuples_of(store.sleep, "sleep_id", "resting_heart_rate") == [(date(2024, 3, 21), 46)]
     assert tuples_of(store.read(REJECTED_FILES), "file_name", "content", "reason") == [
@@ -153,9 +142,9 @@ def test_sleep_loads_without_activity_files_and_all_tables_are_created(spark, la
     landing.add(landing.sleep, "sleep_a.json", sleep_document("2024-03-21"))
     import_folders(spark, f"{landing.activities}/absent", landing.sleep, landing.store)
     for table in TRAINING_TABLES:
-        plain = spark.read.parquet(f"{landing.store}/{table.name}.parquet")
-        assert plain.dtypes[: len(table.types)] == list(table.types.items())
-        assert plain.count() == (table == SLEEP)
+        named = Store(spark, landing.store).sql(f"TABLE {table.name}")
+        assert named.dtypes[: len(table.types)] == list(table.types.items())
+        assert named.count() == (table == SLEEP)
 
 
 def test_later_imports_add_only_unseen_keys_however_old(spark, landing):
@@ -194,20 +183,23 @@ def test_settled_files_are_not_opened_again(spark, landing):
 
 
 @pytest.mark.parametrize(
-    ("table", "rows_written"),
-    [(REJECTED_FILES, 1), (IMPORT_LOG, 1), (RECORDS, 2), (LAPS, 0), (ACTIVITIES, 1)],
-    ids=lambda value: getattr(value, "name", value),
+    "fatal", [REJECTED_FILES, IMPORT_LOG, RECORDS, LAPS, ACTIVITIES], ids=lambda table: table.name
 )
-def test_a_restart_completes_an_import_wherever_it_stopped(spark, landing, table, rows_written):
+def test_a_restart_completes_an_import_wherever_it_stopped(spark, landing, monkeypatch, fatal):
     landing.add(landing.activities, "a.fit", workout_file(START, [150, 151, 152]))
     landing.add(landing.activities, "b.fit", workout_file(A_YEAR_BEFORE, [140, 141, 142]))
     landing.add(landing.activities, "empty.fit", b"")
-    store = Store(spark, landing.store)
-    with pytest.raises(Killed):
-        run(spark, landing, FailingStore(spark, landing.store, table, rows_written))
-    visible = store.activities.count()
-    assert store.records.join(store.activities, ACTIVITY).count() == 3 * visible
-    assert store.laps.join(store.activities, ACTIVITY).count() == visible
+    store, append = Store(spark, landing.store), Change.append
+
+    def append_or_die(change, table, rows, count=None):
+        append(change, table, rows.limit(1) if table == fatal else rows, count)
+        if table == fatal:
+            raise Killed
+
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(Change, "append", append_or_die)
+        run(spark, landing)
+    assert all(store.read(table).isEmpty() for table in (*TRAINING_TABLES, IMPORT_LOG))
 
     run(spark, landing)
     ids = [(id_of(A_YEAR_BEFORE),), (id_of(START),)]
@@ -216,22 +208,22 @@ def test_a_restart_completes_an_import_wherever_it_stopped(spark, landing, table
     assert (store.read(IMPORT_LOG).count(), store.read(REJECTED_FILES).count()) == (3, 1)
 
 
-def test_a_restart_keeps_to_the_file_it_had_begun(spark, landing):
-    landing.add(landing.activities, "b.fit", workout_file(START, [150] * 2, metres=1000))
+def test_a_restart_never_mixes_in_the_file_it_had_begun(spark, landing):
+    landing.add(landing.activities, "b.fit", workout_file(START, [150] * 7, metres=1000))
     with pytest.raises(Killed):
-        run(spark, landing, FailingStore(spark, landing.store, ACTIVITIES, 0))
-    landing.add(landing.activities, "a.fit", workout_file(START, [170] * 5, metres=2000))
+        run(spark, landing, DyingStore(spark, landing.store))
+    landing.add(landing.activities, "a.fit", workout_file(START, [170] * 2, metres=2000))
 
-    assert statuses(run(spark, landing)) == {"a.fit": "duplicate", "b.fit": "imported"}
+    assert statuses(run(spark, landing)) == {"a.fit": "imported", "b.fit": "duplicate"}
     store = Store(spark, landing.store)
-    assert tuples_of(store.activities, "distance_m") == [(1000.0,)]
-    assert tuples_of(store.records, "heart_rate") == [(150,), (150,)]
+    assert tuples_of(store.activities, "distance_m") == [(2000.0,)]
+    assert tuples_of(store.records, "heart_rate") == [(170,), (170,)]
 
 
 def test_task_output_of_a_killed_write_never_becomes_visible(spark, landing):
     landing.add(landing.sleep, "sleep_a.json", sleep_document("2024-03-21"))
     run(spark, landing)
-    for part in files_under(f"{landing.store}/sleep.parquet"):
+    for part in files_under(f"{landing.store}/sleep.parts"):
         abandoned = part.parent / "_temporary" / "0" / "task_0_m_000000"
         abandoned.mkdir(parents=True)
         shutil.copy(part, abandoned / "part-abandoned.parquet")
@@ -296,3 +288,14 @@ def test_tokens_that_json_does_not_have_are_rejected(spark, landing):
         document = sleep_document("2024-03-21").replace(b"46.0", token.encode())
         landing.add(landing.sleep, f"sleep_{token}.json", document)
     assert list(statuses(run(spark, landing)).values()) == ["rejected"] * 3
+
+
+def test_the_routine_counts_new_sessions_only_in_the_run_that_adds_them(spark, landing, tmp_path):
+    landing.add(landing.activities, "a.fit", workout_file(START, [150]))
+    for day in (17, 21, 22):
+        landing.add(landing.sleep, f"sleep_{day}.json", sleep_document(f"2024-03-{day}"))
+    store, edits = Store(spark, landing.store), frame(spark, PROFILE_EDITS, [])
+    inputs = store, landing.activities, landing.sleep, edits, START.date()
+    for new_sessions in (1, 0):
+        week = import_and_publish(*inputs, tmp_path / "pages").where("period = 'this_week'")
+        assert tuples_of(week, "sessions", "new_sessions", "nights") == [(1, new_sessions, 2)]

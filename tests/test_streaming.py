@@ -2,7 +2,6 @@
 
 import os
 from datetime import date, datetime
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -26,19 +25,12 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, tuples_o
 from tests.support.fit import workout_file
 from tests.support.landing import sleep_document
 from tests.support.plain_import import landed_files, run_import, stored_keys
+from tests.support.stores import forget_last_commit
 from tests.support.tables import activity, frame, samples
 
 START, A_YEAR_BEFORE = datetime(2024, 3, 20, 7), datetime(2023, 3, 20, 7)
 
 
-def forget_last_commit(output_dir) -> None:
-    """Leave the checkpoint as if the job had died just after writing its last batch."""
-    commits = Path(output_dir) / "checkpoint" / "commits"
-    last = max(int(file.name) for file in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize(
     ("job", "streamed", "needs_store"),
     [
@@ -61,7 +53,7 @@ def test_shuffled_batches_with_a_restart_and_a_replay(
             for part in parts:
                 share = rows.take(list(range(part, len(rows), 3)))
                 pq.write_table(share, f"{feed.location(table)}/{part}.parquet")
-        inputs = [feed.stream(table, maxFilesPerTrigger=1) for table in streamed]
+        inputs = [feed.snapshot().stream(table, maxFilesPerTrigger=1) for table in streamed]
         return job(*inputs, *[Store(spark, awkward_store)] * needs_store, output_dir)
 
     deliver(0, 1).caught_up()
@@ -144,7 +136,7 @@ def test_activity_folders_as_a_stream(spark, landing):
     landing.add(landing.activities, "b.fit", workout_file(START, [170] * 5))
     landing.add(landing.activities, "cut.fit", workout_file(START, [170])[:-1])
     catch_up()
-    forget_last_commit(f"{landing.store}/streams/activity")
+    forget_last_commit(f"{landing.store}/streams/activity_folders")
     landing.add(landing.activities, "a.fit", workout_file(START, [180] * 7))
     back_filled = landing.add(landing.activities, "old.fit", workout_file(A_YEAR_BEFORE, [140] * 2))
     os.utime(back_filled, (1_600_000_000, 1_600_000_000))
@@ -163,12 +155,12 @@ def test_sleep_folders_as_a_stream(spark, landing):
     store = Store(spark, landing.store)
 
     def catch_up():
-        files = LandingFolder(spark, landing.sleep, SLEEP_KIND).stream(maxFilesPerTrigger=1)
+        files = LandingFolder(spark, landing.sleep, SLEEP_KIND).stream(batch_bytes=1)
         return stream_import_sleep(files, store).caught_up()
 
     landing.add(landing.sleep, "sleep_z.json", sleep_document("2024-03-21", 46))
     catch_up()
-    forget_last_commit(f"{landing.store}/streams/sleep")
+    forget_last_commit(f"{landing.store}/streams/sleep_folders")
     landing.add(landing.sleep, "sleep_a.json", sleep_document("2024-03-21", 60))
 
     nights = tuples_of(catch_up(), "sleep_id", "resting_heart_rate", "file_name")

@@ -9,19 +9,16 @@ import pytest
 from stridelake.plans.compaction import compact_store, compact_table
 from stridelake.plans.imports import import_folders
 from stridelake.plans.repair import QUARANTINES, repair_store
-from stridelake.schemas import ACTIVITIES, LAPS, RECORDS, TRAINING_TABLES
+from stridelake.schemas import ACTIVITIES, LAPS, RECORDS
 from stridelake.sources.store import Store
 from stridelake.sources.versions import Pointer
 from stridelake.streaming.totals import stream_weekly_kpis
 from tests.support.compare import assert_same_rows, tuples_of
 from tests.support.fit import workout_file
+from tests.support.stores import contents
 from tests.support.tables import activity, frame
 
 
-def contents(store: Store) -> list:
-    return [tuples_of(store.read(table), *table.columns) for table in TRAINING_TABLES]
-
-
 def add_workouts(store: Store, *starts: datetime) -> None:
     for start in starts:
         store.append(ACTIVITIES, frame(store.spark, ACTIVITIES, [activity(start)]))
@@ -39,6 +36,8 @@ def test_compaction_changes_no_row_wherever_it_stops(spark, awkward_store, landi
 
     assert all(report.retired for report in compact_store(store))
     assert contents(store) == before
+    unmarked = store.records.where("activity_sport IS NULL")
+    assert unmarked.join(store.activities, ["athlete_id", "activity_id"]).isEmpty()
     files = set(Path(landing.store).rglob("*"))
     assert not any(report.retired for report in compact_store(store))
     import_folders(spark, landing.activities, landing.sleep, store)
