@@ -13,8 +13,9 @@ from stridelake.analytics.selection import started
 from stridelake.functions.dates import start_date, week_start
 from stridelake.functions.numbers import sum_or_zero
 from stridelake.functions.zones import HR_EDGES, MAX_HR, WEIGHTS, ZONES, hr_zone, or_default
+from stridelake.operators.boxes import athlete_cuts, in_boxes_around
 from stridelake.operators.lookups import with_athlete_columns
-from stridelake.operators.pruning import extent_of, narrowed_to
+from stridelake.operators.pruning import MONTH
 from stridelake.schemas import ACTIVITY, ATHLETE
 from stridelake.sources.folders import checkpointed_with
 from stridelake.sources.store import Store
@@ -93,7 +94,7 @@ def recent_load_report(
 ) -> DataFrame:
     """Each athlete's latest activities with their load and minutes per zone.
 
-    The activities are chosen first, and only their months of samples are read. Spark applies the
+    Of filed samples, only those near each athlete's chosen activities are read. Spark applies the
     rank limit before the shuffle too, so a busy account sends only ``latest`` rows from each task.
     """
     newest_first = Window.partitionBy(*ATHLETE).orderBy(
@@ -102,8 +103,10 @@ def recent_load_report(
     rank = F.row_number().over(newest_first).alias("recency_rank")
     ranked = activities.select(*ACTIVITY, rank, "start_time_gmt", "sport", "distance_m")
     chosen = ranked.where(F.col("recency_rank") <= latest)
-    chosen, figures = checkpointed_with(chosen, extent=extent_of(chosen))
-    totals = _with_minutes(zone_totals(narrowed_to(records, chosen, figures["extent"]), profiles))
+    if MONTH in records.columns:
+        chosen, figures = checkpointed_with(chosen, cuts=athlete_cuts())
+        records = in_boxes_around(records, chosen, figures["cuts"])
+    totals = _with_minutes(zone_totals(records, profiles))
     load = (F.col("points") / 60).alias("ztrimp")
     return chosen.join(totals, ACTIVITY, "left").select(*chosen.columns, load, *ZONE_MINUTES)
 
@@ -153,17 +156,17 @@ def query_time_in_hr_zones(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def query_activity_load(spark: SparkSession, store_dir: str) -> DataFrame:
     """Zone-weighted load of every activity."""
-    store = Store(spark, store_dir)
+    store = Store(spark, store_dir).snapshot()
     return activity_load(store.activities, store.records)
 
 
 def query_recent_load_report(spark: SparkSession, store_dir: str) -> DataFrame:
     """Each athlete's ten latest activities with their load and minutes per zone."""
-    store = Store(spark, store_dir)
+    store = Store(spark, store_dir).snapshot()
     return recent_load_report(store.activities, store.records)
 
 
 def query_weekly_intensity_distribution(spark: SparkSession, store_dir: str) -> DataFrame:
     """How each week's time and load divide among the heart-rate zones."""
-    store = Store(spark, store_dir)
+    store = Store(spark, store_dir).snapshot()
     return weekly_intensity_distribution(store.activities, store.records)

@@ -22,7 +22,7 @@ from stridelake.functions.labels import km_label
 from stridelake.functions.numbers import speed_kmh, sum_or_zero
 from stridelake.functions.zones import SPEED_EDGES_KMH, ZONES, or_default, speed_zone, zone_name
 from stridelake.operators.lookups import join_by_block, with_athlete_columns
-from stridelake.operators.pruning import narrowed_to, near_activities
+from stridelake.operators.pruning import narrowed_to
 from stridelake.periods import DEFAULT_AS_OF
 from stridelake.schemas import ACTIVITY, ATHLETE
 from stridelake.sources.store import Store
@@ -105,7 +105,7 @@ def weekly_volume_by_profile(
 def _distance_by_own_zone(chosen: DataFrame, records: DataFrame, profiles: DataFrame) -> DataFrame:
     settings = profiles.select(*ATHLETE, usable("speed_edges_kmh"))
     with_edges = with_athlete_columns(chosen.select(*ACTIVITY), settings)
-    samples = join_by_block(step_blocks(near_activities(records, chosen)), with_edges, ACTIVITY)
+    samples = join_by_block(step_blocks(narrowed_to(records, chosen)), with_edges, ACTIVITY)
     zone = speed_zone(speed_kmh(), or_default("speed_edges_kmh", SPEED_EDGES_KMH))
     labels = {"zone": zone, "has_speed": F.col("speed").isNotNull()}
     return distance_by(samples.withColumns(labels), *labels)
@@ -125,7 +125,7 @@ def query_running_samples(
     spark: SparkSession, store_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Every sample of recent runs with its week, speed zone and distance since the last sample."""
-    store = Store(spark, store_dir)
+    store = Store(spark, store_dir).snapshot()
     return running_samples(store.activities, store.records, as_of)
 
 
@@ -133,7 +133,7 @@ def query_weekly_volume_by_speed_zone(
     spark: SparkSession, store_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Running distance per week and speed zone over each athlete's last ten weeks with data."""
-    store = Store(spark, store_dir)
+    store = Store(spark, store_dir).snapshot()
     return weekly_volume_by_speed_zone(store.activities, store.records, as_of)
 
 
@@ -146,5 +146,5 @@ def query_weekly_totals(
 
 def query_weekly_volume_by_profile(spark: SparkSession, store_dir: str) -> DataFrame:
     """Running distance per week and personal speed zone over all history."""
-    store = Store(spark, store_dir)
+    store = Store(spark, store_dir).snapshot()
     return weekly_volume_by_profile(store.activities, store.records, store.profiles)

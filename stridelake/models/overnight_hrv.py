@@ -71,6 +71,6 @@ def query_predict_overnight_hrv(
     spark: SparkSession, store_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """A forecast of each night's HRV, tested on the nights from the current month on."""
-    store, test_from = Store(spark, store_dir), month_of(as_of).first
+    store, test_from = Store(spark, store_dir).snapshot(), month_of(as_of).first
     forecast = predict_overnight_hrv(store.sleep, store.activities, store.records, test_from)
     return forecast.reported("overnight HRV")

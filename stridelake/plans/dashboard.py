@@ -1,9 +1,11 @@
 """Building all of the dashboard's tables in one run.
 
 The tables of one ``as_of`` date are published together. A rerun replaces them as a whole, and until
-it has finished, or if it fails, readers keep seeing the previous set.
+it has finished, or if it fails, readers keep seeing the previous set. All tables are partitioned by
+the same ranges of athletes, so a page lists one folder per table, however many athletes there are.
 """
 
+from bisect import bisect_right
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +18,20 @@ from stridelake.analytics.summaries.overview import (
     period_kpis,
 )
 from stridelake.analytics.volume.weekly import weekly_totals, weekly_volume_by_speed_zone
+from stridelake.operators.ranges import even_cuts, range_number
 from stridelake.periods import DEFAULT_AS_OF, per_period, presets, span_of
 from stridelake.schemas import ATHLETE
 from stridelake.session import side_by_side
-from stridelake.sources.folders import scratch_folder, write_and_reopen
+from stridelake.sources.filing import FEW_ROWS
+from stridelake.sources.folders import exists, scratch_folder
 from stridelake.sources.store import Store
 from stridelake.sources.versions import Pointer
 
 PAGE = [*ATHLETE, "period"]
+ACTIVITIES_PER_RANGE = 200_000
+
+_RANGE = "athlete_range"
+_MOST_RANGES = 10_000
 
 # The dashboard's tables, each with the order in which its rows are written.
 TABLES = {
@@ -37,21 +45,30 @@ TABLES = {
 
 
 def refresh_dashboard(
-    store: Store, as_of: date, output_dir: str, personal_zones: bool = True
+    store: Store,
+    as_of: date,
+    output_dir: str,
+    personal_zones: bool = True,
+    activities_per_range: int = ACTIVITIES_PER_RANGE,
 ) -> DataFrame:
     """Write every table in ``TABLES`` for all athletes and periods, and return the headlines.
 
     Stress and volume follow the store's current profiles, or else the default zones. Totals and
     headlines are computed from the written tables, so the two always agree.
     """
+    store = store.snapshot()
     activities, records, periods = store.activities, store.records, presets(as_of)
     profiles = store.profiles if personal_zones else None
     editions = _editions(store.spark, output_dir, as_of)
-    folder = editions.new_folder()
+    folder, cuts, schemas = editions.new_folder(), _cuts(activities, activities_per_range), {}
 
     def write(name: str, rows: DataFrame) -> DataFrame:
-        in_order = rows.sortWithinPartitions(*TABLES[name])
-        return write_and_reopen(in_order, f"{editions.path}/{folder}/{name}")
+        schemas[name], path = rows.schema.toNullable().toDDL(), f"{editions.path}/{folder}/{name}"
+        in_order = _by_range(rows, cuts, activities_per_range).sortWithinPartitions(
+            _RANGE, *TABLES[name]
+        )
+        in_order.write.partitionBy(_RANGE).parquet(path)
+        return store.spark.read.schema(schemas[name]).parquet(path).drop(_RANGE)
 
     def write_volume() -> DataFrame:
         volume = weekly_volume_by_speed_zone(activities, records, as_of, profiles=profiles)
@@ -67,7 +84,7 @@ def refresh_dashboard(
 
     written = side_by_side(store.spark, write_overview, write_stress, write_volume)
     headlines = write("headlines", _headlines(*written))
-    editions.publish(folder=folder)
+    editions.publish(folder=folder, cuts=cuts, schemas=schemas)
     return headlines
 
 
@@ -84,11 +101,15 @@ def read_dashboard(
     One athlete's rows come in the order in which they are shown. Weekly tables have no period.
     """
     editions = _editions(spark, output_dir, as_of)
-    if not (latest := editions.read()):
+    if "cuts" not in (latest := editions.read()):
         raise FileNotFoundError(f"{output_dir} holds no dashboard as of {as_of}")
     if period not in (None, *presets(as_of)):
         raise ValueError(f"the periods are {', '.join(presets(as_of))}")
-    rows = spark.read.parquet(f"{editions.path}/{latest['folder']}/{table}")
+    paths = [f"{editions.path}/{latest['folder']}/{table}"]
+    if athlete_id is not None:
+        own = f"{paths[0]}/{_RANGE}={bisect_right(latest['cuts'], athlete_id)}"
+        paths = [own] if exists(spark, own) else []
+    rows = spark.read.schema(latest["schemas"][table]).parquet(*paths).drop(_RANGE)
     if period and "period" in rows.columns:
         rows = rows.where(F.col("period") == period)
     if athlete_id is not None:
@@ -100,6 +121,22 @@ def _editions(spark: SparkSession, output_dir: str, as_of: date) -> Pointer:
     return Pointer(spark, f"{output_dir}/{as_of.isoformat()}")
 
 
+def _cuts(activities: DataFrame, per_range: int) -> list[int]:
+    """The athletes at which a new range starts, so that ranges have about as many activities."""
+    ranges = min(-(-activities.count() // per_range), _MOST_RANGES)
+    return activities.agg(even_cuts("athlete_id", ranges)).first()[0] if ranges > 1 else []
+
+
+def _by_range(rows: DataFrame, cuts: list[int], per_range: int) -> DataFrame:
+    """Give each range of athletes one task, and a very long activity list several."""
+    ranged = rows.withColumn(_RANGE, range_number("athlete_id", cuts))
+    if not cuts:
+        return ranged.coalesce(1)
+    position = F.col("list_position") if "list_position" in rows.columns else F.lit(0)
+    tasks = max(len(cuts) + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    return ranged.repartition(tasks, _RANGE, F.floor(position / max(per_range, FEW_ROWS)))
+
+
 def _headlines(figures: DataFrame, stress: DataFrame, totals: DataFrame) -> DataFrame:
     stress_sums = stress.groupBy(*PAGE).agg(
         F.count("*").alias("stress_days"), F.sum("daily_stress_score").alias("total_stress")

@@ -1,15 +1,19 @@
 """Properties of the physical plans that decide whether a report still works on a large cluster."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from stridelake.analytics.load.stress import query_daily_stress
 from stridelake.catalog import all_queries
-from stridelake.periods import week_of
+from stridelake.operators.bloom import may_be_among
+from stridelake.periods import DEFAULT_AS_OF, week_of
 from stridelake.plans.activity_rows import file_activities, record_rows
+from stridelake.plans.dashboard import TABLES, read_dashboard, refresh_dashboard
 from stridelake.plans.imports import import_messages
 from stridelake.schemas import ACTIVITIES, ACTIVITY, ACTIVITY_MESSAGES, RECORDS
+from stridelake.sources.filing import with_sport
 from stridelake.sources.folders import checkpointed
 from stridelake.sources.messages import text_messages
 from stridelake.sources.store import Store
@@ -47,7 +51,7 @@ def plan_of(result) -> list:
 
 def scans_records(node) -> bool:
     is_scan = node.nodeName().startswith("Scan parquet")
-    return is_scan and "records.parquet" in node.relation().location().rootPaths().toString()
+    return is_scan and "/records.par" in node.relation().location().rootPaths().toString()
 
 
 def carries_samples(node) -> bool:
@@ -185,3 +189,51 @@ def test_the_load_report_skips_the_months_that_it_does_not_show(spark, tmp_path)
     assert len(report.collect()) == 10
     (scan,) = filter(scans_records, plan_of(report))
     assert scan.metrics().apply("numPartitions").value() == 1
+
+
+def test_the_load_report_reads_at_most_twice_the_samples_it_needs(
+    spark, sample_store, tmp_path, configure
+):
+    source, store = Store(spark, Path(sample_store).with_name("sf0.1")), Store(spark, tmp_path)
+    # Writes are sized adaptively, as in production.
+    configure({"spark.sql.adaptive.enabled": "true"})
+    store.append(ACTIVITIES, source.activities)
+    store.append(RECORDS, with_sport(source.records, source.activities))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    report = REPORTS["recent_load_report"](spark, store.path)
+    report.collect()
+    scans = filter(scans_records, plan_of(report))
+    read = sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+    assert read <= 2 * source.records.join(report, ACTIVITY).count()
+    assert_same_rows(report, REPORTS["recent_load_report"](spark, source.path))
+
+
+@pytest.mark.parametrize(
+    "name", ["running_samples", "weekly_volume_by_profile", "weekly_volume_by_speed_zone"]
+)
+def test_few_samples_of_other_sports_are_shuffled_from_plain_tables(spark, sample_store, name):
+    store, result = Store(spark, sample_store), REPORTS[name](spark, sample_store)
+    result.collect()
+    (exchange,) = [n for n in plan_of(result) if n.nodeName() == "Exchange" and carries_samples(n)]
+    of_runs = store.records.join(store.activities.where("sport = 'running'"), ACTIVITY).count()
+    others = store.records.count() - of_runs
+    assert exchange.metrics().apply("shuffleRecordsWritten").value() < of_runs + others / 20
+
+
+@pytest.mark.parametrize(("max_bytes", "share"), [(2**20, 0.01), (5_000, 0.5)])
+def test_a_bloom_filter_keeps_all_its_keys_at_any_size(spark, max_bytes, share):
+    rows = spark.range(100_000)
+    passed = rows.where(may_be_among(rows.where("id % 5 = 0"), ["id"], 20_000, max_bytes))
+    assert passed.where("id % 5 = 0").count() == 20_000
+    assert passed.where("id % 5 > 0").count() < share * 80_000
+
+
+def test_a_page_reads_one_file_of_each_table(spark, sample_store, tmp_path):
+    refresh_dashboard(Store(spark, sample_store), DEFAULT_AS_OF, tmp_path, activities_per_range=100)
+    for table in TABLES:
+        whole = read_dashboard(spark, tmp_path, DEFAULT_AS_OF, table)
+        athletes = [row.athlete_id for row in whole.collect()]
+        assert len(whole.inputFiles()) > 3
+        for athlete_id in [-1, *sorted(set(athletes))[:: 1 if table == "headlines" else 9]]:
+            page = read_dashboard(spark, tmp_path, DEFAULT_AS_OF, table, athlete_id)
+            assert len(page.inputFiles()) <= 1 and page.count() == athletes.count(athlete_id)
