@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import time
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,11 @@ from stridelake.periods import Period, presets
 from stridelake.plans.compaction import compact_store
 from stridelake.plans.dashboard import refresh_dashboard
 from stridelake.plans.imports import import_folders
+from stridelake.plans.migration import migrate_databases
 from stridelake.plans.pages import page_text
+from stridelake.plans.reconciliation import reconcile_landing
 from stridelake.plans.repair import repair_store
+from stridelake.plans.revisions import revise_from_folders
 from stridelake.plans.routine import import_and_publish
 from stridelake.schemas import PROFILE_EDITS
 from stridelake.session import build_session
@@ -21,6 +25,7 @@ from stridelake.sources.folders import BATCH_BYTES
 from stridelake.sources.landing import ACTIVITY_KIND, SLEEP_KIND, LandingFolder
 from stridelake.sources.store import Store
 from stridelake.streaming.imports import stream_import_activities, stream_import_sleep
+from stridelake.streaming.replica import replicate
 from stridelake.streaming.runner import Trigger
 
 
@@ -40,9 +45,10 @@ def _watch(args: argparse.Namespace) -> None:
     """Import the landing folders as streams, going on where the last run ended."""
     spark = build_session()
     store = Store(spark, args.store)
-    trigger, batch = Trigger(args.every, args.partitions), {"maxBytesPerTrigger": args.batch_bytes}
+    trigger = Trigger(args.every, args.partitions)
+    spark.streams.resetTerminated()
     streams = [
-        start(LandingFolder(spark, root, kind).stream(**batch), store, trigger)
+        start(LandingFolder(spark, root, kind).stream(args.batch_bytes), store, trigger)
         for start, root, kind in (
             (stream_import_activities, args.activities, ACTIVITY_KIND),
             (stream_import_sleep, args.sleep, SLEEP_KIND),
@@ -53,6 +59,34 @@ def _watch(args: argparse.Namespace) -> None:
         stream.query.awaitTermination()
 
 
+def _reconcile(args: argparse.Namespace) -> None:
+    """Import the landing folders, and account for every file in their trees."""
+    account = reconcile_landing(build_session(), args.activities, args.sleep, args.store)
+    account.groupBy("kind", "status").count().orderBy("kind", "status").show()
+
+
+def _revise(args: argparse.Namespace) -> None:
+    """Replace stored activities and nights by their latest landed version."""
+    revised = revise_from_folders(build_session(), args.activities, args.sleep, args.store)
+    revised.groupBy("kind").count().show()
+
+
+def _migrate(args: argparse.Namespace) -> None:
+    """Move the athletes' one-person database files into the store."""
+    lines = migrate_databases(build_session(), args.databases, args.store)
+    lines.groupBy("status", "table_name").sum("rows_in_file", "rows_added", "rows_skipped").show()
+
+
+def _replicate(args: argparse.Namespace) -> None:
+    """Bring a replica up to date with the store."""
+    spark = build_session()
+    while True:
+        replicate(Store(spark, args.store), Store(spark, args.replica))
+        if args.pause is None:
+            return
+        time.sleep(args.pause)
+
+
 def _dashboard(args: argparse.Namespace) -> None:
     """Write all of the dashboard's tables."""
     store = Store(build_session(), args.store)
@@ -123,6 +157,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     load, watch = command("import", _import), command("watch", _watch)
+    reconcile, revise = command("reconcile", _reconcile), command("revise", _revise)
+    migrate, mirror = command("migrate", _migrate), command("replicate", _replicate)
     dashboard, publish = command("dashboard", _dashboard), command("publish", _publish)
     page = command("page", _page)
     compact, repair = command("compact", _compact), command("repair", _repair)
@@ -130,9 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     command("list", _list)
 
     day, today = {"type": date.fromisoformat, "metavar": "DATE"}, datetime.now(UTC).date()
-    for each in (load, watch, dashboard, publish, compact, repair, query, sql):
+    from_landing = (load, watch, reconcile, revise, publish)
+    for each in (*from_landing, migrate, mirror, dashboard, compact, repair, query, sql):
         each.add_argument("--store", required=True, help="the store's folder")
-    for each in (load, watch, publish):
+    for each in from_landing:
         each.add_argument("--activities", required=True, help="landing folder of .fit files")
         each.add_argument("--sleep", required=True, help="landing folder of sleep_*.json files")
     for each in (dashboard, publish, page, query):
@@ -145,6 +182,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help='keep running, looking for files this often: "1 minute"')
     watch.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
     watch.add_argument("--partitions", type=int, help="shuffle partitions per batch")
+    migrate.add_argument("--databases", required=True, help="folder of athlete_id=N/*.db files")
+    mirror.add_argument("--replica", required=True, help="the replica's folder")
+    mirror.add_argument("--pause", type=float, help="keep running, with so many seconds in between")
     dashboard.add_argument("--default-zones", action="store_true", help="ignore personal zones")
     publish.add_argument("--edits", nargs="*", default=[], help="Parquet files of profile edits")
     page.add_argument("--dashboard", required=True, help="the dashboard's folder")
