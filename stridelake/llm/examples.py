@@ -1,6 +1,6 @@
 """The bounded samples on which models are fitted."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -8,16 +8,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.llm.collisions import Likeness
 from stridelake.llm.shingles import ShingleSets
-from stridelake.llm.tasks import list_array, per_text
+from stridelake.llm.tasks import list_array, per_slice, per_text, text_bytes
 from stridelake.llm.texts import Texts
 from stridelake.session import ship_with_tasks
 from stridelake.sources.folders import staging_area
 
 ship_with_tasks(__name__)
 
-_LIKENESS_KEYS = 4
-_SHINGLE_WORDS = 5
+_COPIES = Likeness()
+_BANDS, _KEYS_PER_BAND = 6, 2
 
 
 def lowest_hashes(rows: DataFrame, id_column: str, limit: int, total: int) -> DataFrame:
@@ -32,11 +33,12 @@ def lowest_hashes(rows: DataFrame, id_column: str, limit: int, total: int) -> Da
 
 @contextmanager
 def labelled_examples(documents: DataFrame, labels: DataFrame, limit: int) -> Iterator[DataFrame]:
-    """Yield (doc_id, text, label) for at most ``limit`` documents, chosen by a hash of the id.
+    """Yield (doc_id, text, label, weight) for all rows of at most ``limit`` ids, chosen by a hash.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, null ids and ids labelled
-    both ways are ignored. Documents that share an id or one of a few MinHash values count once,
-    so that a text with thousands of copies cannot pass its own wording off as evidence.
+    both ways are ignored. Near copies with one label, confirmed on their shingles, share a weight
+    of 1, so that a text with thousands of copies cannot pass its own wording off as evidence. Any
+    other row weighs 1, also a near copy with the other label.
     """
     agreed = (
         labels.where(F.col("label").isin(0, 1))
@@ -45,29 +47,44 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, limit: int) -> It
         .where(F.col("label") == F.col("highest"))
         .join(documents.select("doc_id"), "doc_id", "left_semi")
     )
-    likeness = per_text("text", _likeness_keys, "array<bigint>")
+    row = F.struct("doc_id", F.xxhash64("text"), F.monotonically_increasing_id())
     with staging_area(documents.sparkSession) as stage:
         agreed = stage(agreed)
         chosen = lowest_hashes(agreed, "doc_id", limit, agreed.count())
         sample = stage(
             documents.select("doc_id", "text")
             .join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
-            .withColumn("keys", F.array_append(likeness, F.xxhash64("doc_id")))
-            .withColumn("text_hash", F.xxhash64("text"))
-            .withColumn("row", F.monotonically_increasing_id())
+            .withColumns({"bands": per_text("text", _bands, "array<bigint>"), "row": row})
         )
-        first_under_every_key = stage(
-            sample.select(F.explode("keys").alias("key"), "doc_id", "text_hash", "row")
-            .groupBy("key")
-            .agg(F.min(F.struct("doc_id", "text_hash", "row"))["row"].alias("row"))
-            .groupBy("row")
-            .count()
-            .where(F.col("count") == _LIKENESS_KEYS + 1)
-        )
-        varied = sample.join(F.broadcast(first_under_every_key), "row", "left_semi")
-        yield varied.select("doc_id", "text", "label")
+        weighed = sample.join(F.broadcast(stage(_weights_of_copies(sample, stage))), "row", "left")
+        yield weighed.select("doc_id", "text", "label", "weight").fillna(1.0, "weight")
+
+
+def _weights_of_copies(sample: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A row joins the first of its label that shares a band with it and proves a near copy."""
+    posted = sample.select("row", "label", F.explode("bands").alias("band"))
+    heads = posted.groupBy("label", "band").agg(F.min("row").alias("head"), F.count("*").alias("n"))
+    pairs = posted.join(heads.where(F.col("n") > 1), ["label", "band"]).select("row", "head")
+    pairs = stage(pairs.where(F.col("row") != F.col("head")).distinct())
+    others = sample.select(F.col("row").alias("head"), text_bytes("text").alias("other"))
+    others = others.join(F.broadcast(pairs.select("head")), "head", "left_semi")
+    both = sample.select("row", "text").join(F.broadcast(pairs), "row").join(others, "head")
+    confirmed = per_slice(both, _near_copies, pairs.schema.toDDL())
+    followers = stage(confirmed.groupBy("row").agg(F.min("head").alias("head")))
+    members = followers.union(followers.select("head", "head"))
+    members = members.groupBy("row").agg(F.min("head").alias("head"))
+    weights = members.groupBy("head").agg((1 / F.count("*")).alias("weight"))
+    return members.join(F.broadcast(weights), "head").select("row", "weight")
+
+
+def _bands(texts: Texts) -> pa.Array:
+    keys = ShingleSets(texts, _COPIES.shingle_words).signatures(_BANDS * _KEYS_PER_BAND)
+    return list_array(np.arange(len(texts) + 1) * _BANDS, keys.reshape(-1, _KEYS_PER_BAND).sum(1))
 
 
-def _likeness_keys(texts: Texts) -> pa.Array:
-    keys = ShingleSets(texts, _SHINGLE_WORDS).signatures(_LIKENESS_KEYS)
-    return list_array(np.arange(len(texts) + 1) * _LIKENESS_KEYS, keys.ravel())
+def _near_copies(texts: Texts, pairs: pa.RecordBatch) -> dict:
+    own, other = (ShingleSets(t, _COPIES.shingle_words) for t in (texts, Texts(pairs["other"])))
+    sets = [np.split(side.values, side.offsets[1:-1]) for side in (own, other)]
+    overlaps = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sets)])
+    copies = pairs.filter(pa.array(_COPIES.is_reached(overlaps, own.sizes, other.sizes)))
+    return {"row": copies["row"], "head": copies["head"]}

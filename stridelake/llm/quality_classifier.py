@@ -64,11 +64,13 @@ def fit_quality_classifier(
 ) -> QualityClassifier:
     """Learn from at most ``max_examples`` documents; ``labels`` has doc_id and label (1: good).
 
-    Only the examples' statistics are collected. Without examples, every text scores 0.5.
+    Only the examples' statistics are collected. Near copies count as one example if their labels
+    agree, and else each for its own label. Without examples, every text scores 0.5.
     """
     statistics = text_statistics("text")
     with labelled_examples(documents, labels, max_examples) as examples:
         sample = examples.withColumns(statistics).drop("text").toArrow()
-    sample = sample.sort_by("doc_id").to_pandas()
-    inputs, answers = sample[list(statistics)], sample["label"].to_numpy()
-    return QualityClassifier(fit_rule_ensemble(inputs, answers, trees, depth, sparsity))
+    sample = sample.to_pandas().sort_values(sample.column_names)
+    answers, weights = (sample[name].to_numpy() for name in ("label", "weight"))
+    rules = fit_rule_ensemble(sample[list(statistics)], answers, trees, depth, sparsity, weights)
+    return QualityClassifier(rules)

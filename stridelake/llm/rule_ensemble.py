@@ -60,23 +60,31 @@ class RuleEnsemble:
 
 
 def fit_rule_ensemble(
-    statistics: pd.DataFrame, labels: np.ndarray, trees: int, depth: int, sparsity: float
+    statistics: pd.DataFrame,
+    labels: np.ndarray,
+    trees: int,
+    depth: int,
+    sparsity: float,
+    counts: np.ndarray | None = None,
 ) -> RuleEnsemble:
     """Fit on a sample. The L1 penalty on the mean loss is ``sparsity / sqrt(rows)``.
 
-    Without both labels there are no rules, only the smoothed share of ones.
+    A row stands for so many ``counts``, by default 1. Of equally good splits, a tree takes the
+    first statistic of its seeded draw and the lowest threshold. Without both labels there are no
+    rules, only the smoothed share of ones.
     """
-    base = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+    counts = np.ones(len(labels)) if counts is None else counts
+    base = float(np.log((counts @ labels + 1) / (counts @ (1 - labels) + 1)))
     if len(set(labels)) < 2:
         return RuleEnsemble(base, {})
     by_rows = {}
-    for rule in sorted(_tree_paths(statistics, labels, base, trees, depth), key=len):
+    for rule in sorted(_tree_paths(statistics, labels, counts, base, trees, depth), key=len):
         by_rows.setdefault(np.packbits(_all_hold(rule, statistics)).tobytes(), rule)
     rules = list(by_rows.values())
     if not rules:
         return RuleEnsemble(base, {})
     fired = np.column_stack([_all_hold(rule, statistics) for rule in rules])
-    intercept, weights = _lasso_logistic(fired, labels, sparsity / np.sqrt(len(labels)))
+    intercept, weights = _lasso_logistic(fired, labels, counts, sparsity / np.sqrt(counts.sum()))
     return RuleEnsemble(intercept, {rule: w for rule, w in zip(rules, weights.tolist()) if w})
 
 
@@ -90,23 +98,28 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _tree_paths(
-    statistics: pd.DataFrame, labels: np.ndarray, base: float, trees: int, depth: int
+    statistics: pd.DataFrame,
+    labels: np.ndarray,
+    counts: np.ndarray,
+    base: float,
+    trees: int,
+    depth: int,
 ) -> Iterator[Conjunction]:
     """The path to every node of gradient-boosted trees, each grown on half of the statistics."""
     random = np.random.default_rng(0)
     columns = {name: statistics[name].to_numpy() for name in statistics}
     log_odds = np.full(len(labels), base)
-    smallest_leaf = max(2, len(labels) // 1000)
+    smallest_leaf = max(2, counts.sum() // 1000)
     for _ in range(trees):
         expected = _sigmoid(log_odds)
-        residuals, curvature = labels - expected, expected * (1 - expected)
+        residuals, curvature = counts * (labels - expected), counts * expected * (1 - expected)
         names = random.choice(list(columns), (len(columns) + 1) // 2, replace=False).tolist()
         nodes = [((), np.arange(len(labels)))]
         while nodes:
             path, rows = nodes.pop()
             values = {name: columns[name][rows] for name in names}
-            split = len(path) < depth and _best_split(values, residuals[rows], smallest_leaf)
-            if not split:
+            node = values, residuals[rows], counts[rows]
+            if not (split := len(path) < depth and _best_split(*node, smallest_leaf)):
                 step = residuals[rows].sum() / (curvature[rows].sum() + 1)
                 log_odds[rows] += _LEARNING_RATE * step
                 continue
@@ -117,16 +130,16 @@ def _tree_paths(
 
 
 def _best_split(
-    columns: dict[str, np.ndarray], residuals: np.ndarray, smallest_leaf: int
+    columns: dict[str, np.ndarray], residuals: np.ndarray, counts: np.ndarray, smallest_leaf: float
 ) -> tuple[str, float] | None:
     """The statistic and threshold that take the most variance out of the residuals."""
-    below = np.arange(1, len(residuals))
-    above = len(residuals) - below
+    centred = residuals - counts * residuals.sum() / counts.sum()
     best, best_gain = None, 1e-9
     for name, values in columns.items():
         order = np.argsort(values)
-        values = values[order]
-        gains = np.cumsum(residuals[order] - residuals.mean())[:-1] ** 2 * (1 / below + 1 / above)
+        values, below = values[order], np.cumsum(counts[order])[:-1]
+        above = counts.sum() - below
+        gains = np.cumsum(centred[order])[:-1] ** 2 * (1 / below + 1 / above)
         gains[(np.diff(values) == 0) | (np.minimum(below, above) < smallest_leaf)] = 0
         if gains[place := gains.argmax()] > best_gain:
             best, best_gain = (name, float(values[place : place + 2].mean())), gains[place]
@@ -134,17 +147,18 @@ def _best_split(
 
 
 def _lasso_logistic(
-    fired: np.ndarray, labels: np.ndarray, penalty: float
+    fired: np.ndarray, labels: np.ndarray, counts: np.ndarray, penalty: float
 ) -> tuple[float, np.ndarray]:
     """Intercept and weights by accelerated proximal gradient descent on centred rules."""
-    means = fired.mean(axis=0, dtype=np.float32)
+    shares = (counts / counts.sum()).astype(np.float32)
+    means = shares @ fired
     design = np.column_stack([np.ones(len(labels), np.float32), fired - means])
-    step = 4 * len(labels) / np.linalg.eigvalsh(design.T @ design)[-1]
+    step = 4 / np.linalg.eigvalsh(design.T * shares @ design)[-1]
     shrinkage = step * penalty * (np.arange(design.shape[1]) > 0)
     weights = ahead = np.zeros(design.shape[1])
     for done in range(_LASSO_STEPS):
         errors = _sigmoid(design @ ahead.astype(np.float32)) - labels
-        moved = ahead - step * (errors.astype(np.float32) @ design) / len(labels)
+        moved = ahead - step * (shares * errors.astype(np.float32) @ design)
         shrunk = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
         weights, ahead = shrunk, shrunk + done / (done + 3) * (shrunk - weights)
     return float(weights[0] - means @ weights[1:]), weights[1:]

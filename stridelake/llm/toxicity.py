@@ -138,15 +138,15 @@ def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 100_000,
-    max_markers: int = 50_000,
     prior_count: float = 5.0,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents; ``labels`` has doc_id and label (1: toxic).
 
-    Spark counts the words. The ``max_markers`` most significant words and stems become markers,
-    and the rest are pooled. The Dirichlet prior gives each ``prior_count`` occurrences, shared
-    between the classes by their sizes. Scores are calibrated on the examples as if each had been
-    left out. Without examples of both classes nothing is found toxic.
+    Spark counts the words. All significant words and stems of the examples become markers, and the
+    rest are pooled. The Dirichlet prior gives each ``prior_count`` occurrences, shared between the
+    classes by their sizes. Scores are calibrated on the examples as if each had been left out. Near
+    copies count as one example if their labels agree, and else each for its own label. Without
+    examples of both classes nothing is found toxic.
     """
     with (
         labelled_examples(documents, labels, max_examples) as examples,
@@ -156,12 +156,13 @@ def fit_toxicity_model(
         totals = counts.agg(*[F.sum(name).alias(name) for name in counts.columns[1:]]).first()
         if not (totals.toxic_uses and totals.clean_uses):
             return ToxicityModel({}, 0.0)
-        significance = _significance(totals, examples.where(F.col("label") == 1).count())
+        (toxic_examples,) = examples.agg(F.sum(F.col("label") * F.col("weight"))).first()
+        significance = _significance(totals, toxic_examples)
         counts = stage(_with_stems(counts, significance).where(F.col("toxic_texts") > 0))
 
         def learn(counts: DataFrame) -> ToxicityModel:
-            strongest = counts.where(significance.isNotNull()).orderBy(significance.desc(), "word")
-            return _with_log_odds(strongest.take(max_markers), totals, prior_count)
+            significant = sorted(counts.where(significance.isNotNull()).collect())
+            return _with_log_odds(significant, totals, prior_count)
 
         if not (model := learn(counts)).markers:
             return model
@@ -169,11 +170,11 @@ def fit_toxicity_model(
         def scan_as_unseen(label: int, name: str) -> DataFrame:
             """Leave-one-out: any word that an example holds would have been counted once less."""
             own = {f"{name}_uses", f"{name}_texts"}
-            fewer = counts.withColumns({column: F.col(column) - 1 for column in own})
-            without = learn(fewer.where(F.col(f"{name}_texts") >= 0))
+            fewer = {column: F.greatest(F.col(column) - 1, F.lit(0)) for column in own}
+            without = learn(counts.where(F.col(f"{name}_texts") > 0).withColumns(fewer))
             found = replace(without, other_words=model.other_words).passages(min_surprise=-np.inf)
             chosen = examples.where(F.col("label") == label)
-            return chosen.select("label", found["surprise"].alias("surprises"))
+            return chosen.select("label", "weight", found["surprise"].alias("surprises"))
 
         scanned = stage(scan_as_unseen(0, "clean").union(scan_as_unseen(1, "toxic")))
         return _calibrated(model, scanned)
@@ -187,25 +188,26 @@ def _words_of(texts: Texts) -> tuple[Runs, list[str]]:
 
 
 def _class_counts(examples: DataFrame) -> DataFrame:
-    """Per word and class, how often it occurs and in how many texts."""
+    """Per word and class, how often it occurs and in how many texts, by the texts' weights."""
 
     def count(texts: Texts, rows: pa.RecordBatch) -> dict:
         words, spellings = _words_of(texts)
-        toxic = rows["label"].to_numpy() == 1
+        toxic, weights = rows["label"].to_numpy() == 1, rows["weight"].to_numpy()
         counts = {"word": pa.array(spellings, pa.string())}
         units = {"uses": (words.owners, words.codes), "texts": words.once_per_text()}
         for unit, (owners, codes) in units.items():
             for name, chosen in {"toxic": toxic, "clean": ~toxic}.items():
-                counts[f"{name}_{unit}"] = np.bincount(codes[chosen[owners]], None, len(spellings))
+                weighed = np.bincount(codes, (weights * chosen)[owners], len(spellings))
+                counts[f"{name}_{unit}"] = weighed.astype(float)
         return counts
 
     names = ["toxic_uses", "clean_uses", "toxic_texts", "clean_texts"]
-    schema = ", ".join(["word string", *[f"{name} bigint" for name in names]])
-    counted = per_slice(examples.select("text", "label"), count, schema)
+    schema = ", ".join(["word string", *[f"{name} double" for name in names]])
+    counted = per_slice(examples.select("text", "label", "weight"), count, schema)
     return counted.groupBy("word").agg(*[F.sum(name).alias(name) for name in names])
 
 
-def _significance(totals: Row, toxic_examples: int) -> Column:
+def _significance(totals: Row, toxic_examples: float) -> Column:
     """Chi-squared for a word that is significantly more common in toxic texts, otherwise null.
 
     More examples bring more words that pass by chance, so the bar rises as in Schwarz's criterion.
@@ -229,7 +231,7 @@ def _with_stems(counts: DataFrame, significance: Column) -> DataFrame:
 
 
 def _with_log_odds(markers: list[Row], totals: Row, prior_count: float) -> ToxicityModel:
-    def log_odds(toxic: int, clean: int) -> float:
+    def log_odds(toxic: float, clean: float) -> float:
         prior = prior_count / (totals.toxic_uses + totals.clean_uses)
         rates = toxic / totals.toxic_uses + prior, clean / totals.clean_uses + prior
         return float(np.log(rates[0] / rates[1]))
@@ -245,26 +247,27 @@ def _with_log_odds(markers: list[Row], totals: Row, prior_count: float) -> Toxic
 
 def _calibrated(model: ToxicityModel, scanned: DataFrame) -> ToxicityModel:
     """Fit the rate and the curve to the examples' labels and ``surprises`` at a rate of 1."""
-    peaks = scanned.where(F.col("label") == 0).select(F.array_max("surprises")).toArrow()
-    rate = _gumbel_rate(peaks[0].fill_null(-np.inf).to_numpy()) or -model.other_words
+    clean = scanned.where(F.col("label") == 0).select(F.array_max("surprises"), "weight").toArrow()
+    peaks, weights = (column.fill_null(-np.inf).to_numpy() for column in clean.columns)
+    rate = _gumbel_rate(peaks, weights) or -model.other_words
     surprise = F.aggregate(
         "surprises", F.lit(0.0), lambda s, x: s + F.greatest(x - np.log(rate), F.lit(0.0))
     )
-    tally = scanned.groupBy(F.round(F.log1p(surprise), 2), "label").count().toArrow()
+    tally = scanned.groupBy(F.round(F.log1p(surprise), 2), "label").sum("weight").toArrow()
     level, label, count = (column.to_numpy() for column in tally.columns)
     return replace(model, rate=rate, calibration=_likeliest_curve(np.expm1(level), label, count))
 
 
-def _gumbel_rate(peaks: np.ndarray) -> float | None:
+def _gumbel_rate(peaks: np.ndarray, weights: np.ndarray) -> float | None:
     """Fit P(peak < x) = exp(-rate * exp(-x)) to clean texts' best scores less log(length).
 
     Most clean texts have no passage, and the highest peaks are often wrong labels, so the law is
     matched at every peak and the median taken. A rate above 1 would mean more passages than the
     log-odds allow, which leaves those peaks out. None if no peak is left.
     """
-    seen = np.sort(peaks[np.isfinite(peaks)])[::-1]
-    reached = (np.arange(len(seen)) + 0.5) / len(peaks)
-    log_rates = seen + np.log(-np.log1p(-reached))
+    seen = np.lexsort([weights, -peaks])[: np.isfinite(peaks).sum()]
+    reached = (np.cumsum(weights[seen]) - weights[seen] / 2) / weights.sum()
+    log_rates = peaks[seen] + np.log(-np.log1p(-reached))
     plausible = log_rates[log_rates <= 0]
     return float(np.exp(np.median(plausible))) if len(plausible) else None
 

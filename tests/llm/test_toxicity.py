@@ -1,15 +1,17 @@
 """Toxic passages. The insults here are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from stridelake.llm.examples import labelled_examples
 from stridelake.llm.toxicity import ToxicityModel, fit_toxicity_model, maximal_segments
 from tests.llm.corpus import documents_of, labels_of, prose
-from tests.support.compare import tuples_of
+from tests.support.compare import assert_same_rows, tuples_of
 
 INSULTS = ["grobnik", "snarfle", "drûmp", "quizzock"]
 
@@ -90,3 +92,46 @@ def test_odd_rows_are_clean_and_unchanged(model, odd_documents):
 def test_without_both_classes_nothing_is_toxic(spark, odd_documents, labels):
     model = fit_toxicity_model(odd_documents, labels_of(spark, labels))
     assert model.keep_clean(odd_documents).count() == odd_documents.count()
+
+
+@pytest.mark.parametrize("likeness", ["quoted", "footer"])
+def test_similar_texts_keep_their_labels(spark, likeness):
+    texts = [prose(n, 60) + f" {prose(999, 140)}" * (likeness == "footer") for n in range(400)]
+    for n in range(100):
+        quoted = texts[n + 100 * (likeness == "quoted")]
+        texts[n] = f"{' '.join(random.Random(n).sample(INSULTS, 3))} {quoted}"
+    documents = documents_of(spark, texts)
+    model = fit_toxicity_model(documents, labels_of(spark, [1] * 100 + [0] * 300))
+    clean = [id_ for (id_,) in tuples_of(model.keep_clean(documents), "doc_id")]
+    assert sum(id_ < 100 for id_ in clean) <= 5 and sum(id_ >= 100 for id_ in clean) >= 285
+
+
+def test_only_confirmed_copies_with_one_label_share_their_weight(spark):
+    text = prose(1, 200)
+    texts = [text, text, f"{text} more", text.upper(), text, f"{text} {prose(2, 100)}", None]
+    labels = labels_of(spark, [1, 1, 1, 1, 0, 1, 1])
+    with labelled_examples(documents_of(spark, texts), labels, 100) as examples:
+        weights = [weight for _, weight in tuples_of(examples, "doc_id", "weight")]
+    assert weights == pytest.approx([1 / 3] * 3 + [1] * 4)
+
+
+def test_log_odds_and_scores_agree_with_plain_counting(spark):
+    texts = [insulting(n, 30, 3 * (n % 2)) for n in range(60)]
+    documents = documents_of(spark, texts)
+    model = fit_toxicity_model(documents, labels_of(spark, [0, 1] * 30))
+    words = [text.replace(".", "").split() for text in texts]
+    clean, toxic = (Counter(sum(words[label::2], [])) for label in (0, 1))
+    prior = 5 / (clean.total() + toxic.total())
+    for word in INSULTS:
+        rates = [uses[word] / uses.total() + prior for uses in (toxic, clean)]
+        assert model.markers[word] == pytest.approx(np.log(rates[0] / rates[1]))
+
+    def plain_score(own: list[str]) -> float:
+        known = model.markers
+        scores = [known.get(word, known.get(f"{word[:5]}*", model.other_words)) for word in own]
+        by_chance = np.log(model.rate * len(own))
+        surprise = sum(max(s - by_chance, 0) for *_, s in plain_segments(scores, 0, len(own)))
+        return float(model.calibration.probability(surprise))
+
+    scored = documents.select("doc_id", model.score())
+    assert_same_rows(scored, list(enumerate(map(plain_score, words))))
