@@ -83,23 +83,48 @@ MEASURES = {
     "n_stutters": _stutters,
 }
 
+# Work that a batch needs only once, with the measures that build on it.
+_ON_DISTINCT_WORDS = {"n_repeat_words", "n_distinct_words", "n_stutters"}
+GROUNDWORK = {
+    "split": (lambda texts: texts.words, {"n_words", "n_short_words", *_ON_DISTINCT_WORDS}),
+    "number": (lambda texts: texts.words.codes, _ON_DISTINCT_WORDS),
+}
+# Texts that are no longer wanted are copied away once they are this share of the bytes.
+_SHARE_WORTH_SHEDDING = 0.2
+
+
+def with_groundwork(names: Iterable[str]) -> set[str]:
+    """Some measures, and the ``GROUNDWORK`` that they need."""
+    return {*names} | {step for step, (_, users) in GROUNDWORK.items() if users & {*names}}
+
 
 class Measures:
-    """The ``MEASURES`` of a batch of texts, by name."""
+    """The ``MEASURES`` of a batch of texts, by name. ``known`` has those computed so far."""
+
+    def __init__(self, texts: Texts):
+        self._texts, self._wanted = texts, np.ones(len(texts), bool)
+        self.known: dict[str, np.ndarray] = {}
 
-    def __init__(self, texts: Texts, known: dict[str, np.ndarray] | None = None):
-        self.texts = texts
-        self._known = known or {}
+    @property
+    def texts(self) -> Texts:
+        self._shed(0)
+        return self._texts
 
     def __getitem__(self, name: str) -> np.ndarray:
-        if name not in self._known:
-            self._known[name] = MEASURES[name](self.texts)
-        return self._known[name]
-
-    def only(self, chosen: np.ndarray) -> "Measures":
-        """The measures of the flagged texts, keeping what has been computed."""
-        known = {name: values[chosen] for name, values in self._known.items()}
-        return Measures(Texts(self.texts.array.filter(pa.array(chosen))), known)
+        if name not in self.known:
+            self._shed(_SHARE_WORTH_SHEDDING)
+            self.known[name] = MEASURES[name](self._texts)[self._wanted]
+        return self.known[name]
+
+    def keep(self, chosen: np.ndarray) -> None:
+        """Go on with the flagged texts only, keeping what has been computed."""
+        self._wanted[self._wanted.nonzero()] = chosen
+        self.known = {name: values[chosen] for name, values in self.known.items()}
+
+    def _shed(self, share: float) -> None:
+        sizes = np.diff(self._texts.offsets) + 1
+        if sizes[~self._wanted].sum() > share * sizes.sum():
+            self._texts, self._wanted = self._texts.only(self._wanted), self._wanted[self._wanted]
 
 
 def measure_fields(names: Iterable[str]) -> list[str]:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.llm.measures import Measures, measure_fields
+from stridelake.llm.measures import GROUNDWORK, MEASURES, Measures, measure_fields, with_groundwork
 from stridelake.llm.tasks import list_array, per_text, struct_array
 from stridelake.llm.texts import Texts
 from stridelake.session import ship_with_tasks
@@ -57,51 +57,91 @@ DEFAULT_RULES = (
 
 
 def plan_cascade(
-    documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, sample_size: int = 2_000
+    documents: DataFrame,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    sample_size: int = 2_000,
+    report: Sequence[str] = (),
 ) -> list[Step]:
     """Order rules by rejections per second, measured in tasks on at most ``sample_size`` texts.
 
     Each rule is chosen on the texts that the earlier ones let through, so one that only repeats
-    their rejections moves back. Rules that reject nothing come last, the cheapest first. Without
-    documents the given order stays.
+    their rejections moves back. Its cost leaves out the measures that they, or ``report``, need
+    anyway. Rules that reject nothing come last, the cheapest first. Ties, and all rules if there
+    are no documents, keep the given order. Times vary, so keep a plan for ``rejected_by`` to
+    repeat.
     """
+    shared = {step: work for step, (work, _) in GROUNDWORK.items()} | MEASURES
 
     def try_every_rule(texts: Texts) -> pa.Array:
-        verdicts, seconds = [], []
-        shares = (np.diff(texts.offsets) + 1) / (len(texts.data) + len(texts))
+        verdicts, needs, own_seconds = [], [], []
+        seconds = [_seconds_of(work, texts) for work in shared.values()]
         for rule in rules:
-            started = time.thread_time()
-            verdicts.append(rule.rejects(Measures(Texts(texts.array))))
-            seconds.append(shares * max(time.thread_time() - started, 1e-9))
-        offsets = np.arange(len(texts) + 1) * len(rules)
-        fields = {"rejected": verdicts, "seconds": seconds}
-        return struct_array({k: list_array(offsets, np.ravel(v, "F")) for k, v in fields.items()})
-
-    trial = per_text("text", try_every_rule, "rejected array<boolean>, seconds array<double>")
+            verdicts.append(rule.rejects(measures := Measures(texts)))
+            needs += [name in with_groundwork(measures.known) for name in shared]
+            own_seconds.append(_seconds_of(rule.rejects, measures))
+        shares = (np.diff(texts.offsets) + 1) / (len(texts.data) + len(texts))
+        per_row = {
+            "rejected": np.transpose(verdicts),
+            "seconds": np.outer(shares, seconds + own_seconds),
+            "needs": np.tile(needs, (len(texts), 1)),
+        }
+        rows = np.arange(len(texts) + 1)
+        return struct_array({k: list_array(rows * len(v.T), v.ravel()) for k, v in per_row.items()})
+
+    fields = "rejected array<boolean>, seconds array<double>, needs array<boolean>"
+    trial = per_text("text", try_every_rule, fields)
     share = min(1.0, sample_size / max(documents.count(), 1))
     sampled = documents.select("text").sample(fraction=share, seed=0).select(trial.alias("trial"))
-    trials = sampled.select("trial.*").orderBy(F.rand(0)).take(sample_size) if rules else []
-    rejected = np.array([row.rejected for row in trials], bool).reshape(len(trials), len(rules))
-    seconds = np.array([row.seconds for row in trials]).reshape(rejected.shape)
-    return order_by_rejection_per_cost(rules, rejected, seconds)
+    if not (trials := rules and sampled.select("trial.*").orderBy(F.rand(0)).take(sample_size)):
+        return [Step(rule, 0.0, 0.0) for rule in rules]
+    rejected, seconds, needs = map(np.array, zip(*trials))
+    needs = needs.any(axis=0).reshape(len(rules), -1)
+    needs &= [name not in with_groundwork(report) for name in shared]
+    with_own = np.hstack([needs, np.eye(len(rules), dtype=bool)])
+    return order_by_rejection_per_cost(rules, rejected, seconds, with_own)
 
 
 def order_by_rejection_per_cost(
-    rules: Sequence[Rule], rejected: np.ndarray, seconds: np.ndarray
+    rules: Sequence[Rule],
+    rejected: np.ndarray,
+    seconds: np.ndarray,
+    needs: np.ndarray | None = None,
 ) -> list[Step]:
-    """Order rules greedily, given each one's verdict and time (columns) on each text (rows)."""
+    """Order rules greedily, given their verdicts and the time of pieces of work on each text (row).
+
+    ``needs`` flags each rule's pieces, by default one of its own. A piece is paid for only once.
+    """
     steps, waiting, alive = [], list(range(len(rules))), np.ones(len(rejected), bool)
+    unpaid = np.eye(len(rules), dtype=bool) if needs is None else needs
     while waiting:
         timed = seconds[alive] if alive.any() else seconds
-        costs = timed.sum(axis=0) / max(len(timed), 1)
+        costs = unpaid @ timed.sum(axis=0) / max(len(timed), 1)
         shares = rejected[alive].sum(axis=0) / max(alive.sum(), 1)
         best = max(waiting, key=lambda rule: (shares[rule] / (costs[rule] or 1), -costs[rule]))
         steps.append(Step(rules[best], float(costs[best]), float(shares[best])))
         waiting.remove(best)
-        alive &= ~rejected[:, best]
+        alive, unpaid = alive & ~rejected[:, best], unpaid & ~unpaid[best]
     return steps
 
 
+def first_rejections(measures: Measures, rules: Sequence[Rule]) -> pa.Array:
+    """The name of the first rule that rejects each text of a batch, or null."""
+    alive = np.arange(len(measures.texts))
+    rejected_by = np.full(len(alive), None)
+    for rule in rules:
+        if len(alive) and (rejected := rule.rejects(measures)).any():
+            rejected_by[alive[rejected]] = rule.name
+            alive = alive[~rejected]
+            measures.keep(~rejected)
+    return pa.array(rejected_by, pa.string())
+
+
+def _seconds_of(work: Callable, argument: object) -> float:
+    started = time.thread_time()
+    work(argument)
+    return max(time.thread_time() - started, 1e-9)
+
+
 def apply_cascade(
     documents: DataFrame, cascade: Sequence[Step], report: Sequence[str] = ()
 ) -> DataFrame:
@@ -113,14 +153,9 @@ def apply_cascade(
     rules = [step.rule for step in cascade]
 
     def judge(texts: Texts) -> pa.Array:
-        measures, alive = Measures(texts), np.arange(len(texts))
+        measures = Measures(texts)
         fields = {name: measures[name] for name in report}
-        rejected_by = np.full(len(texts), None)
-        for rule in rules:
-            if len(alive) and (rejected := rule.rejects(measures)).any():
-                rejected_by[alive[rejected]] = rule.name
-                measures, alive = measures.only(~rejected), alive[~rejected]
-        return struct_array(fields | {"rejected_by": pa.array(rejected_by, pa.string())})
+        return struct_array(fields | {"rejected_by": first_rejections(measures, rules)})
 
     verdict = per_text("text", judge, ", ".join([*measure_fields(report), "rejected_by string"]))
     judged = documents.withColumns({name: verdict[name] for name in (*report, "rejected_by")})

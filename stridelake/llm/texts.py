@@ -1,5 +1,6 @@
 """A batch of texts as one run of UTF-8 bytes, so that NumPy can work on all of them at once."""
 
+from copy import copy
 from functools import cached_property
 
 import numpy as np
@@ -84,6 +85,13 @@ class Texts:
     def words(self) -> "Runs":
         return Runs(self, BLANKS)
 
+    def only(self, chosen: np.ndarray) -> "Texts":
+        """The flagged texts. If all have been split into words, these need not be again."""
+        fewer = Texts(self.array.filter(pa.array(chosen)))
+        if "words" in vars(self):
+            fewer.words = self.words.only(chosen, self, fewer)
+        return fewer
+
 
 class Runs:
     """The non-empty stretches between separator bytes, such as words or lines.
@@ -100,6 +108,19 @@ class Runs:
         self.bounds = np.searchsorted(self.starts, texts.offsets)
         self.per_text = np.diff(self.bounds)
 
+    def only(self, chosen: np.ndarray, texts: Texts, fewer: Texts) -> "Runs":
+        """The runs of ``fewer``, which are the flagged ones of ``texts``."""
+        own, kept = copy(self), np.repeat(chosen, self.per_text)
+        own.per_text = self.per_text[chosen]
+        moved = np.repeat(fewer.offsets[:-1] - texts.offsets[:-1][chosen], own.per_text)
+        own.starts, own.ends = self.starts[kept] + moved, self.ends[kept] + moved
+        own.bounds = offsets_of(own.per_text)
+        own._data, own._inside = fewer.data, self._inside[np.repeat(chosen, np.diff(texts.offsets))]
+        vars(own).pop("owners", None)
+        if "_encoded" in vars(self):
+            own._encoded = pa.DictionaryArray.from_arrays(self.codes[kept], self.distinct)
+        return own
+
     @cached_property
     def owners(self) -> np.ndarray:
         """The text that each run belongs to."""

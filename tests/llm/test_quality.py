@@ -18,11 +18,12 @@ from stridelake.llm.quality_rules import (
     Rule,
     Step,
     apply_cascade,
+    first_rejections,
     order_by_rejection_per_cost,
     plan_cascade,
 )
 from stridelake.llm.rule_ensemble import fit_rule_ensemble
-from stridelake.llm.texts import Texts
+from stridelake.llm.texts import BLANKS, Runs, Texts
 from tests.llm.corpus import documents_of, labels_of, prose, words
 from tests.support.compare import assert_same_rows, tuples_of
 
@@ -143,3 +144,48 @@ def test_classifier_is_accurate_on_held_out_texts_and_scores_odd_rows(spark, odd
 def test_classifier_without_both_labels_is_constant(spark, odd_documents, ids, labels, expected):
     classifier = fit_quality_classifier(odd_documents, labels_of(spark, labels, ids))
     assert_same_rows(odd_documents.select(classifier.score()).distinct(), [(expected,)])
+
+
+def test_a_batch_is_split_into_words_once_however_many_rules_reject(monkeypatch):
+    texts = [spoil(prose(seed)) for seed in range(20) for spoil in (str, *SPOILERS)]
+    texts = pa.array([*texts, "short", ""], pa.binary())
+    rules = sorted(DEFAULT_RULES, key=lambda rule: rule.name, reverse=True)
+    verdicts = np.transpose([rule.rejects(Measures(Texts(texts))) for rule in rules])
+    splits, split = [], Runs.__init__
+    monkeypatch.setattr(Runs, "__init__", lambda *args: splits.append(args[2]) or split(*args))
+    found = first_rejections(Measures(Texts(texts)), rules).to_pylist()
+    assert found == [rules[own.argmax()].name if own.any() else None for own in verdicts]
+    assert splits.count(BLANKS) == 1
+
+
+def test_work_that_an_earlier_rule_has_done_costs_nothing():
+    rules = [Rule(name, None) for name in ("first", "alone", "follower")]
+    rejected = np.repeat(np.eye(3, dtype=bool), [8, 1, 1], axis=0)
+    needs = np.array([[1, 0, 0], [0, 1, 0], [1, 0, 1]], bool)
+    steps = order_by_rejection_per_cost(rules, rejected, np.tile([9, 3, 1.0], (10, 1)), needs)
+    costs = [(step.rule.name, step.seconds_per_text) for step in steps]
+    assert costs == [("first", 9), ("follower", 1), ("alone", 3)]
+
+
+def test_weights_are_the_lassos_optimum_and_compile_to_the_plain_score(spark):
+    generator = np.random.default_rng(2)
+    inputs = pd.DataFrame(generator.random((600, 3)), columns=list("abc"))
+    labels = (inputs.a + inputs.b + generator.normal(0, 0.3, 600) > 1).to_numpy(int)
+    counts = generator.choice([0.25, 1], 600)
+    ensemble = fit_rule_ensemble(inputs, labels, 10, 2, 0.2, counts)
+    fired = np.array([np.all([c.holds(inputs) for c in rule], axis=0) for rule in ensemble.weights])
+    weights = np.array([*ensemble.weights.values()])
+    chances = 1 / (1 + np.exp(-ensemble.intercept - weights @ fired))
+    errors, penalty = counts * (chances - labels) / counts.sum(), 0.2 / counts.sum() ** 0.5
+    assert errors.sum() == pytest.approx(0, abs=1e-4)
+    assert fired @ errors == pytest.approx(-penalty * np.sign(weights), rel=0.02)
+    rows = spark.createDataFrame(inputs)
+    assert_same_rows(rows.select(ensemble.probability(rows)), list(zip(chances.tolist())))
+
+
+def test_a_shared_footer_does_not_hide_the_labels(spark):
+    texts = [SPOILERS[n % 4](prose(n, 60)) if n < 100 else prose(n, 60) for n in range(400)]
+    documents = documents_of(spark, [f"{text} {prose(999, 140)}" for text in texts])
+    classifier = fit_quality_classifier(documents, labels_of(spark, [0] * 100 + [1] * 300))
+    good = [id_ for (id_,) in tuples_of(classifier.keep_good(documents), "doc_id")]
+    assert sum(id_ < 100 for id_ in good) <= 5 and sum(id_ >= 100 for id_ in good) >= 285
