@@ -1,8 +1,9 @@
 """Packing documents into training sequences by best fit, cutting only those that are too long.
 
-Every partition is packed where it lies, longest piece first, and its nearly full sequences are
-final. The others climb a tree of partitions. At each level they are packed again, as whole items,
-together with those of their neighbours. Only their lengths make that climb.
+The pieces' lengths are dealt out to partitions, so that each gets the same mix whatever the order
+of the input. A partition is packed longest piece first, and its nearly full sequences are final.
+The others climb a tree of partitions, and at each level are packed again, as whole items, together
+with those of their neighbours. Only then do the pieces' other columns join their places.
 """
 
 import codecs
@@ -14,10 +15,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from stridelake.llm.tasks import WordMemo, on_workers, per_slice, stored
@@ -27,9 +26,9 @@ from stridelake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_BYTES_AT_ONCE = 16 << 20
-# A sequence's id is its partition followed by this many bits of a counter.
-_COUNTER_BITS = 33
+_PIECES_WORTH_A_TASK = 5_000
+# Each partition can cost one sequence, so it fills at least this many.
+_FEWEST_SEQUENCES = 100
 # open_fill is the length of a sequence that climbs on, and null once it is final.
 _PLACEMENT = "sequence_id bigint, offset bigint, open_fill bigint"
 
@@ -48,6 +47,7 @@ def cut_into_pieces(
     A document that exceeds ``capacity`` gives full pieces, after a first one with the remainder.
     A null or empty text gives one piece, the end id. Rows are cut alone, whatever their ids. The
     file is one of the ``tokenizers`` library, and its special tokens' names are ordinary text.
+    Other columns of the documents are left behind.
     """
     shared = on_workers(documents.sparkSession, _FileTokenizer(tokenizer_path))
 
@@ -80,10 +80,11 @@ def pack(
 ) -> DataFrame:
     """Add to each row its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    Every row is placed once, repeated rows too. Its ``length`` may not exceed ``capacity``, and a
-    null one takes no room. A task packs about ``items_at_once`` items together. To keep to that
-    higher up, a node hands on only its emptiest sequences and closes the rest. That loses next to
-    nothing: a merge needs a half-empty sequence, and best fit leaves at most one of those.
+    Every row is placed once, repeated rows too, and keeps its other columns. Its ``length`` may not
+    exceed ``capacity``, and a null one takes no room. Equal lengths are placed in input order. A
+    task packs about ``items_at_once`` items together. To keep to that higher up, a node hands on
+    only its emptiest sequences and closes the rest. That costs at most one sequence per partition:
+    a merge needs a half-empty sequence, and best fit leaves at most one of those.
     """
     if not 2 <= fan_in <= items_at_once:
         raise ValueError("fan_in must lie between 2 and items_at_once")
@@ -97,22 +98,18 @@ def pack(
         open_fill = pa.array(fills[firsts], mask=~np.isin(firsts, emptiest))
         return {"sequence_id": ids[firsts], "offset": offsets, "open_fill": open_fill}
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id = TaskContext.get().partitionId() << _COUNTER_BITS
-        for lot, rows in enumerate(_lots(batches, items_at_once)):
-            placed = place(rows["length"].to_numpy(), next_id + np.arange(len(rows)))
-            lots = np.full(len(rows), lot)
-            yield from pa.table({"row": rows["row"], "lot": lots} | placed).to_batches()
-            next_id += len(rows)
-
     length = F.zeroifnull("length").cast("bigint").alias("length")
-    rows = pieces.select(F.struct("*").alias("row"), length)
-    schema = StructType([rows.schema["row"], *StructType.fromDDL(f"lot bigint, {_PLACEMENT}")])
-    local = stored(rows.mapInArrow(pack_partition, schema), "sequences")
-    moves = _merge_underfull(local, place, fan_in)
-    climbed = local.where(F.col("open_fill").isNotNull()).join(moves, "sequence_id")
-    moved = climbed.select("row", "target", F.col("offset") + F.col("shift"))
-    final = local.where(F.col("open_fill").isNull()).select("row", "sequence_id", "offset")
+    item = F.monotonically_increasing_id().alias("sequence_id")
+    rows = stored(pieces.select(F.struct("*").alias("row"), length, item), "pieces")
+    short = rows.where(F.col("length") != capacity)
+    leaves = _partitions_for(short, capacity, items_at_once)
+    turn = F.monotonically_increasing_id() + F.hash(F.spark_partition_id())
+    in_order = short.select("length", "sequence_id").sortWithinPartitions("length", "sequence_id")
+    dealt = in_order.select(F.pmod(turn, leaves), "*").toDF("node", "open_fill", "sequence_id")
+    placed = short.join(_climb(dealt, leaves, place, fan_in).hint("merge"), "sequence_id")
+    moved = placed.select("row", "target", "shift")
+    final = rows.where(F.col("length") == capacity).select("row", "sequence_id")
+    final = final.withColumn("offset", F.lit(0))
     others = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     kept = [F.col("row")[name].alias(name) for name in others]
     return final.union(moved).select(*kept, "sequence_id", "offset")
@@ -157,42 +154,31 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return firsts, offsets
 
 
-def _lots(batches: Iterator[pa.RecordBatch], items: int) -> Iterator[pa.Table]:
-    """A partition's rows in lots of bounded count and size."""
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= items or sum(b.nbytes for b in held) >= _BYTES_AT_ONCE:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
+def _partitions_for(pieces: DataFrame, capacity: int, items_at_once: int) -> int:
+    count, room = pieces.agg(F.count("*"), F.sum(F.greatest("length", F.lit(1)))).first()
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    wanted = max(-(-count // items_at_once), min(cores, count // _PIECES_WORTH_A_TASK))
+    return max(min(wanted, (room or 0) // capacity // _FEWEST_SEQUENCES), 1)
 
 
-def _merge_underfull(local: DataFrame, place: Callable, fan_in: int) -> DataFrame:
-    """Where each open sequence ends up: sequence_id, ``target`` sequence and ``shift`` in it."""
-    opened = local.where(F.col("open_fill").isNotNull())
-    partition = F.shiftright("sequence_id", _COUNTER_BITS)
-    partitions, lots = ((n or 0) + 1 for n in opened.agg(F.max(partition), F.max("lot")).first())
-    leaf = (partition * lots + F.col("lot")).alias("node")
+def _climb(items: DataFrame, nodes: int, place: Callable, fan_in: int) -> DataFrame:
+    """Where the items of so many nodes end up: sequence_id, ``target`` and ``shift`` in that."""
 
     def pack_node(items: pa.Table) -> pa.Table:
         items = items.sort_by("sequence_id")
         placed = place(items["open_fill"].to_numpy(), items["sequence_id"].to_numpy())
         return pa.table({"item": items["sequence_id"], "node": items["node"]} | placed)
 
-    def climb(placed: DataFrame, nodes: int) -> DataFrame:
+    schema = f"item bigint, node bigint, {_PLACEMENT}"
+    level = stored(items.groupBy("node").applyInArrow(pack_node, schema), "places")
+    target, shift = F.col("sequence_id"), F.col("offset")
+    if nodes > 1:
         parent = F.expr(f"node div {fan_in}").alias("node")
-        items = placed.select(parent, "sequence_id", "open_fill").dropna().distinct()
-        schema = f"item bigint, node bigint, {_PLACEMENT}"
-        level = stored(items.groupBy("node").applyInArrow(pack_node, schema), "merges")
-        target, shift = F.col("sequence_id"), F.col("offset")
-        if nodes > fan_in:
-            level = level.join(climb(level, -(-nodes // fan_in)), "sequence_id", "left")
-            target, shift = F.coalesce("target", target), shift + F.zeroifnull("shift")
-        return level.select("item", target, shift).toDF("sequence_id", "target", "shift")
-
-    return climb(opened.select(leaf, "sequence_id", "open_fill"), partitions * lots)
+        opened = level.select(parent, "sequence_id", "open_fill").dropna().distinct()
+        moves = _climb(opened, -(-nodes // fan_in), place, fan_in)
+        level = level.join(moves.hint("merge"), "sequence_id", "left")
+        target, shift = F.coalesce("target", target), shift + F.zeroifnull("shift")
+    return level.select("item", target, shift).toDF("sequence_id", "target", "shift")
 
 
 class _FileTokenizer:

@@ -64,6 +64,11 @@ def test_underfull_sequences_are_merged_all_the_way_up_the_tree(spark):
     packed = pack(pieces, capacity=100, fan_in=2)
     assert (packed.count(), sequence_count(packed, 100)) == (16, 1)
 
+    # Each of eight partitions fills 105 sequences and has two pieces left over.
+    pieces = spark.range(8 * 1_682, numPartitions=1).withColumn("length", F.lit(6))
+    packed = pack(pieces, capacity=100, nearly_full=0.95, fan_in=2, items_at_once=1_682)
+    assert (packed.count(), sequence_count(packed, 100)) == (8 * 1_682, 8 * 105 + 1)
+
 
 @pytest.mark.parametrize("items_at_once", [40, 200_000])
 def test_partitions_together_come_close_to_packing_everything_at_once(spark, items_at_once):
@@ -92,3 +97,10 @@ def test_sequences_hold_every_piece_at_its_offset(spark):
         sequence = sequences[piece["sequence_id"]]
         assert sequence["ids"][4 * piece["offset"] :].startswith(piece["ids"])
         assert (piece["doc_id"], piece["offset"]) in zip(sequence["doc_ids"], sequence["offsets"])
+
+
+@pytest.mark.parametrize(("long", "short"), [(600, 400), (768, 256)])
+def test_the_order_of_the_input_does_not_matter(spark, long, short):
+    length = F.when(F.col("id") < 1000, long).otherwise(short)
+    pieces = spark.range(2000, numPartitions=2).withColumn("length", length)
+    assert sequence_count(pack(pieces, 1024, items_at_once=300), 1024) <= 1010
