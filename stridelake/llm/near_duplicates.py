@@ -168,7 +168,7 @@ def _with_full_sets(probes: DataFrame, rows: DataFrame, likeness: Likeness) -> D
 
 
 def _compare_with_leaders(members: DataFrame, likeness: Likeness, stage: Stage) -> DataFrame:
-    """Per node: its leader, whether it is ``linked`` to it, its prefix, and its size in a tile."""
+    """Per node: its leader, whether it is ``linked`` to it, its prefix, size and weight."""
     rank = F.struct("centrality", "node").alias("rank")
     postings = members.select("node", rank, F.explode(_prefix(likeness)).alias("list"))
     heads = stage(postings.groupBy("list").agg(F.max("rank").alias("head")))
@@ -188,10 +188,52 @@ def _compare_with_leaders(members: DataFrame, likeness: Likeness, stage: Stage)
         "leader",
         linked.alias("linked"),
         _prefix(likeness).alias("prefix"),
+        size("shingles").alias("size"),
         (size("shingles") + size("keys")).alias("weight"),
     )
 
 
+def _in_camps(
+    followers: DataFrame, members: DataFrame, likeness: Likeness, block_shingles: int, stage: Stage
+) -> DataFrame:
+    """Add each node's ``camp`` with its figures, and in camps of several blocks its ``reach``.
+
+    That is the largest set among those camps that the node could match, given how many of its
+    shingles any other of their nodes has. Pages of one template with much text of their own cannot
+    reach their own size. They are camped apart, and so never meet each other.
+    """
+
+    def figures_of(camped: DataFrame) -> DataFrame:
+        blocks = F.ceil(F.sum("weight") / block_shingles).alias("blocks")
+        extremes = F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
+        return stage(camped.groupBy("camp").agg(blocks, *extremes))
+
+    camp = 4 * F.col("leader") + F.col("linked").cast("int")
+    camped = followers.withColumns({"camp": camp, "reach": F.lit(None).cast("bigint")})
+    camps = figures_of(camped)
+    if (large := camps.where(F.col("blocks") > 1)).isEmpty():
+        return camped.join(camps, "camp")
+
+    crowd = camped.join(large, "camp").select("node")
+    private = (
+        members.join(crowd, "node")
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .select("node", "holders")
+        .union(crowd.select("node", F.lit(0)))
+        .groupBy("node")
+        .agg(F.sum("holders").alias("private"))
+    )
+    percent = likeness.percent
+    reach = F.expr(f"(size - private) * {100 + percent} div {percent} - size")
+    apart = F.when(reach < F.col("size"), 2).otherwise(0)
+    camped = camped.join(stage(private), "node", "left")
+    camped = camped.withColumns({"camp": camp + apart, "reach": reach})
+    return camped.join(figures_of(camped), "camp")
+
+
 def _search_open_lists(
     followers: DataFrame, members: DataFrame, likeness: Likeness, block_shingles: int, stage: Stage
 ) -> DataFrame:
@@ -199,16 +241,15 @@ def _search_open_lists(
 
     A leader's linked followers are one camp and its other followers another. Camps are split into
     blocks, and a node meets every block of each camp that it shares an open list with. Its set so
-    travels once per block, not once per list.
+    travels once per block, not once per list, and not at all to a camp that is out of its reach.
     """
-    camped = followers.withColumn("camp", 2 * F.col("leader") + F.col("linked").cast("int"))
-    blocks = F.ceil(F.sum("weight") / block_shingles).alias("blocks")
-    sized = camped.join(stage(camped.groupBy("camp").agg(blocks)), "camp")
-    postings = sized.select(
+    postings = _in_camps(followers, members, likeness, block_shingles, stage).select(
         "node",
         "linked",
+        "size",
+        "reach",
         F.when(F.col("linked"), F.col("leader")).otherwise(F.col("node")).alias("anchor"),
-        F.struct("camp", "blocks").alias("own"),
+        F.struct("camp", "blocks", "least_size", "most_reach").alias("own"),
         F.explode("prefix").alias("list"),
     )
     lists = stage(
@@ -217,14 +258,16 @@ def _search_open_lists(
         )
     )
     met = F.array_distinct(F.flatten(F.collect_set("open_camps")))
+    in_reach = F.expr("other.least_size <= reach AND size <= other.most_reach")
     meetings = (
         postings.join(lists, "list")
-        .groupBy("node", "linked", "anchor", "own")
+        .groupBy("node", "linked", "size", "reach", "anchor", "own")
         .agg(met.alias("met"))
         .where(F.size("met") > 0)
         .join(members, "node")
         .withColumn("other", F.explode("met"))
         .where(~F.col("linked") | (F.col("other") != F.col("own")))
+        .where(F.isnull("reach") | F.isnull("other.most_reach") | in_reach)
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other.blocks") - 1)))
     )
     own_block = F.pmod(F.xxhash64("node"), F.col("own.blocks")).alias("block")

@@ -14,6 +14,7 @@ from stridelake.llm.shingles import ShingleSets
 from stridelake.llm.texts import Texts
 from tests.llm.corpus import documents_of, lowered_words, prose
 from tests.support.compare import assert_same_rows
+from tests.support.work import shuffled_bytes
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -94,3 +95,15 @@ def test_components_of_a_long_path_and_a_hub(spark):
     roots = component_roots(spark.createDataFrame(links, "node bigint, other bigint"))
     expected = [(n, 0) for n in range(1, 100)] + [(n, 200) for n in (*range(201, 260), 999)]
     assert_same_rows(roots, expected)
+
+
+def test_templated_pages_cost_linear_shuffles_and_hide_no_copy(spark):
+    def shuffled_for(pages: int) -> int:
+        texts = [f"{counting(0, 200)} {counting(0, 50, f'p{page}-')}" for page in range(pages)]
+        documents = documents_of(spark, [*texts, f"{texts[7]} postscript"])
+        before = shuffled_bytes(spark)
+        found = near_duplicate_groups(documents, block_shingles=10_000)
+        assert_same_rows(found.where("NOT kept").select("doc_id", "component_id"), [(pages, 7)])
+        return shuffled_bytes(spark) - before
+
+    assert shuffled_for(1_200) < 2.3 * shuffled_for(600)
