@@ -13,6 +13,7 @@ An id that occurs several times takes part once, with the least of its vectors.
 """
 
 import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -136,10 +137,14 @@ def build_multi_index(
     """Index every vector of the commonest length, for searches of ``neighbours`` neighbours.
 
     The codebooks and the search effort are fitted on at most ``sample_size`` vectors. Each half
-    gets enough centroids for a few entries per cell, up to ``max_centroids``.
+    gets enough centroids for a few entries per cell, up to ``max_centroids``. Vectors of another
+    length have no distance to the rest; a warning tells how many there are.
     """
     spark, sound = vectors.sparkSession, _sound(vectors)
-    dimension = sound.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
+    lengths = dict(sorted(sound.groupBy(F.size("embedding")).count().collect()))
+    dimension = max(lengths, key=lengths.get, default=1)
+    if others := sum(lengths.values()) - lengths.get(dimension, 0):
+        warnings.warn(f"{others} vectors not of length {dimension} take no part", stacklevel=2)
     with staging_area(spark) as stage:
         entries = stage(_one_per_id(sound, dimension))
         drawn = lowest_hashes(entries, "vec_id", sample_size, total := entries.count()).toArrow()
