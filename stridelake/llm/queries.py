@@ -12,6 +12,9 @@ from stridelake.llm.language_model import SubwordModel, count_words, score_docum
 from stridelake.llm.multi_index import build_multi_index
 from stridelake.llm.near_duplicates import near_duplicate_groups
 from stridelake.llm.packing import cut_into_pieces, pack
+from stridelake.llm.pii import fit_pii_tagger
+from stridelake.llm.pii_examples import bootstrap_examples
+from stridelake.llm.pii_patterns import PATTERN_KINDS
 from stridelake.llm.quality_classifier import MIN_QUALITY, fit_quality_classifier
 from stridelake.llm.quality_rules import REPETITIVE, TOO_SHORT, apply_cascade, plan_cascade
 from stridelake.llm.sharding import assign_shards, text_size
@@ -89,10 +92,16 @@ def query_language_model_scores(spark: SparkSession, corpus_dir: str) -> DataFra
 
 def query_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's place in eight shards of near equal bytes, equal texts together."""
-    return assign_shards(read_table(spark, corpus_dir, "documents"), SHARDS).select(
+    measured = read_table(spark, corpus_dir, "documents").select(
         "doc_id",
         text_size().alias("size"),
         F.crc32(text_bytes("text")).alias("text_crc32"),
+        F.xxhash64(text_bytes("text")).alias("text_hash"),
+    )
+    return assign_shards(measured, SHARDS, F.col("text_hash"), F.col("size")).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
@@ -135,7 +144,7 @@ def query_quality_rules(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's basic measures, and whether the cascade of quality rules keeps it."""
     documents = read_table(spark, corpus_dir, "documents")
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = apply_cascade(documents, plan_cascade(documents), report=measures)
+    judged = apply_cascade(documents, plan_cascade(documents, report=measures), report=measures)
     base_failed = TOO_SHORT.rejects(judged) | REPETITIVE.rejects(judged)
     return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
 
@@ -143,10 +152,7 @@ def query_quality_rules(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def query_sequence_packing(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens, one row per piece with its checksum."""
     pieces = token_pieces(read_table(spark, corpus_dir, "documents"))
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    # These rows are small, and mixing them gives every partition short pieces to fill gaps with.
-    mixed = summed.repartition("doc_id", "piece").sortWithinPartitions("doc_id", "piece")
-    return pack(mixed, SEQUENCE_TOKENS)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def query_url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -155,3 +161,25 @@ def query_url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("verdict", "host", "path")
     judged = judge_urls(read_table(spark, corpus_dir, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def query_personal_data(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the patterns' own."""
+    documents = read_table(spark, corpus_dir, "documents")
+    tagger = fit_pii_tagger(bootstrap_examples(documents))
+    matched = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        of_kind = F.filter(matched, lambda span: span["kind"] == kind)
+        return F.size(of_kind).cast("bigint").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    return documents.select("doc_id", tagger.spans().alias("spans")).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )

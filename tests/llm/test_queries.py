@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -9,15 +10,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from stridelake.catalog import queries_in, sql_of
 from stridelake.llm import queries
-from stridelake.llm.token_ids import packed_ids
-from tests.llm.corpus import prose
+from stridelake.llm.pii_patterns import PATTERN_KINDS
+from stridelake.llm.token_ids import packed_ids, tokenizer_file
+from tests.llm.corpus import lowered_words, prose
 from tests.llm.test_byte_pairs import FILES, coders
 from tests.llm.test_multi_index import brute_force
 from tests.llm.test_packing import sequence_count
+from tests.llm.test_pii import plain_spans
 from tests.llm.test_quality import SPOILERS
 from tests.llm.test_toxicity import insulting
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
@@ -98,6 +102,44 @@ def test_packing_is_within_a_percent_of_the_fewest_possible(spark, sample_store)
     assert sequence_count(packed, 1024) <= 1.01 * packed.groupBy().sum("length").first()[0] / 1024
 
 
+def test_pieces_have_the_checksums_of_their_ids(spark, sample_store):
+    expected, tokenizer = [], Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    for id_, text in column_by_id(sample_store, "documents", "text").items():
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+        for piece, end in enumerate(reversed(range(len(ids), 0, -1024))):
+            expected.append((id_, piece, zlib.crc32(packed_ids(ids[max(end - 1024, 0) : end]))))
+    packed = queries.query_sequence_packing(spark, sample_store)
+    assert_same_rows(packed.select("doc_id", "piece", "ids_crc32"), expected)
+
+
+def test_the_language_model_learns_nothing_from_its_held_out_fold(spark, sample_store):
+    texts = column_by_id(sample_store, "documents", "text")
+    tokens = {id_: [*lowered_words(text), None] for id_, text in texts.items()}
+    held_out = {id_: zlib.crc32(b"%d" % id_) % 5 == 1 for id_ in texts}
+    uses = Counter(token for id_, own in tokens.items() if not held_out[id_] for token in own)
+    total, expected = uses.total(), []
+    for id_, own in tokens.items():
+        counts = np.array([uses[token] for token in own])
+        base = np.log10((counts + 0.5) / (total + 0.5 * (len(uses) + 1))).sum()
+        sizes = len(own), np.count_nonzero(counts), total
+        expected.append((id_, held_out[id_], *sizes, float(base)))
+    scores = queries.query_language_model_scores(spark, sample_store)
+    assert_same_rows(scores.drop("score"), expected)
+
+
+def test_personal_data_has_every_pattern_match_and_adds_little_to_clean_texts(spark, sample_store):
+    texts, falsely_flagged = column_by_id(sample_store, "documents", "text"), 0
+    for row in queries.query_personal_data(spark, sample_store).collect():
+        spans = plain_spans(text := texts.pop(row.doc_id))
+        written = [f"{kind}:{start}:{end}" for kind, start, end in spans]
+        assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in PATTERN_KINDS]
+        assert row.base_sha256 == hashlib.sha256(",".join(written).encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if span in written] == written
+        assert ("secret:" in row.spans) == ('token = "' in text.lower())
+        falsely_flagged += bool(row.spans) and not (spans or "secret:" in row.spans)
+    assert not texts and falsely_flagged <= 2
+
+
 def test_pipeline_packs_one_copy_of_each_clean_document(spark, tmp_path):
     clean = [prose(seed, 60 + seed % 7 * 150) for seed in range(200)]
     copies = [*clean[:10], *[f"{text} postscript" for text in clean[10:20]]]
