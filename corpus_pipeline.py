@@ -11,7 +11,6 @@ from stridelake.llm.near_duplicates import drop_near_duplicates
 from stridelake.llm.packing import pack
 from stridelake.llm.quality_classifier import fit_quality_classifier
 from stridelake.llm.queries import SEQUENCE_TOKENS, read_table, token_pieces, training_labels
-from stridelake.llm.tasks import stored
 from stridelake.llm.toxicity import fit_toxicity_model
 from stridelake.sources.folders import staging_area
 
@@ -32,9 +31,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
-    with staging_area(spark) as stage:
-        return pack(stage(token_pieces(docs)), SEQUENCE_TOKENS)
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    Of the documents' own columns only ``doc_id`` remains.
+    """
+    return pack(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -48,8 +49,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply ``STAGES`` to the folder's documents, each result going through the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    *filters, (last_name, last_stage) = STAGES
+    *filters, (_, last_stage) = STAGES
     with staging_area(spark) as write_and_reread:
         for _, stage in filters:
             docs = write_and_reread(stage(spark, docs, sf_dir))
-        return stored(last_stage(spark, docs, sf_dir), last_name)
+        return last_stage(spark, docs, sf_dir)
