@@ -106,26 +106,27 @@ class Manifest:
 
     def _above_sources(self) -> DataFrame:
         """Each source's tree with its ``subroot`` and that one's ``proof``."""
-        nothing = self.spark.range(1, numPartitions=1).select(
-            F.lit("").alias("tree"),
-            F.lit("").alias("subroot"),
-            F.array().cast(PROOF).alias("proof"),
-        )
-        proven = self._proven(_ROOT_LOG, self._read("subroots", _SUBROOTS), nothing)
-        return proven.select("source_tree", "digest", "proof").toDF(*nothing.columns)
+        proven = self._proven(_ROOT_LOG, self._read("subroots", _SUBROOTS), above=None)
+        return proven.select("source_tree", "digest", "proof").toDF("tree", "subroot", "proof")
 
-    def _proven(self, log: str, wanted: DataFrame, above: DataFrame, tier: int = 0) -> DataFrame:
+    def _proven(
+        self, log: str, wanted: DataFrame, above: DataFrame | None, tier: int = 0
+    ) -> DataFrame:
         """Add ``subroot`` and ``proof`` to rows that name a tier's inputs by tree and position.
 
-        Proofs descend from segment to segment, so those of leaves are never shuffled.
+        Proofs start with what lies ``above`` each tree and descend from segment to segment, so
+        those of leaves are never shuffled.
         """
-        shape, tops = self.shape, above.withColumns({"block": F.lit(0), "is_last": F.lit(True)})
+        shape, segments = self.shape, self._segments(log, tier).where("is_last")
+        if above is None:
+            segments = segments.selectExpr("*", "top subroot", f"CAST(array() AS {PROOF}) proof")
+        else:
+            segments = segments.join(above.hint("merge"), "tree")
         if tier + 1 < self.tiers[log]:
-            inner = self._segments(log, tier).where(~F.col("is_last"))
-            inner = inner.select("tree", F.col("block").alias("position"), "is_last")
-            inner = self._proven(log, inner, above, tier + 1).withColumnRenamed("position", "block")
-            tops = tops.unionByName(inner)
-        segments = self._segments(log, tier).join(tops.hint("merge"), ["tree", "block", "is_last"])
+            inner, tops = (self._segments(log, tier).where(~F.col("is_last")) for _ in range(2))
+            tops = tops.select("tree", F.col("block").alias("position"))
+            tops = self._proven(log, tops, above, tier + 1).withColumnRenamed("position", "block")
+            segments = segments.unionByName(inner.join(tops.hint("merge"), ["tree", "block"]))
 
         def extract(rows: pa.Table, segment: pa.Table) -> pa.Table:
             subroot = pa.nulls(len(rows), pa.string())
