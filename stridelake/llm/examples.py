@@ -56,7 +56,7 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, limit: int) -> It
             .join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
             .withColumns({"bands": per_text("text", _bands, "array<bigint>"), "row": row})
         )
-        weighed = sample.join(F.broadcast(stage(_weights_of_copies(sample, stage))), "row", "left")
+        weighed = sample.join(stage(_weights_of_copies(sample, stage)), "row", "left")
         yield weighed.select("doc_id", "text", "label", "weight").fillna(1.0, "weight")
 
 
@@ -67,14 +67,14 @@ def _weights_of_copies(sample: DataFrame, stage: Callable[[DataFrame], DataFrame
     pairs = posted.join(heads.where(F.col("n") > 1), ["label", "band"]).select("row", "head")
     pairs = stage(pairs.where(F.col("row") != F.col("head")).distinct())
     others = sample.select(F.col("row").alias("head"), text_bytes("text").alias("other"))
-    others = others.join(F.broadcast(pairs.select("head")), "head", "left_semi")
-    both = sample.select("row", "text").join(F.broadcast(pairs), "row").join(others, "head")
+    others = others.join(pairs, "head", "left_semi")
+    both = sample.select("row", "text").join(pairs, "row").join(others, "head")
     confirmed = per_slice(both, _near_copies, pairs.schema.toDDL())
     followers = stage(confirmed.groupBy("row").agg(F.min("head").alias("head")))
     members = followers.union(followers.select("head", "head"))
     members = members.groupBy("row").agg(F.min("head").alias("head"))
     weights = members.groupBy("head").agg((1 / F.count("*")).alias("weight"))
-    return members.join(F.broadcast(weights), "head").select("row", "weight")
+    return members.join(weights, "head").select("row", "weight")
 
 
 def _bands(texts: Texts) -> pa.Array:
