@@ -8,21 +8,22 @@ from pyspark.sql import functions as F
 from stridelake.functions.dates import activity_id_of
 from stridelake.operators.blocks import (
     BLOCK,
+    fold_groups,
     join_block_summaries,
     over_blocks,
     preceding,
+    total,
     within_block,
 )
 from stridelake.operators.pruning import SPORT, sport_group
 from stridelake.operators.timeline import RECORDS_PER_BLOCK, file_order_blocks
 from stridelake.schemas import ACTIVITY, FILE, LAPS, RECORDS
 from stridelake.sources.fields import SESSION
+from stridelake.sources.filing import FEW_ROWS
 from stridelake.sources.folders import checkpointed_with
 from stridelake.sources.messages import Messages
 
 LAP_VALUES = [column for column in LAPS.columns if column != "id"]
-# Spark's increasing ids count a partition's rows below this number.
-_ROWS_PER_PARTITION = 2**33
 
 
 def file_activities(messages: Messages) -> DataFrame:
@@ -66,17 +67,20 @@ def lap_rows(messages: Messages, chosen: DataFrame) -> DataFrame:
 
 
 def with_lap_ids(laps: DataFrame, reserve_ids: Callable[[int], int]) -> tuple[DataFrame, int]:
-    """Laps with unused ids, and their number. ``reserve_ids`` gives the first of so many free ones.
+    """Laps with ids that count up from the one that ``reserve_ids`` gives, and their number.
 
-    Partitions take ids in turn, so none has to know another's size, and few ids are left unused.
+    Many laps are counted an hour of starts at a time, and those without an activity by a hash.
     """
-    tasks, values = laps.sparkSession.sparkContext.defaultParallelism, laps.select(*LAP_VALUES)
-    dealt = values.repartition(tasks, *LAP_VALUES).sortWithinPartitions(*LAP_VALUES)
-    turn = F.monotonically_increasing_id() % _ROWS_PER_PARTITION * tasks + F.spark_partition_id()
-    counted, figures = checkpointed_with(
-        dealt.select(turn.alias("id"), "*"), laps=F.count("*"), ids=F.zeroifnull(F.max("id") + 1)
-    )
-    return counted.withColumn("id", F.col("id") + reserve_ids(figures["ids"])), figures["laps"]
+    laps, figures = checkpointed_with(laps.select(*LAP_VALUES), count=F.count("*"))
+    count, order = figures["count"], F.struct("activity_id", "athlete_id", "lap_number")
+    if count <= FEW_ROWS:
+        in_order = laps.coalesce(1).sortWithinPartitions(order)
+        counted = in_order.withColumn("id", F.monotonically_increasing_id())
+    else:
+        hour = F.coalesce(F.floor(F.col("activity_id") / 10**4), F.hash(*LAP_VALUES) % 1024)
+        by_hour = laps.withColumn(BLOCK, hour)
+        counted = fold_groups(by_hour, [], order, before={"id": total(F.lit(1))})
+    return counted.withColumn("id", F.col("id") + reserve_ids(count)).select(*LAPS.columns), count
 
 
 def record_rows(messages: Messages, chosen: DataFrame) -> DataFrame:

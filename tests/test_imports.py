@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from stridelake.plans import activity_rows
 from stridelake.plans.imports import (
     import_activity_files,
     import_folders,
@@ -283,6 +284,16 @@ def test_lap_ids_differ_between_athletes_and_imports(spark, landing):
     assert Store(spark, landing.store).laps.select("id").distinct().count() == 3
 
 
+@pytest.mark.parametrize("few_rows", [0, 100])
+def test_lap_ids_count_up_without_gaps_at_any_size(spark, monkeypatch, few_rows):
+    monkeypatch.setattr(activity_rows, "FEW_ROWS", few_rows)
+    ids = [None, None, id_of(A_YEAR_BEFORE), id_of(START), id_of(START)]
+    laps = frame(spark, LAPS, [{"athlete_id": 1, "activity_id": id_} for id_ in reversed(ids)])
+    numbered, count = activity_rows.with_lap_ids(laps, reserve_ids=lambda _: 7)
+    assert count == 5
+    assert_same_rows(numbered.select("id", "activity_id"), list(enumerate(ids, 7)))
+
+
 def test_tokens_that_json_does_not_have_are_rejected(spark, landing):
     for token in ("NaN", "+INF", "-Infinity"):
         document = sleep_document("2024-03-21").replace(b"46.0", token.encode())
