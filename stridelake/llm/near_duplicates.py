@@ -196,42 +196,29 @@ def _compare_with_leaders(members: DataFrame, likeness: Likeness, stage: Stage)
 def _in_camps(
     followers: DataFrame, members: DataFrame, likeness: Likeness, block_shingles: int, stage: Stage
 ) -> DataFrame:
-    """Add each node's ``camp`` with its figures, and in camps of several blocks its ``reach``.
+    """Add each node's ``reach``, and its ``camp`` with that one's figures.
 
-    That is the largest set among those camps that the node could match, given how many of its
-    shingles any other of their nodes has. Pages of one template with much text of their own cannot
-    reach their own size. They are camped apart, and so never meet each other.
+    The reach is the largest set that a node could match, given how many of its shingles any other
+    node has. Pages of one template with much text of their own cannot reach their own size. They
+    are camped apart, and so never meet each other.
     """
-
-    def figures_of(camped: DataFrame) -> DataFrame:
-        blocks = F.ceil(F.sum("weight") / block_shingles).alias("blocks")
-        extremes = F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
-        return stage(camped.groupBy("camp").agg(blocks, *extremes))
-
-    camp = 4 * F.col("leader") + F.col("linked").cast("int")
-    camped = followers.withColumns({"camp": camp, "reach": F.lit(None).cast("bigint")})
-    camps = figures_of(camped)
-    if (large := camps.where(F.col("blocks") > 1)).isEmpty():
-        return camped.join(camps, "camp")
-
-    crowd = camped.join(large, "camp").select("node")
     private = (
-        members.join(crowd, "node")
-        .select("node", F.explode("shingles").alias("shingle"))
+        members.select("node", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
         .where(F.col("holders") == 1)
-        .select("node", "holders")
-        .union(crowd.select("node", F.lit(0)))
         .groupBy("node")
-        .agg(F.sum("holders").alias("private"))
+        .agg(F.count("*").alias("private"))
     )
     percent = likeness.percent
-    reach = F.expr(f"(size - private) * {100 + percent} div {percent} - size")
-    apart = F.when(reach < F.col("size"), 2).otherwise(0)
-    camped = camped.join(stage(private), "node", "left")
-    camped = camped.withColumns({"camp": camp + apart, "reach": reach})
-    return camped.join(figures_of(camped), "camp")
+    reach = F.expr(f"(size - zeroifnull(private)) * {100 + percent} div {percent} - size")
+    is_apart, is_linked = (flag.cast("int") for flag in (reach < F.col("size"), F.col("linked")))
+    camped = followers.join(stage(private), "node", "left").withColumns(
+        {"camp": 4 * F.col("leader") + 2 * is_apart + is_linked, "reach": reach}
+    )
+    blocks = F.ceil(F.sum("weight") / block_shingles).alias("blocks")
+    extremes = F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
+    return camped.join(stage(camped.groupBy("camp").agg(blocks, *extremes)), "camp")
 
 
 def _search_open_lists(
@@ -257,17 +244,20 @@ def _search_open_lists(
             F.when(F.min("anchor") < F.max("anchor"), F.collect_set("own")).alias("open_camps")
         )
     )
+
+    def is_worth_meeting(other: Column) -> Column:
+        in_reach = (other.least_size <= F.col("reach")) & (F.col("size") <= other.most_reach)
+        return in_reach & (~F.col("linked") | (other != F.col("own")))
+
     met = F.array_distinct(F.flatten(F.collect_set("open_camps")))
-    in_reach = F.expr("other.least_size <= reach AND size <= other.most_reach")
     meetings = (
         postings.join(lists, "list")
         .groupBy("node", "linked", "size", "reach", "anchor", "own")
         .agg(met.alias("met"))
+        .withColumn("met", F.filter("met", is_worth_meeting))
         .where(F.size("met") > 0)
         .join(members, "node")
         .withColumn("other", F.explode("met"))
-        .where(~F.col("linked") | (F.col("other") != F.col("own")))
-        .where(F.isnull("reach") | F.isnull("other.most_reach") | in_reach)
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other.blocks") - 1)))
     )
     own_block = F.pmod(F.xxhash64("node"), F.col("own.blocks")).alias("block")
