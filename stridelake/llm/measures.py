@@ -90,7 +90,7 @@ GROUNDWORK = {
     "number": (lambda texts: texts.words.codes, _ON_DISTINCT_WORDS),
 }
 # Texts that are no longer wanted are copied away once they are this share of the bytes.
-_SHARE_WORTH_SHEDDING = 0.2
+_SHARE_WORTH_SHEDDING = 0.1
 
 
 def with_groundwork(names: Iterable[str]) -> set[str]:
