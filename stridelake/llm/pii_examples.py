@@ -78,24 +78,30 @@ _LOOK_ALIKES = (
     "& &|& & &|the & of &|in &|&. &|20##-0#-1#|on 1#/0#/19##|2#.0#.20##|# & 19##|version #.#"
     "|v#.##.#|##.##|$#,###.##|1#:3#:0#|19##-20##|## *|### * *|room ###|order #########"
     f"|ISBN 978-#-##-######-#|commit {'~' * 40}|md5 {'~' * 32}|https://*.com/*|www.*.org|at * *"
-    "|^^-####|## ## ###|@*|* = ##"
+    "|^^-####|## ## ###|@*|* = ##|19##|in 20##|#####"
 )
 # Look-alikes that are runs of one word or of one shape, as in headings, menus and spam.
 _SHARE_OF_RUNS = 0.15
+# Look-alikes that are a cue, or its last words, with ordinary words after it.
+_SHARE_OF_IDLE_CUES = 0.2
+# Look-alikes of a few random characters, without which every rare shape would pass for a secret.
+_SHARE_OF_NOISE = 0.25
+_NOISE = string.ascii_letters + string.punctuation + "0123456789    §€©→😀"
 _SNIPPET_CHARACTERS = 110
 
 
 def bootstrap_examples(documents: DataFrame, count: int = 3_000, seed: int = 0) -> DataFrame:
     """``count`` rows of (text, spans), from one short snippet each of at most so many documents.
 
-    What the patterns find in a snippet is labelled too. Without texts, made-up words stand in.
+    Words that may be real personal data are left out, or the tagger would learn that they are none.
+    Without texts, made-up words stand in.
     """
     generator, text = random.Random(seed), F.make_valid_utf8(F.coalesce("text", F.lit("")))
     room = F.greatest(F.length(text) - _SNIPPET_CHARACTERS // 2, F.lit(1))
     start = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), room) + 1).cast("int")
     cut = documents.select("doc_id", F.substr(text, start, F.lit(_SNIPPET_CHARACTERS)).alias("cut"))
     drawn = lowest_hashes(cut, "doc_id", count, documents.count()).toArrow()["cut"].to_pylist()
-    snippets = sorted(filter(None, drawn))
+    snippets = sorted(filter(None, map(_without_data, drawn)))
     snippets = snippets or [_filled("& * * *, * * *. & *", generator) for _ in range(count)]
     rows = [labelled_line(snippets[row % len(snippets)], generator) for row in range(count)]
     span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
@@ -122,6 +128,11 @@ def labelled_line(snippet: str, generator: random.Random) -> dict:
     return {"text": text, "spans": [span._asdict() for span in spans]}
 
 
+def _without_data(snippet: str) -> str:
+    """A snippet without its words that hold an at sign or three digits."""
+    return re.sub(r"(?<!\S)(?=\S*@|(?:[^\s\d]*\d){3})\S+ ?", "", snippet)
+
+
 def _made_up(kind: str | None, generator: random.Random) -> tuple[str, str]:
     def one_of(forms: str) -> str:
         return generator.choice(forms.strip("|").split("|"))
@@ -130,6 +141,12 @@ def _made_up(kind: str | None, generator: random.Random) -> tuple[str, str]:
         form, length = one_of("&|&|&,|*|at|^^^"), generator.randint(3, 14)
         words = [_filled(form, generator) for _ in range(generator.choice([1, length]))]
         return "", " ".join((words * length)[:length])
+    if kind is None and generator.random() < _SHARE_OF_IDLE_CUES:
+        cue = one_of(generator.choice([*_KINDS.values()])[-1]).split()
+        ending = one_of(" *| * *|. & *|. &. &|, *| &. & *")
+        return " ".join(cue[generator.randrange(len(cue)) :]), _filled(ending, generator)
+    if kind is None and generator.random() < _SHARE_OF_NOISE:
+        return "", "".join(generator.choices(_NOISE, k=generator.randint(1, 9))).strip()
     if kind is None:
         return "", _filled(one_of(_LOOK_ALIKES), generator)
     plain, cued, cues = _KINDS[kind]

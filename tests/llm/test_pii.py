@@ -104,7 +104,7 @@ def test_redaction_takes_personal_data_and_leaves_look_alikes(spark, tagger):
 
 
 def test_odd_rows_have_no_spans(tagger, odd_documents, odd_rows):
-    assert_same_rows(odd_documents.select(tagger.spans()), [([],)] * len(odd_rows))
+    assert odd_documents.select(tagger.spans()).collect() == [([],)] * len(odd_rows)
 
 
 def test_a_table_of_ones_own_teaches_a_new_kind(spark):
