@@ -74,7 +74,9 @@ def test_unsound_vectors_take_no_part_and_few_candidates_are_all_returned(spark)
     unsound = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [1.0, 2.0, 3.0]]
     repeats = [(1, [1.0, 2.0]), (2, [5.0, 0.0]), (None, [1.0, 1.0])]
     vectors = vectors_of(spark, [*sound.items(), *enumerate(unsound, 10), *repeats])
-    assert_same_rows(build_multi_index(vectors).search(vectors), brute_force(sound, sound))
+    with pytest.warns(UserWarning, match="1 vectors not of length 2"):
+        index = build_multi_index(vectors)
+    assert_same_rows(index.search(vectors), brute_force(sound, sound))
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
