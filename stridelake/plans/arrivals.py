@@ -5,18 +5,19 @@ is the same next time is settled as a whole. Only the files of other days are lo
 which is filed by landing time, so the lookup doesn't grow with the history.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.dates import epoch_second
-from stridelake.schemas import IMPORT_LOG
+from stridelake.schemas import FILE, IMPORT_LOG
 from stridelake.sources.filing import FEW_ROWS, month_of
 from stridelake.sources.folders import checkpointed_with
 from stridelake.sources.landing import FILE_VERSION, FileKind
-from stridelake.sources.store import Store
+from stridelake.sources.store import Change, Store
 
 _MOST_LOTS = 1_000
 
@@ -45,18 +46,29 @@ class Lot:
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A listing, its ``new`` files, and the notes to commit once all of those are in the log."""
+    """A listing of one kind, its ``new`` files, and the digest of each landing day."""
 
+    kind: FileKind
     everything: Lot
     new: Lot
-    notes: dict
+    digests: dict[str, int]
+
+    def days_missing_from(self, outcomes: DataFrame) -> set[str]:
+        """The landing days of the new files that have no outcome."""
+        unopened = self.new.listed.join(outcomes, FILE, "left_anti")
+        return set(unopened.agg(F.collect_set(_landing_day())).first()[0])
+
+    def settle(self, change: Change, open_days: Collection[str] = ()) -> None:
+        """Note that with this change the log has every file but some of the ``open_days``."""
+        settled = {day: digest for day, digest in self.digests.items() if day not in open_days}
+        if settled != change.commit.notes.get(_note(self.kind), {}):
+            change.notes[_note(self.kind)] = settled
 
 
 def find_arrivals(store: Store, kind: FileKind, listing: DataFrame) -> Arrivals:
     """Take a whole landing folder's listing once, and pick the files that the log lacks."""
     listed, seen = checkpointed_with(listing, files=F.count("*"))
-    day = F.col("landed_at").cast("date").cast("string")
-    digest = F.bit_xor(F.xxhash64(*FILE_VERSION))
+    day, digest = _landing_day(), F.bit_xor(F.xxhash64(*FILE_VERSION))
     totals = {"files": F.count("*"), "size": F.zeroifnull(F.sum("size_bytes"))}
     days = (
         (listed.coalesce(1) if seen["files"] <= FEW_ROWS else listed)
@@ -68,8 +80,8 @@ def find_arrivals(store: Store, kind: FileKind, listing: DataFrame) -> Arrivals:
     def lot_of(rows: DataFrame, own_days: list) -> Lot:
         return Lot(rows, *[sum(row[name] for row in own_days) for name in totals])
 
-    note, digests = f"settled_{kind.name}_days", {row.day: row.digest for row in days}
-    settled = store.commit.notes.get(note, {})
+    digests = {row.day: row.digest for row in days}
+    settled = store.commit.notes.get(_note(kind), {})
     changed = sorted(row for row in days if settled.get(row.day) != row.digest)
     new = lot_of(listed.where(day.isin([row.day for row in changed])), changed)
     if changed and (parts := store.parts(IMPORT_LOG, {row.month for row in changed})):
@@ -80,4 +92,12 @@ def find_arrivals(store: Store, kind: FileKind, listing: DataFrame) -> Arrivals:
             new.listed.join(logged, FILE_VERSION, "left_anti"), **totals
         )
         new = Lot(unlogged, **figures)
-    return Arrivals(lot_of(listed, days), new, {} if digests == settled else {note: digests})
+    return Arrivals(kind, lot_of(listed, days), new, digests)
+
+
+def _landing_day() -> Column:
+    return F.col("landed_at").cast("date").cast("string")
+
+
+def _note(kind: FileKind) -> str:
+    return f"settled_{kind.name}_days"

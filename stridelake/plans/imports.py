@@ -1,7 +1,8 @@
 """Importing landed files into a store: each activity and night once, and never changed after.
 
 Activities, their laps and records, and the log of their files appear in one commit. An import that
-stops before it has changed nothing, so it is simply run again.
+stops before it has changed nothing, so it is simply run again. One that another import has
+overtaken decides anew, against what that one has stored.
 """
 
 import logging
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from stridelake.operators.lookups import broadcast_if_few
 from stridelake.operators.pruning import SPORT, narrowed_to
 from stridelake.plans.activity_rows import file_activities, lap_rows, record_rows, with_lap_ids
-from stridelake.plans.arrivals import find_arrivals
+from stridelake.plans.arrivals import Lot, find_arrivals
 from stridelake.plans.outcomes import (
     BY_NAME,
     BYTES_PER_FILE_ROW,
@@ -97,19 +98,26 @@ def import_folder(
     """
     before, kind = store.snapshot(), folder.kind
     arrivals = find_arrivals(before, kind, folder.listing() if listing is None else listing)
-    unread, opened = arrivals.new.files, [empty_table(store.spark, IMPORT_LOG)]
-    for lot in arrivals.new.oldest_first(batch_bytes):
-        with store.change() as change:
-            if unread:
-                files = folder.read(lot.listed, lot.files, lot.size)
-                decision = _load_files(change, kind, files, precedence, folder)
-                opened.append(decision.outcomes.select(*IMPORT_LOG.columns))
-                unread -= decision.files
-            if not unread:
-                change.notes |= arrivals.notes
+    lots = arrivals.new.oldest_first(batch_bytes)
+
+    def take(change: Change, lot: Lot, outcomes: DataFrame, unread: int) -> tuple[DataFrame, int]:
+        if unread:
+            files = folder.read(lot.listed, lot.files, lot.size)
+            decision = _load_files(change, kind, files, precedence, folder)
+            outcomes = outcomes.union(decision.outcomes.select(*IMPORT_LOG.columns))
+            unread -= decision.files
+        if not unread:
+            arrivals.settle(change)
+        elif lot is lots[-1]:
+            arrivals.settle(change, open_days=arrivals.days_missing_from(outcomes))
+        return outcomes, unread
+
+    outcomes, unread = empty_table(store.spark, IMPORT_LOG), arrivals.new.files
+    for lot in lots:
+        outcomes, unread = store.transact(take, lot, outcomes, unread)
     if unread:
         log.warning("%d %s files could not be opened and are left for later", unread, kind.name)
-    _report(outcomes := reduce(DataFrame.union, opened))
+    _report(outcomes)
     if settled := arrivals.everything.files - arrivals.new.files:
         log.info("%s files: %d skipped, as earlier imports had settled them", kind.name, settled)
         unopened = arrivals.everything.listed.join(arrivals.new.listed, FILE, "left_anti")
@@ -144,9 +152,7 @@ def import_messages(store: Store, decoded: DataFrame) -> DataFrame:
 
 def _committed(store: Store, load: Callable[..., Decision], *arguments) -> DataFrame:
     store.create()
-    with store.change() as change:
-        decision = load(change, *arguments)
-    return decision.outcomes.select(*IMPORT_LOG.columns)
+    return store.transact(load, *arguments).outcomes.select(*IMPORT_LOG.columns)
 
 
 def _load_files(
@@ -194,6 +200,8 @@ def _write(
         kept = with_content(decision.unlogged.where(has_status(REJECTED)))
         weight = max(rejects * _ROWS_PER_REJECTED_FILE, decision.files)
         writes.append(partial(change.append, REJECTED_FILES, kept, weight))
+    if writes:
+        change.claim_keys(kind.table)
     side_by_side(change.spark, *writes)
 
 

@@ -15,6 +15,10 @@ STORED_IN = "stored_in"
 Parts = dict[str, list[int]]
 
 
+class Conflict(RuntimeError):
+    """Another job has changed what a change was based on, so nothing of it was committed."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """``notes`` are small values that jobs keep in step with the rows, such as a counter."""

@@ -8,7 +8,7 @@ is the file or folder ``<table>.parquet``, as another tool has left it.
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial, reduce
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from stridelake import schemas
 from stridelake.operators.pruning import MONTH, SPORT
 from stridelake.schemas import Table
-from stridelake.sources.commits import COMMITS_FOLDER, STORED_IN, Commit, Parts, part_path
+from stridelake.session import Result
+from stridelake.sources.commits import COMMITS_FOLDER, STORED_IN, Commit, Conflict, Parts, part_path
 from stridelake.sources.filing import month_of, month_of_part, write_filed
 from stridelake.sources.folders import (
     child_names,
@@ -35,6 +36,7 @@ from stridelake.sources.versions import Pointer
 
 _BATCHES = ".parts/batch="
 _PUBLISHING = threading.Lock()
+_RETRIES = 4
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
@@ -43,7 +45,7 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 
 
 class Store:
-    """The tables under one path, for one writing job at a time and any number of readers.
+    """The tables under one path, for a few writing jobs and any number of readers.
 
     Every read sees the newest commit. To read several tables as of one moment, take a ``snapshot``.
     """
@@ -165,6 +167,16 @@ class Store:
         yield (change := Change(self))
         self.publish(change)
 
+    def transact(self, work: Callable[..., Result], *arguments) -> Result:
+        """Commit what ``work`` does to a ``Change``, starting it over after a ``Conflict``."""
+        for retries_left in range(_RETRIES, -1, -1):
+            try:
+                with self.change() as change:
+                    return work(change, *arguments)
+            except Conflict:
+                if not retries_left:
+                    raise
+
     def create(self) -> None:
         """Make sure that a commit names the four training tables; absent ones start empty."""
         with self.change() as change:
@@ -178,11 +190,17 @@ class Store:
             change.append(table, rows)
 
     def publish(self, change: "Change") -> None:
-        """Commit a change on top of whatever the job's other threads have committed meanwhile."""
+        """Commit a change on top of whatever has been committed meanwhile.
+
+        It is a ``Conflict`` if that has set one of the same notes or retired one of the same parts.
+        """
         if not (change.edits or change.notes):
             return
         with _PUBLISHING:
             last = Commit(**self._commits.read())
+            for name in change.notes:
+                if last.notes.get(name) != change.commit.notes.get(name):
+                    raise Conflict(f"another job has changed {name} in {self.path}")
             number, tables = last.number + 1, dict(last.tables)
             for table in (*schemas.TRAINING_TABLES, *[edit[0] for edit in change.edits]):
                 if (parts := self._parts_at(last, table)) is not None:
@@ -190,13 +208,17 @@ class Store:
             for table, retired, added in change.edits:
                 live = tables.get(table.name, {})
                 if retired.keys() - live.keys():
-                    raise RuntimeError(f"another job has rewritten {table.name} in {self.path}")
+                    raise Conflict(f"another job has rewritten {table.name} in {self.path}")
                 kept = {part: commits for part, commits in live.items() if part not in retired}
                 new = {part: commits or [number, number] for part, commits in added.items()}
                 tables[table.name] = kept | new
             if number == 1 and self.inherited is None:
                 offer_to_sql_clients(self.spark, self.path)
-            self._commits.publish(number, **vars(Commit(number, tables, last.notes | change.notes)))
+            commit = Commit(number, tables, last.notes | change.notes)
+            try:
+                self._commits.publish(number, **vars(commit))
+            except FileExistsError as taken:
+                raise Conflict(*taken.args) from taken
 
     def _parts_at(self, commit: Commit, table: Table) -> Parts | None:
         if table.name in commit.tables:
@@ -283,6 +305,11 @@ class Change(Snapshot):
         retired = self.parts(table) if self.has(table) else {}
         self.edits.append((table, retired, dict.fromkeys(self.write(table, rows))))
 
+    def claim_keys(self, table: Table) -> None:
+        """Rely on which keys a table has. Of overlapping changes that do, only one is committed."""
+        name = f"claims_on_{table.name}"
+        self.notes[name] = self.commit.notes.get(name, 0) + 1
+
     def reserve_lap_ids(self, count: int) -> int:
         """The first of ``count`` unused ids in a row. Only the first call has to read the laps."""
         last = (self.commit.notes | self.notes).get("last_lap_id")

@@ -1,6 +1,7 @@
 """Looking at whole stores, and doing to them what crashes and retention rules do."""
 
 import shutil
+from collections.abc import Callable
 from pathlib import Path
 
 from stridelake.plans.compaction import compact_store
@@ -22,6 +23,19 @@ class DyingStore(Store):
         super().publish(change)
 
 
+class OvertakenStore(Store):
+    """A store in which a ``rival`` job runs just before each of the first commits of rows."""
+
+    def __init__(self, store: Store, rival: Callable[[], object], times: int = 1):
+        super().__init__(store.spark, store.path)
+        self._rivals = [rival] * times
+
+    def publish(self, change: Change) -> None:
+        if self._rivals and any(added for _, _, added in change.edits):
+            self._rivals.pop()()
+        super().publish(change)
+
+
 def contents(store: Store) -> list[list[tuple]]:
     return [tuples_of(store.read(table), *table.columns) for table in TRAINING_TABLES]
 
