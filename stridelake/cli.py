@@ -46,9 +46,10 @@ def _watch(args: argparse.Namespace) -> None:
     spark = build_session()
     store = Store(spark, args.store)
     trigger = Trigger(args.every, args.partitions)
+    pace = {"batch_bytes": args.batch_bytes, "recheck_seconds": args.recheck}
     spark.streams.resetTerminated()
     streams = [
-        start(LandingFolder(spark, root, kind).stream(args.batch_bytes), store, trigger)
+        start(LandingFolder(spark, root, kind).stream(**pace), store, trigger)
         for start, root, kind in (
             (stream_import_activities, args.activities, ACTIVITY_KIND),
             (stream_import_sleep, args.sleep, SLEEP_KIND),
@@ -181,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
     watch.add_argument("--every", help='keep running, looking for files this often: "1 minute"')
     watch.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
+    watch.add_argument("--recheck", type=float, help="seconds between looks for rewritten files")
     watch.add_argument("--partitions", type=int, help="shuffle partitions per batch")
     migrate.add_argument("--databases", required=True, help="folder of athlete_id=N/*.db files")
     mirror.add_argument("--replica", required=True, help="the replica's folder")

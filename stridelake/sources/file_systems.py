@@ -25,7 +25,7 @@ class Entry(NamedTuple):
 
 
 def connect(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a ``folders.qualified`` path, and the path on it."""
+    """The file system of a ``folders.resolved`` path, and the path on it."""
     scheme, host, path = re.fullmatch(r"([^:]+):(//[^/]*)?(.*)", uri, re.DOTALL).groups("")
     if scheme == "file":
         return fs.LocalFileSystem(), path

@@ -46,6 +46,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """Where a path really lies, for readers that know no mount table such as ``viewfs://``.
+
+    The path need not exist yet.
+    """
+    file_system, location = locate(spark, path)
+    location, below = file_system.makeQualified(location), ""
+    while not (location.isRoot() or file_system.exists(location)):
+        location, below = location.getParent(), f"/{location.getName()}{below}"
+    return file_system.resolvePath(location).toString().rstrip("/") + below
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)

@@ -23,7 +23,7 @@ from stridelake.functions.dates import in_gmt
 from stridelake.schemas import ACTIVITIES, FILE, LAPS, RECORDS, SLEEP, Table
 from stridelake.session import read_stream_from, ship_with_tasks
 from stridelake.sources.file_systems import connect, content_of, entries
-from stridelake.sources.folders import BATCH_BYTES, TASK_BYTES, checkpointed_with, qualified
+from stridelake.sources.folders import BATCH_BYTES, TASK_BYTES, checkpointed_with, resolved
 
 ship_with_tasks(__name__)
 
@@ -73,7 +73,7 @@ class AthleteFolders:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = qualified(spark, str(root))
+        self.root = resolved(spark, str(root))
 
     def listing(self) -> DataFrame:
         """The ``LISTING`` columns of the files in the athletes' folders. No other is opened."""
@@ -152,18 +152,22 @@ class LandingFolder(AthleteFolders):
     def listing(self) -> DataFrame:
         return super().listing().where(self.kind.has_name())
 
-    def stream(self, batch_bytes: int = BATCH_BYTES) -> "LandingStream":
+    def stream(
+        self, batch_bytes: int = BATCH_BYTES, recheck_seconds: float | None = None
+    ) -> "LandingStream":
         """The folder under watch, its files to be taken oldest first and ``batch_bytes`` at a time.
 
-        Files must be moved in whole: one that is rewritten in place waits for the next to land.
+        A folder's time doesn't tell when a file in it is finished, rewritten or opened to us in
+        place. Such a file is taken with the next one to land, or within ``recheck_seconds``.
         """
-        changes = read_stream_from(self.spark, LandingSource, "state string", {"root": self.root})
+        settings = {"root": self.root, "recheck_seconds": recheck_seconds}
+        changes = read_stream_from(self.spark, LandingSource, "state string", settings)
         return LandingStream(self, changes, batch_bytes)
 
 
 @dataclass(frozen=True)
 class LandingStream:
-    """``changes`` is a stream that has a batch whenever something has landed, and only then."""
+    """``changes`` is a stream that has a batch only when files have landed or a recheck is due."""
 
     folder: LandingFolder
     changes: DataFrame
@@ -184,6 +188,7 @@ class _ChangeReader(DataSourceStreamReader):
     """
 
     root: str
+    recheck_seconds: float | None
 
     def initialOffset(self) -> dict:
         return {"state": ""}
@@ -196,6 +201,8 @@ class _ChangeReader(DataSourceStreamReader):
                 # Where times are whole seconds, a folder can still change within its last one.
                 is_open = changed and not changed % 10**9 and time.time_ns() - changed < 2 * 10**9
                 digest.update(ascii((name, state, is_open)).encode())
+        if self.recheck_seconds:
+            digest.update(ascii(time.time() // self.recheck_seconds).encode())
         return {"state": digest.hexdigest()}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:

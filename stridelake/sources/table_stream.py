@@ -26,7 +26,7 @@ from stridelake.sources.commits import (
     part_path,
 )
 from stridelake.sources.file_systems import connect, content_of
-from stridelake.sources.folders import TASK_BYTES, qualified
+from stridelake.sources.folders import TASK_BYTES, resolved
 
 ship_with_tasks(__name__)
 
@@ -37,7 +37,7 @@ def follow_table(
     spark: SparkSession, store_path: str, name: str, parts: Parts, ddl: str, until: int | None
 ) -> DataFrame:
     """Stream the ``ddl`` columns of a table, which has the ``parts`` until a commit names it."""
-    settings = {"store": qualified(spark, store_path), "name": name, "given": parts, "until": until}
+    settings = {"store": resolved(spark, store_path), "name": name, "given": parts, "until": until}
     return read_stream_from(spark, StoreTableSource, ddl, settings)
 
 

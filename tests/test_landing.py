@@ -9,16 +9,17 @@ import pytest
 
 from stridelake.cli import main
 from stridelake.plans import imports
+from stridelake.plans.arrivals import find_arrivals
 from stridelake.plans.imports import import_folder, import_folders
 from stridelake.plans.outcomes import BY_ARRIVAL
 from stridelake.plans.reconciliation import reconcile_landing
-from stridelake.schemas import IMPORT_LOG, LANDING_ACCOUNT
+from stridelake.schemas import IMPORT_LOG, LANDING_ACCOUNT, SLEEP
 from stridelake.sources.file_systems import connect
 from stridelake.sources.folders import checkpointed
 from stridelake.sources.landing import ACTIVITY_KIND, SLEEP_KIND, LandingFolder
 from stridelake.sources.store import Store
 from stridelake.streaming.imports import stream_import_sleep
-from stridelake.streaming.runner import Trigger
+from stridelake.streaming.runner import CATCH_UP, Trigger, for_each_batch
 from tests.support.compare import tuples_of
 from tests.support.fit import workout_file
 from tests.support.landing import sleep_document
@@ -130,6 +131,21 @@ def test_an_import_reads_only_the_months_of_its_new_files(spark, landing, monkey
     assert Store(spark, landing.store).read(IMPORT_LOG).count() == 8
 
 
+def test_a_file_that_never_opens_keeps_only_its_own_day_unsettled(spark, landing, monkeypatch):
+    # The last name is not UTF-8, so it is listed but cannot be opened.
+    for month, name in ((1, "a"), (2, "b"), (3, "c"), (3, os.fsdecode(b"\xe9"))):
+        night, landed = sleep_document(f"2024-0{month}-10"), datetime(2024, month, 10, 12)
+        put(landing.sleep, f"athlete_id=1/sleep_{name}.json", night, landed)
+    store, folder = Store(spark, landing.store), LandingFolder(spark, landing.sleep, SLEEP_KIND)
+    store.create()
+    assert import_folder(store, folder).count() == 3
+
+    read, scan = set(), Store.scan
+    monkeypatch.setattr(Store, "scan", lambda *args: read.update(args[-1]) or scan(*args))
+    assert find_arrivals(store, SLEEP_KIND, folder.listing()).new.files == 1
+    assert {part[-6:] for part in read} == {"202403"}
+
+
 def test_a_back_fill_is_committed_oldest_first_in_steps(spark, landing):
     for name, day, rate in (("z", 21, 40), ("y", 22, 41), ("a", 21, 42), ("b", 23, 43)):
         night = sleep_document(f"2024-03-{day}", rate)
@@ -160,5 +176,35 @@ def test_watching_an_absent_root_starts_no_job_until_a_file_lands(spark, landing
         stream.stop()
 
 
+def test_a_recheck_takes_a_file_that_was_finished_in_place(spark, landing):
+    def nights_after_watching(recheck_seconds: float | None) -> int:
+        files = LandingFolder(spark, landing.sleep, SLEEP_KIND).stream(1 << 20, recheck_seconds)
+        return stream_import_sleep(files, Store(spark, landing.store)).caught_up().count()
+
+    night = sleep_document("2024-03-21")
+    landing.add(landing.sleep, "sleep_a.json", night[:20])
+    assert nights_after_watching(None) == 0
+    landing.add(landing.sleep, "sleep_a.json", night)
+    assert nights_after_watching(None) == 0
+    assert nights_after_watching(60) == 1
+
+
+def test_files_land_and_tables_stream_behind_a_mount_table(spark, landing, tmp_path):
+    spark.conf.set("fs.viewfs.mounttable.club.link./data", tmp_path.as_uri())
+    store = Store(spark, "viewfs://club/data/store")
+    folder = LandingFolder(spark, "viewfs://club/data/sleep/later", SLEEP_KIND)
+    put(landing.sleep, "later/athlete_id=7/sleep_a.json", sleep_document("2024-03-21"))
+    store.create()
+    import_folder(store, folder)
+
+    streamed = []
+
+    def receive(rows, _) -> None:
+        streamed.extend(tuples_of(rows, "athlete_id"))
+
+    for_each_batch(store.stream(SLEEP), receive, f"{tmp_path}/out", CATCH_UP).awaitTermination()
+    assert streamed == tuples_of(store.sleep, "athlete_id") == [(7,)]
+
+
 def test_a_local_path_is_taken_as_it_is_written():
     assert connect("file:/data/100% d'été")[1] == "/data/100% d'été"
