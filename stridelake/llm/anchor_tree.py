@@ -36,7 +36,7 @@ def exact(anchors: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.n
     largest = np.prod([_norms(matrix).max(initial=1) for matrix in (anchors, candidates)])
     if largest >= 2.0**63 * (1 - _SLACK):
         raise ValueError("vectors this long have scores beyond 64 bits; choose a smaller scale")
-    kind = np.float64 if largest < 2.0**52 else np.int64
+    kind = np.float32 if largest < 2.0**23 else np.float64 if largest < 2.0**52 else np.int64
     return anchors.astype(kind, copy=False), candidates.astype(kind, copy=False)
 
 
@@ -62,12 +62,14 @@ def rescored_along_tree(
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Each anchor with the candidates whose bounds overlap one of its windows, and their scores.
 
-    Those include all that score within a window, whose two ends count.
+    Those include all that score within a window, whose two ends count. The anchors may form several
+    trees, each with a root whose parent is -1.
     """
     norms, anchor_norms = _norms(candidates), _norms(anchors)
     children = _children_largest_first(parents)
-    # The root's parent is the origin, which scores every candidate 0.
-    waiting = [(int(parents.argmin()), 0.0, np.zeros(len(candidates)), np.zeros(len(candidates)))]
+    # A root's parent is the origin, which scores every candidate 0.
+    origin, zeros = np.zeros(anchors.shape[1]), np.zeros(len(candidates))
+    waiting = [(root, origin, zeros, zeros) for root in _roots(parents)]
     while waiting:
         anchor, parent_vector, centres, radii = waiting.pop()
         edge = np.linalg.norm(anchors[anchor] - parent_vector)
@@ -76,7 +78,7 @@ def rescored_along_tree(
         for low, high in _merged(windows[anchor]):
             overlaps |= (highs >= low) & (lows <= high)
         rows = np.flatnonzero(overlaps)
-        scores = (candidates if overlaps.all() else candidates[rows]) @ anchors[anchor]
+        scores = (candidates if overlaps.all() else candidates.take(rows, 0)) @ anchors[anchor]
         yield anchor, rows, scores
         if children[anchor]:
             centres = centres.copy()
@@ -96,17 +98,21 @@ def _norms(matrix: np.ndarray) -> np.ndarray:
     return np.linalg.norm(matrix.astype(float, copy=False), axis=1)
 
 
+def _roots(parents: np.ndarray) -> list[int]:
+    return np.flatnonzero(parents < 0).tolist()
+
+
 def _children_largest_first(parents: np.ndarray) -> list[list[int]]:
     """On a stack the largest subtree then waits longest, so few ancestors' bounds are held."""
     children = [[] for _ in parents]
     for child, parent in enumerate(parents.tolist()):
         if parent >= 0:
             children[parent].append(child)
-    top_down, sizes = [int(parents.argmin())], [1] * len(parents)
+    top_down, sizes = _roots(parents), [1] * len(parents)
     for anchor in top_down:
         top_down += children[anchor]
-    for anchor in top_down[:0:-1]:
-        sizes[parents[anchor]] += sizes[anchor]
+    for anchor in reversed(top_down):
+        sizes[anchor] += sum(sizes[child] for child in children[anchor])
     return [sorted(own, key=lambda child: -sizes[child]) for own in children]
 
 

@@ -1,9 +1,10 @@
 """Mining hard negatives: rows of another label that an anchor scores almost like a positive.
 
-Anchors are grouped into trees and candidates into blocks, both of bounded size, and a task takes
-one tree against one block. A first pass finds the positives, whose scores set the windows in which
-negatives must lie. The second walks each tree (see ``anchor_tree``). Tasks hand on only their best
-few rows, and the result is that of scoring all pairs.
+Anchors are grouped into trees, trees into groves and candidates into blocks, all of bounded size,
+and a task takes one grove against one block. A first pass finds the positives, whose scores set the
+windows in which negatives must lie; for it a candidate goes only to the groves that have its label.
+The second walks each tree (see ``anchor_tree``). Tasks hand on only their best few rows, and the
+result is that of scoring all pairs.
 """
 
 import math
@@ -27,6 +28,7 @@ from stridelake.llm.anchor_tree import (
 )
 from stridelake.llm.ranking import ranked
 from stridelake.llm.tasks import stored
+from stridelake.operators.lookups import left_join_salted
 from stridelake.session import ship_with_tasks
 from stridelake.sources.folders import staging_area
 
@@ -35,6 +37,7 @@ ship_with_tasks(__name__)
 _POSITIVE = ("anchor_id", "positive_id", "positive_score")
 _NEGATIVE = (*_POSITIVE, "negative_id", "negative_score")
 _SMALLEST_BLOCK = 1_024
+_SALTS_PER_LABEL = 1_024
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,7 @@ def mine_hard_negatives(
     mining: Mining = Mining(),
     tree_size: int = 4_096,
     block_size: int = 32_768,
+    trees_per_grove: int = 4,
 ) -> DataFrame:
     """Rows of anchor_id, positive_id, rank from 1, negative_id, positive_score and negative_score.
 
@@ -74,16 +78,21 @@ def mine_hard_negatives(
     with staging_area(spark) as stage:
         rows = stage(_quantised(vectors, is_anchor, mining.scale))
         total, anchor_count = rows.agg(F.count("*"), F.count_if("is_anchor")).first()
-        anchors = stage(_in_trees(rows.where("is_anchor"), tree_size, stage))
+        trees = _in_trees(rows.where("is_anchor"), tree_size, stage)
+        anchors = stage(trees.withColumn("grove", F.expr(f"int(tree div {trees_per_grove})")))
         cores = spark.sparkContext.defaultParallelism
         blocks = max(math.ceil(total / block_size), min(cores, total // _SMALLEST_BLOCK), 1)
-        trees = max(math.ceil(anchor_count / tree_size), 1)
-        over_tiles = partial(_over_tiles, rows.drop("is_anchor"), trees, blocks, mining)
+        groves = max(math.ceil(anchor_count / (tree_size * trees_per_grove)), 1)
+        over_tiles, candidates = partial(_over_tiles, blocks, mining), rows.drop("is_anchor")
+        everywhere = candidates.withColumn("grove", _each(groves))
 
-        positives = _first(over_tiles(anchors, _positives, _POSITIVE), "positive", mining.positives)
+        by_label = _to_groves_of_label(candidates, anchors) if groves > 1 else everywhere
+        found = over_tiles(anchors, by_label, _positives, _POSITIVE)
+        positives = _first(found, "positive", mining.positives)
         listed = F.collect_list(F.struct("positive_id", "positive_score")).alias("positives")
         per_anchor = positives.groupBy(F.col("anchor_id").alias("vec_id")).agg(listed)
-        found = over_tiles(anchors.join(per_anchor, "vec_id", "left"), _negatives, _NEGATIVE)
+        with_positives = anchors.join(per_anchor, "vec_id", "left")
+        found = over_tiles(with_positives, everywhere, _negatives, _NEGATIVE)
         shown = ["anchor_id", "positive_id", "rank", "negative_id"]
         shown += ["positive_score", "negative_score"]
         return stored(_first(found, "negative", mining.negatives).select(*shown), "negatives")
@@ -123,15 +132,27 @@ def _in_trees(anchors: DataFrame, tree_size: int, stage: Callable) -> DataFrame:
     return trees.groupBy("tree").applyInArrow(span, schema)
 
 
+def _to_groves_of_label(candidates: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Each candidate once per ``grove`` with its label. Those are consecutive, as labels sort."""
+    ends = F.min("grove").alias("first"), F.max("grove").alias("last")
+    salt = F.pmod(F.xxhash64("vec_id"), F.lit(_SALTS_PER_LABEL))
+    routed = left_join_salted(candidates, anchors.groupBy("label").agg(*ends), ["label"], salt)
+    return routed.select(*candidates.columns, F.explode(F.sequence("first", "last")).alias("grove"))
+
+
+def _each(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
 class _Tile:
-    """A tree of anchors and a block of candidates by ascending id, with labels as small numbers."""
+    """A grove of anchors and a block of candidates by ascending id, with labels as numbers."""
 
-    def __init__(self, tree: pa.Table, block: pa.Table):
-        self.tree, block = tree, block.sort_by("vec_id")
-        self.anchors, self.candidates = exact(*matrices(tree["vector"], block["vector"]))
-        self.anchor_ids, self.ids = tree["vec_id"].to_numpy(), block["vec_id"].to_numpy()
-        known = pc.unique(tree["label"])
-        self.anchor_labels, self.labels = (_places(own["label"], known) for own in (tree, block))
+    def __init__(self, grove: pa.Table, block: pa.Table):
+        self.grove, block = grove, block.sort_by("vec_id")
+        self.anchors, self.candidates = exact(*matrices(grove["vector"], block["vector"]))
+        self.anchor_ids, self.ids = grove["vec_id"].to_numpy(), block["vec_id"].to_numpy()
+        known = pc.unique(grove["label"])
+        self.anchor_labels, self.labels = (_places(own["label"], known) for own in (grove, block))
 
 
 def _places(values: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
@@ -149,9 +170,9 @@ def _positives(tile: _Tile, mining: Mining) -> Iterator[tuple]:
 
 
 def _negatives(tile: _Tile, mining: Mining) -> Iterator[tuple]:
-    positives = [own or [] for own in tile.tree["positives"].to_pylist()]
+    positives = [own or [] for own in tile.grove["positives"].to_pylist()]
     windows = [[mining.window(row["positive_score"]) for row in own] for own in positives]
-    parents = _places(tile.tree["parent_id"], pa.array(tile.anchor_ids))
+    parents = _places(tile.grove["parent_id"], pa.array(tile.anchor_ids))
     walk = rescored_along_tree(tile.anchors, parents, windows, tile.candidates)
     for anchor, rows, scores in walk:
         near = np.flatnonzero(scores >= min((low for low, _ in windows[anchor]), default=0))
@@ -164,28 +185,24 @@ def _negatives(tile: _Tile, mining: Mining) -> Iterator[tuple]:
 
 
 def _over_tiles(
-    candidates: DataFrame,
-    trees: int,
     blocks: int,
     mining: Mining,
     anchors: DataFrame,
+    candidates: DataFrame,
     search: Callable[[_Tile, Mining], Iterator[tuple]],
     columns: tuple[str, ...],
 ) -> DataFrame:
-    """What a search yields, as single values and arrays, for every tree against every block."""
+    """What a search yields, as single values and arrays, for each grove and block sent to it."""
 
-    def search_tile(tree: pa.Table, block: pa.Table) -> pa.Table:
-        found = search(_Tile(tree, block), mining) if len(tree) and len(block) else []
+    def search_tile(grove: pa.Table, block: pa.Table) -> pa.Table:
+        found = search(_Tile(grove, block), mining) if len(grove) and len(block) else []
         parts = [np.array(np.broadcast_arrays(*values), np.int64) for values in found]
         stacked = np.hstack([np.empty((len(columns), 0), np.int64), *parts])
         return pa.table(dict(zip(columns, stacked)))
 
-    def each(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-    left = anchors.withColumn("block", each(blocks)).groupBy("tree", "block")
-    right = candidates.withColumns({"block": block, "tree": each(trees)}).groupBy("tree", "block")
+    left = anchors.withColumn("block", _each(blocks)).groupBy("grove", "block")
+    right = candidates.withColumn("block", block).groupBy("grove", "block")
     return left.cogroup(right).applyInArrow(search_tile, ", ".join(f"{c} bigint" for c in columns))
 
 

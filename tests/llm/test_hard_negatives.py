@@ -36,8 +36,12 @@ def clustered(count: int, spread: float, dimension: int = 16) -> np.ndarray:
     return generator.normal(centres[generator.integers(12, size=count)], spread)
 
 
-@pytest.mark.parametrize(("tree_size", "block_size"), [(4_096, 32_768), (25, 150)])
-def test_mining_agrees_with_scoring_all_pairs(spark, tree_size, block_size):
+@pytest.mark.parametrize(
+    ("tree_size", "block_size", "broadcasts"),
+    [(4_096, 32_768, "10m"), (25, 150, "10m"), (6, 300, "-1")],
+)
+def test_mining_agrees_with_scoring_all_pairs(spark, configure, tree_size, block_size, broadcasts):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcasts})
     vectors = clustered(400, 0.1).tolist()
     odd = [[0.0] * 16, [], vectors[1][:9], [x * 1e5 for x in vectors[2]]]
     vectors += [vectors[0]] * 100 + odd * 5
@@ -75,6 +79,13 @@ def test_the_tree_joins_nearest_anchors():
     assert spanning_tree(np.array([[0.0], [9], [1], [7], [3]])).tolist() == [-1, 3, 0, 4, 2]
 
 
+@pytest.mark.parametrize("largest", [3, 360, 600, 8_000_000, 300_000_000])
+def test_products_are_exact_in_whichever_type_is_chosen(largest):
+    vectors = np.random.default_rng(1).integers(largest - 3, largest, size=(20, 64))
+    anchors, candidates = exact(vectors.astype(float), vectors.astype(float))
+    assert ((candidates @ anchors[0]).astype(np.int64) == vectors @ vectors[0]).all()
+
+
 def test_scores_beyond_64_bits_are_refused():
     with pytest.raises(ValueError, match="64 bits"):
         exact(np.array([[4e9]]), np.array([[4e9]]))
