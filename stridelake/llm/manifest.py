@@ -104,6 +104,25 @@ class Manifest:
         is_root = F.col("folded_root") == F.lit(self.root)
         return checked.withColumn("verified", is_root.eqNullSafe(True))
 
+    def differences(self, documents: DataFrame) -> DataFrame:
+        """(doc_id, change) for each id under which a whole corpus departs from the manifest.
+
+        ``change`` is ``missing``, ``added`` or ``changed``. Proofs cannot tell that a document is
+        gone, or that a row comes more or less often than it did; this does. Null ids count as one.
+        """
+        listed = self._read("leaves", _LEAVES).select("doc_id", "digest", F.lit(True).alias("old"))
+        found = documents.select(
+            F.col("doc_id").cast("bigint"), leaf_digest(self.fields), F.lit(False)
+        )
+        copies = F.count_if("old").alias("before"), F.count_if(~F.col("old")).alias("after")
+        change = (
+            F.when(F.sum("after") == 0, "missing")
+            .when(F.sum("before") == 0, "added")
+            .when(F.bool_or(F.col("before") != F.col("after")), "changed")
+        )
+        versions = listed.union(found).groupBy("doc_id", "digest").agg(*copies)
+        return versions.groupBy("doc_id").agg(change.alias("change")).dropna(subset="change")
+
     def _above_sources(self) -> DataFrame:
         """Each source's tree with its ``subroot`` and that one's ``proof``."""
         proven = self._proven(_ROOT_LOG, self._read("subroots", _SUBROOTS), above=None)

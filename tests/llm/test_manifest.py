@@ -116,6 +116,19 @@ def test_proofs_verify_the_documents_and_no_others(spark, manifest, rows):
     assert_same_rows(found, [*expected, (10**12, None, None, None, False)])
 
 
+def test_differences_name_lost_added_changed_and_doubled_documents(spark, manifest, rows):
+    def differences(corpus: list[tuple]) -> dict:
+        documents = with_clashing_columns(spark.createDataFrame(corpus, SCHEMA))
+        return dict(manifest.differences(documents).collect())
+
+    lost, changed, doubled, *others = rows
+    corpus = [(*changed[:4], None), doubled, doubled, (10**12, "a", "en", 1, "new"), *others]
+    expected = {lost[0]: "missing", changed[0]: "changed", doubled[0]: "changed", 10**12: "added"}
+    assert differences(corpus) == expected
+    assert differences(rows) == {}
+    assert differences([]) == {row[0]: "missing" for row in rows}
+
+
 @pytest.mark.parametrize("count", [0, 1])
 def test_a_lone_leaf_is_the_root_and_no_leaf_gives_none(spark, rows, tmp_path, count):
     documents = spark.createDataFrame(rows[:count], SCHEMA)
