@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stridelake.llm.crf import ChainModel, fit_chain_model
 from stridelake.llm.examples import lowest_hashes
@@ -112,6 +113,34 @@ class PiiTagger:
 
         return per_text(text, redact, "string")
 
+    def accuracy(self, examples: DataFrame) -> DataFrame:
+        """Per kind, the spans labelled, found and correct in a table like ``fit_pii_tagger``'s.
+
+        Correct is a span of the labelled kind, start and end. ``precision`` and ``recall`` are null
+        where nothing was found or labelled. Null spans count as none, and repeated ones once.
+        """
+
+        def plain(spans: str) -> Column:
+            def fields(span: Column) -> Column:
+                ends = [span[end].cast("bigint").alias(end) for end in ("start", "end")]
+                is_whole = F.isnotnull(span["kind"]) & F.isnotnull(span["end"] - span["start"])
+                return F.when(is_whole, F.struct(span["kind"].alias("kind"), *ends))
+
+            return F.array_distinct(F.array_compact(F.transform(spans, fields)))
+
+        roles = {"labelled": plain("spans"), "found": plain("found")}
+        roles["correct"] = F.array_intersect(*roles.values())
+        counts = [F.count_if(F.col("pos") == at).alias(role) for at, role in enumerate(roles)]
+        return (
+            examples.select("spans", self.spans().alias("found"))
+            .select(F.posexplode(F.array(*[spans["kind"] for spans in roles.values()])))
+            .select("pos", F.explode("col").alias("kind"))
+            .groupBy("kind")
+            .agg(*counts)
+            .withColumn("precision", F.try_divide("correct", "found"))
+            .withColumn("recall", F.try_divide("correct", "labelled"))
+        )
+
     def find(self, texts: list[str]) -> list[list[tuple[str, int, int, bool]]]:
         """What ``spans`` gives, for a batch of texts."""
         words, tagged = Words(texts, self.alphabet), [[] for _ in texts]

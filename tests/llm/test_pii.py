@@ -117,3 +117,18 @@ def test_a_table_of_ones_own_teaches_a_new_kind(spark):
 def test_without_examples_the_patterns_remain(spark):
     tagger = fit_pii_tagger(spark.createDataFrame([], EXAMPLES))
     assert tagger.find(["Mr. Abel Baker: a@b.org"]) == [[("email", 16, 23, True)]]
+
+
+def test_accuracy_counts_exact_spans_per_kind(spark):
+    nothing = spark.createDataFrame([], EXAMPLES)
+    patterns_only = fit_pii_tagger(nothing)
+    rows = [
+        ("a@b.org or c@d.org", [("email", 0, 7), ("email", 0, 7), ("email", 11, 17)]),
+        ("Abel at 10.0.0.1", [("name", 0, 4), None, (None, 0, 1), ("ip", None, 3)]),
+        ("e@f.org g@h.org", None),
+        (None, None),
+    ]
+    expected = [("email", 2, 4, 1, 0.25, 0.5), ("ip", 0, 1, 0, 0.0, None)]
+    expected += [("name", 1, 0, 0, None, 0.0)]
+    assert_same_rows(patterns_only.accuracy(spark.createDataFrame(rows, EXAMPLES)), expected)
+    assert patterns_only.accuracy(nothing).isEmpty()
