@@ -1,11 +1,12 @@
 """Folders on any file system that Spark can reach, and the cluster's shared scratch space."""
 
 import json
+import os
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,6 +80,12 @@ def has_child(spark: SparkSession, folder: str, pattern: str) -> bool:
     return is_folder and len(file_system.listStatus(location, matching)) > 0
 
 
+def bytes_under(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in and below a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as source:
@@ -86,13 +93,29 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file that must not exist yet. Readers see all of it or nothing."""
+    """Write a small file that must not exist yet. Readers see all of it or nothing.
+
+    Of several processes that try at once, one succeeds, on HDFS and on disks with hard links.
+    """
     file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     with closing(file_system.create(draft, False)) as sink:
         sink.write(content)
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(f"another job has written {path}")
+    try:
+        if not _give_free_name(file_system, draft, location):
+            raise FileExistsError(f"another job has written {path}")
+    finally:
+        file_system.delete(draft, False)
+
+
+def _give_free_name(file_system, draft, location) -> bool:
+    """On a mounted disk a rename would overwrite a rival's file, which a link refuses to do."""
+    real = file_system.resolvePath(draft).toUri()
+    if real.getScheme() == "file":
+        with suppress(OSError):
+            os.link(real.getPath(), f"{os.path.dirname(real.getPath())}/{location.getName()}")
+            return True
+    return not file_system.exists(location) and file_system.rename(draft, location)
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -146,7 +169,7 @@ def write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
 def staging_area(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that stages bulky rows as Parquet until the ``with`` block ends.
 
-    The area is a new scratch folder, and it is the only thing that this library ever deletes.
+    The area is a new scratch folder, and it is the only folder that this library ever deletes.
     """
     area = scratch_folder(spark, "staging")
     try:

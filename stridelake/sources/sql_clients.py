@@ -6,6 +6,8 @@ and ``sleep`` as views of just the parts that it names. So no server runs, retir
 folders are never listed, and a client's four views show one and the same commit.
 """
 
+from contextlib import suppress
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from stridelake.schemas import TRAINING_TABLES, Table
 from stridelake.sources.commits import COMMITS_FOLDER
-from stridelake.sources.folders import create_file, exists
+from stridelake.sources.folders import create_file
 
 SPARK_SCRIPT, DUCKDB_SCRIPT = "tables.spark.sql", "tables.duckdb.sql"
 
@@ -65,8 +67,8 @@ def offer_to_sql_clients(spark: SparkSession, store_path: str) -> None:
     files[SPARK_SCRIPT] = _script(SPARK_SCRIPT, _SPARK_START, _SPARK_VIEW)
     files[DUCKDB_SCRIPT] = _script(DUCKDB_SCRIPT, _DUCKDB_START, _DUCKDB_VIEW)
     for name, content in files.items():
-        if not exists(spark, path := f"{store_path}/{name}"):
-            create_file(spark, path, content)
+        with suppress(FileExistsError):
+            create_file(spark, f"{store_path}/{name}", content)
 
 
 def _script(name: str, start: str, view: str) -> bytes:

@@ -1,6 +1,9 @@
 """Jobs that write to one store at the same time. All files are made up for the tests."""
 
+import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from threading import Barrier
 
 import pytest
 
@@ -8,6 +11,7 @@ from stridelake.plans.compaction import compact_table
 from stridelake.plans.imports import import_folder
 from stridelake.schemas import IMPORT_LOG, REJECTED_FILES, SLEEP
 from stridelake.sources.commits import Conflict
+from stridelake.sources.folders import create_file, read_bytes
 from stridelake.sources.landing import ACTIVITY_KIND, SLEEP_KIND, LandingFolder
 from stridelake.sources.store import Change, Store
 from tests.support.compare import tuples_of
@@ -61,3 +65,32 @@ def test_a_job_that_is_always_overtaken_fails_and_commits_nothing(store):
     with pytest.raises(Conflict):
         outrun.transact(work)
     assert store.parts(SLEEP) == {}
+
+
+def test_of_writers_who_create_one_file_at_once_exactly_one_succeeds(spark, tmp_path):
+    writers, start = range(8), Barrier(8)
+
+    def succeeds(path: str, writer: int) -> bool:
+        start.wait(60)
+        try:
+            create_file(spark, path, bytes([writer]))
+        except FileExistsError:
+            return False
+        return True
+
+    with ThreadPoolExecutor(len(writers)) as pool:
+        for path in (f"{tmp_path}/{number}.json" for number in range(40)):
+            outcomes = list(pool.map(succeeds, [path] * len(writers), writers))
+            assert bytes(w for w in writers if outcomes[w]) == read_bytes(spark, path)
+    assert len(os.listdir(tmp_path)) == 40
+
+
+def test_files_are_created_on_disks_without_hard_links_too(spark, tmp_path, monkeypatch):
+    def refuse(*_) -> None:
+        raise PermissionError
+
+    monkeypatch.setattr(os, "link", refuse)
+    create_file(spark, path := f"{tmp_path}/1.json", b"first")
+    with pytest.raises(FileExistsError):
+        create_file(spark, path, b"second")
+    assert read_bytes(spark, path) == b"first"
