@@ -81,8 +81,9 @@ def _migrate(args: argparse.Namespace) -> None:
 def _replicate(args: argparse.Namespace) -> None:
     """Bring a replica up to date with the store."""
     spark = build_session()
+    store, replica = Store(spark, args.store), Store(spark, args.replica)
     while True:
-        replicate(Store(spark, args.store), Store(spark, args.replica))
+        replicate(store, replica, batch_bytes=args.batch_bytes)
         if args.pause is None:
             return
         time.sleep(args.pause)
@@ -180,8 +181,9 @@ def _parser() -> argparse.ArgumentParser:
     for each in (query, sql):
         each.add_argument("--output", help="write the result to this new Parquet folder")
         each.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
+    for each in (watch, mirror):
+        each.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per commit")
     watch.add_argument("--every", help='keep running, looking for files this often: "1 minute"')
-    watch.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="input per batch")
     watch.add_argument("--recheck", type=float, help="seconds between looks for rewritten files")
     watch.add_argument("--partitions", type=int, help="shuffle partitions per batch")
     migrate.add_argument("--databases", required=True, help="folder of athlete_id=N/*.db files")

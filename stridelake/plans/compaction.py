@@ -23,8 +23,8 @@ from stridelake.schemas import (
     Table,
 )
 from stridelake.session import side_by_side
-from stridelake.sources.commits import Parts, part_path
-from stridelake.sources.filing import month_of_part, with_sport
+from stridelake.sources.commits import Parts, month_of_part, part_path
+from stridelake.sources.filing import with_sport
 from stridelake.sources.store import Store, is_filed
 
 log = logging.getLogger(__name__)

@@ -28,6 +28,24 @@ class Commit:
     notes: dict = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Position:
+    """How far a stream has come: to ``commit``, but in any months after ``month`` only to ``base``.
+
+    Every row keeps its month and its commit, so a position means the same rows after a rewrite.
+    """
+
+    commit: int = -1
+    month: int | None = None
+    base: int | None = None
+
+    def commit_in(self, part: str) -> int:
+        """The last commit whose rows have been taken from a part."""
+        month = month_of_part(part)
+        is_reached = self.month is None or (month is not None and month <= self.month)
+        return self.commit if is_reached else self.base
+
+
 def numbered_file(folder: str, number: int) -> str:
     return f"{folder}/{number:010d}.json"
 
@@ -41,6 +59,12 @@ def last_number(folder: str, exists: Callable[[str], bool], known: int = 0) -> i
     return known
 
 
+def month_of_part(part: str) -> int | None:
+    """The month that a part holds; None if it may hold any."""
+    name, _, month = part.rpartition("/")[2].partition("=")
+    return int(month) if name.endswith("month") else None
+
+
 def part_path(store_path: str, part: str) -> str:
     """A part is named relative to its store, unless it is a URI in another one."""
     return part if ":/" in part else f"{store_path}/{part}"

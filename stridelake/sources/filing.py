@@ -23,12 +23,6 @@ def month_of(table: Table) -> Column:
     return F.zeroifnull(month)
 
 
-def month_of_part(part: str) -> int | None:
-    """The month that a part holds; None if it may hold any."""
-    name, _, month = part.rpartition("/")[2].partition("=")
-    return int(month) if name.endswith("month") else None
-
-
 def row_salt(table: Table) -> Column:
     """What splits the laps or samples of one very long activity in a join."""
     return F.floor(F.col(table.numbered_by) / RECORDS_PER_BLOCK) if table.numbered_by else F.lit(0)

@@ -20,8 +20,17 @@ from stridelake import schemas
 from stridelake.operators.pruning import MONTH, SPORT
 from stridelake.schemas import Table
 from stridelake.session import Result
-from stridelake.sources.commits import COMMITS_FOLDER, STORED_IN, Commit, Conflict, Parts, part_path
-from stridelake.sources.filing import month_of, month_of_part, write_filed
+from stridelake.sources.commits import (
+    COMMITS_FOLDER,
+    STORED_IN,
+    Commit,
+    Conflict,
+    Parts,
+    Position,
+    month_of_part,
+    part_path,
+)
+from stridelake.sources.filing import month_of, write_filed
 from stridelake.sources.folders import (
     child_names,
     exists,
@@ -144,11 +153,11 @@ class Store:
         return rows.select(*columns)
 
     def stream(
-        self, table: Table, columns: Sequence[str] = (), until: int | None = None
+        self, table: Table, columns: Sequence[str] = (), until: Position | None = None
     ) -> DataFrame:
         """A table as a stream: its whole history first, then the rows that each commit adds.
 
-        Only ``columns`` are read, if any are named, and no commit after ``until``.
+        Only ``columns`` are read, if any are named, and nothing beyond ``until``.
         """
         types = _stored_types(table)
         ddl = ", ".join(f"{name} {types[name]}" for name in columns or types)

@@ -21,6 +21,7 @@ from stridelake.sources.commits import (
     COMMITS_FOLDER,
     STORED_IN,
     Parts,
+    Position,
     last_number,
     numbered_file,
     part_path,
@@ -34,10 +35,11 @@ _ROWS_AT_ONCE = 32_768
 
 
 def follow_table(
-    spark: SparkSession, store_path: str, name: str, parts: Parts, ddl: str, until: int | None
+    spark: SparkSession, store_path: str, name: str, parts: Parts, ddl: str, until: Position | None
 ) -> DataFrame:
     """Stream the ``ddl`` columns of a table, which has the ``parts`` until a commit names it."""
-    settings = {"store": resolved(spark, store_path), "name": name, "given": parts, "until": until}
+    settings = {"store": resolved(spark, store_path), "name": name, "given": parts}
+    settings["until"] = vars(until) if until else None
     return read_stream_from(spark, StoreTableSource, ddl, settings)
 
 
@@ -62,7 +64,7 @@ class _CommitReader(DataSourceStreamReader):
     store: str
     name: str
     given: Parts
-    until: int | None
+    until: dict | None
     newest: int = 0
 
     def initialOffset(self) -> dict:
@@ -70,18 +72,19 @@ class _CommitReader(DataSourceStreamReader):
 
     def latestOffset(self) -> dict:
         outside = [part for part in self._live_parts() if part.endswith(".parquet")]
-        return {
-            "commit": self.newest if self.until is None else self.until,
-            "given_bytes": sum(size for part in outside for _, size in self._files(part)),
-        }
+        given_bytes = sum(size for part in outside for _, size in self._files(part))
+        return (self.until or {"commit": self.newest}) | {"given_bytes": given_bytes}
 
     def partitions(self, start: dict, end: dict) -> list[_Stripe]:
         if len({start["given_bytes"], end["given_bytes"]} - {0}) > 1:
             raise RuntimeError(f"{self.name} was changed without a commit; add rows through Store")
-        after, until, stripes = start["commit"], end["commit"], []
-        in_batch = (ds.field(STORED_IN) > after) & (ds.field(STORED_IN) <= until)
+        stripes = []
         for part, (first, last) in self._live_parts().items():
-            if last > after and first <= until:
+            after, until = _position(start).commit_in(part), _position(end).commit_in(part)
+            if until < after:
+                raise RuntimeError(f"the stream of {self.name} is already beyond commit {until}")
+            if max(first, after + 1) <= min(last, until):
+                in_batch = (ds.field(STORED_IN) > after) & (ds.field(STORED_IN) <= until)
                 wanted = None if first > after and last <= until else in_batch
                 for file, size in self._files(part):
                     count = -(-size // TASK_BYTES)
@@ -117,3 +120,7 @@ class _CommitReader(DataSourceStreamReader):
         folders = ds.partitioning(self.schema, flavor="hive")
         files = ds.dataset(path, self._stored_schema(), "parquet", system, folders)
         return zip(files.get_fragments(), [info.size for info in system.get_file_info(files.files)])
+
+
+def _position(offset: dict) -> Position:
+    return Position(offset["commit"], offset.get("month"), offset.get("base"))

@@ -1,40 +1,87 @@
 """Keeping a replica of a store, from streams of its four tables.
 
-The streams run up to one and the same commit of the store, each at its own pace, and write their
+The streams run up to one and the same position in the store, each at its own pace, and write their
 batches into the replica unpublished. Once all have arrived, one commit shows the rows. So readers
-of the replica, too, see an activity only together with its laps and records.
+of the replica, too, see an activity only together with its laps and records. A long history takes
+several such steps, of whole months and oldest first, so a stop costs only the step under way.
 """
 
+from collections import Counter
 from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stridelake.plans.revisions import logged_versions, revise
-from stridelake.schemas import REVISIONS, TRAINING_TABLES, Table
+from stridelake.schemas import ACTIVITIES, REVISIONS, TRAINING_TABLES, Table
+from stridelake.sources.commits import Position, month_of_part, part_path
+from stridelake.sources.folders import BATCH_BYTES, bytes_under, exists
 from stridelake.sources.landing import ACTIVITY_KIND, SLEEP_KIND
-from stridelake.sources.store import Snapshot, Store
+from stridelake.sources.store import Change, Snapshot, Store
 from stridelake.streaming.runner import Trigger, for_each_batch
 
 _NOTHING_RECEIVED = {"batch": -1, "parts": []}
 
 
-def replicate(store: Store, replica: Store, partitions: int | None = None) -> None:
+def replicate(
+    store: Store, replica: Store, partitions: int | None = None, batch_bytes: int = BATCH_BYTES
+) -> None:
     """Bring a replica up to the store's newest commit, starting with its whole history.
 
     Every call resumes the streams from their checkpoints in the replica, so it copies only the rows
     not yet delivered, whatever the store has compacted or removed of its retired files since. Items
-    that the store has revised are revised in the replica as well.
+    that the store has revised are revised in the replica as well. A step reads about
+    ``batch_bytes``, or one month if that is more. A replica that is up to date costs no job.
     """
-    source = store.snapshot()
+    newest = store.commit.number
     replica.create()
+    while aim := replica.transact(_take_aim, store.snapshot(), newest, batch_bytes):
+        _copy_until(aim, store, replica, partitions)
+    _follow_revisions(store.snapshot(), replica)
+
+
+def _take_aim(change: Change, source: Snapshot, newest: int, batch_bytes: int) -> Position | None:
+    """Where the next step ends. That is noted first, as no stream can go back once it is there."""
+    notes = change.commit.notes
+    if notes.get("aim") != notes.get("reached"):
+        return Position(**notes["aim"])
+    reached = Position(**notes.get("reached", {}))
+    if reached.month is None and reached.commit == newest:
+        return None
+    if reached.commit > newest:
+        raise RuntimeError(f"{change.path} is ahead of {source.path}, so it is not its replica")
+    # Version 0.2 noted no position, so the streams of its replicas may stand at any commit.
+    is_unknown = "reached" not in notes and exists(change.spark, _folder(change, ACTIVITIES))
+    aim = Position(newest) if is_unknown else _step_from(reached, source, newest, batch_bytes)
+    change.notes["aim"] = vars(aim)
+    return aim
+
+
+def _step_from(reached: Position, source: Snapshot, newest: int, batch_bytes: int) -> Position:
+    """All months are brought to one commit before any goes on to a later one."""
+    is_level = reached.month is None
+    base, commit = (reached.commit, newest) if is_level else (reached.base, reached.commit)
+    pending = Counter()
+    for table in TRAINING_TABLES:
+        for part, (first, last) in source.parts(table).items():
+            if max(first, reached.commit_in(part) + 1) <= min(last, commit):
+                size = bytes_under(source.spark, part_path(source.path, part))
+                pending[month_of_part(part)] += size
+    # Another tool's files mix all months until they are compacted, so they take a single step.
+    months, taken = [] if None in pending else sorted(pending), 0
+    for month in months[:-1]:
+        if (taken := taken + pending[month]) >= batch_bytes:
+            return Position(commit, month, base)
+    return Position(commit)
+
+
+def _copy_until(aim: Position, store: Store, replica: Store, partitions: int | None) -> None:
     with ExitStack() as running:
         streams = []
         for table in TRAINING_TABLES:
-            rows = store.stream(table, until=source.commit.number)
-            receive, folder = partial(_receive, replica, table), f"streams/replica_{table.name}"
+            rows, receive = store.stream(table, until=aim), partial(_receive, replica, table)
             trigger = Trigger(partitions=partitions)
-            streams.append(for_each_batch(rows, receive, f"{replica.path}/{folder}", trigger))
+            streams.append(for_each_batch(rows, receive, _folder(replica, table), trigger))
             running.callback(streams[-1].stop)
         for stream in streams:
             stream.awaitTermination()
@@ -45,7 +92,11 @@ def replicate(store: Store, replica: Store, partitions: int | None = None) -> No
             if received["parts"]:
                 change.add(table, received["parts"])
                 change.notes[_note(table)] = received | {"parts": []}
-    _follow_revisions(store.snapshot(), replica)
+        change.notes["reached"] = vars(aim)
+
+
+def _folder(replica: Store, table: Table) -> str:
+    return f"{replica.path}/streams/replica_{table.name}"
 
 
 def _note(table: Table) -> str:

@@ -2,7 +2,7 @@
 
 import json
 import shutil
-from datetime import date, datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -10,6 +10,7 @@ import pytest
 
 from stridelake.plans.compaction import compact_table
 from stridelake.schemas import ACTIVITIES, LAPS, RECORDS, SLEEP, TRAINING_TABLES
+from stridelake.sources.commits import Position
 from stridelake.sources.sql_clients import DUCKDB_SCRIPT, SPARK_SCRIPT
 from stridelake.sources.store import Store
 from stridelake.streaming.replica import replicate
@@ -18,20 +19,22 @@ from tests.support.compare import assert_same_rows, tuples_of
 from tests.support.stores import (
     DyingStore,
     Killed,
+    OvertakenStore,
     compact_and_expire,
     contents,
     forget_last_commit,
 )
 from tests.support.tables import activity, frame, samples, write_table
+from tests.support.work import jobs_started
 
 
 def training_day(day: int) -> dict[str, list[dict]]:
-    workout = activity(datetime(2024, 1, day, 7))
+    workout = activity(start := datetime(2024, 1, 1, 7) + timedelta(day - 1))
     return {
         ACTIVITIES.name: [workout],
         LAPS.name: [workout | {"id": day, "lap_number": 1}, {"id": -day, "athlete_id": 1}],
         RECORDS.name: samples(workout, heart_rate=[100 + day, None]),
-        SLEEP.name: [{"athlete_id": 1, "sleep_id": date(2024, 1, day)}],
+        SLEEP.name: [{"athlete_id": 1, "sleep_id": start.date()}],
     }
 
 
@@ -133,6 +136,44 @@ def test_a_replica_gets_every_row_once_across_stops_replays_and_compactions(spar
     assert replica.records.count() == 6
 
 
+def test_a_long_history_reaches_a_replica_month_by_month(spark, store, tmp_path):
+    replica = Store(spark, tmp_path / "replica")
+
+    def die_in_the_second_step() -> None:
+        if replica.parts(ACTIVITIES):
+            raise Killed
+
+    add_day(store, 40)
+    compact_and_expire(store)
+    # More than the laps without an activity, which come first, and less than January.
+    undated = Path(store.path).glob("laps.parts/*/activity_month=0/*")
+    pace = {"batch_bytes": sum(file.stat().st_size for file in undated) + 1}
+    with pytest.raises(Killed):
+        replicate(store, OvertakenStore(replica, die_in_the_second_step, times=2), **pace)
+    assert list(map(len, contents(replica))) == [1, 3, 2, 1]
+    assert tuples_of(replica.records.dropna(subset="heart_rate"), "heart_rate") == [(101,)]
+
+    for day in (2, 41):
+        add_day(store, day)
+    compact_and_expire(store)
+    replicate(store, replica, **pace)
+    assert contents(replica) == contents(store)
+
+    before = jobs_started(spark), replica.commit
+    replicate(store, replica, **pace)
+    assert (jobs_started(spark), replica.commit) == before
+    with pytest.raises(RuntimeError, match="not its replica"):
+        replicate(Store(spark, tmp_path / "other"), replica)
+
+
+def test_a_stream_refuses_to_go_back_and_deliver_rows_again(store, tmp_path):
+    add_day(store, 2)
+    sessions_streamed(store, tmp_path / "weeks")
+    earlier = store.stream(ACTIVITIES, until=Position(0))
+    with pytest.raises(Exception, match="already beyond commit 0"):
+        stream_weekly_kpis(earlier, str(tmp_path / "weeks")).caught_up()
+
+
 def test_a_store_of_the_earlier_layout_keeps_its_rows(spark, tmp_path):
     def write(path: str, day: int) -> None:
         rows = frame(spark, ACTIVITIES, training_day(day)[ACTIVITIES.name])
