@@ -13,7 +13,7 @@ from stridelake.plans.imports import import_folder, landing_folders
 from stridelake.plans.outcomes import IMPORTED, has_status
 from stridelake.schemas import IMPORT_LOG, LANDING_ACCOUNT, RECORDS
 from stridelake.session import side_by_side
-from stridelake.sources.landing import FILE_VERSION, LISTING, FileKind, LandingFolder
+from stridelake.sources.landing import CLOSED_FOLDER, FILE_VERSION, LISTING, FileKind, LandingFolder
 from stridelake.sources.store import Store
 
 MISPLACED, OTHER_NAME, UNOPENED = "misplaced", "other_name", "unopened"
@@ -27,7 +27,8 @@ def reconcile_landing(
     A file is ``misplaced`` unless it lies directly in an athlete's folder under the root, has an
     ``other_name`` if imports don't consider it, and is ``unopened`` if it vanished or is closed to
     us. Any other has its status from the import log, whichever run decided it. ``stored_rows``
-    counts the samples of an imported file's activity, or its night.
+    counts the samples of an imported file's activity, or its night. A folder that we may not list
+    is ``unopened`` too, under its path and a slash.
     """
     store = store if isinstance(store, Store) else Store(spark, store)
     store.create()
@@ -41,7 +42,11 @@ def reconcile_landing(
 def _import_and_account(store: Store, folder: LandingFolder) -> DataFrame:
     """One walk serves both, so a file that lands meanwhile is in neither or in both."""
     tree, kind = folder.tree(), folder.kind
-    passed_over = F.when(F.isnull("athlete_id"), MISPLACED).when(~kind.has_name(), OTHER_NAME)
+    passed_over = (
+        F.when(F.col("file_name") == CLOSED_FOLDER, UNOPENED)
+        .when(F.isnull("athlete_id"), MISPLACED)
+        .when(~kind.has_name(), OTHER_NAME)
+    )
     considered = tree.where(passed_over.isNull())
     import_folder(store, folder, considered.select(*LISTING))
 

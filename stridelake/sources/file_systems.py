@@ -1,7 +1,9 @@
 """Listing and reading files inside tasks, through Arrow's local, HDFS and cloud file systems."""
 
+import os
 import re
 from collections.abc import Iterator
+from pathlib import PurePath
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -43,6 +45,12 @@ def entries(system: fs.FileSystem, folder: str) -> Iterator[Entry]:
             yield Entry(name, not info.is_file, info.size, info.mtime_ns)
 
 
+def leads_back(system: fs.FileSystem, folder: str) -> bool:
+    """Whether symbolic links have led a path to a folder that it has already come through."""
+    is_local = isinstance(system, fs.LocalFileSystem)
+    return is_local and os.path.realpath(folder) in map(os.path.realpath, PurePath(folder).parents)
+
+
 def content_of(system: fs.FileSystem, path: str) -> bytes:
     with system.open_input_stream(path, compression=None) as source:
         return source.read()

@@ -7,6 +7,7 @@ in an athlete's folder, directly under the root, has landed.
 
 import hashlib
 import json
+import logging
 import re
 import time
 from collections.abc import Callable, Iterator
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 from itertools import batched
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -22,7 +24,7 @@ from pyspark.sql.types import StructType
 from stridelake.functions.dates import in_gmt
 from stridelake.schemas import ACTIVITIES, FILE, LAPS, RECORDS, SLEEP, Table
 from stridelake.session import read_stream_from, ship_with_tasks
-from stridelake.sources.file_systems import connect, content_of, entries
+from stridelake.sources.file_systems import Entry, connect, content_of, entries, leads_back
 from stridelake.sources.folders import BATCH_BYTES, TASK_BYTES, checkpointed_with, resolved
 
 ship_with_tasks(__name__)
@@ -30,6 +32,8 @@ ship_with_tasks(__name__)
 # A file that is replaced under the same name lands anew and is judged anew.
 FILE_VERSION = [*FILE, "landed_at"]
 LISTING = [*FILE_VERSION, "size_bytes"]
+# The file name of the one row that stands for a folder which we may not list.
+CLOSED_FOLDER = ""
 
 # An id has one spelling, or two folders could claim the same athlete and file name.
 _ATHLETE_FOLDER = r"athlete_id=(0|-?[1-9][0-9]*)"
@@ -39,6 +43,8 @@ _ENTRY = pa.schema(
 _ENTRIES_AT_ONCE = 10_000
 _FILES_PER_TASK = 2_000
 _BYTES_AT_ONCE = 16 << 20
+# Where times are whole seconds, a folder can change again for so long and keep its time.
+_SECOND_NS, _COARSEST_NS = 10**9, 2 * 10**9
 
 
 @dataclass(frozen=True)
@@ -77,15 +83,31 @@ class AthleteFolders:
 
     def listing(self) -> DataFrame:
         """The ``LISTING`` columns of the files in the athletes' folders. No other is opened."""
-        is_athletes = F.col("is_folder") & F.col("path").rlike(rf"\A{_ATHLETE_FOLDER}\z")
-        folders = self._top_level().where(is_athletes).repartition(self._tasks(), "path")
-        files = _identified(self._entries_of(folders))
-        return files.where(F.col("athlete_id").isNotNull()).select(*LISTING)
+        return self.files_of(self.athletes()).where(F.col("file_name") != CLOSED_FOLDER)
+
+    def athletes(self) -> DataFrame:
+        """Each ``athlete_id`` with a folder, and when a file last came to it or left: ``changed``.
+
+        That is null if the folder has no time, or one that the next change might leave as it is.
+        """
+        athlete_id = F.regexp_extract("path", rf"\A{_ATHLETE_FOLDER}\z", 1).try_cast("bigint")
+        nanos = F.col("nanos")
+        is_final = (nanos % _SECOND_NS != 0) | nanos.between(1, time.time_ns() - _COARSEST_NS)
+        folders = self._top_level().where(F.col("is_folder") & athlete_id.isNotNull())
+        changed = F.when(is_final, nanos).alias("changed")
+        return folders.select(athlete_id.alias("athlete_id"), changed)
+
+    def files_of(self, athletes: DataFrame) -> DataFrame:
+        """The ``LISTING`` of some athletes' files of any name, with each ``CLOSED_FOLDER``."""
+        folders = athletes.select(F.format_string("athlete_id=%s", "athlete_id").alias("path"))
+        found = self._entries_of(folders.repartition(self._tasks(), "path"))
+        return _identified(found).select(*LISTING)
 
     def tree(self) -> DataFrame:
         """Every file at any depth, with its ``path`` from the root; misplaced ones have no athlete.
 
         Each level of folders is dealt out anew, so a large archive is listed by many tasks.
+        Symbolic links are followed, but not in circles. A ``CLOSED_FOLDER`` has a row too.
         """
         level, found = self._top_level(), None
         while True:
@@ -133,7 +155,7 @@ class AthleteFolders:
                 (f"{folder}/{name}" if folder else name, *details)
                 for batch in batches
                 for folder in batch["path"].to_pylist()
-                for name, *details in entries(system, f"{base}/{folder}" if folder else base)
+                for name, *details in _entries_under(system, base, folder)
             )
             for rows in batched(found, _ENTRIES_AT_ONCE):
                 yield pa.record_batch(list(map(list, zip(*rows))), _ENTRY)
@@ -158,11 +180,13 @@ class LandingFolder(AthleteFolders):
         """The folder under watch, its files to be taken oldest first and ``batch_bytes`` at a time.
 
         A folder's time doesn't tell when a file in it is finished, rewritten or opened to us in
-        place. Such a file is taken with the next one to land, or within ``recheck_seconds``.
+        place. A file that has just been rejected or could not be opened is tried again when any
+        other lands. Other such changes are found with the folder's next file, or within
+        ``recheck_seconds``.
         """
         settings = {"root": self.root, "recheck_seconds": recheck_seconds}
         changes = read_stream_from(self.spark, LandingSource, "state string", settings)
-        return LandingStream(self, changes, batch_bytes)
+        return LandingStream(self, changes, batch_bytes, recheck_seconds)
 
 
 @dataclass(frozen=True)
@@ -172,6 +196,7 @@ class LandingStream:
     folder: LandingFolder
     changes: DataFrame
     batch_bytes: int
+    recheck_seconds: float | None
 
 
 class LandingSource(DataSource):
@@ -197,9 +222,9 @@ class _ChangeReader(DataSourceStreamReader):
         (system, base), digest = connect(self.root), hashlib.sha256()
         for name, is_folder, _, changed in sorted(entries(system, base)):
             if is_folder and re.fullmatch(_ATHLETE_FOLDER, name):
-                state = changed or sorted(entries(system, f"{base}/{name}"))
-                # Where times are whole seconds, a folder can still change within its last one.
-                is_open = changed and not changed % 10**9 and time.time_ns() - changed < 2 * 10**9
+                state = changed or sorted(_entries_under(system, base, name))
+                is_coarse = changed and not changed % _SECOND_NS
+                is_open = is_coarse and time.time_ns() - changed < _COARSEST_NS
                 digest.update(ascii((name, state, is_open)).encode())
         if self.recheck_seconds:
             digest.update(ascii(time.time() // self.recheck_seconds).encode())
@@ -216,6 +241,18 @@ def relative_path(athlete_id: int, file_name: str) -> str:
     return f"athlete_id={athlete_id}/{file_name}"
 
 
+def _entries_under(system: fs.FileSystem, root: str, folder: str) -> Iterator[Entry]:
+    """A folder's entries. A closed one doesn't stop the others, but a closed root is an error."""
+    if not folder:
+        yield from entries(system, root)
+    elif not leads_back(system, path := f"{root}/{folder}"):
+        try:
+            yield from entries(system, path)
+        except PermissionError:
+            logging.getLogger("stridelake").warning("%s may not be listed", path)
+            yield Entry(CLOSED_FOLDER, False, None, None)
+
+
 def _contents(paths: list[str], read: Callable[[str], bytes]) -> Iterator[dict[int, bytes]]:
     """The files' contents by their place in the list, in lots of bounded size."""
     held, size = {}, 0
@@ -233,7 +270,7 @@ def _contents(paths: list[str], read: Callable[[str], bytes]) -> Iterator[dict[i
 
 def _identified(found: DataFrame) -> DataFrame:
     """The files among some entries, each with its athlete if it lies directly in their folder."""
-    athlete_id = F.regexp_extract("path", rf"\A{_ATHLETE_FOLDER}/[^/]+\z", 1).try_cast("bigint")
+    athlete_id = F.regexp_extract("path", rf"\A{_ATHLETE_FOLDER}/[^/]*\z", 1).try_cast("bigint")
     return found.where(~F.col("is_folder")).withColumns(
         {
             "athlete_id": athlete_id,

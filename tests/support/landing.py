@@ -2,8 +2,31 @@
 
 import json
 import os
+from datetime import datetime
 from pathlib import Path
 
+from stridelake.sources import landing
+from stridelake.sources.file_systems import entries
+
+
+def put(root: str, path: str, content: bytes, landed: datetime | None = None) -> None:
+    file = Path(f"{root}/{path}")
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(content)
+    if landed:
+        os.utime(file, (landed.timestamp(),) * 2)
+
+
+def fail_to_list(monkeypatch, name: str, fault: type[Exception]) -> None:
+    """Make listing the folders of a name fail. File modes would not stop a superuser."""
+
+    def guarded(system, folder: str):
+        if folder.endswith(f"/{name}"):
+            raise fault(folder)
+        return entries(system, folder)
+
+    monkeypatch.setattr(landing, "entries", guarded)
+
 
 def sleep_document(day: str, resting_heart_rate: float = 46.0) -> bytes:
     document = {"dailySleepDTO": {"calendarDate": day}, "restingHeartRate": resting_heart_rate}

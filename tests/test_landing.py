@@ -3,7 +3,6 @@
 import os
 import time
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
@@ -16,13 +15,13 @@ from stridelake.plans.reconciliation import reconcile_landing
 from stridelake.schemas import IMPORT_LOG, LANDING_ACCOUNT, SLEEP
 from stridelake.sources.file_systems import connect
 from stridelake.sources.folders import checkpointed
-from stridelake.sources.landing import ACTIVITY_KIND, SLEEP_KIND, LandingFolder
+from stridelake.sources.landing import ACTIVITY_KIND, SLEEP_KIND, AthleteFolders, LandingFolder
 from stridelake.sources.store import Store
 from stridelake.streaming.imports import stream_import_sleep
 from stridelake.streaming.runner import CATCH_UP, Trigger, for_each_batch
 from tests.support.compare import tuples_of
 from tests.support.fit import workout_file
-from tests.support.landing import sleep_document
+from tests.support.landing import fail_to_list, put, sleep_document
 from tests.support.work import jobs_started
 
 MISPLACED = [
@@ -35,14 +34,6 @@ MISPLACED = [
 ]
 
 
-def put(root: str, path: str, content: bytes, landed: datetime | None = None) -> None:
-    file = Path(f"{root}/{path}")
-    file.parent.mkdir(parents=True, exist_ok=True)
-    file.write_bytes(content)
-    if landed:
-        os.utime(file, (landed.timestamp(),) * 2)
-
-
 @pytest.fixture
 def untidy(landing):
     """One workout and one night in place, and others under the same names everywhere else."""
@@ -83,6 +74,22 @@ def test_the_account_has_every_file_whichever_run_took_it(spark, untidy):
         assert sorted(row.size_bytes for row in rows) == sorted(sizes)
 
 
+def test_closed_folders_and_circular_links_stop_nothing(spark, landing, monkeypatch):
+    for athlete_id in (1, 2):
+        landing.add(landing.sleep, "sleep_a.json", sleep_document("2024-03-21"), athlete_id)
+    for name, target in (("up", ".."), ("here", "."), ("itself", "itself")):
+        os.symlink(target, f"{landing.sleep}/athlete_id=1/{name}")
+    fail_to_list(monkeypatch, "athlete_id=2", PermissionError)
+    account = reconcile_landing(spark, landing.activities, landing.sleep, landing.store)
+    expected = [("athlete_id=1/sleep_a.json", 1, "imported"), ("athlete_id=2/", 2, "unopened")]
+    assert tuples_of(account, "path", "athlete_id", "status") == expected
+    assert tuples_of(AthleteFolders(spark, landing.sleep).listing(), "athlete_id") == [(1,)]
+
+    fail_to_list(monkeypatch, "sleep", PermissionError)
+    with pytest.raises(Exception, match="PermissionError"):
+        AthleteFolders(spark, landing.sleep).listing().count()
+
+
 def test_names_and_bytes_stay_in_tasks(spark, landing):
     files = {"_a.fit": b"one", ".b.fit": b"two", "c: [1]*.fit": b"three", "empty.fit": b""}
     for name, content in files.items():
