@@ -46,12 +46,12 @@ class Lot:
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A listing of one kind, its ``new`` files, and the digest of each landing day."""
+    """A listing of one kind, its ``new`` files, and if it is whole each landing day's digest."""
 
     kind: FileKind
     everything: Lot
     new: Lot
-    digests: dict[str, int]
+    digests: dict[str, int] | None
 
     def days_missing_from(self, outcomes: DataFrame) -> set[str]:
         """The landing days of the new files that have no outcome."""
@@ -60,13 +60,17 @@ class Arrivals:
 
     def settle(self, change: Change, open_days: Collection[str] = ()) -> None:
         """Note that with this change the log has every file but some of the ``open_days``."""
+        if self.digests is None:
+            return
         settled = {day: digest for day, digest in self.digests.items() if day not in open_days}
         if settled != change.commit.notes.get(_note(self.kind), {}):
             change.notes[_note(self.kind)] = settled
 
 
-def find_arrivals(store: Store, kind: FileKind, listing: DataFrame) -> Arrivals:
-    """Take a whole landing folder's listing once, and pick the files that the log lacks."""
+def find_arrivals(
+    store: Store, kind: FileKind, listing: DataFrame, is_whole: bool = True
+) -> Arrivals:
+    """Take a landing folder's listing, or a part of it, once; pick the files that the log lacks."""
     listed, seen = checkpointed_with(listing, files=F.count("*"))
     day, digest = _landing_day(), F.bit_xor(F.xxhash64(*FILE_VERSION))
     totals = {"files": F.count("*"), "size": F.zeroifnull(F.sum("size_bytes"))}
@@ -92,7 +96,7 @@ def find_arrivals(store: Store, kind: FileKind, listing: DataFrame) -> Arrivals:
             new.listed.join(logged, FILE_VERSION, "left_anti"), **totals
         )
         new = Lot(unlogged, **figures)
-    return Arrivals(kind, lot_of(listed, days), new, digests)
+    return Arrivals(kind, lot_of(listed, days), new, digests if is_whole else None)
 
 
 def _landing_day() -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stridelake.operators.lookups import broadcast_if_few
 from stridelake.operators.pruning import SPORT, narrowed_to
 from stridelake.plans.activity_rows import file_activities, lap_rows, record_rows, with_lap_ids
-from stridelake.plans.arrivals import Lot, find_arrivals
+from stridelake.plans.arrivals import Arrivals, Lot, find_arrivals
 from stridelake.plans.outcomes import (
     BY_NAME,
     BYTES_PER_FILE_ROW,
@@ -98,7 +98,23 @@ def import_folder(
     """
     before, kind = store.snapshot(), folder.kind
     arrivals = find_arrivals(before, kind, folder.listing() if listing is None else listing)
-    lots = arrivals.new.oldest_first(batch_bytes)
+    outcomes = import_arrivals(store, folder, arrivals, precedence, batch_bytes)
+    if settled := arrivals.everything.files - arrivals.new.files:
+        log.info("%s files: %d skipped, as earlier imports had settled them", kind.name, settled)
+        unopened = arrivals.everything.listed.join(arrivals.new.listed, FILE, "left_anti")
+        outcomes = outcomes.union(_as_skipped(before, kind, unopened))
+    return outcomes
+
+
+def import_arrivals(
+    store: Store,
+    folder: LandingFolder,
+    arrivals: Arrivals,
+    precedence: tuple[str, ...],
+    batch_bytes: int | None,
+) -> DataFrame:
+    """Import the new files among some arrivals; return the outcome of each that could be opened."""
+    kind, lots = folder.kind, arrivals.new.oldest_first(batch_bytes)
 
     def take(change: Change, lot: Lot, outcomes: DataFrame, unread: int) -> tuple[DataFrame, int]:
         if unread:
@@ -118,10 +134,6 @@ def import_folder(
     if unread:
         log.warning("%d %s files could not be opened and are left for later", unread, kind.name)
     _report(outcomes)
-    if settled := arrivals.everything.files - arrivals.new.files:
-        log.info("%s files: %d skipped, as earlier imports had settled them", kind.name, settled)
-        unopened = arrivals.everything.listed.join(arrivals.new.listed, FILE, "left_anti")
-        outcomes = outcomes.union(_as_skipped(before, kind, unopened))
     return outcomes
 
 

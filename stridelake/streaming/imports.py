@@ -1,7 +1,8 @@
 """Importing files continuously as they land.
 
-Each batch goes through the batch importer, with the first file to arrive winning. The checkpoint
-remembers what has been seen and the store knows which keys it has, so a replay adds nothing.
+Each batch goes through the batch importer, with the first file to arrive winning. The stream
+remembers what it has seen (see ``discovery``) and the store knows which keys it has, so a replay
+adds nothing.
 """
 
 from collections.abc import Callable
@@ -10,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stridelake.plans.imports import import_activity_files, import_folder, import_sleep_files
+from stridelake.plans.arrivals import find_arrivals
+from stridelake.plans.imports import import_activity_files, import_arrivals, import_sleep_files
 from stridelake.plans.inventory import activity_inventory
-from stridelake.plans.outcomes import BY_ARRIVAL, IMPORTED, has_status
+from stridelake.plans.outcomes import BY_ARRIVAL, IMPORTED, REJECTED, has_status
 from stridelake.schemas import (
     ACTIVITIES,
     ACTIVITY,
     ACTIVITY_FILES,
     ATHLETE,
+    FILE,
     IMPORT_LOG,
     NIGHT,
     SLEEP,
@@ -25,6 +28,7 @@ from stridelake.schemas import (
 )
 from stridelake.sources.landing import ACTIVITY_KIND, SLEEP_KIND, FileKind, LandingStream
 from stridelake.sources.store import Store
+from stridelake.streaming.discovery import FolderMemory
 from stridelake.streaming.runner import CATCH_UP, LiveTable, Trigger, for_each_batch
 
 # A table's Parquet files are not in order of arrival, so splitting it could change who came first.
@@ -68,11 +72,20 @@ def _start(
         return for_each_batch(
             files, lambda batch, _: import_files(store, batch, BY_ARRIVAL), output_dir, trigger
         )
+    return _watch(files, store, f"{output_dir}_folders", trigger)
 
-    def take_arrivals(*_) -> None:
-        import_folder(store, files.folder, precedence=BY_ARRIVAL, batch_bytes=files.batch_bytes)
 
-    return for_each_batch(files.changes, take_arrivals, f"{output_dir}_folders", trigger)
+def _watch(files: LandingStream, store: Store, output_dir: str, trigger: Trigger) -> StreamingQuery:
+    folder = files.folder
+    memory = FolderMemory(folder, f"{output_dir}/memory", files.recheck_seconds)
+
+    def take(news: DataFrame) -> DataFrame:
+        arrivals = find_arrivals(store.snapshot(), folder.kind, news, is_whole=memory.is_blank())
+        outcomes = import_arrivals(store, folder, arrivals, BY_ARRIVAL, files.batch_bytes)
+        # A file that has just been rejected may only be half written.
+        return arrivals.new.listed.join(outcomes.where(~has_status(REJECTED)), FILE, "left_anti")
+
+    return for_each_batch(files.changes, lambda *_: memory.offer_news(take), output_dir, trigger)
 
 
 def _sources(store: Store, kind: FileKind) -> DataFrame:
