@@ -123,6 +123,25 @@ class Manifest:
         versions = listed.union(found).groupBy("doc_id", "digest").agg(*copies)
         return versions.groupBy("doc_id").agg(change.alias("change")).dropna(subset="change")
 
+    def updated(
+        self, folder: str, documents: DataFrame, removed: DataFrame | None = None
+    ) -> "Manifest":
+        """Write the manifest of the corpus's next release, without reading its other texts again.
+
+        The ``documents`` are added, in place of any with their ids, and the ``removed`` doc_ids go
+        unless they come back that way. Null ids count as one, and unknown ones remove nothing. The
+        result is what ``build_manifest`` gives for the whole release; this manifest stays valid.
+        """
+        id_key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id")).alias("id")
+        with staging_area(self.spark) as stage:
+            added = stage(_leaves_of(documents, self.fields))
+            gone = added.select(id_key)
+            if removed is not None:
+                gone = gone.union(removed.select(id_key))
+            earlier = self._read("leaves", _LEAVES).select(*added.columns, id_key)
+            kept = earlier.join(gone.distinct(), "id", "left_anti").drop("id")
+            return _build(kept.unionByName(added), folder, self.fields, self.shape)
+
     def _above_sources(self) -> DataFrame:
         """Each source's tree with its ``subroot`` and that one's ``proof``."""
         proven = self._proven(_ROOT_LOG, self._read("subroots", _SUBROOTS), above=None)
@@ -180,13 +199,19 @@ def build_manifest(
     first, sources sort by their bytes, and equal ids by their leaves. A repeated row is a leaf each
     time. ``manifest.json`` is written last, so a folder that has it is complete.
     """
-    spark, tree = documents.sparkSession, F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    leaves = documents.select(
-        tree.alias("tree"),
+    return _build(_leaves_of(documents, fields), folder, fields, shape)
+
+
+def _leaves_of(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return documents.select(
+        F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("tree"),
         F.col("doc_id").cast("bigint"),
         leaf_digest(fields).alias("digest"),
-        F.monotonically_increasing_id().alias("copy"),
     )
+
+
+def _build(leaves: DataFrame, folder: str, fields: Sequence[str], shape: TreeShape) -> Manifest:
+    spark, leaves = leaves.sparkSession, leaves.withColumn("copy", F.monotonically_increasing_id())
     with staging_area(spark) as stage:
         leaves = ranked(stage(leaves), "tree", ["doc_id", "digest", "copy"], stage).drop("copy")
         leaves = write_and_reopen(leaves, f"{folder}/leaves")

@@ -129,6 +129,20 @@ def test_differences_name_lost_added_changed_and_doubled_documents(spark, manife
     assert differences([]) == {row[0]: "missing" for row in rows}
 
 
+def test_an_update_gives_the_manifest_of_the_whole_release(spark, manifest, rows, tmp_path):
+    new, moved = (10**12, "new", "en", 1, "new"), (rows[40][0], None, None, None, "")
+    added = [new, new, moved, (None, "a", "en", 0, None)]
+    removed = [rows[2][0], rows[2][0], moved[0], 5, 10**13]
+    gone = {*removed, *[row[0] for row in added]}
+    root, trees, _ = plain_manifest([row for row in rows if row[0] not in gone] + added)
+
+    documents = with_clashing_columns(spark.createDataFrame(added, SCHEMA))
+    ids = spark.createDataFrame([(doc_id, "own") for doc_id in removed], "doc_id bigint, id string")
+    release = manifest.updated(str(tmp_path), documents, ids)
+    assert release.root == root != manifest.root
+    assert_same_rows(release.subroots(), [(s, levels[-1][0]) for s, levels in trees.items()])
+
+
 @pytest.mark.parametrize("count", [0, 1])
 def test_a_lone_leaf_is_the_root_and_no_leaf_gives_none(spark, rows, tmp_path, count):
     documents = spark.createDataFrame(rows[:count], SCHEMA)
