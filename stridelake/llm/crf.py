@@ -1,7 +1,8 @@
 """A linear-chain conditional random field (Lafferty et al., 2001) over many sequences at once.
 
 Sequences are sorted by length and laid out step by step, so each step of forward-backward or of
-Viterbi is one array operation over all the sequences that are still running.
+Viterbi is one array operation over all the sequences that are still running. Most tokens plainly
+have tag 0. A bound proves that for them, and Viterbi searches the stretches in between.
 """
 
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ _CACHED_TOKENS = 512
 _SEQUENCES_PER_UPDATE = 48
 _LEARNING_RATE = 0.3
 _FORBIDDEN = -1e4
+# Added to bounds, so that rounding never rules out a run.
+_ROUNDING = 0.01
 
 
 class _Steps:
@@ -45,10 +48,39 @@ class ChainModel:
     transitions: np.ndarray
 
     def decode(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Each token's tag on the best path through its sequence, by Viterbi's method."""
+        """Each token's tag on the best path through its sequence."""
+        count, doubtful = features.shape[1], self._doubtful(features)
+        scores = self._emissions(features[:, doubtful])
+        is_first, tags = np.zeros(count + 1, bool), np.zeros(count, np.int64)
+        is_first[offsets_of(lengths)] = True
+        firsts = np.flatnonzero(is_first[doubtful] | (np.diff(doubtful, prepend=-2) > 1))
+        sizes = np.diff(firsts, append=len(doubtful))
+        lasts = firsts + sizes - 1
+        # Within its sequence, a stretch is entered from tag 0 and left for it.
+        scores[firsts] += self.transitions[np.where(is_first[doubtful[firsts]], -1, 0)]
+        scores[lasts[~is_first[doubtful[lasts] + 1]]] += self.transitions[:-1, 0]
+        tags[doubtful] = self._viterbi(scores, sizes)
+        return tags
+
+    def _doubtful(self, features: np.ndarray) -> np.ndarray:
+        """The tokens that may have another tag than 0 on the best path.
+
+        A run of other tags is on that path only if it scores no less than zeros in its place. A
+        token gains at most what its best other tag does when entered by its best transition.
+        """
+        moves, idle = self.transitions, self.transitions[0, 0]
+        entering = np.maximum(moves[:-1, 1:].max(axis=0) - idle, moves[-1, 1:] - moves[-1, 0])
+        leaving = moves[:-1, 0].max() - idle + _ROUNDING
+        leads, gains = self.weights[:, 1:] - self.weights[:, :1], np.empty(features.shape[1])
+        for at in range(0, len(gains), _CACHED_TOKENS):
+            some = slice(at, at + _CACHED_TOKENS)
+            by_tag = leads.take(features[:, some], axis=0).sum(axis=0).T.copy()
+            gains[some] = (by_tag + entering[:, None]).max(axis=0)
+        return _in_gaining_runs(gains, leaving)
+
+    def _viterbi(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         steps, onward = _Steps(lengths), self.transitions[:-1]
-        best = np.ascontiguousarray(self._emissions(features)[steps.tokens].T)
-        best[:, steps.first] += self.transitions[-1][:, None]
+        best = np.ascontiguousarray(scores[steps.tokens].T)
         for before, start, end in steps.moves:
             for at in range(start, end, _CACHED_TOKENS):
                 width, source = min(end - at, _CACHED_TOKENS), before + at - start
@@ -131,5 +163,12 @@ def fit_chain_model(
     return model
 
 
+def _in_gaining_runs(gains: np.ndarray, bonus: float) -> np.ndarray:
+    """The places within some run whose gains and one ``bonus`` add up to 0 or more."""
+    sums = np.append(0, np.cumsum(gains, dtype=float))
+    best_end = np.maximum.accumulate(sums[:0:-1])[::-1]
+    return np.flatnonzero(best_end - np.minimum.accumulate(sums[:-1]) >= -bonus)
+
+
 def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / rows.sum(axis=1, keepdims=True)

@@ -74,6 +74,28 @@ def test_viterbi_and_forward_backward_agree_with_trying_every_path():
         assert found == pytest.approx(np.array(expected))
 
 
+def plain_viterbi(emissions: np.ndarray, transitions: np.ndarray) -> list[int]:
+    best, paths = emissions[0] + transitions[-1], [[tag] for tag in range(emissions.shape[1])]
+    for own in emissions[1:]:
+        options = best[:, None] + transitions[:-1] + own
+        best = options.max(axis=0)
+        paths = [[*paths[earlier], tag] for tag, earlier in enumerate(options.argmax(axis=0))]
+    return paths[best.argmax()]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.integers(0, 2**32), st.floats(0, 6), st.lists(st.integers(1, 60), max_size=8))
+def test_ruling_out_plain_tokens_changes_no_tag(seed, lead, lengths):
+    generator, lengths = np.random.default_rng(seed), np.array(lengths, np.int64)
+    weights, transitions = generator.normal(size=(30, 5)), generator.normal(size=(6, 5))
+    weights[3:, 0] += lead
+    transitions[[0, 1, 2, 5], 4] = -1e4
+    features = generator.integers(30, size=(2, lengths.sum()))
+    sequences = np.split(weights[features].sum(axis=0), np.cumsum(lengths))[:-1]
+    expected = [tag for own in sequences for tag in plain_viterbi(own, transitions)]
+    assert ChainModel(weights, transitions).decode(features, lengths).tolist() == expected
+
+
 @pytest.fixture(scope="module")
 def tagger(spark):
     return fit_pii_tagger(bootstrap_examples(documents_of(spark, list(map(prose, range(500))))))
