@@ -79,8 +79,8 @@ def _marked(records: DataFrame, activities: DataFrame) -> DataFrame:
     """Give their sport to the samples that lack it, so that reports can skip them at the scan."""
     if SPORT not in records.columns:
         return with_sport(records, activities)
-    unmarked = with_sport(records.where(F.isnull(SPORT)), activities)
-    return records.where(F.isnotnull(SPORT)).unionByName(unmarked)
+    marked = with_sport(records.withColumnRenamed(SPORT, "known"), activities)
+    return marked.withColumn(SPORT, F.coalesce("known", SPORT))
 
 
 def _files_and_bytes(store: Store, parts: Parts) -> tuple[int, int]:
