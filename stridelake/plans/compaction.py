@@ -1,8 +1,9 @@
 """Merging the small files that imports leave, so that the store stays quick to read.
 
-Only the months that lie in several parts are written again. Readers switch to the merged files in
-one step, so a compaction may stop anywhere. The replaced files are retired, not deleted: no report
-or stream lists or reads them again, and the storage's retention rules can remove them.
+Only the small parts that share a month are written again, so the work follows what has been added
+and not the whole history. Readers switch to the merged files in one step, so a compaction may stop
+anywhere. The replaced files are retired, not deleted: no report or stream lists or reads them
+again, and the storage's retention rules can remove them.
 """
 
 import logging
@@ -25,10 +26,14 @@ from stridelake.schemas import (
 from stridelake.session import side_by_side
 from stridelake.sources.commits import Parts, month_of_part, part_path
 from stridelake.sources.filing import with_sport
+from stridelake.sources.folders import bytes_under
 from stridelake.sources.store import Store, is_filed
 
 log = logging.getLogger(__name__)
 
+# A part of this size would be read no faster for being merged with others.
+LARGE_PART_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class Compaction:
@@ -54,10 +59,10 @@ def compact_store(store: Store) -> list[Compaction]:
 
 
 def compact_table(store: Store, table: Table) -> Compaction:
-    """Merge a table's parts into one for each month. If they are so already, nothing is written."""
+    """Merge a table's small parts into one for each month. If they are so, nothing is written."""
     with store.change() as change:
         parts = change.parts(table)
-        before, merged = _files_and_bytes(store, parts), _to_merge(parts)
+        before, merged = _files_and_bytes(store, parts), parts_to_merge(store, parts)
         if merged:
             rows = change.scan(table, merged, with_commit=True)
             if table == RECORDS and change.has(ACTIVITIES):
@@ -67,10 +72,19 @@ def compact_table(store: Store, table: Table) -> Compaction:
     return Compaction(table.name, *before, *after, [part_path(store.path, p) for p in merged])
 
 
-def _to_merge(parts: Parts) -> Parts:
-    """The parts that share a month. What another tool has written may hold any month."""
+def parts_to_merge(store: Store, parts: Parts) -> Parts:
+    """The small parts that share a month. What another tool has written may hold any month."""
+
+    def is_small(part: str) -> bool:
+        return bytes_under(store.spark, part_path(store.path, part)) < LARGE_PART_BYTES
+
     if not all(map(is_filed, parts)):
         return parts
+    small = filter(is_small, _sharing_a_month(parts))
+    return _sharing_a_month({part: parts[part] for part in small})
+
+
+def _sharing_a_month(parts: Parts) -> Parts:
     per_month = Counter(map(month_of_part, parts))
     return {part: commits for part, commits in parts.items() if per_month[month_of_part(part)] > 1}
 

@@ -12,9 +12,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from stridelake.plans.compaction import parts_to_merge
 from stridelake.plans.revisions import logged_versions, revise
 from stridelake.schemas import ACTIVITIES, REVISIONS, TRAINING_TABLES, Table
 from stridelake.sources.commits import Position, month_of_part, part_path
+from stridelake.sources.filing import as_dealt
 from stridelake.sources.folders import BATCH_BYTES, bytes_under, exists
 from stridelake.sources.landing import ACTIVITY_KIND, SLEEP_KIND
 from stridelake.sources.store import Change, Snapshot, Store
@@ -79,8 +81,9 @@ def _copy_until(aim: Position, store: Store, replica: Store, partitions: int | N
     with ExitStack() as running:
         streams = []
         for table in TRAINING_TABLES:
-            rows, receive = store.stream(table, until=aim), partial(_receive, replica, table)
-            trigger = Trigger(partitions=partitions)
+            is_compact = not parts_to_merge(store, store.parts(table))
+            receive = partial(_receive, replica, table, is_compact)
+            rows, trigger = store.stream(table, until=aim), Trigger(partitions=partitions)
             streams.append(for_each_batch(rows, receive, _folder(replica, table), trigger))
             running.callback(streams[-1].stop)
         for stream in streams:
@@ -103,11 +106,14 @@ def _note(table: Table) -> str:
     return f"received_{table.name}"
 
 
-def _receive(replica: Store, table: Table, rows: DataFrame, batch_id: int) -> None:
+def _receive(
+    replica: Store, table: Table, is_compact: bool, rows: DataFrame, batch_id: int
+) -> None:
+    """A compact table comes in the very files that the replica needs, so it is not shuffled."""
     with replica.change() as change:
         received = change.commit.notes.get(_note(table), _NOTHING_RECEIVED)
         if batch_id > received["batch"]:
-            parts = received["parts"] + change.write(table, rows)
+            parts = received["parts"] + change.write(table, as_dealt(rows) if is_compact else rows)
             change.notes[_note(table)] = {"batch": batch_id, "parts": parts}
 
 

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
+from stridelake.plans import compaction
 from stridelake.plans.compaction import compact_table
 from stridelake.schemas import ACTIVITIES, LAPS, RECORDS, SLEEP, TRAINING_TABLES
 from stridelake.sources.commits import Position
@@ -16,6 +17,7 @@ from stridelake.sources.store import Store
 from stridelake.streaming.replica import replicate
 from stridelake.streaming.totals import stream_weekly_kpis
 from tests.support.compare import assert_same_rows, tuples_of
+from tests.support.recordings import recorded_store
 from tests.support.stores import (
     DyingStore,
     Killed,
@@ -25,7 +27,7 @@ from tests.support.stores import (
     forget_last_commit,
 )
 from tests.support.tables import activity, frame, samples, write_table
-from tests.support.work import jobs_started
+from tests.support.work import jobs_started, shuffled_bytes
 
 
 def training_day(day: int) -> dict[str, list[dict]]:
@@ -187,3 +189,22 @@ def test_a_store_of_the_earlier_layout_keeps_its_rows(spark, tmp_path):
     (pointers / "0000000001.json").write_text(json.dumps({"number": 1, "folders": [merged]}))
     add_day(store := Store(spark, tmp_path), 3)
     assert [start.day for (start,) in tuples_of(store.activities, "start_time_gmt")] == [1, 2, 3]
+
+
+def test_a_compact_store_is_replicated_without_a_shuffle(spark, store, tmp_path):
+    compact_and_expire(store)
+    before = shuffled_bytes(spark)
+    replicate(store, replica := Store(spark, tmp_path / "replica"))
+    assert shuffled_bytes(spark) == before
+    assert contents(replica) == contents(store)
+
+
+def test_small_additions_are_merged_without_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "LARGE_PART_BYTES", 100_000)
+    compact_table(store := recorded_store(spark, tmp_path), RECORDS)
+    history = set(store.parts(RECORDS))
+    for day in (2, 3):
+        store.append(RECORDS, frame(spark, RECORDS, training_day(day)[RECORDS.name]))
+    assert len(compact_table(store, RECORDS).retired) == 2
+    assert history < set(store.parts(RECORDS)) and store.records.count() == 40_004
+    assert not compact_table(store, RECORDS).retired
