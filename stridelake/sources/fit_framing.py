@@ -10,10 +10,12 @@ of sixteen local types, or is a message in the layout last defined for its local
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from stridelake.session import ship_with_tasks
 
@@ -30,6 +32,8 @@ _LOCAL_TYPE, _DEVELOPER_FIELDS, _DEFINITION, _COMPRESSED = 0x0F, 0x20, 0x40, 0x8
 _CRC_DIVISORS = ((32767, 0), (16, 14, 1, 0))
 
 _MESSAGES_PER_BATCH = 50_000
+# Files take many times their size while they are split.
+_BYTES_AT_ONCE = 1 << 20
 
 
 class UnsoundFile(ValueError):
@@ -147,6 +151,15 @@ def _with_message_columns(files: pa.RecordBatch, **given) -> pa.RecordBatch:
     return files
 
 
+def _in_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into whole files of about ``_BYTES_AT_ONCE`` together."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["content"]).fill_null(0).to_numpy()
+        firsts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BYTES_AT_ONCE, prepend=-1)).tolist()
+        for first, end in pairwise([*firsts, len(batch)]):
+            yield batch[first:end]
+
+
 def split_files(
     batches: Iterator[pa.RecordBatch], wanted: Mapping[int, set[int]]
 ) -> Iterator[pa.RecordBatch]:
@@ -155,7 +168,7 @@ def split_files(
     Every file also gets one row without a message, whose ``error`` says why the file is unsound,
     if it is. An unsound file gives no other row.
     """
-    for batch in batches:
+    for batch in _in_lots(batches):
         files = batch.drop_columns("content")
         bodies, errors, places = bytearray(), [], defaultdict(list)
         for row, content in enumerate(batch["content"]):

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,7 +13,7 @@ from stridelake.sources.fit_files import (
     raw_messages,
     unsound_files,
 )
-from stridelake.sources.fit_framing import has_right_crc
+from stridelake.sources.fit_framing import has_right_crc, split_files
 from tests.support import fit
 from tests.support.compare import assert_same_rows, tuples_of
 from tests.support.plain_import import table_rows
@@ -100,3 +101,14 @@ def test_a_very_long_file_is_decoded_whole(spark):
     decoded = decoded_fields(split(spark, {"long": fit.seal(body)}))
     summary = decoded.selectExpr("count(DISTINCT message_index)", "sum(number_value)").first()
     assert tuple(summary) == (count, 150 * count)
+
+
+def test_a_large_batch_is_split_a_megabyte_at_a_time():
+    content = fit.workout_file(START, [150] * 2000)
+    count = (4 << 20) // len(content)
+    batch = pa.record_batch({"file": list(range(count)), "content": [content] * count})
+    parts = list(split_files(iter([batch]), {20: {3}}))
+    lots = [part["file"].to_pylist() for part in parts if part["message_index"].null_count]
+    assert sum(lots, []) == list(range(count))
+    assert (max(map(len, lots)) - 1) * len(content) <= 1 << 20
+    assert sum(map(len, parts)) == count * 2001
