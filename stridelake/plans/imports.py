@@ -118,7 +118,7 @@ def import_arrivals(
 
     def take(change: Change, lot: Lot, outcomes: DataFrame, unread: int) -> tuple[DataFrame, int]:
         if unread:
-            files = folder.read(lot.listed, lot.files, lot.size)
+            files = folder.dealt(lot.listed, lot.files, lot.size)
             decision = _load_files(change, kind, files, precedence, folder)
             outcomes = outcomes.union(decision.outcomes.select(*IMPORT_LOG.columns))
             unread -= decision.files
@@ -174,12 +174,14 @@ def _load_files(
     precedence: tuple[str, ...],
     folder: LandingFolder | None = None,
 ) -> Decision:
-    """Decide on files with their content, which come from a table or from a ``folder``."""
+    """Decide on files: rows of a table with their content, or the listing of a ``folder``."""
     with staging_area(change.spark) as stage:
         messages = None
         if kind == ACTIVITY_KIND:
-            messages = binary_messages(stage(raw_messages(files, is_spread=folder is not None)))
-        held = file_activities(messages) if messages else landed_nights(files)
+            messages = binary_messages(stage(raw_messages(files, folder)))
+            held = file_activities(messages)
+        else:
+            held = landed_nights(folder.with_content(files) if folder else files)
         decision = decide(change, kind, held, precedence)
         with_content = folder.with_content if folder else partial(decision.with_content_from, files)
         _write(change, kind, decision, messages, with_content)

@@ -2,7 +2,6 @@
 
 import logging
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from stridelake.schemas import ACTIVITY_FILES, FILE
 from stridelake.sources.fields import FIT_EPOCH, MESSAGE_TYPES, RUNNING_CODE, Field
 from stridelake.sources.fit_framing import MESSAGE_COLUMNS, split_files
 from stridelake.sources.folders import scratch_folder, write_and_reopen
-from stridelake.sources.landing import ACTIVITY_KIND
+from stridelake.sources.landing import ACTIVITY_KIND, AthleteFolders
 from stridelake.sources.messages import MESSAGE, Messages, typed_messages
 from stridelake.sources.store import Store
 
@@ -21,27 +20,29 @@ log = logging.getLogger(__name__)
 _LAST_FIT_TIME = (datetime.max - FIT_EPOCH) // timedelta(seconds=1)
 
 
-def raw_messages(files: DataFrame, is_spread: bool = False) -> DataFrame:
+def raw_messages(files: DataFrame, folder: AthleteFolders | None = None) -> DataFrame:
     """Split the ``.fit`` files into session, lap and record messages of unconverted values.
 
     Each file also gives one row with a null ``message_type``, which carries its ``error``. This
-    is the costly step, so stage the result before reading it more than once. ``is_spread`` says
-    that the files have been dealt out to enough tasks already.
+    is the costly step, so stage the result before reading it more than once. With a ``folder``,
+    the files are a listing of it that has been dealt out to tasks. One Python worker then both
+    reads and splits them, so their bytes never pass through Spark.
     """
     wanted = {
         message.number: {field.number for field in message.fields}
         | {field.sport_field for field in message.fields if field.sport_field}
         for message in MESSAGE_TYPES
     }
-    named = files.where(ACTIVITY_KIND.has_name()).select(*FILE, "landed_at", "content")
+    read, content = (folder.content_reader(), []) if folder else (iter, ["content"])
+    named = files.where(ACTIVITY_KIND.has_name()).select(*FILE, "landed_at", *content)
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if not is_spread and named.rdd.getNumPartitions() < cores:
+    if not folder and named.rdd.getNumPartitions() < cores:
         # Too few splits to keep the cluster busy, and so few bytes that spreading them is cheap.
         named = named.repartition(cores, *FILE)
     schema = f"{named.drop('content').schema.toNullable().toDDL()}, {MESSAGE_COLUMNS}"
     type_names = _map_sql({message.number: message.name for message in MESSAGE_TYPES})
     return (
-        named.mapInArrow(partial(split_files, wanted=wanted), schema)
+        named.mapInArrow(lambda batches: split_files(read(batches), wanted), schema)
         .withColumn("message_type", F.expr(f"{type_names}[message_number]"))
         .drop("message_number")
     )

@@ -42,7 +42,7 @@ _ENTRY = pa.schema(
 )
 _ENTRIES_AT_ONCE = 10_000
 _FILES_PER_TASK = 2_000
-_BYTES_AT_ONCE = 16 << 20
+_BYTES_AT_ONCE = 1 << 20
 # Where times are whole seconds, a folder can change again for so long and keep its time.
 _SECOND_NS, _COARSEST_NS = 10**9, 2 * 10**9
 
@@ -120,12 +120,21 @@ class AthleteFolders:
 
     def read(self, listed: DataFrame, files: int, size: int) -> DataFrame:
         """``with_content`` for so many files of that total size, dealt out evenly to tasks."""
+        return self.with_content(self.dealt(listed, files, size))
+
+    def dealt(self, listed: DataFrame, files: int, size: int) -> DataFrame:
+        """The listing of so many files of that total size, in tasks of even work."""
         cores = self.spark.sparkContext.defaultParallelism
         tasks = max(cores, size // TASK_BYTES + files // _FILES_PER_TASK)
-        return self.with_content(listed.repartition(max(min(tasks, files), 1), *FILE))
+        return listed.repartition(max(min(tasks, files), 1), *FILE)
 
     def with_content(self, listed: DataFrame) -> DataFrame:
         """Add each listed file's ``content``, leaving out files that are gone or closed to us."""
+        schema = f"{listed.schema.toNullable().toDDL()}, content binary"
+        return listed.mapInArrow(self.content_reader(), schema)
+
+    def content_reader(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """What ``with_content`` does in a task, for steps that go on with the bytes in Python."""
         root = self.root
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,8 +146,7 @@ class AthleteFolders:
                     content = pa.array(held.values(), pa.binary())
                     yield batch.take(list(held)).append_column("content", content)
 
-        schema = f"{listed.schema.toNullable().toDDL()}, content binary"
-        return listed.mapInArrow(read_files, schema)
+        return read_files
 
     def _tasks(self) -> int:
         return self.spark.sparkContext.defaultParallelism
