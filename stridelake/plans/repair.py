@@ -14,12 +14,14 @@ from stridelake.functions.dates import activity_id_of
 from stridelake.functions.numbers import speed_kmh
 from stridelake.functions.zones import MAX_RUNNING_KMH, has_plausible_hr
 from stridelake.operators.asof import asof_join
+from stridelake.operators.bloom import may_be_among
 from stridelake.operators.lookups import left_join_salted
 from stridelake.operators.pruning import SPORT, sport_group
 from stridelake.operators.timeline import RECORDS_PER_BLOCK
 from stridelake.schemas import ACTIVITY, ATHLETE, LAPS, RECORDS, Table
 from stridelake.session import side_by_side
-from stridelake.sources.folders import child_names, scratch_folder, staging_area
+from stridelake.sources.filing import left_join_by_file
+from stridelake.sources.folders import child_names, checkpointed_with, scratch_folder, staging_area
 from stridelake.sources.store import Change, Store
 
 REPAIR_LOG = Table(
@@ -61,17 +63,13 @@ def repair_store(store: Store, copy_dir: str) -> DataFrame:
         raise FileExistsError(f"{copy_dir} is not empty")
     store, repaired = store.snapshot(), Store(store.spark, copy_dir)
     activities = store.activities
-    in_range = (speed_kmh() >= 0) & (speed_kmh() < MAX_RUNNING_KMH)
-    faults = {
-        "hr_cleared": ("heart_rate", ~has_plausible_hr()),
-        "speed_cleared": ("speed", (F.col(SPORT) == "running") & ~in_range),
-    }
+    sports = activities.select(*ACTIVITY, sport_group().alias(SPORT))
     laps, unchanged = _relinked(store.laps, activities), filter(store.has, _COPIED_AS_THEY_ARE)
     with repaired.change() as copy:
         side_by_side(
             store.spark,
-            lambda: _repair(copy, LAPS, laps, activities, "id", {}),
-            lambda: _repair(copy, RECORDS, store.records, activities, "record_number", faults),
+            lambda: _repair_laps(copy, laps, sports),
+            lambda: _repair_records(copy, store.records.drop(SPORT), sports),
             *[partial(copy.append, table, store.read(table)) for table in unchanged],
         )
     return repaired.read(REPAIR_LOG)
@@ -91,36 +89,57 @@ def _relinked(laps: DataFrame, activities: DataFrame) -> DataFrame:
     return laps.where(~is_lost).unionByName(matched, allowMissingColumns=True)
 
 
-def _repair(
-    copy: Change,
-    table: Table,
-    rows: DataFrame,
-    activities: DataFrame,
-    row_id: str,
-    faults: dict[str, tuple[str, Column]],
+def _repair_laps(copy: Change, laps: DataFrame, sports: DataFrame) -> None:
+    with staging_area(copy.spark) as stage:
+        laps = stage(_matched(laps, sports, "id"))
+        copy.append(LAPS, laps.where(F.isnotnull(SPORT)))
+        _account_for(copy, LAPS, laps, "id", {})
+
+
+def _repair_records(copy: Change, records: DataFrame, sports: DataFrame) -> None:
+    """Shuffle and write the samples once. Only those that may need a repair are staged as well."""
+    is_odd_speed = ~((speed_kmh() >= 0) & (speed_kmh() < MAX_RUNNING_KMH))
+    faults = {
+        "hr_cleared": ("heart_rate", ~has_plausible_hr()),
+        "speed_cleared": ("speed", (F.col(SPORT) == "running") & is_odd_speed),
+    }
+    cleared = {name: F.when(bad, None).otherwise(F.col(name)) for name, bad in faults.values()}
+    owned = left_join_by_file(records, sports).where(F.isnotnull(SPORT))
+    copy.append(RECORDS, owned.withColumns(cleared))
+
+    unowned = records.select(*ACTIVITY).distinct().join(sports, ACTIVITY, "left")
+    unowned, found = checkpointed_with(unowned.where(F.isnull(SPORT)), count=F.count("*"))
+    may_be_orphan = may_be_among(unowned, ACTIVITY, found["count"])
+    suspects = records.where(~has_plausible_hr() | is_odd_speed | may_be_orphan)
+    is_affected = reduce(Column.__or__, [bad for _, bad in faults.values()], F.isnull(SPORT))
+    with staging_area(copy.spark) as stage:
+        affected = stage(_matched(suspects, sports, "record_number").where(is_affected))
+        _account_for(copy, RECORDS, affected, "record_number", faults)
+
+
+def _matched(rows: DataFrame, sports: DataFrame, row_id: str) -> DataFrame:
+    salt = F.zeroifnull(F.floor(F.col(row_id) / RECORDS_PER_BLOCK))
+    return left_join_salted(rows, sports, ACTIVITY, salt)
+
+
+def _account_for(
+    copy: Change, table: Table, rows: DataFrame, row_id: str, faults: dict[str, tuple[str, Column]]
 ) -> None:
-    """Write one table. ``faults`` names each action with the column it clears, and when."""
+    """Write quarantine and log. ``faults`` names each action, the column it clears, and when."""
 
     def logged(chosen: DataFrame, action: str, old_value: Column) -> DataFrame:
         entry = F.col(row_id).cast("bigint"), F.lit(action), old_value.cast("double")
         return chosen.select(F.lit(table.name), *ACTIVITY, *entry).toDF(*REPAIR_LOG.columns)
 
-    sports = activities.select(*ACTIVITY, sport_group().alias(SPORT))
-    salt = F.floor(F.col(row_id) / RECORDS_PER_BLOCK)
-    with staging_area(copy.spark) as stage:
-        rows = stage(left_join_salted(rows.drop(SPORT), sports, ACTIVITY, salt))
-        orphans, owned = rows.where(F.isnull(SPORT)), rows.where(F.isnotnull(SPORT))
-        cleared = {name: F.when(bad, None).otherwise(F.col(name)) for name, bad in faults.values()}
-        copy.append(table, owned.withColumns(cleared))
-
-        reason = F.when(F.isnull("activity_id"), "no activity id").otherwise("no such activity")
-        copy.append(QUARANTINES[table.name], orphans.withColumn("reason", reason))
-        entries = [logged(orphans, "quarantined", F.lit(None))]
-        for action, (name, bad) in faults.items():
-            entries.append(logged(owned.where(bad), action, F.col(name)))
-        if table == LAPS:
-            entries.append(logged(owned.where("is_relinked"), "relinked", F.lit(None)))
-        copy.append(REPAIR_LOG, reduce(DataFrame.union, entries))
+    orphans, owned = rows.where(F.isnull(SPORT)), rows.where(F.isnotnull(SPORT))
+    reason = F.when(F.isnull("activity_id"), "no activity id").otherwise("no such activity")
+    copy.append(QUARANTINES[table.name], orphans.withColumn("reason", reason))
+    entries = [logged(orphans, "quarantined", F.lit(None))]
+    for action, (name, bad) in faults.items():
+        entries.append(logged(owned.where(bad), action, F.col(name)))
+    if table == LAPS:
+        entries.append(logged(owned.where("is_relinked"), "relinked", F.lit(None)))
+    copy.append(REPAIR_LOG, reduce(DataFrame.union, entries))
 
 
 def query_repair_store(spark: SparkSession, store_dir: str) -> DataFrame:

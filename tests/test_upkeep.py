@@ -15,8 +15,10 @@ from stridelake.sources.versions import Pointer
 from stridelake.streaming.totals import stream_weekly_kpis
 from tests.support.compare import assert_same_rows, tuples_of
 from tests.support.fit import workout_file
+from tests.support.recordings import NO_BROADCASTS, recorded_store
 from tests.support.stores import contents
 from tests.support.tables import activity, frame
+from tests.support.work import shuffled_bytes
 
 
 def add_workouts(store: Store, *starts: datetime) -> None:
@@ -90,3 +92,15 @@ def test_copy_and_quarantine_hold_each_row_once_and_need_no_more_repair(
     assert repair_store(copy, str(tmp_path / "again")).isEmpty()
     with pytest.raises(FileExistsError):
         repair_store(store, copy.path)
+
+
+def test_a_repair_shuffles_sound_samples_once(spark, tmp_path, configure):
+    configure(NO_BROADCASTS)
+    store, start = recorded_store(spark, tmp_path / "store"), shuffled_bytes(spark)
+    Store(spark, tmp_path / "unrepaired").append(RECORDS, store.records)
+    once = shuffled_bytes(spark) - start
+
+    repairs = repair_store(store, str(tmp_path / "copy"))
+    assert shuffled_bytes(spark) - start - once < 1.3 * once
+    assert tuples_of(repairs, "action", "old_value") == [("hr_cleared", 250.0)] * 40
+    assert Store(spark, tmp_path / "copy").records.count() == 40_000
