@@ -47,7 +47,7 @@ def resample_records(records: DataFrame) -> DataFrame:
 
     seconds = F.sequence(F.lit(0).cast("bigint"), sample_seconds() - 1)
     return (
-        with_next_sample(records, *INTERPOLATED_SENSORS)
+        with_next_sample(records, *INTERPOLATED_SENSORS, by_time=True)
         .withColumn("offset", F.explode(seconds))
         .select(
             *ACTIVITY,
