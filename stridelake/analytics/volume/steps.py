@@ -12,6 +12,7 @@ from stridelake.functions.dates import epoch_second, from_epoch_second, week_sta
 from stridelake.functions.numbers import speed_kmh, sum_or_zero
 from stridelake.functions.zones import speed_zone
 from stridelake.operators.blocks import BLOCK, fold_groups, latest, over_blocks, within_block
+from stridelake.operators.sizing import spread_by
 from stridelake.operators.timeline import BLOCK_SECONDS, time_block
 from stridelake.schemas import ACTIVITY
 
@@ -56,7 +57,8 @@ def distance_by(samples: DataFrame, *labels: str) -> DataFrame:
     """
     in_block = within_block(ACTIVITY, "position")
     sums = (
-        samples.withColumns(
+        spread_by(samples, *ACTIVITY, BLOCK)
+        .withColumns(
             {
                 "step": F.col("distance") - F.lag("distance").over(in_block),
                 "opening": F.when(F.row_number().over(in_block) == 1, F.col("distance")),
