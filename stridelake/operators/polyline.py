@@ -1,9 +1,12 @@
 """Thinning traces to the points needed to stay within a vertical tolerance.
 
-The NumPy steps work on all the traces of an Arrow batch laid end to end. Each trace's first and
-last point are always kept, so no span ever reaches from one trace into the next.
+The NumPy steps work on many traces laid end to end, a bounded number of points at a time. Each
+trace's first and last point are always kept, so no span ever reaches from one trace into the next.
 """
 
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +20,8 @@ ship_with_tasks(__name__)
 # Each pass removes more of the points that can never be furthest from a line. Those left over
 # cost a little time later but never change the result.
 _HULL_PASSES = 6
+# The steps hold some twenty numbers for each point that they work on.
+_POINTS_AT_ONCE = 100_000
 
 
 def simplify_traces(points: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
@@ -31,6 +36,7 @@ def simplify_traces(points: DataFrame, keys: list[str], tolerance: float) -> Dat
     """
 
     @F.arrow_udf("array<struct<x double, y double, id int, kept boolean, settled boolean>>")
+    @_in_lots
     def thin_block(traces: pa.Array) -> pa.Array:
         flat, x, y, is_end, starts = _end_to_end(traces)
         kept = _refine(x, y, is_end, tolerance)
@@ -42,6 +48,7 @@ def simplify_traces(points: DataFrame, keys: list[str], tolerance: float) -> Dat
         return _regroup(marked, starts, kept | (hulls & ~settled))
 
     @F.arrow_udf("array<int>")
+    @_in_lots
     def close_seams(traces: pa.Array) -> pa.Array:
         flat, x, y, is_end, starts = _end_to_end(traces)
         kept, settled = (np.asarray(flat.field(name)) for name in ("kept", "settled"))
@@ -58,6 +65,19 @@ def simplify_traces(points: DataFrame, keys: list[str], tolerance: float) -> Dat
     )
 
 
+def _in_lots(step: Callable[[pa.Array], pa.Array]) -> Callable:
+    """Apply a step to whole traces of about ``_POINTS_AT_ONCE`` points together."""
+
+    def over_lots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for traces in batches:
+            lots = np.cumsum(traces.value_lengths().to_numpy()) // _POINTS_AT_ONCE
+            firsts = np.flatnonzero(np.diff(lots, prepend=-1)).tolist()
+            for first, end in pairwise([*firsts, len(traces)]):
+                yield step(traces[first:end])
+
+    return over_lots
+
+
 def _end_to_end(traces: pa.Array):
     """The points of all traces, their coordinates, which are ends, and where each trace starts."""
     flat = traces.flatten()

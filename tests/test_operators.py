@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stridelake.analytics.load.zones import query_time_in_hr_zones
 from stridelake.analytics.workouts.altitude import query_simplify_altitude_profile
 from stridelake.models.workout_types import query_similar_workouts
+from stridelake.operators import polyline
 from stridelake.operators.asof import asof_join
 from stridelake.operators.blocks import BLOCK, fold_groups, highest, latest, lowest, total
 from stridelake.operators.fastest_rise import fastest_rises
@@ -191,3 +192,21 @@ def test_altitude_profiles_stay_within_two_metres(spark, store_dir):
     for *key, points, kept, kept_records in profiles:
         assert (points, kept) == (len(traces[tuple(key)]), len(kept_records))
         assert_thinned(traces[tuple(key)], kept_records)
+
+
+def test_traces_are_thinned_a_bounded_number_of_points_at_a_time(spark, rng, monkeypatch):
+    end_to_end = polyline._end_to_end
+
+    def guarded(traces):
+        if len(traces.flatten()) > 600:
+            raise MemoryError("too many points at once")
+        return end_to_end(traces)
+
+    monkeypatch.setattr(polyline, "_POINTS_AT_ONCE", 500)
+    monkeypatch.setattr(polyline, "_end_to_end", guarded)
+    traces = {key: [(float(n), rng.gauss(0, 3), n) for n in range(100)] for key in range(100)}
+    points = table(spark, "key x y id", [(key, *p) for key in traces for p in traces[key]])
+    points = points.withColumns({BLOCK: time_block("x", 70), "id": F.col("id").cast("int")})
+    thinned = dict(tuples_of(simplify_traces(points, ["key"], 2), "key", "kept_ids"))
+    for key, trace in traces.items():
+        assert_thinned(trace, thinned[key])
