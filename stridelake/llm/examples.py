@@ -67,8 +67,9 @@ def _weights_of_copies(sample: DataFrame, stage: Callable[[DataFrame], DataFrame
     pairs = posted.join(heads.where(F.col("n") > 1), ["label", "band"]).select("row", "head")
     pairs = stage(pairs.where(F.col("row") != F.col("head")).distinct())
     others = sample.select(F.col("row").alias("head"), text_bytes("text").alias("other"))
-    others = others.join(pairs, "head", "left_semi")
-    both = sample.select("row", "text").join(pairs, "row").join(others, "head")
+    # A row of the bounded sample has at most one pair per band. Only paired texts are shuffled.
+    others = others.join(F.broadcast(pairs.select("head").distinct()), "head", "left_semi")
+    both = sample.select("row", "text").join(F.broadcast(pairs), "row").join(others, "head")
     confirmed = per_slice(both, _near_copies, pairs.schema.toDDL())
     followers = stage(confirmed.groupBy("row").agg(F.min("head").alias("head")))
     members = followers.union(followers.select("head", "head"))

@@ -12,6 +12,7 @@ from stridelake.llm.examples import labelled_examples
 from stridelake.llm.toxicity import ToxicityModel, fit_toxicity_model, maximal_segments
 from tests.llm.corpus import documents_of, labels_of, prose
 from tests.support.compare import assert_same_rows, tuples_of
+from tests.support.work import shuffled_bytes
 
 INSULTS = ["grobnik", "snarfle", "drûmp", "quizzock"]
 
@@ -135,3 +136,14 @@ def test_log_odds_and_scores_agree_with_plain_counting(spark):
 
     scored = documents.select("doc_id", model.score())
     assert_same_rows(scored, list(enumerate(map(plain_score, words))))
+
+
+def test_examples_without_a_likely_copy_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [random.Random(n).randbytes(5000).hex(" ", 5) for n in [0, *range(99)]]
+    documents = documents_of(spark, texts).localCheckpoint()
+    before = shuffled_bytes(spark)
+    with labelled_examples(documents, labels_of(spark, [1] * 100), 100) as examples:
+        assert shuffled_bytes(spark) - before < sum(map(len, texts)) / 4
+        weights = [weight for _, weight in tuples_of(examples, "doc_id", "weight")]
+    assert weights == [0.5] * 2 + [1] * 98
