@@ -16,7 +16,7 @@ from stridelake.operators.blocks import (
     within_block,
 )
 from stridelake.operators.pruning import SPORT, sport_group
-from stridelake.operators.timeline import RECORDS_PER_BLOCK, file_order_blocks
+from stridelake.operators.timeline import file_order_blocks
 from stridelake.schemas import ACTIVITY, FILE, LAPS, RECORDS
 from stridelake.sources.fields import SESSION
 from stridelake.sources.filing import FEW_ROWS
@@ -103,11 +103,14 @@ def record_rows(messages: Messages, chosen: DataFrame) -> DataFrame:
 def _in_file_order(rows: DataFrame, files: DataFrame, number: str) -> DataFrame:
     """Number the files' messages from 1, block by block. A repeated message repeats its number."""
     blocked = file_order_blocks(rows, "message_index")
-    places = F.bitmap_construct_agg(F.pmod("message_index", RECORDS_PER_BLOCK))
+    # Words of 64 places are aggregated by hash. For a whole bitmap Spark would sort the messages.
+    places = F.expr("bit_or(shiftleft(1L, int(message_index & 63)))")
     earlier = F.zeroifnull(F.sum("messages").over(preceding(over_blocks(FILE))))
     blocks = (
-        blocked.groupBy(*FILE, BLOCK)
-        .agg(F.bitmap_count(places).alias("messages"))
+        blocked.groupBy(*FILE, BLOCK, F.shiftright("message_index", 6).alias("word"))
+        .agg(places.alias("places"))
+        .groupBy(*FILE, BLOCK)
+        .agg(F.sum(F.bit_count("places")).alias("messages"))
         .join(files, FILE)
         .withColumn("earlier", earlier)
     )

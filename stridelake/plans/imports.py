@@ -59,6 +59,8 @@ log = logging.getLogger(__name__)
 
 # Rejected files are kept whole, so each counts for as many rows as a typical file holds.
 _ROWS_PER_REJECTED_FILE = 500
+# An athlete, an activity and the number of a lap or record, as a row.
+_BYTES_PER_ROW_KEY = 32
 
 
 def import_folders(
@@ -178,7 +180,7 @@ def _load_files(
     with staging_area(change.spark) as stage:
         messages = None
         if kind == ACTIVITY_KIND:
-            messages = binary_messages(stage(raw_messages(files, folder)))
+            messages = binary_messages(stage(raw_messages(files, folder, flat=True)))
             held = file_activities(messages)
         else:
             held = landed_nights(folder.with_content(files) if folder else files)
@@ -222,8 +224,8 @@ def _write(
 def _missing(store: Store, table: Table, rows: DataFrame, decision: Decision) -> DataFrame:
     """The laps or records of new activities, except those that the table already has.
 
-    It has some only if another tool lost their activity. That is checked on distinct activity keys,
-    and only then are stored and new rows shuffled to be compared.
+    It has some only if another tool lost their activity. One pass over the stored keys finds them,
+    and only if they are too many to broadcast are the new rows shuffled to be compared.
     """
     if not store.parts(table, decision.span[0]):
         return rows
@@ -231,11 +233,13 @@ def _missing(store: Store, table: Table, rows: DataFrame, decision: Decision) ->
     if SPORT in nearby.columns:
         # Samples that carry a sport have an activity, and the scan skips their files.
         nearby = nearby.where(F.col(SPORT).isNull())
-    orphaned = nearby.select(*ACTIVITY).distinct().join(decision.chosen, ACTIVITY, "left_semi")
-    orphaned, figures = checkpointed_with(orphaned, activities=F.count("*"))
-    if not figures["activities"]:
+    new, key = decision.chosen.select(*ACTIVITY), [*ACTIVITY, table.numbered_by]
+    orphans = narrowed_to(nearby, new).select(*key).join(new, ACTIVITY, "left_semi")
+    orphans, figures = checkpointed_with(orphans, count=F.count("*"))
+    if not figures["count"]:
         return rows
-    return rows.join(narrowed_to(nearby, orphaned), [*ACTIVITY, table.numbered_by], "left_anti")
+    orphans = broadcast_if_few(orphans, figures["count"], _BYTES_PER_ROW_KEY)
+    return rows.join(orphans, key, "left_anti")
 
 
 def _as_skipped(store: Store, kind: FileKind, settled: DataFrame) -> DataFrame:

@@ -66,7 +66,7 @@ def apply_revisions(store: Store, activity_files: DataFrame, sleep_files: DataFr
     """
     store.create()
     with store.change() as change, staging_area(store.spark) as stage:
-        messages = binary_messages(stage(raw_messages(activity_files)))
+        messages = binary_messages(stage(raw_messages(activity_files, flat=True)))
 
         def rows_of(table: Table, winners: DataFrame, _: list[int]) -> DataFrame:
             if table == LAPS:

@@ -5,10 +5,11 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stridelake.schemas import ACTIVITY_FILES, FILE
 from stridelake.sources.fields import FIT_EPOCH, MESSAGE_TYPES, RUNNING_CODE, Field
-from stridelake.sources.fit_framing import MESSAGE_COLUMNS, split_files
+from stridelake.sources.fit_framing import field_column, message_columns, split_files
 from stridelake.sources.folders import scratch_folder, write_and_reopen
 from stridelake.sources.landing import ACTIVITY_KIND, AthleteFolders
 from stridelake.sources.messages import MESSAGE, Messages, typed_messages
@@ -20,13 +21,18 @@ log = logging.getLogger(__name__)
 _LAST_FIT_TIME = (datetime.max - FIT_EPOCH) // timedelta(seconds=1)
 
 
-def raw_messages(files: DataFrame, folder: AthleteFolders | None = None) -> DataFrame:
+def raw_messages(
+    files: DataFrame, folder: AthleteFolders | None = None, flat: bool = False
+) -> DataFrame:
     """Split the ``.fit`` files into session, lap and record messages of unconverted values.
 
     Each file also gives one row with a null ``message_type``, which carries its ``error``. This
     is the costly step, so stage the result before reading it more than once. With a ``folder``,
     the files are a listing of it that has been dealt out to tasks. One Python worker then both
     reads and splits them, so their bytes never pass through Spark.
+
+    The values are in a map ``fields`` or, if ``flat``, in a column each. Of those, a pass over the
+    staged messages reads only the ones that it needs, whereas a map is always read whole.
     """
     wanted = {
         message.number: {field.number for field in message.fields}
@@ -39,10 +45,11 @@ def raw_messages(files: DataFrame, folder: AthleteFolders | None = None) -> Data
     if not folder and named.rdd.getNumPartitions() < cores:
         # Too few splits to keep the cluster busy, and so few bytes that spreading them is cheap.
         named = named.repartition(cores, *FILE)
-    schema = f"{named.drop('content').schema.toNullable().toDDL()}, {MESSAGE_COLUMNS}"
+    added = from_arrow_schema(message_columns(wanted, flat))
+    schema = f"{named.drop('content').schema.toNullable().toDDL()}, {added.toDDL()}"
     type_names = _map_sql({message.number: message.name for message in MESSAGE_TYPES})
     return (
-        named.mapInArrow(lambda batches: split_files(read(batches), wanted), schema)
+        named.mapInArrow(lambda batches: split_files(read(batches), wanted, flat), schema)
         .withColumn("message_type", F.expr(f"{type_names}[message_number]"))
         .drop("message_number")
     )
@@ -54,7 +61,7 @@ def unsound_files(raw: DataFrame) -> DataFrame:
 
 
 def binary_messages(raw: DataFrame) -> Messages:
-    """The result of ``raw_messages`` in the form that the importer takes."""
+    """The ``flat`` result of ``raw_messages`` in the form that the importer takes."""
     files = raw.where(F.col("message_type").isNull()).select(*FILE, "landed_at", "error")
     sessions, laps, records = (typed_messages(raw, m, _read_raw_fields) for m in MESSAGE_TYPES)
     return Messages(files, sessions, laps, records)
@@ -91,9 +98,10 @@ def decoded_fields(raw: DataFrame) -> DataFrame:
 def _read_raw_fields(rows: DataFrame, fields: list[Field]) -> DataFrame:
     flags, values = [], []
     for field in fields:
-        raw, is_present = f"fields[{field.number}]", f"map_contains_key(fields, {field.number})"
+        raw = field_column(field.number)
+        is_present = f"{raw} IS NOT NULL"
         if field.sport_field:
-            is_present += f" AND fields[{field.sport_field}] = {RUNNING_CODE}"
+            is_present += f" AND {field_column(field.sport_field)} = {RUNNING_CODE}"
             raw = f"if({is_present}, {raw}, NULL)"
         if field.is_number:
             value = _number_sql(raw, field.scale, field.offset)

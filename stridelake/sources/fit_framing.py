@@ -21,9 +21,6 @@ from stridelake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The columns that replace a file's content. NaN stands for a value that is present but null.
-MESSAGE_COLUMNS = "message_index bigint, message_number int, fields map<int, double>, error string"
-
 # The bits of an entry's first byte.
 _LOCAL_TYPE, _DEVELOPER_FIELDS, _DEFINITION, _COMPRESSED = 0x0F, 0x20, 0x40, 0x80
 
@@ -49,6 +46,23 @@ class Layout(NamedTuple):
     size: int
 
 
+def field_column(number: int) -> str:
+    return f"field_{number}"
+
+
+def message_columns(wanted: Mapping[int, set[int]], flat: bool) -> pa.Schema:
+    """The columns that replace a file's content. NaN stands for a value that is present but null.
+
+    The values are one map or, if ``flat``, a ``field_column`` each, which is null where absent.
+    """
+    values = {"fields": pa.map_(pa.int32(), pa.float64())}
+    if flat:
+        numbers = sorted(set().union(*wanted.values()))
+        values = dict.fromkeys(map(field_column, numbers), pa.float64())
+    place = {"message_index": pa.int64(), "message_number": pa.int32()}
+    return pa.schema(place | values | {"error": pa.string()})
+
+
 def has_right_crc(content: bytes) -> bool:
     """Whether the bytes, their closing CRC included, are a multiple of the CRC's generator.
 
@@ -124,7 +138,7 @@ def _find_messages(body: bytes, wanted: Mapping[int, set[int]]) -> dict[Layout,
     return found
 
 
-def _field_values(data: np.ndarray, starts: np.ndarray, layout: Layout) -> pa.MapArray:
+def _field_values(data: np.ndarray, starts: np.ndarray, layout: Layout, flat: bool) -> dict:
     """The wanted fields of all the messages of one layout, a column of bytes at a time."""
     values = np.empty((len(starts), len(layout.fields)))
     for column, (_, offset, size) in enumerate(layout.fields):
@@ -134,21 +148,20 @@ def _field_values(data: np.ndarray, starts: np.ndarray, layout: Layout) -> pa.Ma
             number = np.ldexp(raw.astype(float), 8 * np.arange(size, dtype=np.int32)).sum(axis=1)
         values[:, column] = np.where((raw == 0xFF).all(axis=1), np.nan, number)
     numbers = np.array([number for number, _, _ in layout.fields], dtype=np.int32)
+    if flat:
+        return dict(zip(map(field_column, numbers), values.T))
     offsets = np.arange(len(starts) + 1, dtype=np.int32) * len(numbers)
-    return pa.MapArray.from_arrays(offsets, np.tile(numbers, len(starts)), values.ravel())
+    keys = np.tile(numbers, len(starts))
+    return {"fields": pa.MapArray.from_arrays(offsets, keys, values.ravel())}
 
 
-def _with_message_columns(files: pa.RecordBatch, **given) -> pa.RecordBatch:
-    types = {
-        "message_index": pa.int64(),
-        "message_number": pa.int32(),
-        "fields": pa.map_(pa.int32(), pa.float64()),
-        "error": pa.string(),
-    }
-    for name, kind in types.items():
-        column = pa.array(given[name], kind) if name in given else pa.nulls(len(files), kind)
-        files = files.append_column(name, column)
-    return files
+def _with_columns(files: pa.RecordBatch, columns: pa.Schema, **given) -> pa.RecordBatch:
+    absent = {kind: pa.nulls(len(files), kind) for kind in set(columns.types)}
+    added = [
+        pa.array(given[name], kind) if name in given else absent[kind]
+        for name, kind in zip(columns.names, columns.types)
+    ]
+    return pa.record_batch([*files.columns, *added], [*files.schema.names, *columns.names])
 
 
 def _in_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,13 +174,14 @@ def _in_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def split_files(
-    batches: Iterator[pa.RecordBatch], wanted: Mapping[int, set[int]]
+    batches: Iterator[pa.RecordBatch], wanted: Mapping[int, set[int]], flat: bool = False
 ) -> Iterator[pa.RecordBatch]:
     """Replace each file's ``content`` by its messages; ``wanted`` maps message to field numbers.
 
     Every file also gets one row without a message, whose ``error`` says why the file is unsound,
     if it is. An unsound file gives no other row.
     """
+    columns = message_columns(wanted, flat)
     for batch in _in_lots(batches):
         files = batch.drop_columns("content")
         bodies, errors, places = bytearray(), [], defaultdict(list)
@@ -185,16 +199,17 @@ def split_files(
                     rows = np.full(len(starts), row)
                     places[layout].append(np.stack([rows, indexes, starts + len(bodies)]))
             bodies += body
-        yield _with_message_columns(files, error=errors)
+        yield _with_columns(files, columns, error=errors)
 
         data = np.frombuffer(bodies, dtype=np.uint8)
         for layout, parts in places.items():
             place = np.concatenate(parts, axis=1)
             for first in range(0, place.shape[1], _MESSAGES_PER_BATCH):
                 rows, indexes, starts = place[:, first : first + _MESSAGES_PER_BATCH]
-                yield _with_message_columns(
+                yield _with_columns(
                     files.take(rows),
+                    columns,
                     message_index=indexes,
                     message_number=np.full(len(rows), layout.message_number),
-                    fields=_field_values(data, starts, layout),
+                    **_field_values(data, starts, layout, flat),
                 )

@@ -11,3 +11,12 @@ def shuffled_bytes(spark: SparkSession) -> int:
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
+def rows_read(spark: SparkSession, first_job: int) -> int:
+    """The rows that scans have read since ``jobs_started`` was ``first_job``."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = filter(None, map(tracker.getJobInfo, range(first_job, jobs_started(spark))))
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

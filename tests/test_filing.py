@@ -6,7 +6,7 @@ from stridelake.sources import filing
 from stridelake.sources.store import Store
 from tests.support.compare import tuples_of
 from tests.support.recordings import NO_BROADCASTS, recorded_store
-from tests.support.work import shuffled_bytes
+from tests.support.work import jobs_started, rows_read, shuffled_bytes
 
 
 def test_compaction_marks_and_files_samples_in_one_shuffle(spark, tmp_path, configure, monkeypatch):
@@ -22,3 +22,11 @@ def test_compaction_marks_and_files_samples_in_one_shuffle(spark, tmp_path, conf
     assert report.files_after == 4
     assert tuples_of(store.records.groupBy("activity_sport").count()) == [("running", 40_000)]
     assert given.exceptAll(store.records.select(given.columns)).isEmpty()
+
+
+def test_compaction_plans_its_files_in_one_pass_over_the_samples(spark, tmp_path):
+    store = recorded_store(spark, tmp_path)
+    first_job = jobs_started(spark)
+    compact_table(store, RECORDS)
+    assert rows_read(spark, first_job) // 40_000 == 2
+    assert tuples_of(store.records.groupBy("activity_sport").count()) == [("running", 40_000)]
