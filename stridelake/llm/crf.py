@@ -22,6 +22,8 @@ _LEARNING_RATE = 0.3
 _FORBIDDEN = -1e4
 # Added to bounds, so that rounding never rules out a run.
 _ROUNDING = 0.01
+# Paths whose scores are this close count as equal.
+_TIE = 1e-9
 
 
 class _Steps:
@@ -59,7 +61,15 @@ class ChainModel:
         # Within its sequence, a stretch is entered from tag 0 and left for it.
         scores[firsts] += self.transitions[np.where(is_first[doubtful[firsts]], -1, 0)]
         scores[lasts[~is_first[doubtful[lasts] + 1]]] += self.transitions[:-1, 0]
-        tags[doubtful] = self._viterbi(scores, sizes)
+        tags[doubtful], ties = self._viterbi(scores, sizes)
+        if len(ties):
+            # Rounding chooses between equal paths, and it depends on the tokens ruled out too.
+            is_tied = np.zeros(len(lengths), bool)
+            is_tied[np.searchsorted(np.cumsum(lengths), doubtful[ties], "right")] = True
+            whole, sizes = np.repeat(is_tied, lengths), lengths[is_tied]
+            scores = self._emissions(features[:, whole])
+            scores[offsets_of(sizes)[:-1]] += self.transitions[-1]
+            tags[whole], _ = self._viterbi(scores, sizes)
         return tags
 
     def _doubtful(self, features: np.ndarray) -> np.ndarray:
@@ -78,7 +88,8 @@ class ChainModel:
             gains[some] = (by_tag + entering[:, None]).max(axis=0)
         return _in_gaining_runs(gains, leaving)
 
-    def _viterbi(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _viterbi(self, scores: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tags of the best paths, and the tokens at which another tag would do as well."""
         steps, onward = _Steps(lengths), self.transitions[:-1]
         best = np.ascontiguousarray(scores[steps.tokens].T)
         for before, start, end in steps.moves:
@@ -88,10 +99,12 @@ class ChainModel:
                 best[:, at : at + width] += paths.max(axis=0)
         tags = np.empty(len(steps.tokens), np.int64)
         for before, start, end in reversed(steps.moves):
-            tags[steps.tokens[start:end]] = chosen = best[:, start:end].argmax(axis=0)
-            best[:, before : before + end - start] += onward[:, chosen]
+            tokens, earlier = steps.tokens[start:end], best[:, before : before + end - start]
+            tags[tokens] = chosen = best[:, start:end].argmax(axis=0)
+            earlier += onward[:, chosen]
+            earlier += scores[tokens, chosen]
         tags[steps.tokens[steps.first]] = best[:, steps.first].argmax(axis=0)
-        return tags
+        return tags, steps.tokens[(best >= best.max(axis=0) - _TIE).sum(axis=0) > 1]
 
     def expectations(self, features: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each token's chance of each tag, and the expected uses of each transition."""

@@ -6,7 +6,7 @@ from itertools import product
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from stridelake.llm.crf import ChainModel
@@ -85,6 +85,8 @@ def plain_viterbi(emissions: np.ndarray, transitions: np.ndarray) -> list[int]:
 
 @settings(max_examples=300, deadline=None)
 @given(st.integers(0, 2**32), st.floats(0, 6), st.lists(st.integers(1, 60), max_size=8))
+@example(30153, 2.6875, [17, 9, 1, 1, 4, 60, 60, 60])
+@example(45, 2.6909144109336447, [1, 1, 1, 58, 60, 7, 60])
 def test_ruling_out_plain_tokens_changes_no_tag(seed, lead, lengths):
     generator, lengths = np.random.default_rng(seed), np.array(lengths, np.int64)
     weights, transitions = generator.normal(size=(30, 5)), generator.normal(size=(6, 5))
